@@ -12,6 +12,7 @@ from callstrata.functions import ColumnLike, column
 HOUR = 3600
 HOURS_PER_DAY = 24
 DAY = HOURS_PER_DAY * HOUR
+SATURDAY = 5
 
 
 def _origin() -> Column:
@@ -55,4 +56,4 @@ def hour_start(date: ColumnLike = "call_date", hour: ColumnLike = "hour_of_day")
 
 def is_weekend(date: ColumnLike) -> Column:
     """Whether the date is a Saturday or a Sunday."""
-    return F.weekday(date) >= 5
+    return F.weekday(date) >= SATURDAY

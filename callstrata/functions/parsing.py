@@ -39,3 +39,9 @@ def parse(text: ColumnLike, kind: DataType, padding: str = ASCII_WHITE_SPACE) ->
 def normalise_code(text: ColumnLike) -> Column:
     """A code upper-cased and without outer spaces. Tabs and no-break spaces are part of the code."""
     return F.upper(F.trim(text))
+
+
+def radio_generation(technology: ColumnLike = "technology") -> Column:
+    """``3G``, ``4G`` or ``5G``, however it is spelled; ``other`` for anything else, null included."""
+    code = normalise_code(technology)
+    return F.when(code.isin("3G", "4G", "5G"), code).otherwise("other")

@@ -16,6 +16,7 @@ from callstrata.schemas import CALL_TEXT, DATE, INT, SILVER_CALLS, SILVER_TOWERS
 
 MAX_DURATION_SECONDS = 7200
 DROPPED = "DROPPED"
+KNOWN_CAUSES = ("NORMAL", DROPPED, "BUSY", "NO_ANSWER")
 UNKNOWN_TOWER = "unknown_tower"
 
 # Of the records that share a call id, the lowest in this order is kept.
@@ -66,8 +67,10 @@ def add_end_time(calls: DataFrame) -> DataFrame:
 
 
 def normalise_cause(calls: DataFrame) -> DataFrame:
-    """Add ``end_cause_clean``. Any cause is accepted."""
-    return calls.withColumn("end_cause_clean", normalise_code("end_cause"))
+    """Add ``end_cause_clean``. Any cause is accepted; the usual ones skip the costly Unicode case mapping."""
+    cause = F.col("end_cause")
+    clean = F.when(cause.isin(*KNOWN_CAUSES), cause).otherwise(normalise_code(cause))
+    return calls.withColumn("end_cause_clean", clean)
 
 
 def flag_dropped(calls: DataFrame, cause: str = DROPPED) -> DataFrame:

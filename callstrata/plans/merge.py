@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callstrata.layers.silver import PRECEDENCE, UNKNOWN_TOWER, Rules, assess_calls, screen_calls
 from callstrata.operators.joins import join_null_safe, matching, not_matching, possibly_matching
 from callstrata.plans.silver_store import CALL_KEY, SilverCounts, add_batch, committed, replace_all, settled_state
-from callstrata.plans.tables import SILVER_QUARANTINE
+from callstrata.plans.tables import SCREENED_CALLS, SILVER_QUARANTINE
 from callstrata.schemas import WALL_CLOCK
 from callstrata.sources.scratch import materialise, materialise_counted, materialise_measured
 from callstrata.sources.tables import Namespace
@@ -26,8 +26,7 @@ def merge_delivery(
         return replace_all(namespace, screened)
 
     incoming, size = materialise_counted(screened)
-    stored = committed(namespace).unionByName(committed(namespace, SILVER_QUARANTINE), allowMissingColumns=True)
-    rivals = possibly_matching(stored, incoming, CALL_KEY, size)
+    rivals = possibly_matching(committed(namespace, SCREENED_CALLS), incoming, CALL_KEY, size)
 
     # Arrival times settle nearly every contest, so only two columns of the history are read at first.
     arrivals = incoming.select("call_id", F.col("_ingested_at").alias("arrived_at"))
@@ -35,11 +34,12 @@ def merge_delivery(
     contests, measured = materialise_measured(
         join_null_safe(rivals.select("call_id", "_ingested_at"), arrivals, CALL_KEY), undecided=F.count_if(undecided)
     )
-    displaced = stored.limit(0)
-    if measured["undecided"]:
-        challenges = incoming.select("call_id", F.struct(*PRECEDENCE).alias("challenge"))
-        holders = join_null_safe(matching(rivals, contests.where(undecided), CALL_KEY), challenges, CALL_KEY)
-        displaced = materialise(holders.where(F.col("challenge") < F.struct(*PRECEDENCE)).drop("challenge"))
+    if not measured["undecided"]:
+        return add_batch(namespace, not_matching(incoming, contests, CALL_KEY))
+
+    challenges = incoming.select("call_id", F.struct(*PRECEDENCE).alias("challenge"))
+    holders = join_null_safe(matching(rivals, contests.where(undecided), CALL_KEY), challenges, CALL_KEY)
+    displaced = materialise(holders.where(F.col("challenge") < F.struct(*PRECEDENCE)).drop("challenge"))
     lost = not_matching(contests, displaced, CALL_KEY)
     return add_batch(namespace, not_matching(incoming, lost, CALL_KEY), displaced)
 

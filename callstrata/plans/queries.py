@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from callstrata import schemas
 from callstrata.layers import register as register_layer
+from callstrata.layers.bronze import bronze_from_feed
 from callstrata.layers.network import Network
 from callstrata.layers.silver import list_rejects
 from callstrata.plans import merge, rebuild, register, stages, tables, warehouse
@@ -18,7 +19,7 @@ from callstrata.plans.stages import Landing
 from callstrata.reports.dashboard import Choice
 from callstrata.reports.estimates import daily_reach_sketches, subscriber_reach
 from callstrata.sources.csv_files import read_export
-from callstrata.sources.feeds import read_feed
+from callstrata.sources.feeds import fill_cores, read_feed
 from callstrata.sources.scratch import materialise, scratch_folder
 from callstrata.sources.staged import load_report
 from callstrata.sources.tables import BATCH, Namespace, scratch_namespace
@@ -183,7 +184,7 @@ def approx_subscriber_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_silver(network: Network) -> Namespace:
     namespace = scratch_namespace(network.spark)
-    stages.build_silver_calls(namespace, network.bronze_calls, network.towers)
+    stages.build_silver_calls(namespace, bronze_from_feed(fill_cores(network.feed("raw_calls"))), network.towers)
     return namespace
 
 

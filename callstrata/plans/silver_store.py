@@ -7,12 +7,12 @@ rare case that a batch withdraws some, and then only in the partitions that hold
 
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callstrata.layers.silver import list_rejects
 from callstrata.operators.joins import not_matching
-from callstrata.plans.tables import SILVER_CALLS, SILVER_QUARANTINE, SILVER_REJECTS, SILVER_WITHDRAWN
+from callstrata.plans.tables import SCREENED_CALLS, SILVER_CALLS, SILVER_QUARANTINE, SILVER_REJECTS, SILVER_WITHDRAWN
 from callstrata.sources.tables import BATCH, Namespace, Table
 
 CALL_KEY = ["call_id"]
@@ -53,27 +53,37 @@ def committed(namespace: Namespace, table: Table = SILVER_CALLS) -> DataFrame:
 
 
 def replace_all(namespace: Namespace, screened: DataFrame) -> SilverCounts:
-    """Replace the three silver tables with screened records."""
+    """Replace silver, its quarantine and its rejects, in one pass over screened records."""
     batch = _load_state(namespace).batch + 1
-    screened = screened.persist()
-    try:
-        counts = [namespace.overwrite(table, rows.withColumn(BATCH, F.lit(batch))) for table, rows in _route(screened)]
-    finally:
-        screened.unpersist()
+    verdicts = Observation()
+    records = _as_stored(screened).observe(verdicts, F.count_if("is_valid").alias("valid"))
+    kept = namespace.overwrite(SCREENED_CALLS, records.withColumn(BATCH, F.lit(batch)))
+    namespace.register(SILVER_CALLS)
+    namespace.register(SILVER_QUARANTINE)
+    reasons = list_rejects(namespace.read(SILVER_QUARANTINE))
+    rejects = namespace.overwrite(SILVER_REJECTS, reasons.withColumn(BATCH, F.lit(batch)))
     _save_state(namespace, SilverState(batch, rebuilt_in=batch))
-    return SilverCounts(batch, *counts)
+    valid = verdicts.get["valid"]
+    return SilverCounts(batch, valid, kept - valid, rejects)
 
 
-def add_batch(namespace: Namespace, screened: DataFrame, withdrawn: DataFrame) -> SilverCounts:
-    """Add screened records, and withdraw the stored records of the same call ids that they replace."""
+def add_batch(namespace: Namespace, screened: DataFrame, replaced: DataFrame | None = None) -> SilverCounts:
+    """Add screened records, and withdraw the stored records of the same call ids that they have ``replaced``."""
     state = _load_state(namespace)
     batch = state.batch + 1
-    outgoing = withdrawn.withColumnRenamed(BATCH, "stored_in").to(SILVER_WITHDRAWN.schema)
-    counts = [namespace.write_batch(table, rows, batch) for table, rows in _route(screened)]
-    displaced = namespace.write_batch(SILVER_WITHDRAWN, outgoing, batch)
-    _save_state(namespace, replace(state, batch=batch, withdrawing=displaced > 0))
+    records = _as_stored(screened)
+    valid = namespace.write_batch(SILVER_CALLS, records.where("is_valid"), batch)
+    quarantined = namespace.write_batch(SILVER_QUARANTINE, records.where(~F.col("is_valid")), batch)
+    rejects = namespace.write_batch(SILVER_REJECTS, list_rejects(records), batch)
+    if replaced is None:
+        namespace.clear_batch(SILVER_WITHDRAWN, batch)
+        withdrawn = 0
+    else:
+        outgoing = replaced.withColumnRenamed(BATCH, "stored_in").to(SILVER_WITHDRAWN.schema)
+        withdrawn = namespace.write_batch(SILVER_WITHDRAWN, outgoing, batch)
+    _save_state(namespace, replace(state, batch=batch, withdrawing=withdrawn > 0))
     settled_state(namespace)
-    return SilverCounts(batch, *counts, displaced)
+    return SilverCounts(batch, valid, quarantined, rejects, withdrawn)
 
 
 def changes_since(namespace: Namespace, batch: int) -> DataFrame:
@@ -86,12 +96,11 @@ def changes_since(namespace: Namespace, batch: int) -> DataFrame:
     return signed.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
 
 
-def _route(screened: DataFrame) -> list[tuple[Table, DataFrame]]:
-    return [
-        (SILVER_CALLS, screened.where("is_valid").withColumn("call_date", F.to_date("start_time"))),
-        (SILVER_QUARANTINE, screened.where(~F.col("is_valid"))),
-        (SILVER_REJECTS, list_rejects(screened)),
-    ]
+def _as_stored(screened: DataFrame) -> DataFrame:
+    """Valid records get their date and lose their raw text."""
+    is_valid = F.col("is_valid")
+    raw_text = {name: F.when(~is_valid, F.col(name)) for name in ("start_ts", "duration_seconds", "end_cause")}
+    return screened.withColumns({"call_date": F.when(is_valid, F.to_date("start_time")), **raw_text})
 
 
 def _remove(namespace: Namespace, withdrawn: DataFrame) -> None:

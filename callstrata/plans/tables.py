@@ -1,7 +1,7 @@
 """The stored tables of the layers."""
 
 from callstrata import schemas
-from callstrata.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK, array_of, schema
+from callstrata.schemas import BOOLEAN, DATE, INT, LONG, TEXT, WALL_CLOCK, array_of, schema
 from callstrata.sources.tables import BATCH, Table
 
 BRONZE_TOWERS = Table("bronze_towers", schema(schemas.TOWER_TEXT, schemas.RUN_LINEAGE))
@@ -10,17 +10,27 @@ BRONZE_CALL_FILES = Table("bronze_call_files", schema(schemas.CALL_TEXT, schemas
 
 SILVER_TOWERS = Table("silver_towers", schemas.SILVER_TOWERS)
 
-# Every call id that has ever arrived is in exactly one of these two tables. The quarantine keeps the raw text of
-# invalid records, so that they can be validated again and later copies can be recognised.
+# One record for every call id that has ever arrived. The two halves of this table are tables in their own right,
+# so a single pass over the records writes both. The quarantine keeps the raw text of invalid records, which lets
+# them be validated again and later copies be recognised. They have no call_date.
+_BOOKKEEPING = schema(_field_lengths=array_of(INT), batch_no=INT, call_date=DATE)
+_EVIDENCE = schema(start_ts=TEXT, duration_seconds=TEXT, end_cause=TEXT, reasons=array_of(TEXT))
+SCREENED_CALLS = Table(
+    "screened_calls",
+    schema(schemas.SILVER_CALLS, _EVIDENCE, _BOOKKEEPING, is_valid=BOOLEAN),
+    ("is_valid", BATCH, "call_date"),
+)
 SILVER_CALLS = Table(
     "silver_calls",
-    schema(schemas.SILVER_CALLS, _field_lengths=array_of(INT), batch_no=INT, call_date=DATE),
+    schema(schemas.SILVER_CALLS, _BOOKKEEPING),
     (BATCH, "call_date"),
+    folder="screened_calls/is_valid=true",
 )
 SILVER_QUARANTINE = Table(
     "silver_quarantine",
-    schema(BRONZE_CALL_FILES.schema, _field_lengths=array_of(INT), reasons=array_of(TEXT), batch_no=INT),
-    (BATCH,),
+    schema(BRONZE_CALL_FILES.schema, _BOOKKEEPING, reasons=array_of(TEXT)),
+    (BATCH, "call_date"),
+    folder="screened_calls/is_valid=false",
 )
 SILVER_REJECTS = Table("silver_rejects", schema(schemas.SILVER_REJECTS, batch_no=INT), (BATCH,))
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from callstrata.functions.clock import DAY, HOUR, floor_to, from_seconds, to_seconds
 from callstrata.functions.parsing import normalise_code
 from callstrata.functions.rates import breaches, percent
+from callstrata.layers.silver import KNOWN_CAUSES
 from callstrata.operators.dedupe import split_repeated
 from callstrata.schemas import CALL_TEXT
 
-KNOWN_CAUSES = ("NORMAL", "DROPPED", "BUSY", "NO_ANSWER")
 PUBLISH_HOUR = 6
 
 

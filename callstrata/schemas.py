@@ -6,6 +6,7 @@ Call times are ``timestamp_ntz``: the network keeps one wall clock without zone
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()

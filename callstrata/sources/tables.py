@@ -16,15 +16,20 @@ from callstrata.sources.files import Journal, ensure_folder, exists
 from callstrata.sources.scratch import scratch_folder
 
 BATCH = "batch_no"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declared shape. One that grows by batches has ``batch_no`` as its first partition column."""
+    """A table's declared shape, and its ``folder`` if that is not simply its name.
+
+    A table that grows by batches has ``batch_no`` as its first partition column.
+    """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    folder: str | None = None
 
 
 class Stored(NamedTuple):
@@ -45,7 +50,7 @@ class Namespace:
 
     def path(self, table: Table) -> str:
         """The table's folder."""
-        return f"{self.location}/{table.name}"
+        return f"{self.location}/{table.folder or table.name}"
 
     def journal(self, name: str) -> Journal:
         """The progress record of a job or table."""
@@ -87,6 +92,11 @@ class Namespace:
         self.register(table)
         return written.get["rows"]
 
+    def clear_batch(self, table: Table, batch: int) -> None:
+        """Make sure that a batch has no rows, such as those of an attempt that never finished."""
+        if exists(self.spark, f"{self.path(table)}/{BATCH}={batch}"):
+            self.write_batch(table, self._no_rows(table), batch)
+
     def update(
         self,
         table: Table,
@@ -125,6 +135,7 @@ class Namespace:
     def register(self, table: Table) -> None:
         """Make the catalog show the table as its folder now is."""
         name = self._qualified(table)
+        ensure_folder(self.spark, self.path(table))
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) "
@@ -175,8 +186,9 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _partition_folders(table: Table, rows: DataFrame) -> list[str]:
-    """The folders, relative to the table's, that hold ``rows``. Partition values are dates or numbers."""
+    """The folders, relative to the table's, that hold ``rows``. Partition values are dates, numbers or null."""
     if not table.partition_by:
         return []
-    partitions = rows.select(*table.partition_by).distinct().collect()
-    return ["/".join(f"{name}={values[name]}" for name in table.partition_by) for values in partitions]
+    values = rows.select(*[F.col(name).cast("string") for name in table.partition_by]).distinct()
+    partitions = values.fillna(_NULL_PARTITION).collect()
+    return ["/".join(f"{name}={partition[name]}" for name in table.partition_by) for partition in partitions]

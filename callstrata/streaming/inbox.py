@@ -12,6 +12,7 @@ from callstrata.functions.clock import from_seconds, to_seconds
 from callstrata.layers.bronze import add_lineage, add_row_hash
 from callstrata.schemas import CALL_TEXT, WALL_CLOCK
 from callstrata.sources.csv_files import DIALECT
+from callstrata.sources.feeds import fill_cores
 
 MAX_BATCH_BYTES = 2**30
 
@@ -43,7 +44,7 @@ def replay(feed: DataFrame, inbox: str, pauses: Sequence[float] = (0.95,)) -> It
     cuts = [first - 1, *(first + round(share * (last - first)) for share in pauses), last + 1]
     arrived = F.col("ingested_at")
     for since, until in pairwise(from_seconds(F.lit(cut)) for cut in cuts):
-        feed.where((arrived > since) & (arrived <= until)).write.mode("append").parquet(inbox)
+        fill_cores(feed.where((arrived > since) & (arrived <= until))).write.mode("append").parquet(inbox)
         yield
 
 

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from callstrata.layers.bronze import bronze_from_feed
 from callstrata.plans.merge import merge_delivery
 from callstrata.plans.tables import BRONZE_CALL_FILES
-from callstrata.sources.files import ensure_folder
 from callstrata.sources.tables import Namespace, Table
 
 BRONZE_STREAM = Table("bronze_call_stream", BRONZE_CALL_FILES.schema)
@@ -21,10 +20,8 @@ Follower = Callable[[Namespace], None]
 
 def start_bronze(namespace: Namespace, bronze_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append a stream of bronze rows to ``bronze_call_stream``. The file sink's log makes that exactly once."""
-    path = namespace.path(BRONZE_STREAM)
-    ensure_folder(namespace.spark, path)
     namespace.register(BRONZE_STREAM)
-    writer = bronze_rows.writeStream.format(namespace.file_format).option("path", path)
+    writer = bronze_rows.writeStream.format(namespace.file_format).option("path", namespace.path(BRONZE_STREAM))
     return _start(writer, namespace, BRONZE_STREAM.name, interval)
 
 
