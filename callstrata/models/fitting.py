@@ -18,24 +18,26 @@ PRIOR_TRIALS = 0.1
 
 @dataclass(frozen=True)
 class Period:
-    """The dates of a table. The last seven are held out: predicted, but never learned from."""
+    """The dates of a table; all ``None`` if it is empty. The last seven are predicted, but never learned from."""
 
-    first_day: date
-    last_day: date
+    first_day: date | None
+    held_out_from: date | None
+    last_day: date | None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Period":
-        """The period of a table's ``call_date``; today if it has no rows."""
-        return cls(*(day or date.today() for day in date_span(rows)))
+        """The period of a table's ``call_date``."""
+        first_day, last_day = date_span(rows)
+        return cls(first_day, last_day and last_day - timedelta(days=6), last_day)
 
-    @property
-    def held_out_from(self) -> date:
-        """The first date of the held-out week."""
-        return self.last_day - timedelta(days=6)
+    def history(self) -> list[date]:
+        """The dates before the held-out week."""
+        length = (self.held_out_from - self.first_day).days if self.first_day else 0
+        return [self.first_day + timedelta(day) for day in range(length)]
 
     def is_held_out(self) -> Column:
         """Whether a row's ``call_date`` lies in the held-out week."""
-        return F.col("call_date") >= self.held_out_from
+        return F.col("call_date") >= F.lit(self.held_out_from)
 
 
 def log_odds(probability: Column) -> Column:

@@ -1,7 +1,5 @@
 """Forecasts for the held-out week of gold, beside what really happened."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +65,7 @@ def traffic_forecast(gold: DataFrame, towers: DataFrame) -> DataFrame:
     forecast is the median of a Poisson count with that mean, which is what keeps the absolute error lowest.
     """
     period = Period.of(gold)
-    past = [period.first_day + timedelta(day) for day in range((period.held_out_from - period.first_day).days)]
+    past = period.history()
     weekend_days = sum(day.weekday() >= SATURDAY for day in past)
     weekend, hour = is_weekend("call_date"), F.col("hour_of_day")
     weekend_calls = F.when(weekend, F.col("calls")).otherwise(0)

@@ -4,6 +4,7 @@ A file is the lines that share ``upload_id`` and ``file_name``. Its first line i
 fields go to columns by position.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -32,10 +33,12 @@ def is_loadable() -> Column:
 def read_staged_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Text files, plain or gzipped, as numbered lines. A file's modification time is its ``upload_id``.
 
-    Each split of a file numbers its own lines and is shifted by the lines of the splits before it.
+    The paths are names, not patterns. Each split of a file numbers its own lines and is shifted by the lines of
+    the splits before it.
     """
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     lines = materialise(
-        spark.read.text(list(paths)).select(
+        spark.read.text(literal_paths).select(
             F.unix_millis("_metadata.file_modification_time").alias("upload_id"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),

@@ -11,6 +11,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_FILES)
+
+
 def sql_text(name: str) -> str:
     """The named statement, complete with everything that it builds on."""
     shared: dict[str, str] = {}

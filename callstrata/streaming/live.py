@@ -183,3 +183,11 @@ def _is_drop() -> Column:
 
 def _on(dates: list[date], shifts: tuple[int, ...] = (0,)) -> Column:
     return F.col("call_date").isin(sorted({day + timedelta(shift) for day in dates for shift in shifts}))
+
+
+FOLLOWERS = {
+    "closed_hours": keep_closed_hours,
+    "watchlist": keep_watchlist,
+    "drop_alerts": keep_drop_alerts,
+    "broken_sessions": keep_broken_sessions,
+}

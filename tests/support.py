@@ -1,11 +1,16 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,12 +92,32 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """A Spark result has the columns, the types and the rows of a SQL statement."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """A Spark result has the columns, the types and the rows of a SQL statement. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     layouts = [list(zip(table.schema.names, table.schema.types, strict=True)) for table in (actual, expected)]
     assert layouts[0] == layouts[1], f"{layouts[0]} != {layouts[1]}"
     assert_same_rows(_tuples(actual), _tuples(expected))
+    return actual.num_rows
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The files that Spark has written under a folder."""
+    return set(Path(folder).rglob("part-*"))
+
+
+@contextmanager
+def stopping(owner: object, function: str, after: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to be cut off on reaching a function, once that has run ``after`` times."""
+    original, runs = getattr(owner, function), count()
+
+    def run_or_stop(*arguments, **options):
+        if next(runs) == after:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    with patch.object(owner, function, run_or_stop), pytest.raises(InterruptedError):
+        yield
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
