@@ -34,8 +34,8 @@ Arguments = argparse.Namespace
 
 def generate(spark: SparkSession, arguments: Arguments) -> None:
     """Land a stand-in network with planted faults as CSV files."""
-    cities = spark.range(1).select(F.posexplode(F.lit(arguments.cities))).selectExpr("pos + 1 AS ordinal", "col AS city")
-    towers = generate_towers(cities, arguments.towers)
+    cities = spark.range(1).select(F.posexplode(F.lit(arguments.cities)))
+    towers = generate_towers(cities.selectExpr("pos + 1 AS ordinal", "col AS city"), arguments.towers)
     calls = render_raw_calls(generate_calls(towers, arguments.first_day, arguments.last_day), "end_cause")
     landing = Landing(arguments.landing)
     print({"towers": landing.land_towers(towers), "calls": landing.land_calls(with_standard_faults(calls))})
@@ -118,7 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, parents=shared, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        options = commands.add_parser(command.__name__, parents=shared, help=purpose, description=purpose)
         options.set_defaults(command=command)
         return options
 

@@ -32,4 +32,5 @@ def tower_profile_clusters(gold: DataFrame, clusters: int = 4, min_calls: int =
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # One row per cluster is broadcast.
-    return members.join(F.broadcast(centres), "cluster").select("tower_id", "calls", "cluster", distance.alias("distance"))
+    centred = members.join(F.broadcast(centres), "cluster")
+    return centred.select("tower_id", "calls", "cluster", distance.alias("distance"))

@@ -94,6 +94,7 @@ def traffic_forecast(gold: DataFrame, towers: DataFrame) -> DataFrame:
     median = F.floor(mean + 1 / 3).cast("double")
 
     known = towers.select("tower_id").join(profiles, "tower_id", "left")
-    forecast = expand_time_grid(known, period.held_out_from, period.last_day).select(*TOWER_HOUR, median.alias("forecast_calls"))
+    week = expand_time_grid(known, period.held_out_from, period.last_day)
+    forecast = week.select(*TOWER_HOUR, median.alias("forecast_calls"))
     actual = gold.where(period.is_held_out()).select(*TOWER_HOUR, "calls")
     return forecast.join(actual, TOWER_HOUR, "left").select(*TOWER_HOUR, "calls", "forecast_calls").fillna(0)

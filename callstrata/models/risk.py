@@ -24,7 +24,8 @@ MIN_RISK = 1e-6
 def call_conditions(calls: DataFrame, towers: DataFrame) -> DataFrame:
     """Add what the model may know: ``call_date``, radio ``generation``, ``load_at_start`` and the tower's capacity."""
     loads = load_at_starts(calls).select("tower_id", "start_time", "load_at_start")
-    known = lookup(calls.join(loads, ["tower_id", "start_time"]), towers.select("tower_id", "capacity_channels"), "tower_id")
+    capacities = towers.select("tower_id", "capacity_channels")
+    known = lookup(calls.join(loads, ["tower_id", "start_time"]), capacities, "tower_id")
     return known.withColumns({"call_date": F.to_date("start_time"), "generation": radio_generation()})
 
 
@@ -67,8 +68,8 @@ class DropRiskModel:
         """Write the model to a folder that does not hold one yet."""
         self.regression.save(f"{folder}/regression")
         self.tower_records.write.parquet(f"{folder}/tower_records")
-        network = self.tower_records.sparkSession.range(1, numPartitions=1).select(F.lit(self.network_rate).alias("rate"))
-        network.write.parquet(f"{folder}/network")
+        one_row = self.tower_records.sparkSession.range(1, numPartitions=1)
+        one_row.select(F.lit(self.network_rate).alias("rate")).write.parquet(f"{folder}/network")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DropRiskModel":

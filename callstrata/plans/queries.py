@@ -111,7 +111,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good staged file into a fresh typed table, repeated uploads included."""
     loader = warehouse.Loader(scratch_namespace(spark))
     loader.recreate()
-    loader.load_lines(read_feed(spark, data_dir, "staged_lines"), once_per_name=False)
+    loader.load_lines(fill_cores(read_feed(spark, data_dir, "staged_lines")), once_per_name=False)
     return loader.rows()
 
 
@@ -121,13 +121,13 @@ def warehouse_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     midway = lines.agg(F.percentile_approx("upload_id", 0.5)).first()[0]
     loader = warehouse.Loader(scratch_namespace(spark))
     for arrived in (lines.where(F.col("upload_id") <= F.lit(midway)), lines, lines):
-        loader.load_lines(arrived)
+        loader.load_lines(fill_cores(arrived))
     return loader.rows()
 
 
 def warehouse_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every staged file whether it would load, and if not, why."""
-    return load_report(read_feed(spark, data_dir, "staged_lines"), schemas.GOLD)
+    return load_report(fill_cores(read_feed(spark, data_dir, "staged_lines")), schemas.GOLD)
 
 
 def merge_silver_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

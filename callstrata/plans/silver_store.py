@@ -16,15 +16,17 @@ from callstrata.plans.tables import SCREENED_CALLS, SILVER_CALLS, SILVER_QUARANT
 from callstrata.sources.tables import BATCH, Namespace, Table
 
 CALL_KEY = ["call_id"]
+_JOURNAL = "silver"
 
 
 @dataclass(frozen=True)
 class SilverState:
-    """The last batch that counts, the last full rebuild, and whether withdrawn rows still await removal."""
+    """The last batch that counts, the last full rebuild, and any work that was begun but not finished."""
 
     batch: int = 0
     rebuilt_in: int = 0
     withdrawing: bool = False
+    rebuilding: bool = False
 
 
 @dataclass(frozen=True)
@@ -54,12 +56,16 @@ def committed(namespace: Namespace, table: Table = SILVER_CALLS) -> DataFrame:
 
 def replace_all(namespace: Namespace, screened: DataFrame) -> SilverCounts:
     """Replace silver, its quarantine and its rejects, in one pass over screened records."""
-    batch = _load_state(namespace).batch + 1
+    before = SilverState(**namespace.journal(_JOURNAL).last())
+    batch = before.batch + 1
+    if before.batch:
+        _save_state(namespace, replace(before, rebuilding=True))
     verdicts = Observation()
     records = _as_stored(screened).observe(verdicts, F.count_if("is_valid").alias("valid"))
     kept = namespace.overwrite(SCREENED_CALLS, records.withColumn(BATCH, F.lit(batch)))
-    namespace.register(SILVER_CALLS)
-    namespace.register(SILVER_QUARANTINE)
+    for half in (SILVER_CALLS, SILVER_QUARANTINE):
+        namespace.forget(half)
+        namespace.register(half)
     reasons = list_rejects(namespace.read(SILVER_QUARANTINE))
     rejects = namespace.overwrite(SILVER_REJECTS, reasons.withColumn(BATCH, F.lit(batch)))
     _save_state(namespace, SilverState(batch, rebuilt_in=batch))
@@ -123,9 +129,12 @@ def _remove(namespace: Namespace, withdrawn: DataFrame) -> None:
 
 
 def _load_state(namespace: Namespace) -> SilverState:
-    return SilverState(**namespace.journal("silver").last())
+    state = SilverState(**namespace.journal(_JOURNAL).last())
+    if state.rebuilding:
+        raise RuntimeError(f"a rebuild of silver in {namespace.location} has not finished; run it again first")
+    return state
 
 
 def _save_state(namespace: Namespace, state: SilverState) -> SilverState:
-    namespace.journal("silver").append(**asdict(state))
+    namespace.journal(_JOURNAL).append(**asdict(state))
     return state

@@ -9,7 +9,8 @@ panels(panel, label, calls, drops, figure) AS (
     UNION ALL SELECT 'kpi', 'towers', sum(n), sum(d), count(DISTINCT tower_id) FROM chosen
     UNION ALL SELECT 'kpi', 'avg_utilisation_pct', sum(n), sum(d), 100 * avg(utilisation) FROM chosen
     UNION ALL SELECT 'hour', hour_of_day::VARCHAR, sum(n), sum(d), 100 * sum(d) / sum(n) FROM chosen GROUP BY 2
-    UNION ALL SELECT 'concurrency', peak_concurrent::VARCHAR, sum(n), sum(d), 100 * sum(d) / sum(n) FROM chosen GROUP BY 2
+    UNION ALL SELECT 'concurrency', peak_concurrent::VARCHAR, sum(n), sum(d), 100 * sum(d) / sum(n)
+              FROM chosen GROUP BY 2
     UNION ALL (SELECT 'top_towers', tower_id, sum(n), sum(d), ((20000 * sum(d) + sum(n)) // (2 * sum(n))) / 100
                FROM chosen GROUP BY 2 ORDER BY sum(d) / sum(n) DESC, tower_id LIMIT 12)
     UNION ALL SELECT 'watchlist', tower_id, sum(n), sum(d), count(*) FILTER (20 * d > n) AS bad_days

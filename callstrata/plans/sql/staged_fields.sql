@@ -1,6 +1,7 @@
 -- The data lines of staged files, split into fields and judged.
 WITH split AS (
-    SELECT *, [nullif(nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, ''), 'NULL')
+    SELECT *, [nullif(nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"')
+                                  ELSE field END, ''), 'NULL')
                FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM staged_lines
     WHERE line_no <> 1)

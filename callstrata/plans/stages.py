@@ -70,7 +70,8 @@ def ingest_call_lines(namespace: Namespace, call_lines: DataFrame) -> int:
 def build_silver_towers(namespace: Namespace, bronze_towers: DataFrame) -> int:
     """Replace ``silver_towers``. A tower that is listed twice stops the run, as it would double its gold rows."""
     rows = namespace.overwrite(SILVER_TOWERS, silver_towers(bronze_towers))
-    require_count(f"distinct ids in {SILVER_TOWERS.name}", distinct_count(namespace.read(SILVER_TOWERS), "tower_id"), rows)
+    ids = distinct_count(namespace.read(SILVER_TOWERS), "tower_id")
+    require_count(f"distinct ids in {SILVER_TOWERS.name}", ids, rows)
     return rows
 
 
@@ -81,7 +82,7 @@ def build_silver_calls(
     expected: int | None = None,
     rules: Rules | None = None,
 ) -> SilverCounts:
-    """Replace ``silver_calls``, ``silver_rejects`` and ``silver_quarantine``, with ``expected`` valid calls if given."""
+    """Replace ``silver_calls``, with ``expected`` rows if given, and its rejects and quarantine."""
     records = bronze_calls.withColumn("_ingested_at", F.col("_ingested_at").cast(WALL_CLOCK))
     counts = silver_store.replace_all(namespace, screen_calls(records, towers, rules))
     require_count("silver_calls", counts.valid, expected)
@@ -102,7 +103,7 @@ def build_gold(
     gold = gold_tower_hour(calls, towers).hint("rebalance", "call_date")
     require_count(GOLD_TOWER_HOUR.name, namespace.overwrite(GOLD_TOWER_HOUR, gold, silver_batch), expected)
     totals = overall_totals(namespace.read(GOLD_TOWER_HOUR)).first()
-    log.info("gold holds %s calls and %s drops (%s%%)", totals.total_calls, totals.total_drops, totals.overall_drop_rate)
+    log.info("gold: %s calls, %s drops (%s%%)", totals.total_calls, totals.total_drops, totals.overall_drop_rate)
     return totals
 
 

@@ -66,7 +66,9 @@ def channel_sizing(calls: DataFrame, towers: DataFrame, max_blocking: float = MA
     )
     needed, capacity = F.col("trunk.channels").cast("int"), F.col("capacity_channels")
     shortfall = F.when(capacity >= 0, F.greatest(needed - capacity, F.lit(0))).alias("shortfall")
-    return sized.select("tower_id", "peak_erlangs", needed.alias("channels_needed"), "trunk.blocking", capacity, shortfall)
+    return sized.select(
+        "tower_id", "peak_erlangs", needed.alias("channels_needed"), "trunk.blocking", capacity, shortfall
+    )
 
 
 def congestion_episodes(calls: DataFrame, towers: DataFrame) -> DataFrame:
@@ -155,7 +157,8 @@ def busiest_sixty_minutes(calls: DataFrame) -> DataFrame:
     """
     backwards = -to_seconds("start_time")
     curve = load_curve(calls, ["tower_id"], backwards, backwards + HOUR, {"drops": drop_count()})
-    busiest = curve.where(F.col("started") > 0).groupBy("tower_id").agg(F.max(F.struct("open", "at", "drops")).alias("span"))
+    spans = curve.where(F.col("started") > 0)
+    busiest = spans.groupBy("tower_id").agg(F.max(F.struct("open", "at", "drops")).alias("span"))
     return busiest.select(
         "tower_id", from_seconds(-F.col("span.at")).alias("span_start"), F.col("span.open").alias("calls"), "span.drops"
     )
@@ -164,7 +167,8 @@ def busiest_sixty_minutes(calls: DataFrame) -> DataFrame:
 def _hourly_erlangs(calls: DataFrame) -> DataFrame:
     start = to_seconds("start_time")
     pieces = split_at_hours(calls, start, start + F.col("duration_int"))
-    hours = pieces.groupBy("tower_id", "hour").agg(F.sum(F.col("piece_end") - F.col("piece_start")).alias("busy_seconds"))
+    length = F.col("piece_end") - F.col("piece_start")
+    hours = pieces.groupBy("tower_id", "hour").agg(F.sum(length).alias("busy_seconds"))
     return hours.where(F.col("busy_seconds") > 0).withColumn("erlangs", F.col("busy_seconds") / HOUR)
 
 

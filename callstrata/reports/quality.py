@@ -22,7 +22,8 @@ def field_profile(records: DataFrame) -> DataFrame:
     cells = records.unpivot([], records.columns, "field", "value").withColumn("rows", F.lit(1))
     # A weightless row per field keeps the field in the report when there are no records.
     fields = records.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(records.columns)).alias("field"))
-    counts = cells.unionByName(fields, allowMissingColumns=True).groupBy("field", "value").agg(F.count(rows).alias("rows"))
+    cells = cells.unionByName(fields, allowMissingColumns=True)
+    counts = cells.groupBy("field", "value").agg(F.count(rows).alias("rows"))
     is_padded = value.startswith(" ") | value.endswith(" ")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rarity"), value)))
     return counts.groupBy("field").agg(

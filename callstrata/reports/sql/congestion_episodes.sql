@@ -4,7 +4,8 @@ WITH steps AS (
     FROM $concurrency_timeline JOIN $silver_towers USING (tower_id)
     WHERE capacity_channels > 0),
 episodes AS (
-    SELECT tower_id, event_ts AS episode_start, lead(event_ts) OVER (PARTITION BY tower_id ORDER BY event_ts) AS episode_end
+    SELECT tower_id, event_ts AS episode_start,
+           lead(event_ts) OVER (PARTITION BY tower_id ORDER BY event_ts) AS episode_end
     FROM steps WHERE is_full <> was_full
     QUALIFY is_full),
 peaks AS (

@@ -1,7 +1,8 @@
 -- The profile of each call field.
 WITH cells AS (
     FROM raw_calls UNPIVOT INCLUDE NULLS (
-        value FOR field IN (call_id, subscriber_id, tower_id, start_ts, duration_seconds, end_cause, direction, technology))),
+        value FOR field IN (call_id, subscriber_id, tower_id, start_ts,
+                            duration_seconds, end_cause, direction, technology))),
 commonest AS (
     SELECT field, value AS top_value, count(*) AS top_rows
     FROM cells WHERE value IS NOT NULL GROUP BY field, value

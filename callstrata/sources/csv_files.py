@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from callstrata.schemas import TEXT
+from callstrata.sources.files import require_only_output
 
 DIALECT = {
     "quote": '"',
@@ -15,11 +16,12 @@ DIALECT = {
 
 
 def write_raw_csv(rows: DataFrame, path: str) -> int:
-    """Replace a CSV folder with ``rows`` and return how many were written.
+    """Write ``rows`` as a CSV folder, in place of an earlier one, and return how many there were.
 
     A line break inside a value becomes a space. With one record per line, readers can split a file of
     any size among many tasks.
     """
+    require_only_output(rows.sparkSession, path)
     written = Observation()
     lines = rows.select(*[_on_one_line(field) for field in rows.schema]).observe(written, F.count("*").alias("rows"))
     lines.write.options(**DIALECT).csv(path, mode="overwrite", header=True, emptyValue="")

@@ -25,6 +25,15 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def require_only_output(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that is about to be replaced if it holds anything but the files of a Spark write."""
+    file_system, location = _locate(spark, path)
+    for entry in file_system.listStatus(location) if file_system.exists(location) else []:
+        name = entry.getPath().getName()
+        if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"will not replace {path}: {name} in it is not the output of an earlier run")
+
+
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a new name under ``parent``. It alone is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

@@ -64,15 +64,13 @@ class Namespace:
 
     def overwrite(self, table: Table, rows: DataFrame, version: int | None = None) -> int:
         """Replace the whole table and return how many rows it now has."""
-        journal = self.journal(table.name)
-        if journal.last():
-            journal.append()
+        self.forget(table)
         rows, written = _counted(rows)
         writer = self._writer(rows.select(*table.schema.names), table.partition_by)
         writer.option("path", self.path(table)).saveAsTable(self._qualified(table))
         self.spark.catalog.refreshTable(self._qualified(table))
         if version is not None:
-            journal.append(version=version)
+            self.journal(table.name).append(version=version)
         return written.get["rows"]
 
     def store(self, name: str, rows: DataFrame) -> Stored:
@@ -132,6 +130,12 @@ class Namespace:
             journal.append(version=state["version"])
         return state.get("version")
 
+    def forget(self, table: Table) -> None:
+        """Give up the table's version and any staged update, because all its rows are about to be replaced."""
+        journal = self.journal(table.name)
+        if journal.last():
+            journal.append()
+
     def register(self, table: Table) -> None:
         """Make the catalog show the table as its folder now is."""
         name = self._qualified(table)

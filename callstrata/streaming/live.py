@@ -108,13 +108,16 @@ def keep_broken_sessions(namespace: Namespace) -> None:
         changed = with_subscriber(changes.calls).select("subscriber_id", F.col("start_time").alias("session_start"))
         return reopened.replace_with(call_sessions(_calls_since(calls, starts.unionByName(changed))))
 
+    def build_broken(calls: DataFrame) -> DataFrame:
+        return broken_sessions(namespace.read(SESSIONS), calls)
+
     def patch_broken(calls: DataFrame, changes: Changes) -> Patch:
         reopened = _OpenSessions(changes)
         broken = reopened.among(namespace.read(SESSIONS)).where(F.col("drops") > 0)
         return reopened.replace_with(broken_sessions(broken, _calls_since(calls, broken)))
 
     keep_current(namespace, SESSIONS, lambda calls: _with_end_date(call_sessions(calls)), patch_sessions)
-    keep_current(namespace, BROKEN_SESSIONS, lambda calls: broken_sessions(namespace.read(SESSIONS), calls), patch_broken)
+    keep_current(namespace, BROKEN_SESSIONS, build_broken, patch_broken)
 
 
 class _OpenSessions:

@@ -31,13 +31,16 @@ TOWERS = [
     ("BS000011", "Never called", "Cindrath", "Old Town", "10", "2019-12-31"),
 ]
 UNKNOWN_TOWERS = [None, "bs000001", "Bs000002 ", "BS000050", "BS000051", "RETIRED"]
-ODD_LENGTHS = [None, "", "n/a", "NULL", "12.5", "3e2", "1,250", "１２０", "-1", "7201", "2147483648", " +060\t", "-0", "6\x01"]
+ODD_LENGTHS = [
+    None, "", "n/a", "NULL", "12.5", "3e2", "1,250", "１２０", "-1", "7201", "2147483648", " +060\t", "-0", "6\x01",
+]
 ODD_STARTS = [
     None, "no clock", "2026", "2026-02-30 08:15:00", "2026-03-01 24:00:00", "0000-00-00 00:00:00",
     "01/03/2026 10:00:00", "2026-03-01T10:00:00", "\t2026-03-08 02:30:00 ",
 ]
 ODD_CAUSES = [None, "", "  ", " dropped ", "DROPPED\t", "DROPPED\xa0", "coupé", "trace: lost, retry"]
-DELAYS = [timedelta(hours=hours) for hours in (1, 1, 1, 1, 2, 4, -1, 6, 7, 30, 100)] + [timedelta(hours=4, microseconds=1)]
+DELAYS = [timedelta(hours=hours) for hours in (1, 1, 1, 1, 2, 4, -1, 6, 7, 30, 100)]
+DELAYS.append(timedelta(hours=4, microseconds=1))
 
 
 def awkward_feeds(seed: int = 7) -> dict[str, list[tuple]]:
@@ -89,12 +92,13 @@ def _calls(chance: random.Random) -> list[tuple]:
     ids = [f"{chance.choice(['k', 'K', 'ķ', '𝓀', 'ｋ'])}-{number}" for number in range(3000)]
     calls = [_call(chance, call_id) for call_id in [*ids, *["k0-0"] * 900, *[None] * 40]]
     for call in chance.sample(calls[:3000], 40):
-        landed = call[9]
-        calls.append(chance.choice([call, (*call[:8], "again.csv", landed), (*call[:8], "z.csv", landed + timedelta(9))]))
+        lineage = chance.choice([call[8:], ("again.csv", call[9]), ("later.csv", call[9] + timedelta(9))])
+        calls.append((*call[:8], *lineage))
     for call in chance.sample(calls[:3000], 80):
         calls.append((*_call(chance, call[0])[:9], call[9] + timedelta(chance.choice([-1, 0, 0, 12]))))
     # Records whose fields differ although they join to the same text, and so to the same hash.
-    for number, shapes in enumerate([[("DROPPED", None, "4G"), (None, "DROPPED", "4G")], [("a||b", "c", None), ("a", "b||c", None)]]):
+    twins = [[("DROPPED", None, "4G"), (None, "DROPPED", "4G")], [("a||b", "c", None), ("a", "b||c", None)]]
+    for number, shapes in enumerate(twins):
         head = (f"twin-{number}", "U1", "BS000001", "2026-03-08 02:30:00", "60")
         calls += [(*head, *shape, "twins.csv", datetime(2026, 3, 8, 2, 45)) for shape in shapes]
     chance.shuffle(calls)
@@ -104,11 +108,12 @@ def _calls(chance: random.Random) -> list[tuple]:
 def _changes(chance: random.Random) -> list[tuple]:
     changes = [(0, *TOWERS[1], FIRST_DAY)]
     for change_id in range(1, 90):
-        tower = chance.choice(["BS000001", "BS000001", "BS000001", "BS000003", "BS000007", "BS000050", "BS000060", None])
+        tower = chance.choice([*["BS000001"] * 3, "BS000003", "BS000007", "BS000050", "BS000060", None])
         offset = timedelta(microseconds=chance.choice([0, 0, 1, 1_800_000_000]))
         moment = FIRST_DAY + timedelta(days=chance.choice([1, 5, 10]), hours=chance.choice([2, 9])) + offset
         capacity = chance.choice(["4", "4", " 04", "0", "tbd", None])
-        changes.append((change_id, tower, None, chance.choice(["Arvenmoor", "Arvenmoor", None]), None, capacity, None, moment))
+        city = chance.choice(["Arvenmoor", "Arvenmoor", None])
+        changes.append((change_id, tower, None, city, None, capacity, None, moment))
     return changes + changes[::9]
 
 

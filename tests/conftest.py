@@ -9,11 +9,24 @@ from callstrata.session import build_session
 from callstrata.sources.tables import ensure_namespace
 from tests.awkward import awkward_feeds, write_feeds
 
+# The suite runs thousands of tiny Spark jobs, so their fixed costs decide how long it takes.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -Djdk.lang.Process.launchMechanism=VFORK"
+    ),
+    "spark.default.parallelism": "3",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.maxPlanStringLength": "1000",
+    "spark.sql.hive.gatherFastStats": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone whose clocks skip 02:00 to 03:00 on 2026-03-08, which no result may notice."""
     settings = {
+        **LOW_OVERHEAD,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -67,7 +67,8 @@ def test_heavy_subscribers_are_found_and_light_ones_are_not(spark, data_dir):
     counts = run_sql(data_dir, "feed_records").to_pandas().subscriber_id.value_counts()
     records = counts.sum()
     found = approx_heavy_subscribers(spark, data_dir).toPandas().set_index("subscriber_id")
-    assert set(counts[counts >= 0.002 * records].index) <= set(found.index) <= set(counts[counts >= 0.001 * records].index)
+    required, allowed = (set(counts[counts >= share * records].index) for share in (0.002, 0.001))
+    assert required <= set(found.index) <= allowed
     assert (found.estimated_records - counts[found.index]).abs().max() <= 0.001 * records
     assert (found.total_records == records).all()
 

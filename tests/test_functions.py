@@ -18,7 +18,11 @@ GAP = datetime(2026, 3, 8, 2, 30)
 @pytest.mark.parametrize(
     ("kind", "readable", "unreadable"),
     [
-        (INT, {"7": 7, " +007\t": 7, "-0": 0, "2147483647": 2**31 - 1}, ["", "4.5", "1e2", "１", "2147483648", "- 1", "1\xa0"]),
+        (
+            INT,
+            {"7": 7, " +007\t": 7, "-0": 0, "2147483647": 2**31 - 1},
+            ["", "4.5", "1e2", "１", "2147483648", "- 1", "1\xa0"],
+        ),
         (DOUBLE, {"1.": 1.0, "-.5": -0.5, "2E-1": 0.2}, ["NaN", "inf", "1d", "1e999", ".", "0x1p3"]),
         (DATE, {" 2024-02-29 ": date(2024, 2, 29)}, ["2023-02-29", "2024", "2024-2-9", "0000-01-01", "29/02/2024"]),
         (
@@ -44,7 +48,8 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark, settings, zone):
         second, clock.from_seconds(second), clock.from_seconds(hour)
     )
     assert found.collect() == [
-        ((moment - datetime(1970, 1, 1)).total_seconds(), moment, moment.replace(minute=0, second=0)) for moment in moments
+        ((moment - datetime(1970, 1, 1)).total_seconds(), moment, moment.replace(minute=0, second=0))
+        for moment in moments
     ]
 
 
@@ -57,7 +62,8 @@ def test_percents_go_half_up_from_the_exact_ratio_and_the_threshold_is_strict(sp
 
 @pytest.mark.parametrize("limit", [0.02, 0.001, 0.3])
 def test_channels_equal_the_recurrence_from_zero(spark, limit):
-    loads = frame(spark, [(load,) for load in (1 / 3600, 0.02, 1.0, 10.0, 2030.5, 45_000.0, 900_000.0)], "erlangs double")
+    erlangs = [1 / 3600, 0.02, 1.0, 10.0, 2030.5, 45_000.0, 900_000.0]
+    loads = frame(spark, [(load,) for load in erlangs], "erlangs double")
     for load, trunk in loads.select("erlangs", channels_for("erlangs", limit)).collect():
         channels, inverse = 0, 1.0
         while 1 / inverse > limit:

@@ -58,7 +58,8 @@ def stored(spark, namespace, towers):
 def assert_equals_rebuild(namespace, rebuilt, towers):
     """The tables hold what a rebuild would give, also for a reader who goes through the catalog."""
     calls = keep_valid(rebuilt)
-    results = {SILVER_CALLS: calls, SILVER_REJECTS: list_rejects(rebuilt), GOLD_TOWER_HOUR: gold_tower_hour(calls, towers)}
+    gold = gold_tower_hour(calls, towers)
+    results = {SILVER_CALLS: calls, SILVER_REJECTS: list_rejects(rebuilt), GOLD_TOWER_HOUR: gold}
     for table, wanted in results.items():
         assert rows_of(namespace.spark.table(f"{namespace.name}.{table.name}"), *wanted.columns) == rows_of(wanted)
 
@@ -92,7 +93,11 @@ def test_stops_at_every_step_lose_and_double_nothing(spark, stored, rebuilt, tow
     assert_equals_rebuild(stored, rebuilt, towers)
 
 
-def test_gold_is_built_anew_after_silver_was_rebuilt(spark, stored, rebuilt, towers):
+def test_merges_wait_for_an_unfinished_rebuild_and_gold_is_then_built_anew(spark, stored, rebuilt, towers):
+    with stopping(Namespace, "overwrite"):
+        build_silver_calls(stored, bronze_of(spark, STORED), towers)
+    with pytest.raises(RuntimeError, match="has not finished"):
+        merge_delivery(stored, bronze_of(spark, DELIVERY), towers)
     build_silver_calls(stored, bronze_of(spark, STORED + DELIVERY), towers)
     refresh_gold(stored, towers)
     assert_equals_rebuild(stored, rebuilt, towers)
@@ -105,7 +110,12 @@ def test_a_refresh_stops_if_gold_no_longer_adds_up(stored, towers):
 
 
 def test_recovery_releases_calls_once_and_keeps_their_other_rejects(spark, namespace, towers):
-    waiting = [call("good", "TN"), call("too long", "TN", seconds="9999"), call("no start", "TN", None), call("lost", "TZ")]
+    waiting = [
+        call("good", "TN"),
+        call("too long", "TN", seconds="9999"),
+        call("no start", "TN", start=None),
+        call("lost", "TZ"),
+    ]
     build_silver_calls(namespace, bronze_of(spark, waiting), towers)
     register = towers_of(spark, [tower("TA"), tower("TN")])
     assert [recover_rejected_calls(namespace, register).valid for _ in range(2)] == [1, 0]

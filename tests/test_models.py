@@ -42,12 +42,14 @@ def test_adjusted_rates_equal_iterative_proportional_fitting(spark, awkward):
         rate = drops.sum(axis=1) / (calls @ factor)
         factor = drops.sum() / (rate @ calls)
     rate *= np.average(factor, weights=calls.sum())
-    assert_same_rows(rows_of(queries.hour_adjusted_drop_rate(spark, awkward), "tower_id", "adjusted_rate"), rate.items())
+    fitted = queries.hour_adjusted_drop_rate(spark, awkward)
+    assert_same_rows(rows_of(fitted, "tower_id", "adjusted_rate"), rate.items())
 
 
 def test_adjustment_clears_a_tower_that_is_only_used_at_bad_hours(spark):
     rows = [("day", 9, 100_000, 1000), ("day", 21, 100, 10), ("night", 9, 100, 1), ("night", 21, 100_000, 10_000)]
-    gold = frame(spark, [*rows, ("spotless", 3, 50, 0)], "tower_id string, hour_of_day int, calls long, dropped_calls long")
+    columns = "tower_id string, hour_of_day int, calls long, dropped_calls long"
+    gold = frame(spark, [*rows, ("spotless", 3, 50, 0)], columns)
     average = 11_011 / 200_250
     found = rows_of(rates.hour_adjusted_drop_rate(gold), "tower_id", "adjusted_rate")
     assert_same_rows(found, [("day", average), ("night", average), ("spotless", 0.0)])
@@ -56,7 +58,8 @@ def test_adjustment_clears_a_tower_that_is_only_used_at_bad_hours(spark):
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_load_curve_solves_the_likelihood_equations(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    used = run_sql(data_dir, "gold_tower_hour").to_pandas().query("capacity_channels > 0").dropna(subset="dropped_calls")
+    gold = run_sql(data_dir, "gold_tower_hour").to_pandas()
+    used = gold.query("capacity_channels > 0").dropna(subset="dropped_calls")
     curve = queries.load_drop_curve(spark, data_dir).first()
     residual = used.dropped_calls - used.calls / (1 + np.exp(-curve.intercept - curve.slope * used.utilisation))
     assert (curve.tower_hours, curve.calls, curve.drops) == (len(used), used.calls.sum(), used.dropped_calls.sum())
@@ -78,7 +81,8 @@ def test_risk_model_beats_the_base_rate_and_can_be_reused(spark, sample, tmp_pat
     drops = scored.is_dropped.sum()
     area = (scored.risk.rank()[scored.is_dropped == 1].mean() - (drops + 1) / 2) / (len(scored) - drops)
     assert area > 0.75
-    assert log_loss(scored.is_dropped, scored.risk) < 0.9 * log_loss(scored.is_dropped, calls.is_dropped[~held_out].mean())
+    base_rate = calls.is_dropped[~held_out].mean()
+    assert log_loss(scored.is_dropped, scored.risk) < 0.9 * log_loss(scored.is_dropped, base_rate)
 
     # At a tower it has never seen, two calls that differ only in how they went get the same risk.
     towers = towers_of(spark, [tower("TA", capacity=None)])
@@ -95,7 +99,8 @@ def test_breach_forecast_beats_the_base_rate(spark, sample):
     labels = ["tower_id", "call_date", "above_5_pct"]
     assert_same_rows(forecast[labels].values, days[held_out][labels].values)
     usual = days.above_5_pct[~held_out].mean()
-    assert ((forecast.probability - forecast.above_5_pct) ** 2).mean() < 0.75 * ((usual - forecast.above_5_pct) ** 2).mean()
+    error, usual_error = (((guess - forecast.above_5_pct) ** 2).mean() for guess in (forecast.probability, usual))
+    assert error < 0.75 * usual_error
 
 
 def test_traffic_forecast_beats_repeating_last_week(spark, sample, hours):
@@ -107,13 +112,15 @@ def test_traffic_forecast_beats_repeating_last_week(spark, sample, hours):
         return shifted.set_index(forecast.index.names).calls.reindex(forecast.index, fill_value=0)
 
     assert forecast.calls.equals(calls_shifted(0))
-    assert (forecast.forecast_calls - forecast.calls).abs().sum() < 0.8 * (calls_shifted(7) - forecast.calls).abs().sum()
+    last_week_error = (calls_shifted(7) - forecast.calls).abs().sum()
+    assert (forecast.forecast_calls - forecast.calls).abs().sum() < 0.8 * last_week_error
 
 
 def test_forecasts_do_not_look_ahead(spark, small_sample, small_gold):
     towers = Network(spark, small_sample).towers
     future = F.col("call_date") >= HELD_OUT_FROM
-    altered = small_gold.withColumns({name: F.when(future, 999).otherwise(F.col(name)) for name in ("calls", "dropped_calls")})
+    upheaval = {name: F.when(future, 999).otherwise(F.col(name)) for name in ("calls", "dropped_calls")}
+    altered = small_gold.withColumns(upheaval)
     traffic = [rows_of(forecasts.traffic_forecast(gold, towers).drop("calls")) for gold in (small_gold, altered)]
     assert_same_rows(*traffic)
     first_day = F.col("call_date") == HELD_OUT_FROM
@@ -162,7 +169,8 @@ def planted(spark):
         0.02,
     )
     busy_chance = np.where((site == 2) & (day == 12), 0.3, 0.05)
-    cause = np.select([chance.random(size) < drop_chance, chance.random(size) < busy_chance], ["DROPPED", "BUSY"], "NORMAL")
+    failures = [chance.random(size) < drop_chance, chance.random(size) < busy_chance]
+    cause = np.select(failures, ["DROPPED", "BUSY"], "NORMAL")
     calls = pd.DataFrame(
         {
             "tower_id": [f"T{number}" for number in site],

@@ -50,7 +50,8 @@ def test_dedupe_keeps_the_first_row_with_and_without_the_broadcast(spark, max_br
 @pytest.fixture
 def grouped(spark, as_if_large):
     """Sorted rows of a null, a hot and several small groups, and the same rows shuffled as a DataFrame."""
-    rows = [(key, place) for key, size in ((None, 30), ("a", 1), ("hot", 400), ("y", 2), ("z", 70)) for place in range(size)]
+    sizes = {None: 30, "a": 1, "hot": 400, "y": 2, "z": 70}
+    rows = [(key, place) for key, size in sizes.items() for place in range(size)]
     return rows, frame(spark, random.Random(1).sample(rows, len(rows)), "key string, place int")
 
 
@@ -74,7 +75,7 @@ def test_previous_row_is_found_across_windows_but_not_across_groups(grouped):
 def test_counts_expand_in_chunks_and_empty_counts_vanish(spark):
     counts = frame(spark, [("many", 25), ("even", 10), ("none", 0), ("unknown", None)], "key string, size long")
     expanded = expand_counts(counts, "size", "k", rows_per_chunk=10)
-    assert rows_of(expanded, "key", "k") == [(key, k + 1) for key, size in (("even", 10), ("many", 25)) for k in range(size)]
+    assert rows_of(expanded, "key", "k") == [("even", k + 1) for k in range(10)] + [("many", k + 1) for k in range(25)]
 
 
 def test_null_keys_match_each_other_except_in_a_lookup(spark):
@@ -102,7 +103,8 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
         [],
         [(0, 1, 1), (1, 2, 1)],
         [(0, 1, 1), (1, 0, 1), (2, 0, 1)],
-        [(node, (node + 1) % 25, 5) for node in range(25)] + [(node, node * 7 % 29, node % 3 + 1) for node in range(1, 28)],
+        [(node, (node + 1) % 25, 5) for node in range(25)]
+        + [(node, node * 7 % 29, node % 3 + 1) for node in range(1, 28)],
     ],
     ids=["no edges", "dead end", "cycle", "ring with shortcuts"],
 )

@@ -24,7 +24,7 @@ def calls(network):
 @pytest.fixture
 def plan_of(capsys, settings):
     """A function that gives a DataFrame's physical plan as text."""
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.maxPlanStringLength": "1000000"})
 
     def explain(result):
         result.explain()

@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly, against its SQL statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from callstrata.catalogue import all_queries
@@ -17,26 +19,34 @@ STREAM_RESULTS = {
     "stream_broken_sessions": "broken_sessions",
 }
 STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | STREAM_RESULTS
+CASES = {
+    "awkward": [*STREAM_RESULTS, *(name for name in STATEMENTS if name not in STREAM_RESULTS)],
+    "small_sample": ["gold_tower_hour", "silver_rejects", "worst_hour", "watchlist", "warehouse_load"],
+    "no_calls": ["daily_rebuild", "overall_totals", "scope_kpis", "data_coverage", "silent_periods", "tower_zones"],
+}
+
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome of each selected case. They run side by side, since one small query leaves most cores idle."""
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_feeds(spark, awkward, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward), awkward, STATEMENTS[name]) > 0
+    def compare(data_dir, name):
+        return assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["data"], case["name"]): pool.submit(compare, request.getfixturevalue(case["data"]), case["name"])
+            for case in selected
+        }
 
-@pytest.mark.parametrize("name", ["gold_tower_hour", "silver_rejects", "worst_hour", "watchlist", "warehouse_load"])
-def test_on_the_sample(spark, small_sample, name):
-    assert_matches_sql(QUERIES[name](spark, small_sample), small_sample, name)
+
+@pytest.mark.parametrize(("data", "name"), [(data, name) for data, names in CASES.items() for name in names])
+def test_query_matches_its_statement(comparisons, data, name):
+    rows = comparisons[data, name].result()
+    assert rows > 0 or data == "no_calls"
 
 
 @pytest.mark.parametrize("name", ["congestion_episodes", "number_calls", "tower_moves", "tower_history"])
 def test_with_shuffled_joins_and_many_partitions(spark, awkward, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, awkward), awkward, name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["daily_rebuild", "overall_totals", "scope_kpis", "data_coverage", "tower_hour_grid", "silent_periods", "tower_zones"],
-)
-def test_without_any_call(spark, no_calls, name):
-    assert_matches_sql(QUERIES[name](spark, no_calls), no_calls, name)

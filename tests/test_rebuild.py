@@ -63,6 +63,13 @@ def test_an_export_is_plain_csv_and_leaves_nothing_of_the_last(spark, namespace,
     assert list(csv.reader(path.read_text().splitlines())) == [GOLD.names, *[fields] * 6]
 
 
+def test_an_export_never_replaces_a_folder_with_other_files(namespace, tmp_path):
+    (tmp_path / "notes.csv").write_text("precious")
+    with pytest.raises(FileExistsError):
+        stages.export_gold(namespace, str(tmp_path))
+    assert (tmp_path / "notes.csv").read_text() == "precious"
+
+
 def test_a_stopped_run_resumes_at_its_stage_and_a_finished_one_starts_over(spark, namespace, job):
     land(spark, job, [call("c1"), call("c1"), call("c2", seconds="NA")])
     with stopping(stages, "build_gold"):

@@ -72,10 +72,12 @@ def test_batching_and_failures_do_not_change_the_result(streamed, awkward, state
 def test_late_calls_clear_a_tower_withdraw_alerts_and_unite_sessions(spark, namespace, tmp_path):
     followers = [live.keep_watchlist, live.keep_drop_alerts, live.keep_broken_sessions]
     send = partial(deliver, namespace, tmp_path / "inbox", towers=towers_of(spark, [tower("TA")]), followers=followers)
-    daily = [call(f"day {day}", start=f"2025-01-{day:02} 09:00:00", cause="DROPPED", subscriber=None) for day in range(3, 12)]
+    mornings = [f"2025-01-{day:02} 09:00:00" for day in range(3, 12)]
+    daily = [call(start, start=start, cause="DROPPED", subscriber=None) for start in mornings]
     starts = ["2025-01-01 23:50:00", "2025-01-02 00:11:00", "2025-01-02 00:12:00"]
     send(daily + [call(start, start=start, cause="DROPPED") for start in starts])
-    assert [namespace.read(table).count() for table in (live.WATCHLIST, live.DROP_ALERTS, live.BROKEN_SESSIONS)] == [1, 3, 2]
+    tables = (live.WATCHLIST, live.DROP_ALERTS, live.BROKEN_SESSIONS)
+    assert [namespace.read(table).count() for table in tables] == [1, 3, 2]
 
     late = LANDED + timedelta(days=40)
     send([call(f"late {number}", start="2025-01-02 00:01:00", seconds="0", landed=late) for number in range(57)])

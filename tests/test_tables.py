@@ -28,7 +28,8 @@ def test_overwrite_replaces_every_partition_and_shows_in_the_catalog(spark, sett
     assert namespace.read(COUNTS).count() == 0
     assert namespace.overwrite(COUNTS, frame(spark, ROWS, COUNTS.schema)) == 4
     namespace.overwrite(COUNTS, frame(spark, ROWS[1:2], COUNTS.schema))
-    assert rows_of(namespace.read(COUNTS)) == rows_of(spark.table(f"{namespace.name}.counts"), "day", "value") == ROWS[1:2]
+    assert rows_of(namespace.read(COUNTS)) == ROWS[1:2]
+    assert rows_of(spark.table(f"{namespace.name}.counts"), "day", "value") == ROWS[1:2]
 
 
 def test_update_changes_and_empties_chosen_partitions_and_leaves_the_rest(spark, namespace):

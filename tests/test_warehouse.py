@@ -65,7 +65,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, settin
     settings({"spark.sql.files.maxPartitionBytes": "200"})
     upload(stage, "long.csv", map(str, range(2, 500)))
     lines = read_staged_lines(spark, [str(stage / "long.csv")])
-    assert rows_of(lines, "line_no", "line") == [(1, "any header"), *((number, str(number)) for number in range(2, 500))]
+    assert rows_of(lines, "line_no", "line") == [(1, "any header"), *((n, str(n)) for n in range(2, 500))]
 
 
 def test_publishing_again_gives_the_same_figures(spark, namespace, stage, tmp_path):
