@@ -19,10 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it is there."""
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents, unless it is there, and return its absolute path with its scheme."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
 
 
 def require_only_output(spark: SparkSession, path: str) -> None:

@@ -170,8 +170,7 @@ class Namespace:
 
 def ensure_namespace(spark: SparkSession, name: str, location: str, file_format: str = "parquet") -> Namespace:
     """Create the catalog namespace and its folder, unless they are there."""
-    location = location.rstrip("/")
-    ensure_folder(spark, location)
+    location = ensure_folder(spark, location)
     spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
         args={"name": name, "path": location},

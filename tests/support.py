@@ -102,8 +102,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    """The files that Spark has written under a folder."""
-    return set(Path(folder).rglob("part-*"))
+    """The files that Spark has written under a local folder. There must be some."""
+    files = set(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+    assert files, f"no data files under {folder}"
+    return files
 
 
 @contextmanager

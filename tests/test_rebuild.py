@@ -4,6 +4,7 @@ import csv
 import hashlib
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -97,7 +98,7 @@ def test_a_wrong_count_stops_the_run_before_the_export(spark, job, layer):
     land(spark, job, [call("c1")])
     with pytest.raises(CountMismatch, match=f"{layer}: found 1, expected 2"):
         daily_rebuild(spark, replace(job, expected={layer: 2}))
-    assert not data_files(job.export_folder)
+    assert not Path(job.export_folder).exists()
 
 
 def test_the_standard_stand_in_network_gives_its_known_figures(spark, namespace, job):
