@@ -25,7 +25,7 @@ from callstrata.sources.tables import Namespace, ensure_namespace
 from callstrata.standins.calls import generate_calls
 from callstrata.standins.faults import render_raw_calls, with_standard_faults
 from callstrata.standins.towers import generate_towers
-from callstrata.streaming.inbox import feed_stream
+from callstrata.streaming.inbox import csv_call_stream, feed_stream
 from callstrata.streaming.jobs import start_silver
 from callstrata.streaming.live import FOLLOWERS
 
@@ -68,11 +68,12 @@ def recover(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def stream(spark: SparkSession, arguments: Arguments) -> None:
-    """Keep silver, gold and chosen live tables current from Parquet call records that arrive in a folder."""
+    """Keep silver, gold and chosen live tables current from the call files that arrive in a folder."""
     namespace = _namespace(spark, arguments)
     towers = StoredLayers(namespace).towers
     followers = [partial(refresh_gold, towers=towers), *(FOLLOWERS[name] for name in arguments.live)]
-    arrivals = feed_stream(spark, arguments.inbox, RAW_CALLS)
+    inbox = arguments.inbox
+    arrivals = feed_stream(spark, inbox, RAW_CALLS) if arguments.parquet else csv_call_stream(spark, inbox)
     start_silver(namespace, arrivals, towers, followers, arguments.interval).awaitTermination()
 
 
@@ -82,6 +83,11 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
     warehouse.publish(spark, gold, arguments.warehouse, arguments.warehouse_tables, arguments.staging).show()
 
 
+def load(spark: SparkSession, arguments: Arguments) -> None:
+    """Append the staged tower-hour files that were not loaded before to the warehouse table."""
+    print(warehouse.Loader(_namespace(spark, arguments)).load_folder(arguments.staging, arguments.abort_all))
+
+
 def dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Compute all dashboard panels from stored gold."""
     _deliver(refresh_dashboard(_namespace(spark, arguments), arguments.cities, arguments.towers), arguments)
@@ -140,7 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     add(recover, stored).add_argument("--register", required=True, help="folder of tower CSV files")
 
     options = add(stream, stored)
-    options.add_argument("--inbox", required=True, help="folder in which the records arrive")
+    options.add_argument("--inbox", required=True, help="folder in which the call files arrive")
+    options.add_argument("--parquet", action="store_true", help="they are parts of the call feed, not CSV files")
     options.add_argument("--live", nargs="+", choices=FOLLOWERS, default=[], help="further tables to keep")
     options.add_argument("--interval", help="such as '5 minutes'; without it, the job ends when it has caught up")
 
@@ -149,6 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--warehouse-tables", required=True, help="folder of its tables")
     options.add_argument("--staging", required=True, help="folder that the staged CSV files replace")
 
+    options = add(load, stored)
+    options.add_argument("--staging", required=True, help="folder of the staged files")
+    options.add_argument("--abort-all", action="store_true", help="load nothing if any file has a bad line")
+
     options = add(dashboard, stored, result)
     options.add_argument("--cities", nargs="*", help="by default all named cities")
     options.add_argument("--towers", nargs="*", help="by default all towers of those cities")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callstrata.functions.bands import sums_by_hour
 from callstrata.functions.clock import HOURS_PER_DAY
-from callstrata.sources.scratch import materialise_counted
+from callstrata.sources.scratch import materialise_measured
 
 
 def tower_profile_clusters(gold: DataFrame, clusters: int = 4, min_calls: int = 100, starts: int = 3) -> DataFrame:
@@ -18,8 +18,11 @@ def tower_profile_clusters(gold: DataFrame, clusters: int = 4, min_calls: int =
     """
     towers = gold.groupBy("tower_id").agg(F.sum("calls").alias("calls"), sums_by_hour("calls").alias("by_hour"))
     shares = F.transform("by_hour", lambda calls: calls / F.col("calls")).alias("profile")
-    profiles, size = materialise_counted(towers.where(F.col("calls") >= min_calls).select("tower_id", "calls", shares))
-    if size:
+    profiles, measured = materialise_measured(
+        towers.where(F.col("calls") >= min_calls).select("tower_id", "calls", shares),
+        varied=F.min("profile") != F.max("profile"),
+    )
+    if measured["varied"]:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         search = KMeans(k=clusters, predictionCol="cluster", initSteps=3, tol=0, maxIter=100)
         fits = [search.setSeed(seed).fit(points) for seed in range(starts)]

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from callstrata.functions import ColumnLike
 from callstrata.operators.joins import MAX_BROADCAST_KEYS
 from callstrata.operators.ranking import top_per_group
+from callstrata.session import estimated_bytes
 from callstrata.sources.scratch import materialise_counted
 
+MAX_COUNTED_BYTES = 64 * 2**30
+
 
 def split_repeated(
     rows: DataFrame, keys: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS
@@ -18,8 +21,10 @@ def split_repeated(
 
     Repeats are usually rare, so counting 8-byte key hashes first spares most rows the far wider shuffle that
     follows. A hash collision only puts a row into the second part needlessly. If more keys repeat than may be
-    broadcast, all rows go there.
+    broadcast, all rows go there; an input so large that this is all but certain is not even counted.
     """
+    if estimated_bytes(rows) > MAX_COUNTED_BYTES:
+        return rows.limit(0), rows
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_repeated")).count()
     repeated, size = materialise_counted(counts.where(F.col("count") > 1).select("_repeated"))

@@ -54,10 +54,13 @@ def sweep(
     end: ColumnLike,
     levels: Figures | None = None,
     tallies: Figures | None = None,
+    until: Column | None = None,
 ) -> DataFrame:
-    """One row per bucket and endpoint instant, with the number of ``open`` intervals and any further figures."""
+    """One row per bucket and endpoint before ``until``, with the number of ``open`` intervals and other figures."""
     levels = {"open": F.lit(1), **(levels or {})}
     endpoints = interval_endpoints(intervals, keys, start, end, levels, tallies or {})
+    if until is not None:
+        endpoints = endpoints.where(F.col("at") < until)
     return running_concurrency(net_endpoint_deltas(endpoints, keys), keys, levels)
 
 
@@ -104,6 +107,6 @@ def load_curve(
     pieces = split_at_hours(intervals, start, end)
     carried = F.col("carried").cast("int")
     tallies = {"started": 1 - carried, "_carried": carried, **(tallies or {})}
-    curve = sweep(pieces, [*keys, "hour"], "piece_start", "piece_end", levels, tallies)
-    within_hour = curve.where(F.col("at") < F.col("hour") + HOUR).fillna(0, ["started", "_carried"])
-    return within_hour.withColumn("delta", F.col("open_delta") - F.col("_carried")).drop("open_delta", "_carried")
+    curve = sweep(pieces, [*keys, "hour"], "piece_start", "piece_end", levels, tallies, until=F.col("hour") + HOUR)
+    curve = curve.fillna(0, ["started", "_carried"])
+    return curve.withColumn("delta", F.col("open_delta") - F.col("_carried")).drop("open_delta", "_carried")

@@ -98,7 +98,10 @@ class Loader:
         return counts
 
     def load_folder(self, folder: str, abort_all: bool = False) -> LoadCounts:
-        """Load the files of a staging folder that were not loaded before. The others are not even opened."""
+        """Load the files of a staging folder that were not loaded before.
+
+        Only the new files' paths are collected, as any file scan would list them. The others are not even opened.
+        """
         spark = self._namespace.spark
         new_files = self._not_loaded(list_files(spark, folder).where(is_loadable()))
         paths = [file.path for file in new_files.select("path").collect()]

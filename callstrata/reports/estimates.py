@@ -11,6 +11,8 @@ from callstrata.reports.subscribers import with_subscriber
 # 2**13 HyperLogLog registers: at most 8 kB a sketch, and a standard error of 1.1%.
 SKETCH_BITS = 13
 
+MERGE_GROUPS = 512
+
 
 def daily_reach_sketches(calls: DataFrame) -> DataFrame:
     """Per tower and date: the calls, a sketch of the subscribers ``served`` and one of those ``dropped``."""
@@ -69,12 +71,23 @@ def heavy_subscribers(records: DataFrame, share: float = 0.002) -> DataFrame:
     """Every subscriber with at least ``share`` of the records, and none with under half of that, in one pass.
 
     A frequent-items sketch of ``m`` counters is off by at most ``3.5 / m`` of all records. It is sized to stay
-    within a fifth of ``share``, and the cut is made midway between the two limits.
+    within a fifth of ``share``, and the cut is made midway between the two limits. The tasks' sketches are merged
+    in two levels, so that the last task receives a fixed number of them.
     """
     counters, reported = math.ceil(3.5 * 5 / share), math.ceil(2 / share)
-    sketch = with_subscriber(records).agg(
-        F.call_function("approx_top_k", F.col("subscriber_id"), F.lit(reported), F.lit(counters)).alias("top"),
-        F.count("*").alias("total_records"),
+    groups = (
+        with_subscriber(records)
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(subscriber_id, {counters})").alias("sketch"),
+            F.count("*").alias("records"),
+        )
+    )
+    # Grouped by a constant, because Spark cannot combine no sketches at all.
+    sketch = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})").alias("top"),
+        F.sum("records").alias("total_records"),
     )
     estimates = sketch.select(F.inline("top").alias("subscriber_id", "estimated_records"), "total_records")
     return estimates.where(F.col("estimated_records") >= 0.75 * share * F.col("total_records"))

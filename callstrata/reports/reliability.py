@@ -102,13 +102,16 @@ def area_rollup(gold: DataFrame) -> DataFrame:
         F.sum("utilisation").alias("utilisation"),
         F.count("utilisation").alias("rated_hours"),
     )
-    level = F.when(F.grouping("city") == 1, "network").when(F.grouping("district") == 1, "city").otherwise("district")
-    areas = towers.rollup("city", "district").agg(
-        level.alias("level"),
+    figures = [
         F.count("tower_id").alias("towers"),
         F.sum("calls").alias("calls"),
         F.sum("drops").alias("drops"),
         percent(F.sum("utilisation"), F.sum("rated_hours")).alias("avg_utilisation_pct"),
-    )
+    ]
+    level = F.when(F.grouping("district") == 1, "city").otherwise("district").alias("level")
+    places = towers.groupingSets([["city", "district"], ["city"]], "city", "district").agg(level, *figures)
+    # Unlike a rollup, a global aggregate gives its row even when gold is empty.
+    network = towers.agg(F.lit("network").alias("level"), *figures)
+    areas = places.unionByName(network, allowMissingColumns=True)
     rate = percent().alias("drop_rate_pct")
     return areas.select("level", "city", "district", "towers", "calls", "drops", rate, "avg_utilisation_pct")

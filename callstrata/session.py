@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,6 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a result's size, from the sizes of its files. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants for a shuffled stage."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

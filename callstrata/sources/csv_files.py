@@ -10,6 +10,8 @@ from callstrata.sources.files import require_only_output
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

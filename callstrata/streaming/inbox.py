@@ -1,4 +1,8 @@
-"""Streams of the files that arrive in a folder."""
+"""Streams of the files that arrive in a folder.
+
+A batch takes all waiting files unless ``max_files`` is given. Each batch is checked against all known call ids, so a
+backlog costs least as one large batch.
+"""
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -9,27 +13,27 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from callstrata.functions.clock import from_seconds, to_seconds
-from callstrata.layers.bronze import add_lineage, add_row_hash
 from callstrata.schemas import CALL_TEXT, WALL_CLOCK
 from callstrata.sources.csv_files import DIALECT
 from callstrata.sources.feeds import fill_cores
 
-MAX_BATCH_BYTES = 2**30
-
 # By default Spark passes over a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
 
-def feed_stream(spark: SparkSession, inbox: str, schema: StructType, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The rows of arriving Parquet files, at most about ``max_bytes`` of them in a batch."""
-    return _reader(spark, schema, max_bytes).parquet(inbox)
+def feed_stream(spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The rows of arriving Parquet files."""
+    return _reader(spark, schema, max_files).parquet(inbox)
 
 
-def csv_call_stream(spark: SparkSession, inbox: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Arriving call CSV files as bronze rows. A file's modification time is its ingest time."""
-    text = _reader(spark, CALL_TEXT, max_bytes).options(**DIALECT).csv(inbox, header=True)
-    landed_at = F.col("_metadata.file_modification_time").cast(WALL_CLOCK)
-    return add_row_hash(add_lineage(text, landed_at), CALL_TEXT.names)
+def csv_call_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
+    """Arriving call CSV files in the shape of the call feed. A file's modification time is its arrival time."""
+    text = _reader(spark, CALL_TEXT, max_files).options(**DIALECT).csv(inbox, header=True)
+    lineage = {
+        "source_file": F.col("_metadata.file_path"),
+        "ingested_at": F.col("_metadata.file_modification_time").cast(WALL_CLOCK),
+    }
+    return text.withColumns(lineage)
 
 
 def replay(feed: DataFrame, inbox: str, pauses: Sequence[float] = (0.95,)) -> Iterator[None]:
@@ -48,5 +52,6 @@ def replay(feed: DataFrame, inbox: str, pauses: Sequence[float] = (0.95,)) -> It
         yield
 
 
-def _reader(spark: SparkSession, schema: StructType, max_bytes: int) -> DataStreamReader:
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes, maxFileAge=_ANY_FILE_AGE)
+def _reader(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

@@ -1,13 +1,10 @@
 """The command line, through the life of a small deployment."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from callstrata.catalogue import all_queries
 from callstrata.cli import main
 from callstrata.plans.stored_reports import STORED_REPORTS
-from callstrata.schemas import RAW_CALLS
-from tests.support import arrow_table, call
 
 
 def test_generate_rebuild_merge_recover_stream_and_report(spark, tmp_path, capsys):
@@ -24,11 +21,13 @@ def test_generate_rebuild_merge_recover_stream_and_report(spark, tmp_path, capsy
     assert "valid=1" in run("merge {tables} --calls {folder}/delivery")
     (tmp_path / "landing/towers/new.csv").write_text("header\nT999,New Site,South,D1,2,2025-06-01\n")
     assert "valid=1" in run("recover {tables} --register {folder}/landing/towers")
-    pq.write_table(arrow_table([call("c2", "T002")], RAW_CALLS), tmp_path / "inbox/new.parquet")
+    (tmp_path / "inbox/new.csv").write_text("header\nc2,S1,T002,2025-06-01 09:00:00,60,NORMAL,MO,4G\n")
     run("stream {tables} --inbox {folder}/inbox")
 
     run("report overall_totals {tables} --output {folder}/totals")
     assert spark.read.parquet(str(tmp_path / "totals")).first().total_calls == 623
+    assert "aborted_files=0" in run("load {tables} --staging {folder}/export")
+    assert spark.table("from_shell.warehouse_tower_hour").groupBy().sum("calls").first()[0] == 620
     panels = run("dashboard {tables} --cities South")
     assert "T999" in panels and "T001" not in panels
 

@@ -77,3 +77,7 @@ def test_heavy_subscribers_among_far_more_ids_than_the_sketch_holds(spark):
     subscriber = "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1001 = 1 THEN 'light' ELSE string(id) END"
     (found,) = heavy_subscribers(spark.range(500_000).selectExpr(f"{subscriber} AS subscriber_id")).collect()
     assert found == ("heavy", pytest.approx(1000, abs=500), 500_000)
+
+
+def test_no_subscriber_is_heavy_without_records(spark, no_calls):
+    assert approx_heavy_subscribers(spark, no_calls).collect() == []

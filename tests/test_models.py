@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callstrata.catalogue import queries_of
 from callstrata.layers.network import Network
-from callstrata.models import forecasts, queries, rates
+from callstrata.models import clusters, forecasts, queries, rates
 from callstrata.models.anomalies import unusual_tower_days
 from callstrata.models.risk import DropRiskModel, call_conditions
 from callstrata.models.root_causes import drop_root_causes
@@ -140,6 +140,11 @@ def test_clusters_are_tight_and_every_tower_is_nearest_its_own_centre(spark, sam
     assert (found.distance**2).sum() < 0.2 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_identical_profiles_form_one_cluster(spark):
+    gold = frame(spark, [("A", 9, 100), ("B", 9, 300), ("few", 3, 99)], "tower_id string, hour_of_day int, calls long")
+    assert rows_of(clusters.tower_profile_clusters(gold)) == [("A", 100, 0, 0.0), ("B", 300, 0, 0.0)]
+
+
 def test_importance_is_the_page_rank_of_the_moves(spark, awkward):
     ids = sorted(run_sql(awkward, "silver_towers")["tower_id"].to_pylist())
     moves = run_sql(awkward, "tower_moves").to_pandas().pivot(index="from_tower", columns="to_tower", values="moves")

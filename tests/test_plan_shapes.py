@@ -43,8 +43,10 @@ def test_gold_scans_five_columns_once_and_nets_before_it_sorts(plan_of, calls, n
     ]
 
 
-def test_a_hot_call_id_is_cut_down_before_the_shuffle(plan_of, network):
-    plan = plan_of(dedupe_first(network.bronze_calls, ["call_id"], ["_ingested_at"], max_broadcast_keys=0))
+def test_a_huge_input_is_deduplicated_in_one_shuffle_with_hot_ids_cut_down_before_it(spark, plan_of):
+    trillion = spark.range(10**12).selectExpr("id % 3 AS call_id", "id")
+    plan = plan_of(dedupe_first(trillion, ["call_id"], ["id"]))
+    assert plan.count("Exchange") == 1
     assert re.search(r"Exchange hashpartitioning\(call_id.*\n.*WindowGroupLimit .*Partial", plan)
     assert "Broadcast" not in plan
 

@@ -20,9 +20,9 @@ STREAM_RESULTS = {
 }
 STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | STREAM_RESULTS
 CASES = {
-    "awkward": [*STREAM_RESULTS, *(name for name in STATEMENTS if name not in STREAM_RESULTS)],
-    "small_sample": ["gold_tower_hour", "silver_rejects", "worst_hour", "watchlist", "warehouse_load"],
-    "no_calls": ["daily_rebuild", "overall_totals", "scope_kpis", "data_coverage", "silent_periods", "tower_zones"],
+    "awkward": list(STATEMENTS),
+    "small_sample": [name for name in STATEMENTS if name not in STREAM_RESULTS],
+    "no_calls": list(STATEMENTS),
 }
 
 

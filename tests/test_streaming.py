@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from callstrata.layers.bronze import bronze_from_feed
 from callstrata.layers.network import Network
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.tables import GOLD_TOWER_HOUR, SILVER_CALLS, SILVER_REJECTS
@@ -92,7 +93,7 @@ def test_csv_files_reach_bronze_once_however_late(spark, namespace, tmp_path):
     inbox.mkdir()
 
     def ingested():
-        start_bronze(namespace, csv_call_stream(spark, str(inbox))).awaitTermination()
+        start_bronze(namespace, bronze_from_feed(csv_call_stream(spark, str(inbox)))).awaitTermination()
         return rows_of(namespace.read(BRONZE_STREAM), "call_id", "subscriber_id")
 
     (inbox / "new.csv").write_text('call_id\nc1," a,b"\n\nc1," a,b"\n')
