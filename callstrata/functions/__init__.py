@@ -9,3 +9,8 @@ ColumnLike = Column | str
 def column(value: ColumnLike) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def sum_of(array: ColumnLike) -> Column:
+    """The sum of an array's elements, as a double."""
+    return F.aggregate(array, F.lit(0.0), lambda so_far, element: so_far + element)

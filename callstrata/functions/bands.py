@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callstrata.functions import ColumnLike, column
-from callstrata.functions.clock import HOURS_PER_DAY
 
 # The hours of day in the peak band (3) and in the shoulder band (2). All others are quiet (1).
 PEAK_HOURS = (9, 10, 11, 12, 17, 18, 19, 20)
@@ -21,9 +20,3 @@ def hour_band(hour: ColumnLike = "hour_of_day") -> Column:
 def tower_tier(capacity: ColumnLike = "capacity_channels") -> Column:
     """``large`` or ``small``. A tower of unknown capacity is small."""
     return F.when(column(capacity) >= LARGE_TOWER_CHANNELS, "large").otherwise("small")
-
-
-def sums_by_hour(values: ColumnLike, hour: ColumnLike = "hour_of_day") -> Column:
-    """Aggregate: an array of 24 sums, one for each hour of day, with 0 for hours without a row."""
-    values, hour = column(values), column(hour)
-    return F.array(*[F.sum(F.when(hour == each, values).otherwise(0)) for each in range(HOURS_PER_DAY)])

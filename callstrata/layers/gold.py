@@ -7,6 +7,7 @@ understate the real load. ``reports.load.carryover_peak`` shows by how much.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callstrata.functions.clock import HOURS_PER_DAY
 from callstrata.operators.intervals import peak_concurrency
 from callstrata.schemas import GOLD, SITE, TOWER_HOUR
 
@@ -43,6 +44,19 @@ def gold_tower_hour(calls: DataFrame, towers: DataFrame) -> DataFrame:
     return add_utilisation(attach_tower(hourly_traffic_with_peak(calls), towers)).select(*GOLD.names)
 
 
+def daily_shapes(hourly: DataFrame, *figures: str) -> DataFrame:
+    """One row per tower with each figure's total, and as ``<figure>_by_hour`` its 24 sums by hour of day."""
+
+    def by_hour(figure: str) -> Column:
+        present = F.map_from_entries(F.collect_list(F.struct("hour_of_day", figure)))
+        hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+        return F.transform(hours, lambda hour: F.coalesce(present[hour], F.lit(0))).alias(f"{figure}_by_hour")
+
+    totals = [F.sum(figure).alias(figure) for figure in figures]
+    pooled = hourly.groupBy("tower_id", "hour_of_day").agg(*totals)
+    return pooled.groupBy("tower_id").agg(*totals, *map(by_hour, figures))
+
+
 def _call_tallies() -> dict[str, Column]:
     return {"calls": F.lit(1), "dropped_calls": F.col("is_dropped"), "seconds": F.col("duration_int")}
 

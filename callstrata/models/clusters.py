@@ -5,8 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callstrata.functions.bands import sums_by_hour
+from callstrata.functions import sum_of
 from callstrata.functions.clock import HOURS_PER_DAY
+from callstrata.layers.gold import daily_shapes
 from callstrata.sources.scratch import materialise_measured
 
 
@@ -16,8 +17,8 @@ def tower_profile_clusters(gold: DataFrame, clusters: int = 4, min_calls: int =
     A profile is the 24 shares of a tower's calls by hour of day. K-means can settle on a poor grouping, so the
     tightest of several seeded ``starts`` is kept.
     """
-    towers = gold.groupBy("tower_id").agg(F.sum("calls").alias("calls"), sums_by_hour("calls").alias("by_hour"))
-    shares = F.transform("by_hour", lambda calls: calls / F.col("calls")).alias("profile")
+    towers = daily_shapes(gold, "calls")
+    shares = F.transform("calls_by_hour", lambda calls: calls / F.col("calls")).alias("profile")
     profiles, measured = materialise_measured(
         towers.where(F.col("calls") >= min_calls).select("tower_id", "calls", shares),
         varied=F.min("profile") != F.max("profile"),
@@ -33,7 +34,7 @@ def tower_profile_clusters(gold: DataFrame, clusters: int = 4, min_calls: int =
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)])
     centres = members.groupBy("cluster").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    distance = F.sqrt(sum_of(squares))
     # One row per cluster is broadcast.
     centred = members.join(F.broadcast(centres), "cluster")
     return centred.select("tower_id", "calls", "cluster", distance.alias("distance"))

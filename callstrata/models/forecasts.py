@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstrata.functions.bands import sums_by_hour
 from callstrata.functions.clock import HOURS_PER_DAY, SATURDAY, is_weekend
 from callstrata.functions.rates import BREACH_RATE, total
+from callstrata.layers.gold import daily_shapes
 from callstrata.models.fitting import Period, fit_logistic, log_odds, with_weak_prior
 from callstrata.operators.grid import expand_time_grid
 from callstrata.reports.reliability import rate_by_tower_day
@@ -68,26 +68,17 @@ def traffic_forecast(gold: DataFrame, towers: DataFrame) -> DataFrame:
     past = period.history()
     weekend_days = sum(day.weekday() >= SATURDAY for day in past)
     weekend, hour = is_weekend("call_date"), F.col("hour_of_day")
-    weekend_calls = F.when(weekend, F.col("calls")).otherwise(0)
-    profiles = (
-        gold.where(~period.is_held_out())
-        .groupBy("tower_id")
-        .agg(
-            F.sum("calls").alias("volume"),
-            sums_by_hour("calls").alias("shape"),
-            F.sum(weekend_calls).alias("weekend_volume"),
-            sums_by_hour(weekend_calls).alias("weekend_shape"),
-        )
-    )
+    history = gold.where(~period.is_held_out()).withColumn("weekend_calls", F.col("calls") * weekend.cast("int"))
+    profiles = daily_shapes(history, "calls", "weekend_calls")
 
     def on_like_days(overall: Column, on_weekends: Column) -> Column:
         return F.when(weekend, on_weekends).otherwise(overall - on_weekends)
 
-    volume, shape = F.col("volume"), F.col("shape")
+    volume, shape = F.col("calls"), F.col("calls_by_hour")
     neighbours = shape[(hour + 1) % HOURS_PER_DAY] + shape[(hour + HOURS_PER_DAY - 1) % HOURS_PER_DAY]
     smoothed_share = (2 * shape[hour] + neighbours) / (4 * volume)
-    like_volume = on_like_days(volume, F.col("weekend_volume"))
-    like_calls = on_like_days(shape[hour], F.col("weekend_shape")[hour])
+    like_volume = on_like_days(volume, F.col("weekend_calls"))
+    like_calls = on_like_days(shape[hour], F.col("weekend_calls_by_hour")[hour])
     share = (like_calls + SHAPE_PRIOR_CALLS * smoothed_share) / (like_volume + SHAPE_PRIOR_CALLS)
     like_days = on_like_days(F.lit(len(past)), F.lit(weekend_days))
     mean = share * F.coalesce(F.try_divide(like_volume, like_days), F.try_divide(volume, F.lit(len(past))))

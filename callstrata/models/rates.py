@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callstrata.functions.bands import sums_by_hour
+from callstrata.functions import sum_of
 from callstrata.functions.clock import HOURS_PER_DAY
+from callstrata.layers.gold import daily_shapes
 from callstrata.models.fitting import fit_logistic
 from callstrata.sources.scratch import materialise_measured
 
@@ -19,16 +20,11 @@ def hour_adjusted_drop_rate(gold: DataFrame, tolerance: float = 1e-11, max_steps
     the factors, a tower's rate follows directly. So only the 24 factors are searched for, by Newton's method, with
     one aggregation over one row per tower in each step.
     """
-    rated = gold.where(F.col("dropped_calls").isNotNull())
+    rated = gold.where(F.col("dropped_calls").isNotNull()).withColumnRenamed("dropped_calls", "drops")
     towers, network = materialise_measured(
-        rated.groupBy("tower_id").agg(
-            F.sum("calls").alias("calls"),
-            F.sum("dropped_calls").alias("drops"),
-            sums_by_hour("calls").alias("hourly_calls"),
-            sums_by_hour("dropped_calls").alias("hourly_drops"),
-        ),
-        calls=_array_sum(F.col("hourly_calls")),
-        drops=_array_sum(F.col("hourly_drops")),
+        daily_shapes(rated, "calls", "drops"),
+        calls=_array_sum(F.col("calls_by_hour")),
+        drops=_array_sum(F.col("drops_by_hour")),
     )
     calls, drops = (np.array([value or 0 for value in network[name]], dtype=float) for name in ("calls", "drops"))
     factors = drops / np.maximum(calls, 1)
@@ -86,9 +82,8 @@ def _array_sum(by_hour: Column, weight: Column | int = 1) -> Column:
 
 def _with_exposure(towers: DataFrame, factors: np.ndarray) -> DataFrame:
     """Add each hour's calls ``weighted`` by its factor, and their sum as the tower's ``exposure``."""
-    weighted = F.zip_with("hourly_calls", F.lit(factors.tolist()), lambda calls, factor: calls * factor)
-    exposure = F.aggregate("weighted", F.lit(0.0), lambda so_far, value: so_far + value)
-    return towers.withColumn("weighted", weighted).withColumn("exposure", exposure)
+    weighted = F.zip_with("calls_by_hour", F.lit(factors.tolist()), lambda calls, factor: calls * factor)
+    return towers.withColumn("weighted", weighted).withColumn("exposure", sum_of("weighted"))
 
 
 def _fitted_overlap(towers: DataFrame, factors: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ One automatic dialler can make a large share of all calls, so a subscriber's cal
 time slots before they are brought together.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callstrata.functions.clock import floor_to, from_seconds, slots_between, to_seconds
@@ -48,7 +48,7 @@ def redials_after_drop(calls: DataFrame, within: int = REDIAL_SECONDS) -> DataFr
         .agg(F.collect_list(F.struct("second", "calls")).alias("starts"))
     )
 
-    def wait_for(start):
+    def wait_for(start: Column) -> Column:
         is_other_call = (start["second"] != F.col("own_start")) | (start["calls"] > 1)
         return F.when(is_other_call & start["second"].between(ended, ended + within), start["second"] - ended)
 

@@ -4,11 +4,12 @@ Gold has at most one row per tower and hour, so a window over one tower is bound
 the tower's traffic.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstrata.functions.bands import sums_by_hour
+from callstrata.functions import sum_of
 from callstrata.functions.clock import DAY, HOUR, HOURS_PER_DAY, from_seconds, hour_start
+from callstrata.layers.gold import daily_shapes
 from callstrata.operators.grid import date_span, expand_time_grid
 from callstrata.reports.reliability import pool, rate_by_tower_day
 from callstrata.schemas import TOWER_HOUR
@@ -40,14 +41,13 @@ def silent_periods(gold: DataFrame, towers: DataFrame, min_hours: int = 6) -> Da
         .withColumn("hours", ((F.col("until") - F.col("since")) / HOUR).cast("long"))
         .where(F.col("hours") >= min_hours)
     )
-    profiles = gold.groupBy("tower_id").agg(sums_by_hour("calls").alias("profile"))
 
-    def in_gap(calls, hour):
+    def in_gap(calls: Column, hour: Column) -> Column:
         times = F.ceil((F.col("until") - hour * HOUR) / DAY) - F.ceil((F.col("since") - hour * HOUR) / DAY)
         return calls * times
 
-    usual = F.aggregate(F.transform("profile", in_gap), F.lit(0.0), lambda so_far, calls: so_far + calls)
-    return gaps.join(profiles, "tower_id", "left").select(
+    usual = sum_of(F.transform("calls_by_hour", in_gap))
+    return gaps.join(daily_shapes(gold, "calls"), "tower_id", "left").select(
         "tower_id",
         from_seconds("since").alias("silent_from"),
         from_seconds("until").alias("silent_until"),

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Call records compress well and are costly to parse, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Incremental jobs run many short queries of the same shapes. These settings cut the cost of
     # building each plan and let its generated code be compiled once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
