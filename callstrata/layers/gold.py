@@ -46,15 +46,16 @@ def gold_tower_hour(calls: DataFrame, towers: DataFrame) -> DataFrame:
 
 def daily_shapes(hourly: DataFrame, *figures: str) -> DataFrame:
     """One row per tower with each figure's total, and as ``<figure>_by_hour`` its 24 sums by hour of day."""
+    totals = [F.sum(figure).alias(figure) for figure in figures]
+    pooled = hourly.groupBy("tower_id", "hour_of_day").agg(*totals)
+    hours = F.map_from_entries(F.collect_list(F.struct("hour_of_day", F.struct(*figures))))
+    towers = pooled.groupBy("tower_id").agg(hours.alias("hours"), *totals)
 
     def by_hour(figure: str) -> Column:
-        present = F.map_from_entries(F.collect_list(F.struct("hour_of_day", figure)))
-        hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
-        return F.transform(hours, lambda hour: F.coalesce(present[hour], F.lit(0))).alias(f"{figure}_by_hour")
+        whole_day = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+        return F.transform(whole_day, lambda hour: F.coalesce(F.col("hours")[hour][figure], F.lit(0)))
 
-    totals = [F.sum(figure).alias(figure) for figure in figures]
-    pooled = hourly.groupBy("tower_id", "hour_of_day").agg(*totals)
-    return pooled.groupBy("tower_id").agg(*totals, *map(by_hour, figures))
+    return towers.withColumns({f"{figure}_by_hour": by_hour(figure) for figure in figures}).drop("hours")
 
 
 def _call_tallies() -> dict[str, Column]:

@@ -1,5 +1,7 @@
 """Drop rates with the effect of the hour taken out, and as a function of load. Both read gold."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from callstrata.layers.gold import daily_shapes
 from callstrata.models.fitting import fit_logistic
 from callstrata.sources.scratch import materialise_measured
 
+log = logging.getLogger(__name__)
+
 _HOURS = range(HOURS_PER_DAY)
 
 
@@ -36,6 +40,8 @@ def hour_adjusted_drop_rate(gold: DataFrame, tolerance: float = 1e-11, max_steps
         step = np.linalg.lstsq(np.diag(overlap.sum(axis=1)) - overlap, shortfall, rcond=1e-13)[0]
         # Shortening long steps makes every step an improvement, and leaves the last ones as they are.
         factors *= np.exp(step / (1 + np.ptp(step) / 2))
+    else:
+        log.warning("the hour factors did not settle in %s steps; the data may admit no single fit", max_steps)
     if drops.any():
         factors *= calls.sum() / (calls @ factors)
 

@@ -3,6 +3,10 @@
 Unless a side has been counted, the strategy is left to Spark. It broadcasts a side that is smaller than
 ``spark.sql.autoBroadcastJoinThreshold``. Beyond that it shuffles both, and adaptive execution splits the
 partitions of a hot key.
+
+All joins here are null-safe, even where no key is null. After a plain join, a later grouping would reuse the
+partitioning by key, and Spark would keep a hot key in one task to preserve it. A null-safe join leaves no such
+partitioning behind.
 """
 
 from collections.abc import Sequence
@@ -17,11 +21,7 @@ MAX_BROADCAST_KEYS = 4_000_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Add the columns of a dimension that has one row per key. A null key matches nothing.
-
-    After a plain shuffled join, a later grouping would reuse the partitioning by ``key``, and Spark would
-    keep a hot key in one task to preserve it. A null-safe join leaves no such partitioning behind.
-    """
+    """Add the columns of a dimension that has one row per key. A null key matches nothing."""
     return join_null_safe(facts, dimension.where(F.col(key).isNotNull()), [key], how)
 
 

@@ -8,10 +8,11 @@ from callstrata.operators.joins import join_null_safe, matching, not_matching, p
 from callstrata.plans.silver_store import CALL_KEY, SilverCounts, add_batch, committed, replace_all, settled_state
 from callstrata.plans.tables import SCREENED_CALLS, SILVER_QUARANTINE
 from callstrata.schemas import WALL_CLOCK
-from callstrata.sources.scratch import materialise, materialise_counted, materialise_measured
+from callstrata.sources.scratch import materialise, materialise_counted, materialise_measured, short_lived_steps
 from callstrata.sources.tables import Namespace
 
 
+@short_lived_steps()
 def merge_delivery(
     namespace: Namespace, bronze_calls: DataFrame, towers: DataFrame, rules: Rules | None = None
 ) -> SilverCounts:
@@ -44,6 +45,7 @@ def merge_delivery(
     return add_batch(namespace, not_matching(incoming, lost, CALL_KEY), displaced)
 
 
+@short_lived_steps()
 def recover_rejected_calls(namespace: Namespace, towers: DataFrame, rules: Rules | None = None) -> SilverCounts:
     """Validate again the calls rejected for a tower that ``towers`` now lists.
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from callstrata.functions.rates import total
 from callstrata.layers.checks import require_count
 from callstrata.layers.gold import bucket_by_start_hour, gold_tower_hour
+from callstrata.operators.joins import matching
 from callstrata.plans.silver_store import changes_since, committed, settled_state
 from callstrata.plans.tables import GOLD_TOWER_HOUR
 from callstrata.schemas import TOWER_HOUR
+from callstrata.sources.scratch import short_lived_steps
 from callstrata.sources.tables import Namespace, Table
 
 
@@ -41,6 +43,7 @@ def upsert(rows: DataFrame, touched: DataFrame, partitions: Column | None = None
     return Patch(lambda stored: stored.join(touched, touched.columns, "left_anti").unionByName(rows), partitions)
 
 
+@short_lived_steps()
 def keep_current(
     namespace: Namespace,
     table: Table,
@@ -96,7 +99,7 @@ def refresh_gold(namespace: Namespace, towers: DataFrame) -> None:
     def patch(calls: DataFrame, changes: Changes) -> Patch:
         on_dates = F.col("call_date").isin(changes.dates)
         touched = bucket_by_start_hour(changes.calls).select(*TOWER_HOUR).distinct()
-        affected = bucket_by_start_hour(calls.where(on_dates)).join(touched, TOWER_HOUR, "left_semi")
+        affected = matching(bucket_by_start_hour(calls.where(on_dates)), touched, TOWER_HOUR)
         return upsert(gold_tower_hour(affected, towers), touched, on_dates)
 
     keep_current(namespace, GOLD_TOWER_HOUR, lambda calls: gold_tower_hour(calls, towers), patch)

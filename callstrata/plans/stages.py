@@ -16,6 +16,7 @@ from callstrata.plans.tables import BRONZE_CALL_FILES, BRONZE_CALLS, BRONZE_TOWE
 from callstrata.reports.reliability import overall_totals
 from callstrata.schemas import CALL_TEXT, TOWER_TEXT, WALL_CLOCK
 from callstrata.sources.csv_files import export_csv, read_raw_csv, write_raw_csv
+from callstrata.sources.scratch import short_lived_steps
 from callstrata.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,7 @@ def build_silver_towers(namespace: Namespace, bronze_towers: DataFrame) -> int:
     return rows
 
 
+@short_lived_steps()
 def build_silver_calls(
     namespace: Namespace,
     bronze_calls: DataFrame,

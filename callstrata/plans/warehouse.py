@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from callstrata.functions.rates import total
 from callstrata.layers.checks import require_count
+from callstrata.operators.joins import not_matching
 from callstrata.plans.tables import WAREHOUSE_TOWER_HOUR
 from callstrata.reports.reliability import overall_totals, rate_by_concurrency, watchlist, worst_hour
 from callstrata.schemas import GOLD, INT, LONG, TEXT, schema
 from callstrata.sources.csv_files import export_csv, list_files
-from callstrata.sources.scratch import materialise_measured
+from callstrata.sources.scratch import materialise_measured, short_lived_steps
 from callstrata.sources.staged import is_loadable, load_report, loaded_rows, read_staged_lines
 from callstrata.sources.tables import BATCH, Namespace, Table, ensure_namespace
 
@@ -67,6 +68,7 @@ class Loader:
         """Every file that a finished load has examined, with its status and its first bad line."""
         return self._committed(self._log)
 
+    @short_lived_steps()
     def load_lines(self, lines: DataFrame, once_per_name: bool = True, abort_all: bool = False) -> LoadCounts:
         """Load the good files among staged lines.
 
@@ -97,6 +99,7 @@ class Loader:
         self._journal.append(batch=batch)
         return counts
 
+    @short_lived_steps()
     def load_folder(self, folder: str, abort_all: bool = False) -> LoadCounts:
         """Load the files of a staging folder that were not loaded before.
 
@@ -108,7 +111,7 @@ class Loader:
         return self.load_lines(read_staged_lines(spark, paths), abort_all=abort_all) if paths else LoadCounts()
 
     def _not_loaded(self, files: DataFrame) -> DataFrame:
-        return files.join(self.history().where(F.col("status") == "loaded"), "file_name", "left_anti")
+        return not_matching(files, self.history().where(F.col("status") == "loaded"), ["file_name"])
 
     def _committed(self, table: Table) -> DataFrame:
         return self._namespace.read(table).where(F.col(BATCH) <= self._last_batch())

@@ -35,13 +35,19 @@ def require_only_output(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"will not replace {path}: {name} in it is not the output of an earlier run")
 
 
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a new name under ``parent``. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder created here under a new, random name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._file_system, self._created = _locate(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove this folder now. Its parent is never touched."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)
 
 
 class Journal:

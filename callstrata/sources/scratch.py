@@ -1,16 +1,32 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from callstrata.sources.files import temporary_folder
+from callstrata.sources.files import TemporaryFolder
+
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return temporary_folder(spark, _shared_folder(spark), f"callstrata-{label}")
+    return _new_folder(spark, label).path
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove the tables that ``materialise`` makes within this block, or decorated job, as soon as it ends.
+
+    This is for jobs whose results are stored elsewhere, so that a stream can run for months in bounded space.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -19,7 +35,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Later steps read only the columns they need, and the planner knows the true
     size when it decides whether to broadcast.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    folder = _new_folder(rows.sparkSession, "step")
+    if clean_up := _clean_up.get():
+        clean_up.callback(folder.remove)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -37,6 +56,10 @@ def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"callstrata-{label}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -53,8 +53,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Make small tables behave like large ones: nothing is broadcast unasked, and no partitions are merged."""
+def as_if_large(settings, monkeypatch):
+    """Make small tables behave like large ones: nothing is broadcast, and no partitions are merged."""
+    monkeypatch.setattr("callstrata.operators.dedupe.MAX_COUNTED_BYTES", -1)
+    monkeypatch.setattr("callstrata.operators.joins.MAX_BROADCAST_KEYS", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

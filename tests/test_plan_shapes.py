@@ -51,9 +51,19 @@ def test_a_huge_input_is_deduplicated_in_one_shuffle_with_hot_ids_cut_down_befor
     assert "Broadcast" not in plan
 
 
-def test_a_register_too_large_to_broadcast_leaves_no_hot_tower_in_one_task(plan_of, network, as_if_large):
-    plan = plan_of(gold_tower_hour(network.calls, network.towers))
-    assert "Exchange hashpartitioning(tower_id, call_date, hour_of_day, at" in plan
+def test_without_a_broadcast_the_hot_tower_is_split_among_tasks(spark, sample, plan_of, settings, as_if_large):
+    # The limits for a skewed partition, scaled down to the sample.
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    gold = Network(spark, sample).gold
+    gold.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(tower_id", plan_of(gold))
 
 
 def test_a_dashboard_choice_reaches_the_scan(plan_of, network):

@@ -8,6 +8,7 @@ from callstrata.catalogue import all_queries
 from callstrata.sqltext import statement_names
 from tests.support import assert_matches_sql
 
+SIDE_BY_SIDE = 6
 QUERIES = all_queries()
 STREAM_RESULTS = {
     "stream_bronze_files": "bronze_call_files",
@@ -26,19 +27,17 @@ CASES = {
 }
 
 
+def compare(spark, data_dir, name):
+    return assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The outcome of each selected case. They run side by side, since one small query leaves most cores idle."""
-
-    def compare(data_dir, name):
-        return assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
-
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {
-            (case["data"], case["name"]): pool.submit(compare, request.getfixturevalue(case["data"]), case["name"])
-            for case in selected
-        }
+    cases = [(case["data"], case["name"]) for case in selected]
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return {(data, name): pool.submit(compare, spark, request.getfixturevalue(data), name) for data, name in cases}
 
 
 @pytest.mark.parametrize(("data", "name"), [(data, name) for data, names in CASES.items() for name in names])
@@ -47,6 +46,7 @@ def test_query_matches_its_statement(comparisons, data, name):
     assert rows > 0 or data == "no_calls"
 
 
-@pytest.mark.parametrize("name", ["congestion_episodes", "number_calls", "tower_moves", "tower_history"])
-def test_with_shuffled_joins_and_many_partitions(spark, awkward, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, name)
+def test_the_plans_for_large_tables_give_the_same_results(spark, awkward, as_if_large):
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        outcomes = {name: pool.submit(compare, spark, awkward, name) for name in STATEMENTS}
+    assert not {name: outcome.exception() for name, outcome in outcomes.items() if outcome.exception()}

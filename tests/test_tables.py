@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from callstrata.schemas import DATE, INT, schema
-from callstrata.sources.scratch import materialise, scratch_folder
+from callstrata.sources.files import exists
+from callstrata.sources.scratch import materialise, scratch_folder, short_lived_steps
 from callstrata.sources.tables import Namespace, Table, ensure_namespace
 from tests.support import data_files, frame, rows_of, stopping
 
@@ -59,6 +60,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(f"/{Path(shared).name}/callstrata-" in path for path in files)
 
 
+def test_a_job_removes_its_own_steps_and_no_others(spark):
+    before = materialise(spark.range(3))
+    with short_lived_steps():
+        inside = materialise(before)
+        assert inside.count() == 3
+    after = materialise(before)
+    assert [exists(spark, table.inputFiles()[0]) for table in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
