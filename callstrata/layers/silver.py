@@ -48,7 +48,9 @@ def add_field_lengths(records: DataFrame) -> DataFrame:
 
 def first_records(bronze_calls: DataFrame) -> DataFrame:
     """The record that decides each call id. All null ids count as one id."""
-    return dedupe_first(add_field_lengths(bronze_calls), ["call_id"], PRECEDENCE)
+    # The hash does not compress, so it travels as bytes: half the size, in the same order.
+    packed = add_field_lengths(bronze_calls).withColumn("_row_hash", F.unhex("_row_hash"))
+    return dedupe_first(packed, ["call_id"], PRECEDENCE).withColumn("_row_hash", F.lower(F.hex("_row_hash")))
 
 
 def type_calls(records: DataFrame) -> DataFrame:

@@ -1,12 +1,9 @@
 """Each model fitted straight from a folder of input feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callstrata.layers.network import Network
-from callstrata.models import anomalies, clusters, forecasts, rates, root_causes
-from callstrata.models.fitting import Period
-from callstrata.models.risk import DropRiskModel, call_conditions
+from callstrata.models import anomalies, clusters, forecasts, rates, risk, root_causes
 from callstrata.schemas import TOWER_HOUR
 from callstrata.sources.scratch import materialise, scratch_folder
 
@@ -25,11 +22,8 @@ def drop_risk_model(spark: SparkSession, data_dir: str, model_folder: str | None
     """Learn and save the drop risk model, and score each call of the held-out week that has a cause."""
     network = Network(spark, data_dir)
     columns = ["call_id", "tower_id", "start_time", "duration_int", "technology", "is_dropped"]
-    conditions = materialise(call_conditions(materialise(network.calls.select(*columns)), network.towers))
-    held_out = Period.of(conditions).is_held_out()
-    model = DropRiskModel.fit(conditions.where(~held_out))
+    model, scored = risk.fit_and_score_last_week(materialise(network.calls.select(*columns)), network.towers)
     model.save(model_folder or scratch_folder(spark, "model"))
-    scored = model.score(conditions.where(held_out & F.col("is_dropped").isNotNull()))
     return scored.select("call_id", "tower_id", "is_dropped", "risk")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callstrata.functions.parsing import radio_generation
 from callstrata.functions.rates import total
-from callstrata.models.fitting import fit_logistic, log_odds, with_weak_prior
+from callstrata.models.fitting import Period, fit_logistic, log_odds, with_weak_prior
 from callstrata.operators.joins import lookup
 from callstrata.reports.load import load_at_starts
 from callstrata.sources.scratch import materialise_measured
@@ -81,6 +81,17 @@ class DropRiskModel:
         )
 
 
+def fit_and_score_last_week(calls: DataFrame, towers: DataFrame) -> tuple[DropRiskModel, DataFrame]:
+    """A model learned from the calls before the held-out week, and that week's calls with a cause, scored by it."""
+    calls = calls.withColumn("call_date", F.to_date("start_time"))
+    period = Period.of(calls)
+    model = DropRiskModel.fit(call_conditions(calls.where(~period.is_held_out()), towers))
+    # Calls of the evening before can still be in progress when the week begins.
+    recent = calls.where(F.date_add("call_date", 1) >= F.lit(period.held_out_from))
+    week = call_conditions(recent, towers).where(period.is_held_out() & F.col("is_dropped").isNotNull())
+    return model, model.score(week)
+
+
 def _with_features(rows: DataFrame, network_rate: float) -> DataFrame:
     tower_rate = (F.col("past_drops") + PRIOR_DROPS) / (F.col("past_calls") + PRIOR_DROPS / network_rate)
     load, capacity = F.col("load_at_start"), F.col("capacity_channels")
