@@ -63,9 +63,6 @@ def replace_all(namespace: Namespace, screened: DataFrame) -> SilverCounts:
     verdicts = Observation()
     records = _as_stored(screened).observe(verdicts, F.count_if("is_valid").alias("valid"))
     kept = namespace.overwrite(SCREENED_CALLS, records.withColumn(BATCH, F.lit(batch)))
-    for half in (SILVER_CALLS, SILVER_QUARANTINE):
-        namespace.forget(half)
-        namespace.register(half)
     reasons = list_rejects(namespace.read(SILVER_QUARANTINE))
     rejects = namespace.overwrite(SILVER_REJECTS, reasons.withColumn(BATCH, F.lit(batch)))
     _save_state(namespace, SilverState(batch, rebuilt_in=batch))

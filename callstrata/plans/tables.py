@@ -10,28 +10,32 @@ BRONZE_CALL_FILES = Table("bronze_call_files", schema(schemas.CALL_TEXT, schemas
 
 SILVER_TOWERS = Table("silver_towers", schemas.SILVER_TOWERS)
 
-# One record for every call id that has ever arrived. The two halves of this table are tables in their own right,
-# so a single pass over the records writes both. The quarantine keeps the raw text of invalid records, which lets
-# them be validated again and later copies be recognised. They have no call_date.
 _BOOKKEEPING = schema(_field_lengths=array_of(INT), batch_no=INT, call_date=DATE)
-_EVIDENCE = schema(start_ts=TEXT, duration_seconds=TEXT, end_cause=TEXT, reasons=array_of(TEXT))
-SCREENED_CALLS = Table(
-    "screened_calls",
-    schema(schemas.SILVER_CALLS, _EVIDENCE, _BOOKKEEPING, is_valid=BOOLEAN),
-    ("is_valid", BATCH, "call_date"),
-)
 SILVER_CALLS = Table(
     "silver_calls",
     schema(schemas.SILVER_CALLS, _BOOKKEEPING),
     (BATCH, "call_date"),
     folder="screened_calls/is_valid=true",
 )
+
+# Invalid records with their raw text, so that they can be validated again and later copies be recognised. They
+# have no call_date.
 SILVER_QUARANTINE = Table(
     "silver_quarantine",
     schema(BRONZE_CALL_FILES.schema, _BOOKKEEPING, reasons=array_of(TEXT)),
     (BATCH, "call_date"),
     folder="screened_calls/is_valid=false",
 )
+
+# Both together: one record for every call id that has ever arrived.
+_EVIDENCE = schema(start_ts=TEXT, duration_seconds=TEXT, end_cause=TEXT, reasons=array_of(TEXT))
+SCREENED_CALLS = Table(
+    "screened_calls",
+    schema(SILVER_CALLS.schema, _EVIDENCE, is_valid=BOOLEAN),
+    ("is_valid", BATCH, "call_date"),
+    parts=(SILVER_CALLS, SILVER_QUARANTINE),
+)
+
 SILVER_REJECTS = Table("silver_rejects", schema(schemas.SILVER_REJECTS, batch_no=INT), (BATCH,))
 
 # Records that a later batch replaced, and the batch they were ``stored_in``. Quarantined ones have no date.

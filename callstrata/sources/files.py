@@ -1,6 +1,7 @@
 """Folders and progress journals on any file system that Spark can reach."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -31,7 +32,7 @@ def require_only_output(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     for entry in file_system.listStatus(location) if file_system.exists(location) else []:
         name = entry.getPath().getName()
-        if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
+        if not name.lstrip(".").startswith(("part-", "_", "spark-staging")):
             raise FileExistsError(f"will not replace {path}: {name} in it is not the output of an earlier run")
 
 
@@ -88,7 +89,12 @@ class Journal:
         return f"{self._folder}/{number:010d}.json"
 
     def _length(self) -> int:
-        file_system, folder = _locate(self._spark, self._folder)
-        if not file_system.exists(folder):
-            return 0
-        return len(file_system.listStatus(folder)) - exists(self._spark, f"{self._folder}/draft")
+        """Found by bisection, as listing the folder would get slower with every entry."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self._spark, self._entry_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)

@@ -23,13 +23,15 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A table's declared shape, and its ``folder`` if that is not simply its name.
 
-    A table that grows by batches has ``batch_no`` as its first partition column.
+    A table that grows by batches has ``batch_no`` as its first partition column. ``parts`` are tables whose folders
+    are partitions of this one. The catalog shows them in its place, and one write replaces them all.
     """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
     folder: str | None = None
+    parts: tuple["Table", ...] = ()
 
 
 class Stored(NamedTuple):
@@ -64,11 +66,17 @@ class Namespace:
 
     def overwrite(self, table: Table, rows: DataFrame, version: int | None = None) -> int:
         """Replace the whole table and return how many rows it now has."""
-        self.forget(table)
+        for replaced in (table, *table.parts):
+            self._forget(replaced)
         rows, written = _counted(rows)
         writer = self._writer(rows.select(*table.schema.names), table.partition_by)
-        writer.option("path", self.path(table)).saveAsTable(self._qualified(table))
-        self.spark.catalog.refreshTable(self._qualified(table))
+        if table.parts:
+            writer.save(self.path(table))
+            for part in table.parts:
+                self.register(part)
+        else:
+            writer.saveAsTable(self._qualified(table), path=self.path(table))
+            self.spark.catalog.refreshTable(self._qualified(table))
         if version is not None:
             self.journal(table.name).append(version=version)
         return written.get["rows"]
@@ -130,12 +138,6 @@ class Namespace:
             journal.append(version=state["version"])
         return state.get("version")
 
-    def forget(self, table: Table) -> None:
-        """Give up the table's version and any staged update, because all its rows are about to be replaced."""
-        journal = self.journal(table.name)
-        if journal.last():
-            journal.append()
-
     def register(self, table: Table) -> None:
         """Make the catalog show the table as its folder now is."""
         name = self._qualified(table)
@@ -150,6 +152,12 @@ class Namespace:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
         self.spark.catalog.refreshTable(name)
 
+    def _forget(self, table: Table) -> None:
+        """Give up the table's version and any staged update, because all its rows are about to be replaced."""
+        journal = self.journal(table.name)
+        if journal.last():
+            journal.append()
+
     def _qualified(self, table: Table) -> str:
         return f"{self.name}.{table.name}"
 
