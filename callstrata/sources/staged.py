@@ -81,7 +81,7 @@ def load_report(lines: DataFrame, schema: StructType, once_per_name: bool = True
     is_data = F.col("line_no") != 1
     is_fault = is_data & F.col("is_bad")
     files = (
-        parse_lines(lines, schema)
+        parse_lines(lines.withColumn("line", F.when(is_loadable(), F.col("line"))), schema)
         .groupBy(*FILE)
         .agg(
             F.count_if(is_data).alias("data_lines"),
