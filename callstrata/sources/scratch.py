@@ -1,15 +1,17 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from callstrata.session import session_setting
 from callstrata.sources.files import TemporaryFolder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
@@ -29,18 +31,25 @@ def short_lived_steps() -> Iterator[None]:
         yield
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job materialise its result and then remove the other tables that it materialised on the way."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        callers_clean_up = _clean_up.get()
+        with short_lived_steps():
+            return _store(job(*arguments, **options), callers_clean_up)
+
+    return run
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a scratch Parquet table, and return that table.
 
     This cuts the lineage. Later steps read only the columns they need, and the planner knows the true
     size when it decides whether to broadcast.
     """
-    folder = _new_folder(rows.sparkSession, "step")
-    if clean_up := _clean_up.get():
-        clean_up.callback(folder.remove)
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, _clean_up.get())
 
 
 def materialise_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -56,16 +65,23 @@ def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+def _store(rows: DataFrame, clean_up: ExitStack | None) -> DataFrame:
+    """Write a scratch table. The shuffle files behind it are of no further use, so Spark drops them at once."""
+    spark = rows.sparkSession
+    folder = _new_folder(spark, "step")
+    if clean_up:
+        clean_up.callback(folder.remove)
+    path = f"{folder.path}/rows"
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _shared_folder(spark), f"callstrata-{label}")
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="callstrata-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder, or else one in its warehouse, which all executors reach as well."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/callstrata-scratch"
