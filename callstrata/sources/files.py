@@ -27,6 +27,13 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def new_folder_uri(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return it as a URI that other libraries can open too."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    return _locate(spark, ensure_folder(spark, path))[1].toUri().toASCIIString()
+
+
 def require_only_output(spark: SparkSession, path: str) -> None:
     """Refuse a folder that is about to be replaced if it holds anything but the files of a Spark write."""
     file_system, location = _locate(spark, path)
