@@ -3,40 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callstrata.functions import ColumnLike
-from callstrata.operators.joins import MAX_BROADCAST_KEYS
 from callstrata.operators.ranking import top_per_group
-from callstrata.session import estimated_bytes
-from callstrata.sources.scratch import materialise_counted
 
-MAX_COUNTED_BYTES = 64 * 2**30
 
+def dedupe_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """One row per key, the first in ``order``. Null is a key like any other.
 
-def split_repeated(
-    rows: DataFrame, keys: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> tuple[DataFrame, DataFrame]:
-    """Split into rows whose key surely occurs once and rows whose key may repeat.
-
-    Repeats are usually rare, so counting 8-byte key hashes first spares most rows the far wider shuffle that
-    follows. A hash collision only puts a row into the second part needlessly. If more keys repeat than may be
-    broadcast, all rows go there; an input so large that this is all but certain is not even counted.
+    At any size this is one scan and one shuffle, into which each task sends a single row of a hot key.
     """
-    if estimated_bytes(rows) > MAX_COUNTED_BYTES:
-        return rows.limit(0), rows
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_repeated")).count()
-    repeated, size = materialise_counted(counts.where(F.col("count") > 1).select("_repeated"))
-    if size > max_broadcast_keys:
-        return rows.limit(0), rows
-    repeated, same_hash = F.broadcast(repeated), key_hash == F.col("_repeated")
-    return rows.join(repeated, same_hash, "left_anti"), rows.join(repeated, same_hash, "left_semi")
-
-
-def dedupe_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """One row per key, the first in ``order``. Null is a key like any other."""
-    single, contested = split_repeated(rows, keys, max_broadcast_keys)
-    return single.unionByName(top_per_group(contested, keys, order))
+    return top_per_group(rows, keys, order)

@@ -1,8 +1,7 @@
 """Equi-joins that hold up at any size.
 
-Unless a side has been counted, the strategy is left to Spark. It broadcasts a side that is smaller than
-``spark.sql.autoBroadcastJoinThreshold``. Beyond that it shuffles both, and adaptive execution splits the
-partitions of a hot key.
+The strategy is left to Spark. It broadcasts a side that is smaller than ``spark.sql.autoBroadcastJoinThreshold``.
+Beyond that it shuffles both, and adaptive execution splits the partitions of a hot key.
 
 All joins here are null-safe, even where no key is null. After a plain join, a later grouping would reuse the
 partitioning by key, and Spark would keep a hot key in one task to preserve it. A null-safe join leaves no such
@@ -16,9 +15,6 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most key hashes that are ever broadcast: 32 MB of longs.
-MAX_BROADCAST_KEYS = 4_000_000
-
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Add the columns of a dimension that has one row per key. A null key matches nothing."""
@@ -35,17 +31,6 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_null_safe(rows, others.select(*keys), keys, "left_anti")
 
 
-def possibly_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], others_count: int) -> DataFrame:
-    """At least the rows whose keys occur in ``others``, found without a shuffle; all rows if those are too many.
-
-    Put before an exact join, this keeps a long history from being shuffled for the sake of a few keys.
-    """
-    if others_count > MAX_BROADCAST_KEYS:
-        return rows
-    wanted = others.select(F.xxhash64(*keys).alias("_wanted"))
-    return rows.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys of the same names, with null equal to null. The result has the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}

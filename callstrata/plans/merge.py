@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callstrata.layers.silver import PRECEDENCE, UNKNOWN_TOWER, Rules, assess_calls, screen_calls
-from callstrata.operators.joins import join_null_safe, matching, not_matching, possibly_matching
+from callstrata.operators.joins import join_null_safe, matching, not_matching
 from callstrata.plans.silver_store import CALL_KEY, SilverCounts, add_batch, committed, replace_all, settled_state
 from callstrata.plans.tables import SCREENED_CALLS, SILVER_QUARANTINE
 from callstrata.schemas import WALL_CLOCK
-from callstrata.sources.scratch import materialise, materialise_counted, materialise_measured, short_lived_steps
+from callstrata.sources.scratch import materialise, materialise_measured, short_lived_steps
 from callstrata.sources.tables import Namespace
 
 
@@ -26,8 +26,7 @@ def merge_delivery(
     if settled_state(namespace).batch == 0:
         return replace_all(namespace, screened)
 
-    incoming, size = materialise_counted(screened)
-    rivals = possibly_matching(committed(namespace, SCREENED_CALLS), incoming, CALL_KEY, size)
+    incoming, rivals = materialise(screened), committed(namespace, SCREENED_CALLS)
 
     # Arrival times settle nearly every contest, so only two columns of the history are read at first.
     arrivals = incoming.select("call_id", F.col("_ingested_at").alias("arrived_at"))

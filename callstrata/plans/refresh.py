@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from callstrata.functions.rates import total
 from callstrata.layers.checks import require_count
 from callstrata.layers.gold import bucket_by_start_hour, gold_tower_hour
-from callstrata.operators.joins import possibly_matching
+from callstrata.operators.joins import matching
 from callstrata.plans.silver_store import changes_since, committed, settled_state
 from callstrata.plans.tables import GOLD_TOWER_HOUR
 from callstrata.schemas import TOWER_HOUR
-from callstrata.sources.scratch import materialise_counted, short_lived_steps
+from callstrata.sources.scratch import materialise, short_lived_steps
 from callstrata.sources.tables import Namespace, Table
 
 
@@ -98,9 +98,9 @@ def refresh_gold(namespace: Namespace, towers: DataFrame) -> None:
 
     def patch(calls: DataFrame, changes: Changes) -> Patch:
         on_dates = F.col("call_date").isin(changes.dates)
-        touched, size = materialise_counted(bucket_by_start_hour(changes.calls).select(*TOWER_HOUR).distinct())
-        affected = possibly_matching(bucket_by_start_hour(calls.where(on_dates)), touched, TOWER_HOUR, size)
-        return upsert(gold_tower_hour(affected, towers).join(touched, TOWER_HOUR, "left_semi"), touched, on_dates)
+        touched = materialise(bucket_by_start_hour(changes.calls).select(*TOWER_HOUR).distinct())
+        affected = matching(bucket_by_start_hour(calls.where(on_dates)), touched, TOWER_HOUR)
+        return upsert(gold_tower_hour(affected, towers), touched, on_dates)
 
     keep_current(namespace, GOLD_TOWER_HOUR, lambda calls: gold_tower_hour(calls, towers), patch)
     gold_calls = namespace.read(GOLD_TOWER_HOUR).agg(total("calls")).first()[0]

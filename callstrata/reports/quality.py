@@ -7,7 +7,7 @@ from callstrata.functions.clock import DAY, HOUR, floor_to, from_seconds, to_sec
 from callstrata.functions.parsing import normalise_code
 from callstrata.functions.rates import breaches, percent
 from callstrata.layers.silver import KNOWN_CAUSES
-from callstrata.operators.dedupe import split_repeated
+from callstrata.operators.joins import matching
 from callstrata.schemas import CALL_TEXT
 
 PUBLISH_HOUR = 6
@@ -38,15 +38,14 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 def duplicate_audit(raw_calls: DataFrame) -> DataFrame:
     """The call ids delivered more than once. More than one of ``variants`` means that the copies disagree."""
-    _, suspects = split_repeated(raw_calls, ["call_id"])
-    ids = suspects.groupBy("call_id").agg(
+    repeated = raw_calls.groupBy("call_id").count().where(F.col("count") > 1)
+    return matching(raw_calls, repeated, ["call_id"]).groupBy("call_id").agg(
         F.count("*").alias("copies"),
         F.count_distinct(F.struct(*CALL_TEXT.names[1:])).alias("variants"),
         F.count_distinct("source_file").alias("files"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    return ids.where(F.col("copies") > 1)
 
 
 def delivery_quality(bronze_calls: DataFrame, screened: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,8 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a block."""
+    """Change one setting of the session for the length of a block.
+
+    Of blocks that overlap, in one thread or several, only the one that made the change takes it back.
+    """
     before = spark.conf.get(key)
+    if before == value:
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield
@@ -42,11 +48,6 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, before)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a result's size, from the sizes of its files. No job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants for a shuffled stage."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

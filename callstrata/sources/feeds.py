@@ -16,12 +16,3 @@ FEEDS = {
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """One feed, read with its declared schema."""
     return spark.read.schema(FEEDS[feed]).parquet(f"{data_dir}/{feed}.parquet")
-
-
-def fill_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has too few splits to keep half the cores busy. A larger one is left as it is.
-
-    The shuffle pays off only before costly work on whole rows, such as hashing and storing them.
-    """
-    idle = 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if idle else scan

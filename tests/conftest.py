@@ -53,10 +53,8 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings, monkeypatch):
+def as_if_large(settings):
     """Make small tables behave like large ones: nothing is broadcast, and no partitions are merged."""
-    monkeypatch.setattr("callstrata.operators.dedupe.MAX_COUNTED_BYTES", -1)
-    monkeypatch.setattr("callstrata.operators.joins.MAX_BROADCAST_KEYS", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
@@ -67,15 +65,23 @@ def namespace(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_sample():
+def samples():
+    """The folder of the sample data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_sample(samples):
     """About 5,000 realistic calls."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sample():
+def sample(samples):
     """About 50,000 realistic calls: enough to judge models and estimates."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from callstrata.operators.dedupe import dedupe_first
 from callstrata.operators.graph import connected_components, page_rank
 from callstrata.operators.grid import expand_counts
 from callstrata.operators.intervals import load_curve, peak_concurrency
-from callstrata.operators.joins import MAX_BROADCAST_KEYS, lookup, matching, not_matching, possibly_matching
+from callstrata.operators.joins import lookup, matching, not_matching
 from callstrata.operators.ordinals import global_ordinal, group_ordinal, with_previous
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -40,10 +40,9 @@ def test_sweeps_count_the_open_intervals(spark, drawn):
     ]
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [MAX_BROADCAST_KEYS, 0])
-def test_dedupe_keeps_the_first_row_with_and_without_the_broadcast(spark, max_broadcast_keys):
+def test_dedupe_keeps_the_first_row(spark):
     rows = [("hot", place) for place in range(500, 0, -1)] + [(None, 2), (None, 1), ("", 3), ("once", 9), ("hot", 1)]
-    kept = dedupe_first(frame(spark, rows, "key string, place int"), ["key"], ["place"], max_broadcast_keys)
+    kept = dedupe_first(frame(spark, rows, "key string, place int"), ["key"], ["place"])
     assert rows_of(kept) == [(None, 1), ("", 3), ("hot", 1), ("once", 9)]
 
 
@@ -84,8 +83,6 @@ def test_null_keys_match_each_other_except_in_a_lookup(spark):
     assert rows_of(lookup(facts, others, "key")) == [(None, None), ("", None), ("a", 1), ("b", None)]
     assert rows_of(matching(facts, others, ["key"])) == [(None,), ("a",)]
     assert rows_of(not_matching(facts, others, ["key"])) == [("",), ("b",)]
-    assert rows_of(possibly_matching(facts, others, ["key"], 2)) == [(None,), ("a",)]
-    assert possibly_matching(facts, others, ["key"], MAX_BROADCAST_KEYS + 1) is facts
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):

@@ -2,14 +2,13 @@
 
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from callstrata.schemas import DATE, INT, schema
 from callstrata.sources.files import exists
-from callstrata.sources.scratch import materialise, scratch_folder, short_lived_steps
+from callstrata.sources.scratch import keeps_only_result, materialise, short_lived_steps
 from callstrata.sources.tables import Namespace, Table, ensure_namespace
 from tests.support import data_files, frame, rows_of, stopping
 
@@ -54,9 +53,9 @@ def test_an_update_that_stopped_while_publishing_is_finished_exactly_once(spark,
     assert rows_of(elsewhere.read(COUNTS)) == [(None, 0), (MONDAY, 1), (TUESDAY, 4), (WEDNESDAY, 3)]
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
+def test_scratch_tables_lie_in_the_checkpoint_folder_or_else_the_warehouse(spark):
     files = materialise(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     assert files and all(f"/{Path(shared).name}/callstrata-" in path for path in files)
 
 
@@ -69,7 +68,12 @@ def test_a_job_removes_its_own_steps_and_no_others(spark):
     assert [exists(spark, table.inputFiles()[0]) for table in (before, inside, after)] == [True, False, True]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+def test_a_job_that_keeps_only_its_result_leaves_one_table(spark):
+    steps = []
+
+    @keeps_only_result
+    def job():
+        steps.append(materialise(spark.range(3)))
+        return steps[0]
+
+    assert job().count() == 3 and not exists(spark, steps[0].inputFiles()[0])
