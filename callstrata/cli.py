@@ -22,7 +22,7 @@ from callstrata.plans.stored_reports import STORED_REPORTS, StoredLayers
 from callstrata.schemas import CALL_TEXT, RAW_CALLS, TOWER_TEXT
 from callstrata.session import build_session
 from callstrata.sources.tables import Namespace, ensure_namespace
-from callstrata.standins.calls import generate_calls
+from callstrata.standins.calls import LOAD_TEST, drawn_number, drawn_value, generate_calls, plan_traffic
 from callstrata.standins.faults import render_raw_calls, with_standard_faults
 from callstrata.standins.towers import generate_towers
 from callstrata.streaming.inbox import csv_call_stream, feed_stream
@@ -36,9 +36,15 @@ def generate(spark: SparkSession, arguments: Arguments) -> None:
     """Land a stand-in network with planted faults as CSV files."""
     cities = spark.range(1).select(F.posexplode(F.lit(arguments.cities)))
     towers = generate_towers(cities.selectExpr("pos + 1 AS ordinal", "col AS city"), arguments.towers)
-    calls = render_raw_calls(generate_calls(towers, arguments.first_day, arguments.last_day), "end_cause")
-    landing = Landing(arguments.landing)
-    print({"towers": landing.land_towers(towers), "calls": landing.land_calls(with_standard_faults(calls))})
+    hourly_calls = F.col("capacity_channels") * LOAD_TEST.by_band(arguments.calls_per_channel)
+    calls = generate_calls(
+        plan_traffic(towers, arguments.first_day, arguments.last_day, hourly_calls),
+        subscriber_id=F.format_string("U%09d", drawn_number("subscriber_id", arguments.subscribers)),
+        direction=drawn_value("direction", ("MO", "MT")),
+        technology=drawn_value("technology", arguments.technologies),
+    )
+    landing, records = Landing(arguments.landing), with_standard_faults(render_raw_calls(calls, "end_cause"))
+    print({"towers": landing.land_towers(towers), "calls": landing.land_calls(records)})
 
 
 def rebuild(spark: SparkSession, arguments: Arguments) -> None:
@@ -135,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--towers", type=int, required=True)
     options.add_argument("--first-day", type=date.fromisoformat, required=True)
     options.add_argument("--last-day", type=date.fromisoformat, required=True)
+    options.add_argument("--calls-per-channel", type=int, nargs=3, required=True, metavar=("QUIET", "SHOULDER", "PEAK"))
+    options.add_argument("--subscribers", type=int, required=True)
+    options.add_argument("--technologies", nargs="+", default=["3G", "4G", "5G"])
 
     options = add(rebuild, stored)
     options.add_argument("--landing", required=True, help="folder with towers/ and calls/")

@@ -1,22 +1,27 @@
 """Planning classes: hours by how busy they usually are, towers by size."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callstrata.functions import ColumnLike, column
 
-# The hours of day in the peak band (3) and in the shoulder band (2). All others are quiet (1).
-PEAK_HOURS = (9, 10, 11, 12, 17, 18, 19, 20)
-SHOULDER_HOURS = (6, 7, 8, 13, 14, 15, 16, 21)
-LARGE_TOWER_CHANNELS = 10
+# The hours of day in the shoulder band (2) and in the peak band (3). All others are quiet (1).
+BANDS = {2: (6, 7, 8, 13, 14, 15, 16, 21), 3: (9, 10, 11, 12, 17, 18, 19, 20)}
+# The fewest channels of each tier above "small".
+TIERS = {"large": 10}
+
+Bands = Mapping[int, Collection[int]]
+Tiers = Mapping[str, int]
 
 
-def hour_band(hour: ColumnLike = "hour_of_day") -> Column:
-    """3 for a peak hour, 2 for a shoulder hour, 1 for a quiet one."""
-    hour = column(hour)
-    return F.when(hour.isin(*PEAK_HOURS), 3).when(hour.isin(*SHOULDER_HOURS), 2).otherwise(1)
+def hour_band(hour: ColumnLike = "hour_of_day", bands: Bands = BANDS) -> Column:
+    """The first of ``bands`` that lists the hour, or 1."""
+    return F.coalesce(*[F.when(column(hour).isin(*hours), band) for band, hours in bands.items()], F.lit(1))
 
 
-def tower_tier(capacity: ColumnLike = "capacity_channels") -> Column:
-    """``large`` or ``small``. A tower of unknown capacity is small."""
-    return F.when(column(capacity) >= LARGE_TOWER_CHANNELS, "large").otherwise("small")
+def tower_tier(capacity: ColumnLike = "capacity_channels", tiers: Tiers = TIERS) -> Column:
+    """The highest of ``tiers`` that the capacity reaches. Any other tower, also one of unknown capacity, is ``small``."""
+    highest_first = sorted(tiers, key=tiers.get, reverse=True)
+    return F.coalesce(*[F.when(column(capacity) >= tiers[tier], tier) for tier in highest_first], F.lit("small"))

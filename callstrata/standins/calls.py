@@ -1,34 +1,59 @@
 """Stand-in calls from hourly counts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstrata.functions.bands import hour_band, tower_tier
+from callstrata.functions.bands import BANDS, TIERS, Bands, Tiers, hour_band, tower_tier
 from callstrata.functions.clock import HOUR, from_seconds, hour_start
 from callstrata.operators.grid import expand_counts, expand_time_grid
 from callstrata.schemas import TOWER_HOUR
 
-# The traffic model. Each triple is for the quiet, the shoulder and the peak band.
-SHORTEST_SECONDS = (45, 240, 420)
-STEP_SECONDS = (15, 120, 120)
-LENGTHS_PER_BAND = 4
-CALLS_PER_DROP = {"large": (360, 180, 72), "small": (20, 10, 6)}
-CALLS_PER_HOUR = {"large": (6, 12, 18), "small": (1, 2, 3)}
 
-# The other failures, as the modulus and the remainder of the ordinals that they fall on.
-OTHER_CAUSES = {"BUSY": (17, 1), "NO_ANSWER": (23, 2)}
+@dataclass(frozen=True)
+class CallPattern:
+    """How long stand-in calls last and how they end. Each sequence has a value for every band, from band 1 on.
 
-# A subscriber's number is the sum of these columns, so weighted, modulo the number of subscribers.
-SUBSCRIBER_WEIGHTS = {"k": 37, "hour_of_day": 11, "tower_no": 7}
-SUBSCRIBERS = 60000
+    Lengths rise from the shortest in ``lengths_per_band`` steps and start over. ``other_causes`` gives the modulus and
+    the remainder of the ordinals that each failure other than a drop falls on.
+    """
+
+    bands: Bands
+    tiers: Tiers
+    shortest_seconds: Sequence[int]
+    step_seconds: Sequence[int]
+    lengths_per_band: int
+    calls_per_drop: Mapping[str, Sequence[int]]
+    other_causes: Mapping[str, tuple[int, int]]
+
+    def by_band(self, values: Sequence[int]) -> Column:
+        """The value for a row's ``hour_of_day``."""
+        return F.element_at(F.lit(list(values)), hour_band(bands=self.bands))
+
+    def by_tier_and_band(self, values: Mapping[str, Sequence[int]]) -> Column:
+        """The value for a row's ``capacity_channels`` and ``hour_of_day``."""
+        tier = tower_tier(tiers=self.tiers)
+        return F.coalesce(*[F.when(tier == name, self.by_band(by_band)) for name, by_band in values.items()])
 
 
-def plan_traffic(towers: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    """The model's number of ``calls`` for every tower, date and hour."""
-    return expand_time_grid(towers, first_day, last_day).withColumn("calls", _by_tier_and_band(CALLS_PER_HOUR))
+# The pattern of the standard load test: longer calls and more drops in busier hours and on smaller towers.
+LOAD_TEST = CallPattern(
+    bands=BANDS,
+    tiers=TIERS,
+    shortest_seconds=(45, 240, 420),
+    step_seconds=(15, 120, 120),
+    lengths_per_band=4,
+    calls_per_drop={"large": (360, 180, 72), "small": (20, 10, 6)},
+    other_causes={"BUSY": (17, 1), "NO_ANSWER": (23, 2)},
+)
+
+
+def plan_traffic(towers: DataFrame, first_day: date | None, last_day: date | None, calls: Column) -> DataFrame:
+    """Every tower, date and hour, with the number of ``calls`` that an expression over them gives."""
+    return expand_time_grid(towers, first_day, last_day).withColumn("calls", calls)
 
 
 def label_by_ordinal(ordinal: Column, rules: Mapping[str, tuple[Column | int, int]], default: str) -> Column:
@@ -37,42 +62,41 @@ def label_by_ordinal(ordinal: Column, rules: Mapping[str, tuple[Column | int, in
     return F.coalesce(*fits, F.lit(default))
 
 
-def expand_hourly_counts(hours: DataFrame) -> DataFrame:
-    """One row for each of a tower-hour's ``calls``, spaced evenly, with a cyclic length and a periodic cause.
+def expand_hourly_counts(hours: DataFrame, pattern: CallPattern = LOAD_TEST) -> DataFrame:
+    """One row ``k`` for each of a tower-hour's ``calls``, spaced evenly, with a cyclic length and a periodic cause.
 
     ``ordinal`` runs through all calls of a tower and band. It comes from a running sum over the hourly counts, so
     the far more numerous calls are never sorted.
     """
-    so_far = Window.partitionBy("tower_id", hour_band()).orderBy("call_date", "hour_of_day")
+    so_far = Window.partitionBy("tower_id", hour_band(bands=pattern.bands)).orderBy("call_date", "hour_of_day")
     counted = hours.withColumn("calls_before", F.sum("calls").over(so_far) - F.col("calls"))
     k = F.col("k")
     ordinal = F.col("calls_before") + k
-    causes = {"DROPPED": (_by_tier_and_band(CALLS_PER_DROP), 0), **OTHER_CAUSES}
+    causes = {"DROPPED": (pattern.by_tier_and_band(pattern.calls_per_drop), 0), **pattern.other_causes}
+    extra_seconds = k % pattern.lengths_per_band * pattern.by_band(pattern.step_seconds)
     call = {
         "call_id": F.concat_ws("-", *TOWER_HOUR, k),
         "start_time": from_seconds(hour_start() + (k - 1) * F.floor(HOUR / F.col("calls"))),
-        "duration_int": (_by_band(SHORTEST_SECONDS) + k % LENGTHS_PER_BAND * _by_band(STEP_SECONDS)).cast("int"),
+        "duration_int": (pattern.by_band(pattern.shortest_seconds) + extra_seconds).cast("int"),
         "ordinal": ordinal,
         "end_cause": label_by_ordinal(ordinal, causes, "NORMAL"),
     }
     return expand_counts(counted, "calls", "k").withColumns(call).drop("calls_before")
 
 
-def generate_calls(towers: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    """The model's typed calls for generated towers, complete with subscriber, direction and technology."""
-    sites = towers.select("tower_no", "tower_id", "capacity_channels")
-    subscriber = sum(weight * F.col(name) for name, weight in SUBSCRIBER_WEIGHTS.items()) % SUBSCRIBERS
-    details = {
-        "subscriber_id": F.format_string("SUB%05d", subscriber),
-        "direction": label_by_ordinal(F.col("k"), {"MT": (2, 0)}, "MO"),
-        "technology": label_by_ordinal(F.col("tower_no"), {"5G": (3, 0)}, "4G"),
-    }
-    return expand_hourly_counts(plan_traffic(sites, first_day, last_day)).withColumns(details)
+def generate_calls(
+    hours: DataFrame, subscriber_id: Column, direction: Column, technology: Column, pattern: CallPattern = LOAD_TEST
+) -> DataFrame:
+    """Complete typed calls for hourly counts. The three expressions may use any column of ``expand_hourly_counts``."""
+    details = {"subscriber_id": subscriber_id, "direction": direction, "technology": technology}
+    return expand_hourly_counts(hours, pattern).withColumns(details)
 
 
-def _by_band(values: tuple[int, int, int]) -> Column:
-    return F.element_at(F.lit(list(values)), hour_band())
+def drawn_number(field: str, choices: int) -> Column:
+    """A number below ``choices`` that looks random, but is always the same for a ``call_id`` and field name."""
+    return F.pmod(F.xxhash64(F.lit(field), "call_id"), F.lit(choices))
 
 
-def _by_tier_and_band(values: Mapping[str, tuple[int, int, int]]) -> Column:
-    return F.coalesce(*[F.when(tower_tier() == tier, _by_band(by_band)) for tier, by_band in values.items()])
+def drawn_value(field: str, values: Sequence[str]) -> Column:
+    """One of ``values``, chosen as by ``drawn_number``."""
+    return F.lit(list(values))[drawn_number(field, len(values))]

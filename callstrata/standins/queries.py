@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callstrata.layers.gold import bucket_by_start_hour
 from callstrata.layers.network import Network
-from callstrata.operators.grid import date_span
 from callstrata.plans.stages import Landing
 from callstrata.schemas import SILVER_TOWERS, TOWER_HOUR
 from callstrata.sources.scratch import scratch_folder
@@ -37,16 +35,5 @@ def inject_call_faults(spark: SparkSession, data_dir: str, landing_folder: str |
     return records
 
 
-def stand_in_network(spark: SparkSession, data_dir: str, landing_folder: str | None = None) -> DataFrame:
-    """Land a whole stand-in network, with as many towers and days as the real one, and give its faulty records."""
-    network, landing = Network(spark, data_dir), _landing(spark, landing_folder)
-    register = towers.stand_in_towers(network.towers)
-    generated = calls.generate_calls(register, *date_span(bucket_by_start_hour(network.calls)))
-    records = faults.with_standard_faults(faults.render_raw_calls(generated, "end_cause"))
-    landing.land_towers(register)
-    landing.land_calls(records)
-    return records
-
-
 def _landing(spark: SparkSession, folder: str | None) -> Landing:
     return Landing(folder or scratch_folder(spark, "landing"))

@@ -7,7 +7,9 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from callstrata.layers.bronze import stringify
 from callstrata.layers.checks import CountMismatch
 from callstrata.plans import queries, stages
 from callstrata.plans.rebuild import RebuildSettings, daily_rebuild
@@ -15,12 +17,12 @@ from callstrata.plans.stages import Landing
 from callstrata.plans.tables import BRONZE_CALLS, GOLD_TOWER_HOUR, SILVER_REJECTS
 from callstrata.reports.reliability import overall_totals, watchlist
 from callstrata.schemas import CALL_TEXT, GOLD, RAW_CALLS, TOWER_TEXT
-from callstrata.sources.csv_files import read_export
-from callstrata.standins.calls import generate_calls
+from callstrata.sources.csv_files import read_export, read_raw_csv
+from callstrata.standins.calls import LOAD_TEST, CallPattern, generate_calls, plan_traffic
 from callstrata.standins.faults import render_raw_calls, with_standard_faults
-from callstrata.standins.queries import stand_in_network
+from callstrata.standins.queries import inject_call_faults, stand_in_towers
 from callstrata.standins.towers import generate_towers
-from tests.awkward import DAYS, awkward_feeds
+from tests.awkward import awkward_feeds
 from tests.support import assert_same_rows, call, data_files, frame, rows_of, stopping, tower
 
 
@@ -101,15 +103,17 @@ def test_a_wrong_count_stops_the_run_before_the_export(spark, job, layer):
     assert not Path(job.export_folder).exists()
 
 
-def test_the_standard_stand_in_network_gives_its_known_figures(spark, namespace, job):
+def test_a_stand_in_network_of_120_towers_gives_its_known_figures(spark, namespace, job):
     cities = frame(spark, [("North", 1), ("South", 2)], "city string, ordinal long")
     towers = generate_towers(cities, 120)
-    calls = generate_calls(towers, date(2025, 6, 1), date(2025, 6, 15))
+    hourly_calls = LOAD_TEST.by_tier_and_band({"large": (6, 12, 18), "small": (1, 2, 3)})
+    hours = plan_traffic(towers, date(2025, 6, 1), date(2025, 6, 15), hourly_calls)
+    calls = generate_calls(hours, subscriber_id=F.lit("S1"), direction=F.lit("MO"), technology=F.lit("4G"))
     records = with_standard_faults(render_raw_calls(calls, "end_cause"))
     assert rows_of(records.where("ordinal <= 3")) == [
-        (1, "T001-2025-06-01-0-1", "SUB00037", "T001", "2025-06-01 00:00:00", "60", " busy ", "MO", "5G"),
-        (2, "T001-2025-06-01-0-2", "SUB00074", "T999", "2025-06-01 00:10:00", "75", "NO_ANSWER", "MT", "5G"),
-        (3, "T001-2025-06-01-0-3", "SUB00111", "T001", "2025-06-01 00:20:00", "-1", "NORMAL", "MO", "5G"),
+        (1, "T001-2025-06-01-0-1", "S1", "T001", "2025-06-01 00:00:00", "60", " busy ", "MO", "4G"),
+        (2, "T001-2025-06-01-0-2", "S1", "T999", "2025-06-01 00:10:00", "75", "NO_ANSWER", "MO", "4G"),
+        (3, "T001-2025-06-01-0-3", "S1", "T001", "2025-06-01 00:20:00", "-1", "NORMAL", "MO", "4G"),
     ]
     landing = Landing(job.landing_folder)
     landing.land_towers(towers)
@@ -125,7 +129,19 @@ def test_the_standard_stand_in_network_gives_its_known_figures(spark, namespace,
     ]
 
 
-def test_a_stand_in_network_takes_its_size_from_the_real_one(spark, awkward, tmp_path):
-    calls = DAYS * 48 * (8 * 6 + 3)
-    assert stand_in_network(spark, awkward, str(tmp_path)).count() == calls + len(range(5, calls + 1, 208))
-    assert data_files(tmp_path / "calls") and data_files(tmp_path / "towers")
+def test_bands_and_tiers_of_stand_in_calls_are_the_callers(spark):
+    pattern = CallPattern({2: [23]}, {"huge": 50, "mid": 5}, (10, 20), (1, 2), 2, {"mid": (9, 2), "huge": (1, 1)}, {})
+    towers = frame(spark, [("T", 5)], "tower_id string, capacity_channels int")
+    hours = plan_traffic(towers, date(2025, 1, 1), date(2025, 1, 1), pattern.by_band((0, 3)))
+    calls = generate_calls(hours, F.col("k").cast("string"), F.lit("MT"), F.lit("3G"), pattern)
+    assert rows_of(calls, "hour_of_day", "subscriber_id", "duration_int", "end_cause") == [
+        (23, "1", 22, "NORMAL"), (23, "2", 20, "DROPPED"), (23, "3", 22, "NORMAL"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "subfolder", "fields"), [(stand_in_towers, "towers", TOWER_TEXT), (inject_call_faults, "calls", CALL_TEXT)]
+)
+def test_stand_in_rows_are_landed_as_they_are_returned(spark, awkward, tmp_path, query, subfolder, fields):
+    returned = rows_of(stringify(query(spark, awkward, str(tmp_path))).replace("", None), *fields.names)
+    assert returned and rows_of(read_raw_csv(spark, str(tmp_path / subfolder)), *fields.names) == returned
