@@ -3,44 +3,53 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callstrata.functions import ColumnLike, column
 from callstrata.functions.clock import is_weekend
 from callstrata.functions.rates import breaches
 from callstrata.layers.silver import KNOWN_CAUSES
-from callstrata.operators.grid import expand_dates
-from callstrata.sources.scratch import materialise_measured
+from callstrata.operators.grid import date_span
+from callstrata.operators.joins import lookup
+from callstrata.sources.scratch import materialise, materialise_measured
 
 # Six independent normal deviations reach this score on one day in a thousand.
 UNUSUAL_SCORE = 4.74
 
+# The network is all but empty on a date with less than this share of the calls of the median call's date.
+MIN_SHARE_OF_TYPICAL_DAY = 0.1
+
 # Turns the median absolute deviation of normal data into its standard deviation.
 _MAD_TO_SD = 1.4826
 
 
 def unusual_tower_days(calls: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Score every date of every tower that has calls, dates without any call included.
+    """Score every date of every tower from its first day in service on, dates without any call included.
 
     Six signals are watched: traffic, the length of completed calls, and the shares of dropped, busy, unanswered and
     otherwise ended calls. Each is put on a scale whose chance noise is known, and compared with the tower's median
-    day, so that a fault does not distort the normal it is measured against. Traffic is compared among weekdays or
-    among weekends. A tower that varies more than chance explains is given that much more room.
+    day in service, so that neither a fault nor a long outage distorts the normal it is measured against. Traffic is
+    compared among weekdays or among weekends. A tower that varies more than chance explains gets that much more room.
+
+    A date on which the whole network is all but empty, such as that of a stray timestamp, is scored where it has
+    calls, but is no day in service.
 
     ``<signal>_z`` is the signed deviation, ``score`` the root of their summed squares, and ``main_signal`` the largest.
     """
     days = _tower_days(calls)
     tower = Window.partitionBy("tower_id")
-    spread_of_lengths = F.sqrt(F.greatest(F.avg("length_variance").over(tower), F.lit(0.01)))
+    spread_of_lengths = F.sqrt(F.greatest(F.avg(_in_service("length_variance")).over(tower), F.lit(0.01)))
     # Each signal's value, and the inverse of its standard error.
     signals = {
         "traffic": (2 * F.sqrt(F.col("calls") + 3 / 8), F.lit(1.0)),
         "length": (F.col("length"), F.sqrt("completed") / spread_of_lengths),
         **{name: (_stable_share(name), F.sqrt("calls")) for name in ("drops", "busy", "no_answer", "other_cause")},
     }
-    peers = {"traffic": Window.partitionBy("tower_id", is_weekend("call_date"))}
-    by_chance = {
-        f"{name}_z": (value - F.median(value).over(peers.get(name, tower))) * precision
-        for name, (value, precision) in signals.items()
+    normal = {name: F.median(_in_service(value)).over(tower) for name, (value, _) in signals.items()}
+    like_days = Window.partitionBy("tower_id", is_weekend("call_date"))
+    normal["traffic"] = F.coalesce(F.median(_in_service(signals["traffic"][0])).over(like_days), normal["traffic"])
+    by_chance = {f"{name}_z": (value - normal[name]) * precision for name, (value, precision) in signals.items()}
+    by_habit = {
+        z: F.col(z) / F.greatest(_MAD_TO_SD * F.median(_in_service(F.abs(z))).over(tower), F.lit(1.0)) for z in by_chance
     }
-    by_habit = {z: F.col(z) / F.greatest(_MAD_TO_SD * F.median(F.abs(z)).over(tower), F.lit(1.0)) for z in by_chance}
     deviations = days.withColumns(by_chance).withColumns(by_habit).fillna(0.0, list(by_habit))
 
     score = F.sqrt(sum(F.col(z) ** 2 for z in by_habit))
@@ -69,17 +78,27 @@ def _tower_days(calls: DataFrame) -> DataFrame:
         "no_answer": F.count_if(cause == "NO_ANSWER"),
         "other_cause": F.count("*") - F.count_if(cause.isin(*KNOWN_CAUSES)),
     }
-    active, period = materialise_measured(
+    active = materialise(
         calls.groupBy("tower_id", F.to_date("start_time").alias("call_date")).agg(
             *[count.alias(name) for name, count in counts.items()],
             F.avg(length).alias("length"),
             F.var_samp(length).alias("length_variance"),
-        ),
-        first_day=F.min("call_date"),
-        last_day=F.max("call_date"),
+        )
+    )
+    dates, network = materialise_measured(
+        active.groupBy("call_date").agg(F.sum("calls").alias("calls")), typical=F.percentile("calls", 0.5, F.col("calls"))
     )
-    calendar = expand_dates(active.select("tower_id").distinct(), **period)
-    return calendar.join(active, ["tower_id", "call_date"], "left").fillna(0, list(counts))
+    ordinary = dates.where(F.col("calls") >= MIN_SHARE_OF_TYPICAL_DAY * (network["typical"] or 0))
+    last_day = F.lit(date_span(ordinary)[1]).cast("date")
+    active = lookup(active, ordinary.select("call_date", F.lit(True).alias("in_service")), "call_date")
+    lives = active.where("in_service").groupBy("tower_id").agg(F.sequence(F.min("call_date"), last_day).alias("dates"))
+    calendar = lives.select("tower_id", F.explode("dates").alias("call_date"))
+    return calendar.join(active, ["tower_id", "call_date"], "full").fillna(0, list(counts))
+
+
+def _in_service(value: ColumnLike) -> Column:
+    """The value on the days that the normal is learned from, and null on others."""
+    return F.when(F.col("in_service"), column(value))
 
 
 def _stable_share(count: str) -> Column:

@@ -61,8 +61,9 @@ def next_day_breach_forecast(gold: DataFrame) -> DataFrame:
 def traffic_forecast(gold: DataFrame, towers: DataFrame) -> DataFrame:
     """Every tower's ``forecast_calls`` for each hour of the held-out week, from the dates before it alone.
 
-    The mean is the tower's usual volume on that kind of day, weekday or weekend, times the hour's share of it. The
-    forecast is the median of a Poisson count with that mean, which is what keeps the absolute error lowest.
+    ``expected_calls`` is the tower's usual volume on that kind of day, weekday or weekend, times the hour's share of
+    it. Add that up for capacity planning. The forecast is the median of a Poisson count with that mean, which keeps
+    the error of a single hour lowest but sums to less than the traffic.
     """
     period = Period.of(gold)
     past = period.history()
@@ -86,6 +87,7 @@ def traffic_forecast(gold: DataFrame, towers: DataFrame) -> DataFrame:
 
     known = towers.select("tower_id").join(profiles, "tower_id", "left")
     week = expand_time_grid(known, period.held_out_from, period.last_day)
-    forecast = week.select(*TOWER_HOUR, median.alias("forecast_calls"))
+    forecast = week.select(*TOWER_HOUR, median.alias("forecast_calls"), mean.alias("expected_calls"))
     actual = gold.where(period.is_held_out()).select(*TOWER_HOUR, "calls")
-    return forecast.join(actual, TOWER_HOUR, "left").select(*TOWER_HOUR, "calls", "forecast_calls").fillna(0)
+    compared = forecast.join(actual, TOWER_HOUR, "left").fillna(0)
+    return compared.select(*TOWER_HOUR, "calls", "forecast_calls", "expected_calls")

@@ -34,6 +34,11 @@ def next_day_breach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tower's hourly calls for a week ahead, beside the real ones."""
+    return expected_traffic(spark, data_dir).drop("expected_calls")
+
+
+def expected_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic forecast with each hour's unrounded mean, which adds up over hours and towers."""
     network = Network(spark, data_dir)
     return forecasts.traffic_forecast(materialise(network.traffic.select(*TOWER_HOUR, "calls")), network.towers)
 

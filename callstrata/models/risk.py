@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callstrata.functions.parsing import radio_generation
 from callstrata.functions.rates import total
 from callstrata.models.fitting import Period, fit_logistic, log_odds, with_weak_prior
-from callstrata.operators.joins import lookup
+from callstrata.operators.joins import join_null_safe, lookup
 from callstrata.reports.load import load_at_starts
 from callstrata.sources.scratch import materialise_measured
 
@@ -50,11 +50,14 @@ class DropRiskModel:
             .agg(F.count("*").alias("trials"), F.sum("is_dropped").alias("successes")),
             rate=(total("successes") + 1) / (total("trials") + 2),
         )
-        tower, day = Window.partitionBy("tower_id"), Window.partitionBy("tower_id", "call_date")
-        sums = {"past_calls": F.sum("trials"), "past_drops": F.sum("successes")}
-        other_days = cells.withColumns({name: value.over(tower) - value.over(day) for name, value in sums.items()})
-        examples = with_weak_prior(_with_features(other_days, network["rate"]), FEATURES)
-        records = cells.groupBy("tower_id").agg(*[value.alias(name) for name, value in sums.items()])
+        days = cells.groupBy("tower_id", "call_date").agg(
+            F.sum("trials").alias("past_calls"), F.sum("successes").alias("past_drops")
+        )
+        record, tower = ("past_calls", "past_drops"), Window.partitionBy("tower_id")
+        other_days = days.withColumns({name: F.sum(name).over(tower) - F.col(name) for name in record})
+        known = join_null_safe(cells, other_days, ["tower_id", "call_date"])
+        examples = with_weak_prior(_with_features(known, network["rate"]), FEATURES)
+        records = days.groupBy("tower_id").agg(*[F.sum(name).alias(name) for name in record])
         return cls(fit_logistic(examples, FEATURES), records, network["rate"])
 
     def score(self, conditions: DataFrame) -> DataFrame:

@@ -201,8 +201,25 @@ def test_planted_faults_are_the_unusual_days(planted):
     assert len([day for _, day in flagged if day != 9]) <= 1
 
 
-def test_planted_incidents_are_the_root_causes(planted):
-    one_tower, one_city, other_tower = drop_root_causes(*planted).orderBy("call_date", "position").collect()
+def test_a_stray_date_is_reported_and_changes_no_other_verdict(planted):
+    calls = planted[0]
+    stray = calls.where("tower_id = 'T7'").limit(1).withColumn("start_time", F.to_timestamp_ntz(F.lit("1999-01-01")))
+    days = unusual_tower_days(calls.union(stray))
+    assert_same_rows(rows_of(days.where("call_date > '2000'")), rows_of(unusual_tower_days(calls)))
+    assert rows_of(days.where("call_date < '2000'"), "tower_id", "unusual") == [("T7", True)]
+
+
+def test_a_long_outage_is_unusual_but_a_late_opening_is_not(planted):
+    silent = "tower_id = 'T5' AND day(start_time) > 8 OR tower_id = 'T7' AND day(start_time) < 14"
+    days = unusual_tower_days(planted[0].where(~F.expr(silent))).where("tower_id IN ('T5', 'T7')")
+    assert rows_of(days.select("tower_id", F.day("call_date"), "unusual")) == [
+        *(("T5", day, day > 8) for day in range(1, 22)), *(("T7", day, False) for day in range(14, 22)),
+    ]
+
+
+def test_planted_incidents_are_the_root_causes_and_flat_days_have_no_row(planted):
+    rows = drop_root_causes(*planted).orderBy("call_date", "position").collect()
+    one_tower, first_rest, one_city, other_tower, second_rest = rows
 
     def place(cause):
         return cause.call_date.day, cause.area_level, cause.city, cause.tower_id, cause.technology
@@ -211,6 +228,20 @@ def test_planted_incidents_are_the_root_causes(planted):
     assert place(one_city) == (9, "district", None, None, "5G")
     assert (*place(other_tower), other_tower.first_hour) == (9, "tower", "North", "T1", None, 18)
     assert one_city.share_of_rise + other_tower.share_of_rise == pytest.approx(1, abs=0.2)
+    assert first_rest.area_level == second_rest.area_level == "unexplained"
+    assert [sum(row.share_of_rise for row in day) for day in (rows[:2], rows[2:])] == pytest.approx([1, 1])
+
+
+def test_six_incidents_of_one_day_all_come_back(planted):
+    calls, towers = planted
+    site = F.substring("tower_id", 2, 2).cast("int")
+    struck = (F.day("start_time") == 20) & (site % 2 == 0) & (F.hour("start_time") == 2 * site)
+    causes = drop_root_causes(calls.withColumn("is_dropped", F.when(struck, 1).otherwise(F.col("is_dropped"))), towers)
+    *incidents, rest = causes.where(F.day("call_date") == 20).orderBy("position").collect()
+    assert {(row.tower_id, row.first_hour, row.last_hour) for row in incidents} == {
+        (f"T{number}", 2 * number, 2 * number) for number in range(0, 12, 2)
+    }
+    assert rest.position == 7 and sum(row.share_of_rise for row in [*incidents, rest]) == pytest.approx(1)
 
 
 @pytest.mark.parametrize("name", queries_of(queries))
