@@ -11,8 +11,9 @@ import xxhash
 # Elements by their part in the HTML standard: those that stay within a line of text, those without content, and
 # those whose content is not markup and not shown as part of the page's text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s "
-    "samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big button circle cite code data del dfn em font g i img input ins kbd label mark nobr "
+    "optgroup option path picture q rect rp rt ruby s samp select small source span strike strong sub sup svg time tt "
+    "u use var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -36,6 +37,7 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_MARKING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|itemprop|role|style)\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_CONTENT = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -58,12 +60,12 @@ class Outline:
     subtrees: list[Subtree] = field(default_factory=list)
     article: set[int] = field(default_factory=set)
     main: set[int] = field(default_factory=set)
-    furniture: set[int] = field(default_factory=set)
+    furniture: list[range] = field(default_factory=list)
 
     def content(self) -> list[int]:
         """The blocks that the markup alone leaves: those of the article, else of the main part, else all but furniture."""
         for blocks in (self.article & self.main, self.main, self.article, set(range(len(self.blocks)))):
-            if left := blocks - self.furniture:
+            if left := blocks.difference(*self.furniture):
                 return sorted(left)
         return []
 
@@ -130,14 +132,16 @@ class _Reader:
             self._text.append(" ")
             return
         part = None
-        if attributes or tag in FURNITURE_TAGS or tag in ("main", "article"):
+        if tag in FURNITURE_TAGS or tag in ("main", "article") or _MARKING_ATTRIBUTE.search(attributes):
             part = _part_of(tag, attributes, self._open_parts["article"] + self._open_parts["main"] > 0)
         if tag not in INLINE:
             self.close("p")
             while self._stack[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close_innermost()
             self._end_block()
-        if tag not in VOID and (part or tag not in INLINE) and not (tag == "svg" and attributes.endswith("/")):
+        # An inline element matters only if it marks something, or lies within one of its kind that does.
+        matters = part or tag not in INLINE or self._open_tags[tag]
+        if matters and tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
             self._stack.append(_Element(tag, part, len(self.outline.blocks), len(self._text)))
             self._open_tags[tag] += 1
             self._open_parts[part] += 1
@@ -158,9 +162,9 @@ class _Reader:
 
     def _close_innermost(self) -> None:
         element, outline = self._stack[-1], self.outline
-        if element.tag not in INLINE or element.part != "furniture" or element.first_block < len(outline.blocks):
+        if element.tag not in INLINE or element.part in ("article", "main") or element.first_block < len(outline.blocks):
             self._end_block()
-        else:
+        elif element.part == "furniture":
             del self._text[element.first_text :]
         self._stack.pop()
         self._open_tags[element.tag] -= 1
@@ -171,7 +175,9 @@ class _Reader:
             outline.subtrees.append(Subtree(int.from_bytes(digest, signed=True), blocks, element.tag in PROSE))
             # Whatever it is called, an element around the main part is the page's frame, as is a form around the article.
             if element.part == "furniture" and not (element.holds_main or element.tag == "form" and element.holds_article):
-                outline.furniture.update(blocks)
+                while outline.furniture and outline.furniture[-1].start in blocks:
+                    outline.furniture.pop()
+                outline.furniture.append(blocks)
             parent.digests.append(digest)
             parent.holds_main |= element.holds_main or element.part == "main"
             parent.holds_article |= element.holds_article or element.part == "article"

@@ -81,8 +81,9 @@ def _outside_template(outline: Outline, content: list[int], template: set[int])
     article stay, and only boxes within it can go.
     """
     recurring = set()
-    for subtree in outline.subtrees:
-        if subtree.digest in template and not (subtree.is_prose and subtree.blocks.start in outline.article):
-            if not (content and content[0] in subtree.blocks and content[-1] in subtree.blocks):
-                recurring.update(subtree.blocks)
+    for subtree in reversed(outline.subtrees if content else []):
+        is_story = subtree.is_prose and subtree.blocks.start in outline.article
+        is_everything = content[0] in subtree.blocks and content[-1] in subtree.blocks
+        if subtree.digest in template and not (is_story or is_everything or subtree.blocks.start in recurring):
+            recurring.update(subtree.blocks)
     return [number for number in content if number not in recurring]
