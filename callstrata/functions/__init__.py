@@ -14,3 +14,8 @@ def column(value: ColumnLike) -> Column:
 def sum_of(array: ColumnLike) -> Column:
     """The sum of an array's elements, as a double."""
     return F.aggregate(array, F.lit(0.0), lambda so_far, element: so_far + element)
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks in it."""
+    return F.col(f"`{name.replace('`', '``')}`")

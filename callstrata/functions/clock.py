@@ -13,6 +13,7 @@ HOUR = 3600
 HOURS_PER_DAY = 24
 DAY = HOURS_PER_DAY * HOUR
 SATURDAY = 5
+DEFAULT_ZONE = "UTC"
 
 
 def _origin() -> Column:
@@ -29,6 +30,12 @@ def from_seconds(seconds: ColumnLike) -> Column:
     return F.timestamp_add("SECOND", column(seconds), _origin())
 
 
+def on_wall_clock(instant: ColumnLike, zone: str) -> Column:
+    """What the clock in the network's time ``zone`` shows at an instant."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _origin())
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def floor_to(seconds: ColumnLike, step: int) -> Column:
     """The first second of the ``step``-long slot that holds ``seconds``."""
     return column(seconds) - F.pmod(seconds, F.lit(step))

@@ -4,6 +4,8 @@ Spark's casts alone are too generous: they read ``2026`` as a date and ``1d`` or
 pattern checks the shape first, and the cast then checks the range and the calendar.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -45,3 +47,8 @@ def radio_generation(technology: ColumnLike = "technology") -> Column:
     """``3G``, ``4G`` or ``5G``, however it is spelled; ``other`` for anything else, null included."""
     code = normalise_code(technology)
     return F.when(code.isin("3G", "4G", "5G"), code).otherwise("other")
+
+
+def ascii_lower(text: ColumnLike) -> Column:
+    """Text with A to Z in lower case and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -1,16 +1,20 @@
 """The quality of the call feed: what arrives, what repeats, what is lost and what comes late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callstrata.functions.clock import DAY, HOUR, floor_to, from_seconds, to_seconds
-from callstrata.functions.parsing import normalise_code
+from callstrata.functions.parsing import ascii_lower, normalise_code
 from callstrata.functions.rates import breaches, percent
 from callstrata.layers.silver import KNOWN_CAUSES
 from callstrata.operators.joins import matching
+from callstrata.operators.ordinals import with_previous
 from callstrata.schemas import CALL_TEXT
 
 PUBLISH_HOUR = 6
+NUMBERS_PER_WINDOW = 4_096
+
+_NUMBERED_ID = r"(?s)\A(.+)-([0-9]{1,18})\z"
 
 
 def field_profile(records: DataFrame) -> DataFrame:
@@ -108,3 +112,31 @@ def gold_restatements(calls: DataFrame, publish_hour: int = PUBLISH_HOUR) -> Dat
     )
     verdict_changed = breaches("first_drops", "first_calls") != breaches("final_drops", "final_calls")
     return days.where(F.col("final_calls") > F.col("first_calls")).withColumn("breach_changed", verdict_changed)
+
+
+def sequence_gaps(raw_calls: DataFrame) -> DataFrame:
+    """Each run of numbers that a collector never delivered, between two that it did, with the files on either side.
+
+    A call id is a collector, without ASCII case, a hyphen and a running number; other ids are ignored. The numbers are
+    first folded into unbroken stretches, a few thousand at a time, so only the ends of those are compared.
+    """
+    collector, digits = (F.regexp_extract("call_id", _NUMBERED_ID, group) for group in (1, 2))
+    numbered = raw_calls.groupBy(ascii_lower(collector).alias("collector"), digits.try_cast("long").alias("number"))
+    firsts = numbered.agg(F.min(F.struct("ingested_at", "source_file"))["source_file"].alias("file")).dropna(subset="number")
+
+    number = F.col("number")
+    blocks = firsts.withColumn("block", number - number % NUMBERS_PER_WINDOW)
+    stretch = number - F.row_number().over(Window.partitionBy("collector", "block").orderBy("number"))
+    stretches = blocks.withColumn("stretch", stretch).groupBy("collector", "block", "stretch").agg(
+        F.min(F.struct("number", "file")).alias("first"), F.max(F.struct("number", "file")).alias("last")
+    )
+    below, above = F.col("before.number"), F.col("first.number")
+    gaps = with_previous(stretches, ["collector"], ["first"], {"before": "last"}).where(above - below > 1)
+    return gaps.select(
+        "collector",
+        (below + 1).alias("first_missing"),
+        (above - 1).alias("last_missing"),
+        (above - below - 1).alias("missing_records"),
+        F.col("before.file").alias("file_before"),
+        F.col("first.file").alias("file_after"),
+    )

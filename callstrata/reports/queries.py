@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callstrata.layers.gold import hourly_traffic
 from callstrata.layers.network import Network
-from callstrata.reports import dashboard, estimates, load, mobility, quality, reliability, subscribers, trends
+from callstrata.layers.register import tower_history
+from callstrata.reports import capacity, dashboard, estimates, load, mobility, quality, reliability, subscribers, trends
 from callstrata.reports.dashboard import Choice
 from callstrata.schemas import CALL_TEXT, TOWER_HOUR
 from callstrata.sources.scratch import materialise
@@ -268,3 +269,14 @@ def approx_heavy_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _visits(network: Network) -> DataFrame:
     columns = ["call_id", "subscriber_id", "tower_id", "start_time", "duration_int", "is_dropped"]
     return materialise(network.calls.select(*columns))
+
+
+def call_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running numbers that each collector never delivered, and the files between which to ask for them."""
+    return quality.sequence_gaps(Network(spark, data_dir).feed("raw_calls"))
+
+
+def capacity_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each change of capacity moved a tower's drop rate, beside the rest of the network over the same time."""
+    network = Network(spark, data_dir)
+    return capacity.capacity_change_effect(network.calls, tower_history(network.towers, network.tower_changes))
