@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callstrata.catalogue import all_queries
-from callstrata.layers.bronze import bronze
+from callstrata.functions.clock import DEFAULT_ZONE
+from callstrata.models.risk import DropRiskModel, call_conditions
 from callstrata.plans import warehouse
 from callstrata.plans.dashboard import refresh_dashboard
-from callstrata.plans.merge import merge_delivery, recover_rejected_calls
+from callstrata.plans.increment import daily_increment, read_delivery, replace_register
+from callstrata.plans.merge import merge_delivery
 from callstrata.plans.rebuild import RebuildSettings, daily_rebuild
 from callstrata.plans.refresh import refresh_gold
-from callstrata.plans.stages import Landing, build_silver_towers
-from callstrata.plans.stored_reports import STORED_REPORTS, StoredLayers
-from callstrata.schemas import CALL_TEXT, RAW_CALLS, TOWER_TEXT
+from callstrata.plans.stages import Landing, read_by_header
+from callstrata.plans.stored_reports import SCOPED_REPORTS, STORED_REPORTS, StoredLayers
+from callstrata.plans.warehouse_history import sync_warehouse
+from callstrata.schemas import RAW_CALLS, TOWER_CHANGES, TOWER_TEXT
 from callstrata.session import build_session
 from callstrata.sources.tables import Namespace, ensure_namespace
 from callstrata.standins.calls import LOAD_TEST, drawn_number, drawn_value, generate_calls, plan_traffic
@@ -50,27 +53,30 @@ def generate(spark: SparkSession, arguments: Arguments) -> None:
 def rebuild(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild bronze, silver, gold and the export from the landed CSV files, or resume a run that stopped."""
     expected = {layer: int(rows) for layer, rows in arguments.expect}
-    settings = RebuildSettings(
-        arguments.namespace, arguments.tables, arguments.landing, arguments.export, arguments.export_files, expected
-    )
+    folders = arguments.tables, arguments.landing, arguments.export
+    settings = RebuildSettings(arguments.namespace, *folders, arguments.export_files, expected, arguments.time_zone)
     print(daily_rebuild(spark, settings))
 
 
+def increment(spark: SparkSession, arguments: Arguments) -> None:
+    """Carry new call files and tower changes through bronze, silver and gold to the export, without a rebuild."""
+    changes = spark.read.schema(TOWER_CHANGES).parquet(arguments.tower_changes) if arguments.tower_changes else None
+    print(daily_increment(_namespace(spark, arguments), arguments.calls, changes, arguments.export))
+
+
 def merge(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a folder of newly delivered call files into silver and gold."""
     namespace = _namespace(spark, arguments)
     towers = StoredLayers(namespace).towers
-    print(merge_delivery(namespace, bronze(spark, arguments.calls, CALL_TEXT), towers))
+    print(merge_delivery(namespace, read_delivery(namespace, arguments.calls), towers))
     refresh_gold(namespace, towers)
 
 
 def recover(spark: SparkSession, arguments: Arguments) -> None:
     """Take over an updated tower register, and release the calls that waited for its new towers."""
     namespace = _namespace(spark, arguments)
-    build_silver_towers(namespace, bronze(spark, arguments.register, TOWER_TEXT))
-    towers = StoredLayers(namespace).towers
-    print(recover_rejected_calls(namespace, towers))
-    refresh_gold(namespace, towers)
+    print(replace_register(namespace, read_by_header(spark, arguments.register, TOWER_TEXT)[0]))
+    refresh_gold(namespace, StoredLayers(namespace).towers)
 
 
 def stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -78,8 +84,10 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
     namespace = _namespace(spark, arguments)
     towers = StoredLayers(namespace).towers
     followers = [partial(refresh_gold, towers=towers), *(FOLLOWERS[name] for name in arguments.live)]
-    inbox = arguments.inbox
-    arrivals = feed_stream(spark, inbox, RAW_CALLS) if arguments.parquet else csv_call_stream(spark, inbox)
+    if arguments.parquet:
+        arrivals = feed_stream(spark, arguments.inbox, RAW_CALLS)
+    else:
+        arrivals = csv_call_stream(spark, arguments.inbox, zone=namespace.zone, check_headers=True)
     start_silver(namespace, arrivals, towers, followers, arguments.interval).awaitTermination()
 
 
@@ -94,6 +102,24 @@ def load(spark: SparkSession, arguments: Arguments) -> None:
     print(warehouse.Loader(_namespace(spark, arguments)).load_folder(arguments.staging, arguments.abort_all))
 
 
+def sync(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge staged tower-hour files and an export of gold into the warehouse history, one row per tower-hour."""
+    print(sync_warehouse(_namespace(spark, arguments), arguments.staging))
+
+
+def train(spark: SparkSession, arguments: Arguments) -> None:
+    """Learn the drop risk model from stored silver and save it in a new folder."""
+    stored = StoredLayers(_namespace(spark, arguments))
+    DropRiskModel.fit(call_conditions(stored.calls, stored.towers)).save(arguments.model)
+
+
+def score(spark: SparkSession, arguments: Arguments) -> None:
+    """Give every call in stored silver its drop risk under a saved model."""
+    stored = StoredLayers(_namespace(spark, arguments))
+    scored = DropRiskModel.load(spark, arguments.model).score(call_conditions(stored.calls, stored.towers))
+    _deliver(scored.select("call_id", "tower_id", "start_time", "is_dropped", "risk"), arguments)
+
+
 def dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Compute all dashboard panels from stored gold."""
     _deliver(refresh_dashboard(_namespace(spark, arguments), arguments.cities, arguments.towers), arguments)
@@ -101,7 +127,13 @@ def dashboard(spark: SparkSession, arguments: Arguments) -> None:
 
 def report(spark: SparkSession, arguments: Arguments) -> None:
     """Compute a report from the stored tables."""
-    _deliver(STORED_REPORTS[arguments.name](StoredLayers(_namespace(spark, arguments))), arguments)
+    stored, choice = StoredLayers(_namespace(spark, arguments)), (arguments.cities, arguments.towers)
+    if arguments.name in SCOPED_REPORTS:
+        _deliver(SCOPED_REPORTS[arguments.name](stored, *choice), arguments)
+    elif choice == (None, None):
+        _deliver(STORED_REPORTS[arguments.name](stored), arguments)
+    else:
+        raise SystemExit(f"only these reports take cities and towers: {', '.join(SCOPED_REPORTS)}")
 
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
@@ -125,6 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--tables", required=True, help="folder of the stored tables")
     stored.add_argument("--namespace", default="callstrata", help="their namespace in the catalog")
+    stored.add_argument("--time-zone", default=DEFAULT_ZONE, help="zone of the network's clock, for arrival times")
+    choice = argparse.ArgumentParser(add_help=False)
+    choice.add_argument("--cities", nargs="*", help="by default all named cities")
+    choice.add_argument("--towers", nargs="*", help="by default all towers of those cities")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the whole result as Parquet; without it, rows are shown")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -151,6 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--export-files", type=int, help="number of files; by default one per task")
     options.add_argument("--expect", nargs=2, action="append", default=[], metavar=("LAYER", "ROWS"))
 
+    options = add(increment, stored)
+    options.add_argument("--calls", help="folder of call CSV files")
+    options.add_argument("--tower-changes", help="Parquet file or folder of change records")
+    options.add_argument("--export", required=True, help="folder that the gold CSV files replace")
+
     add(merge, stored).add_argument("--calls", required=True, help="folder of call CSV files")
     add(recover, stored).add_argument("--register", required=True, help="folder of tower CSV files")
 
@@ -169,12 +210,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--staging", required=True, help="folder of the staged files")
     options.add_argument("--abort-all", action="store_true", help="load nothing if any file has a bad line")
 
-    options = add(dashboard, stored, result)
-    options.add_argument("--cities", nargs="*", help="by default all named cities")
-    options.add_argument("--towers", nargs="*", help="by default all towers of those cities")
+    add(sync, stored).add_argument("--staging", required=True, help="folder of the staged files; gold goes to export/")
+    add(train, stored).add_argument("--model", required=True, help="new folder for the model")
+    add(score, stored, result).add_argument("--model", required=True, help="folder of the model")
+    add(dashboard, stored, choice, result)
 
-    options = add(report, stored, result)
-    options.add_argument("name", choices=STORED_REPORTS, metavar="name", help=", ".join(STORED_REPORTS))
+    reports = [*STORED_REPORTS, *SCOPED_REPORTS]
+    add(report, stored, choice, result).add_argument("name", choices=reports, metavar="name", help=", ".join(reports))
 
     options = add(query, result)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
@@ -185,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _namespace(spark: SparkSession, arguments: Arguments) -> Namespace:
-    return ensure_namespace(spark, arguments.namespace, arguments.tables)
+    return ensure_namespace(spark, arguments.namespace, arguments.tables, zone=arguments.time_zone)
 
 
 def _deliver(result: DataFrame, arguments: Arguments) -> None:

@@ -1,20 +1,24 @@
 """Bronze: every delivered record as text, with where it came from, when it arrived and a hash of its fields."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callstrata.schemas import CALL_TEXT
+from callstrata.functions import named
+from callstrata.functions.clock import on_wall_clock
+from callstrata.schemas import CALL_TEXT, INSTANT, RUN_LINEAGE
 from callstrata.sources.csv_files import DIALECT, read_raw_csv
+from callstrata.sources.headers import read_accepted
 
 HASH_SEPARATOR = "||"
 
 
 def stringify(rows: DataFrame) -> DataFrame:
     """Every column as text, under the same names and in the same order."""
-    return rows.withColumns({name: F.col(f"`{name}`").cast("string") for name in rows.columns})
+    return rows.withColumns({name: named(name).cast("string") for name in rows.columns})
 
 
 def add_lineage(rows: DataFrame, ingested_at: Column | None = None) -> DataFrame:
@@ -28,7 +32,7 @@ def add_row_hash(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Nulls leave no trace in it, so different records can share a hash. It is never used as a key.
     """
-    text = F.concat_ws(HASH_SEPARATOR, *[F.col(f"`{name}`") for name in fields])
+    text = F.concat_ws(HASH_SEPARATOR, *[named(name) for name in fields])
     return rows.withColumn("_row_hash", F.sha2(text, 256))
 
 
@@ -38,6 +42,27 @@ def bronze(spark: SparkSession, path: str, schema: StructType | None = None) ->
     return add_row_hash(add_lineage(text), text.columns)
 
 
+def bronze_by_header(
+    spark: SparkSession, folder: str, fields: StructType, files: DataFrame, ingested_at: Column | None = None
+) -> DataFrame:
+    """The accepted among a folder's surveyed ``files`` as bronze rows, each value under its header's name.
+
+    Further columns follow the ``fields`` in alphabetical order, and are null for files without them. The hash covers
+    only the fields, so it does not depend on a file's layout.
+    """
+    layouts = [*read_accepted(spark, folder, files)] or [read_raw_csv(spark, folder, fields).limit(0)]
+    further = sorted({name for rows in layouts for name in rows.columns} - set(fields.names))
+    parts = [add_row_hash(add_lineage(rows, ingested_at), fields.names) for rows in layouts]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.select(*map(named, [*fields.names, *further, *RUN_LINEAGE.names]))
+
+
+def with_wall_clock_arrival(records: DataFrame, zone: str) -> DataFrame:
+    """Bronze rows with ``_ingested_at`` on the clock of the network's ``zone``, if it is not on that clock yet."""
+    is_instant = records.schema["_ingested_at"].dataType == INSTANT
+    return records.withColumn("_ingested_at", on_wall_clock("_ingested_at", zone)) if is_instant else records
+
+
 def bronze_from_feed(raw_calls: DataFrame) -> DataFrame:
     """Call records that name their own ``source_file`` and ``ingested_at`` as bronze rows."""
     lineage = F.col("source_file").alias("_source_file"), F.col("ingested_at").alias("_ingested_at")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from callstrata.functions.clock import HOURS_PER_DAY
 from callstrata.operators.intervals import peak_concurrency
-from callstrata.schemas import GOLD, SITE, TOWER_HOUR
+from callstrata.schemas import GOLD, TOWER_HOUR
+
+TOWER_ATTRIBUTES = ["site_name", "city", "district", "capacity_channels"]
 
 
 def bucket_by_start_hour(calls: DataFrame) -> DataFrame:
@@ -30,8 +32,8 @@ def hourly_traffic_with_peak(calls: DataFrame) -> DataFrame:
 
 
 def attach_tower(hourly: DataFrame, towers: DataFrame) -> DataFrame:
-    """Add each tower's site, city, district and capacity."""
-    return hourly.join(towers.select(*SITE.names, "capacity_channels"), "tower_id", "left")
+    """Add each tower's site, city, district and capacity. The hours of a tower that is not registered are left out."""
+    return hourly.join(towers.select("tower_id", *TOWER_ATTRIBUTES), "tower_id")
 
 
 def add_utilisation(hourly: DataFrame) -> DataFrame:

@@ -55,9 +55,14 @@ class Network:
     @cached_property
     def traffic(self) -> DataFrame:
         """Gold without ``peak_concurrent`` and ``utilisation``, which takes a single aggregation."""
-        return attach_tower(hourly_traffic(self.calls), self.towers)
+        return attach_tower(hourly_traffic(self._calls_at_any_tower), self.towers)
 
     @cached_property
     def gold(self) -> DataFrame:
         """The gold table."""
-        return gold_tower_hour(self.calls, self.towers)
+        return gold_tower_hour(self._calls_at_any_tower, self.towers)
+
+    @cached_property
+    def _calls_at_any_tower(self) -> DataFrame:
+        """Calls with no fault but perhaps their tower. The join that attaches towers to hours settles that."""
+        return keep_valid(screen_calls(self.bronze_calls, towers=None))

@@ -80,8 +80,13 @@ def flag_dropped(calls: DataFrame, cause: str = DROPPED) -> DataFrame:
     return calls.withColumn("is_dropped", (F.col("end_cause_clean") == cause).cast("int"))
 
 
-def flag_known_tower(calls: DataFrame, towers: DataFrame) -> DataFrame:
-    """Add ``tower_known``. Ids compare exactly, and a tower that is listed twice does not multiply its calls."""
+def flag_known_tower(calls: DataFrame, towers: DataFrame | None) -> DataFrame:
+    """Add ``tower_known``. Ids compare exactly, and a tower that is listed twice does not multiply its calls.
+
+    Without ``towers`` every call passes. That is for callers who join the register later, on far fewer rows.
+    """
+    if towers is None:
+        return calls.withColumn("tower_known", F.lit(True))
     known = towers.select("tower_id", F.lit(True).alias("tower_known")).distinct()
     return lookup(calls, known, "tower_id").fillna({"tower_known": False})
 
@@ -100,7 +105,7 @@ def validation_rules(shortest: int = 0, longest: int = MAX_DURATION_SECONDS) ->
     }
 
 
-def assess_calls(records: DataFrame, towers: DataFrame, rules: Rules | None = None) -> DataFrame:
+def assess_calls(records: DataFrame, towers: DataFrame | None, rules: Rules | None = None) -> DataFrame:
     """Add the typed columns, the ``reasons`` for rejecting each record (null without any) and ``is_valid``."""
     typed = (
         records.transform(type_calls)
@@ -119,7 +124,7 @@ def assess_calls(records: DataFrame, towers: DataFrame, rules: Rules | None = No
     return typed.withColumns(verdict)
 
 
-def screen_calls(bronze_calls: DataFrame, towers: DataFrame, rules: Rules | None = None) -> DataFrame:
+def screen_calls(bronze_calls: DataFrame, towers: DataFrame | None, rules: Rules | None = None) -> DataFrame:
     """One assessed record per call id. Silver, the rejects and the quarantine are all cut from these rows."""
     return assess_calls(first_records(bronze_calls), towers, rules)
 

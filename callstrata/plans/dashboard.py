@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 
 from callstrata.plans.tables import GOLD_TOWER_HOUR
-from callstrata.reports.dashboard import Choice, filter_scope, panels
-from callstrata.sources.scratch import materialise
+from callstrata.reports.dashboard import Choice, explore, filter_scope, panels, summarise
+from callstrata.sources.scratch import keeps_only_result, materialise
 from callstrata.sources.tables import Namespace
 
 
 def refresh_dashboard(namespace: Namespace, cities: Choice = None, towers: Choice = None) -> DataFrame:
     """All panels for a choice of cities and towers.
 
-    They are computed at once, in one query over one listing of gold's files. So they agree with each other, and
-    stay as they are when gold changes afterwards.
+    They come from one scan of gold. So they agree with each other, and stay as they are when gold changes afterwards.
     """
-    return materialise(panels(filter_scope(namespace.read(GOLD_TOWER_HOUR), cities, towers)))
+    return panels(materialise(summarise(filter_scope(namespace.read_built(GOLD_TOWER_HOUR), cities, towers))))
+
+
+@keeps_only_result
+def explore_scope(namespace: Namespace, cities: Choice = None, towers: Choice = None) -> DataFrame:
+    """The towers on offer and the preview for a choice of cities and towers, both from one listing of gold's files."""
+    return explore(namespace.read_built(GOLD_TOWER_HOUR), cities, towers)

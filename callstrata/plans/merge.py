@@ -1,13 +1,16 @@
 """Changes to stored silver between rebuilds, with the result that a rebuild would give."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callstrata.layers.bronze import with_wall_clock_arrival
 from callstrata.layers.silver import PRECEDENCE, UNKNOWN_TOWER, Rules, assess_calls, screen_calls
 from callstrata.operators.joins import join_null_safe, matching, not_matching
+from callstrata.plans.call_index import known_ids
 from callstrata.plans.silver_store import CALL_KEY, SilverCounts, add_batch, committed, replace_all, settled_state
-from callstrata.plans.tables import SCREENED_CALLS, SILVER_QUARANTINE
-from callstrata.schemas import WALL_CLOCK
+from callstrata.plans.tables import BRONZE_DELIVERIES, SCREENED_CALLS, SILVER_QUARANTINE
 from callstrata.sources.scratch import materialise, materialise_measured, short_lived_steps
 from callstrata.sources.tables import Namespace
 
@@ -16,29 +19,30 @@ from callstrata.sources.tables import Namespace
 def merge_delivery(
     namespace: Namespace, bronze_calls: DataFrame, towers: DataFrame, rules: Rules | None = None
 ) -> SilverCounts:
-    """Merge newly delivered records into silver, its rejects and its quarantine.
+    """Keep newly delivered records in bronze, and merge them into silver, its rejects and its quarantine.
 
     A record of a known call id is taken only if it precedes the stored one, valid or not, and then replaces it.
     So neither the order of deliveries nor merging one twice makes a difference.
     """
-    records = bronze_calls.withColumn("_ingested_at", F.col("_ingested_at").cast(WALL_CLOCK))
-    screened = screen_calls(records, towers, rules)
-    if settled_state(namespace).batch == 0:
-        return replace_all(namespace, screened)
-
-    incoming, rivals = materialise(screened), committed(namespace, SCREENED_CALLS)
-
-    # Arrival times settle nearly every contest, so only two columns of the history are read at first.
-    arrivals = incoming.select("call_id", F.col("_ingested_at").alias("arrived_at"))
-    undecided = F.col("arrived_at") <= F.col("_ingested_at")
-    contests, measured = materialise_measured(
-        join_null_safe(rivals.select("call_id", "_ingested_at"), arrivals, CALL_KEY), undecided=F.count_if(undecided)
-    )
+    is_first = settled_state(namespace).batch == 0
+    records = with_wall_clock_arrival(bronze_calls, namespace.zone).withColumn("kept_on", F.lit(date.today()))
+    delivery = namespace.prepare(BRONZE_DELIVERIES, records)
+    if is_first:
+        namespace.publish(BRONZE_DELIVERIES)
+        return replace_all(namespace, screen_calls(namespace.read(BRONZE_DELIVERIES), towers, rules))
+    incoming = materialise(screen_calls(delivery.rows, towers, rules))
+    namespace.publish(BRONZE_DELIVERIES)
+
+    # Arrival times settle nearly every contest. Only for the others are stored records read, and only their dates.
+    undecided = F.col("arrived_at") <= F.col("stored_at")
+    contests, measured = materialise_measured(known_ids(namespace, incoming), undecided=F.count_if(undecided))
     if not measured["undecided"]:
         return add_batch(namespace, not_matching(incoming, contests, CALL_KEY))
 
-    challenges = incoming.select("call_id", F.struct(*PRECEDENCE).alias("challenge"))
-    holders = join_null_safe(matching(rivals, contests.where(undecided), CALL_KEY), challenges, CALL_KEY)
+    dates = contests.where(undecided).select(F.explode("dates")).agg(F.collect_set("col")).first()[0]
+    rivals = committed(namespace, SCREENED_CALLS).where(F.col("call_date").isin(dates) | ~F.col("is_valid"))
+    challengers = matching(incoming, contests.where(undecided), CALL_KEY)
+    holders = join_null_safe(rivals, challengers.select("call_id", F.struct(*PRECEDENCE).alias("challenge")), CALL_KEY)
     displaced = materialise(holders.where(F.col("challenge") < F.struct(*PRECEDENCE)).drop("challenge"))
     lost = not_matching(contests, displaced, CALL_KEY)
     return add_batch(namespace, not_matching(incoming, lost, CALL_KEY), displaced)

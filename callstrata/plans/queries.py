@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 
 from callstrata import schemas
 from callstrata.layers import register as register_layer
+from callstrata.layers.gold import TOWER_ATTRIBUTES
 from callstrata.layers.network import Network
 from callstrata.layers.silver import list_rejects
-from callstrata.plans import merge, rebuild, register, stages, tables, warehouse
-from callstrata.plans.dashboard import refresh_dashboard
+from callstrata.plans import dashboard, increment, merge, rebuild, register, stages, tables, warehouse, warehouse_history
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.silver_store import committed
 from callstrata.plans.stages import Landing
 from callstrata.reports.dashboard import Choice
 from callstrata.reports.estimates import daily_reach_sketches, subscriber_reach
 from callstrata.sources.csv_files import read_export
-from callstrata.sources.feeds import read_feed
+from callstrata.sources.feeds import feed_path, read_feed
 from callstrata.sources.scratch import materialise, scratch_folder
-from callstrata.sources.staged import load_report
+from callstrata.sources.staged import load_report, parse_lines
 from callstrata.sources.tables import BATCH, Namespace, scratch_namespace
 
-# The cities that the dashboard opens with unless it is given others.
+# The choices that the dashboard and its data explorer open with unless they are given others.
 DASHBOARD_CITIES = ("Arvenmoor", "Belquay", "Dovrenné")
+EXPLORER_CITIES = ("Belquay", "Cindrath")
+EXPLORER_TOWERS = ("BS000001", "BS000006", "BS000007", "BS000008", "BS000011", "BS000012")
 
 
 def daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +44,43 @@ def daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, export, schemas.GOLD)
 
 
+def daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, apply the tower changes and the next delivery, and give gold with each ``row_change``."""
+    network, namespace = Network(spark, data_dir), scratch_namespace(spark)
+    landing = Landing(scratch_folder(spark, "landing"))
+    landed = landing.land_towers(network.feed("raw_towers"))
+    stages.ingest(namespace, tables.BRONZE_TOWERS, landing.towers, landed)
+    stages.build_silver_towers(namespace, network.feed("raw_towers"))
+    merge.merge_delivery(namespace, network.bronze_calls, network.towers)
+    refresh_gold(namespace, network.towers)
+    traffic, tower = F.struct("calls", "dropped_calls", "peak_concurrent", "avg_duration_seconds"), F.struct(*TOWER_ATTRIBUTES)
+    before = namespace.read(tables.GOLD_TOWER_HOUR).select(*schemas.TOWER_HOUR, traffic.alias("traffic"), tower.alias("tower"))
+    before = materialise(before)
+
+    export = f"{scratch_folder(spark, 'export')}/gold"
+    increment.daily_increment(namespace, feed_path(data_dir, "call_lines"), network.feed("tower_changes"), export)
+    row_change = (
+        F.when(F.col("traffic").isNull(), "inserted")
+        .when(traffic != F.col("traffic"), "calls_changed")
+        .when(tower != F.col("tower"), "tower_changed")
+        .otherwise("unchanged")
+    )
+    compared = namespace.read(tables.GOLD_TOWER_HOUR).join(before, schemas.TOWER_HOUR, "left")
+    return compared.select(*schemas.GOLD.names, row_change.alias("row_change"))
+
+
 def bronze_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the calls as CSV files and ingest them as text, with lineage."""
     namespace, landing = scratch_namespace(spark), Landing(scratch_folder(spark, "landing"))
-    stages.ingest_calls(namespace, landing.calls, landing.land_calls(read_feed(spark, data_dir, "raw_calls")))
-    return namespace.read(tables.BRONZE_CALLS)
+    landed = landing.land_calls(read_feed(spark, data_dir, "raw_calls"))
+    return stages.ingest(namespace, tables.BRONZE_CALLS, landing.calls, landed).rows
 
 
 def bronze_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tower register as CSV files and ingest it as text, with lineage."""
     namespace, landing = scratch_namespace(spark), Landing(scratch_folder(spark, "landing"))
-    stages.ingest_towers(namespace, landing.towers, landing.land_towers(read_feed(spark, data_dir, "raw_towers")))
-    return namespace.read(tables.BRONZE_TOWERS)
+    landed = landing.land_towers(read_feed(spark, data_dir, "raw_towers"))
+    return stages.ingest(namespace, tables.BRONZE_TOWERS, landing.towers, landed).rows
 
 
 def bronze_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +120,23 @@ def export_gold_csv(spark: SparkSession, data_dir: str, files: int | None = 1) -
     return read_export(spark, folder, schemas.GOLD)
 
 
+def export_gold_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export stored gold as CSV with a file from every task, as an export of any size needs, and read it back."""
+    return export_gold_csv(spark, data_dir, files=None)
+
+
+def explore_scope(
+    spark: SparkSession, data_dir: str, cities: Choice = EXPLORER_CITIES, towers: Choice = EXPLORER_TOWERS
+) -> DataFrame:
+    """The data explorer's towers on offer and preview, from stored gold."""
+    return dashboard.explore_scope(_with_gold(Network(spark, data_dir)), cities, towers)
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, cities: Choice = DASHBOARD_CITIES, towers: Choice = None
 ) -> DataFrame:
     """Every panel of the dashboard, from stored gold."""
-    return refresh_dashboard(_with_gold(Network(spark, data_dir)), cities, towers)
+    return dashboard.refresh_dashboard(_with_gold(Network(spark, data_dir)), cities, towers)
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +163,17 @@ def warehouse_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.rows()
 
 
+def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged files and then an export of gold into one table with a single row per tower-hour."""
+    namespace = _with_gold(Network(spark, data_dir))
+    warehouse_history.merge_lines(namespace, read_feed(spark, data_dir, "staged_lines"))
+    warehouse_history.sync_warehouse(namespace, scratch_folder(spark, "staging"))
+    return warehouse_history.history(namespace)
+
+
 def warehouse_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every staged file whether it would load, and if not, why."""
-    return load_report(read_feed(spark, data_dir, "staged_lines"), schemas.GOLD)
+    return load_report(parse_lines(read_feed(spark, data_dir, "staged_lines"), schemas.GOLD))
 
 
 def merge_silver_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The daily job: landed CSV files through bronze, silver and gold to the CSV export.
 
+Deliveries and tower changes that were merged or streamed in between are taken in as well, from bronze.
 Every stage reads what the one before it stored. A run that stopped resumes at its unfinished stage, unless the
 landed files or the settings have changed since; then, and after a finished run, it starts from the beginning.
 """
@@ -7,15 +8,24 @@ landed files or the settings have changed since; then, and after a finished run,
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from callstrata.layers.checks import distinct_count, require_count
+from callstrata.functions.clock import DEFAULT_ZONE
+from callstrata.layers.checks import require_count
 from callstrata.plans import stages
 from callstrata.plans.silver_store import committed, settled_state
 from callstrata.plans.stages import Landing
-from callstrata.plans.tables import BRONZE_CALLS, BRONZE_TOWERS, GOLD_TOWER_HOUR, SILVER_TOWERS
+from callstrata.plans.tables import (
+    BRONZE_CALLS,
+    BRONZE_DELIVERIES,
+    BRONZE_TOWERS,
+    GOLD_TOWER_HOUR,
+    SCREENED_CALLS,
+    SILVER_TOWERS,
+)
 from callstrata.sources.csv_files import list_files
 from callstrata.sources.files import ensure_folder
 from callstrata.sources.tables import Namespace, ensure_namespace
@@ -39,11 +49,12 @@ class RebuildSettings:
     export_folder: str
     export_files: int | None = None
     expected: Mapping[str, int] = field(default_factory=dict)
+    time_zone: str = DEFAULT_ZONE
 
 
 def daily_rebuild(spark: SparkSession, settings: RebuildSettings) -> RowCounts:
     """Run or resume the job, and return the number of rows in each table and in the export."""
-    namespace = ensure_namespace(spark, settings.namespace, settings.tables_folder)
+    namespace = ensure_namespace(spark, settings.namespace, settings.tables_folder, zone=settings.time_zone)
     landing = Landing(settings.landing_folder)
     for folder in (landing.towers, landing.calls):
         ensure_folder(spark, folder)
@@ -62,18 +73,30 @@ def daily_rebuild(spark: SparkSession, settings: RebuildSettings) -> RowCounts:
 
 
 def _bronze(namespace: Namespace, settings: RebuildSettings) -> RowCounts:
-    landing, expected = Landing(settings.landing_folder), settings.expected
+    landing, arrival = Landing(settings.landing_folder), F.lit(_arrival_of_landing(namespace))
     return {
-        "bronze_towers": stages.ingest_towers(namespace, landing.towers, expected.get("bronze_towers")),
-        "bronze_calls": stages.ingest_calls(namespace, landing.calls, expected.get("bronze_calls")),
+        table.name: stages.ingest(namespace, table, folder, settings.expected.get(table.name), arrival).size
+        for table, folder in ((BRONZE_TOWERS, landing.towers), (BRONZE_CALLS, landing.calls))
     }
 
 
+def _arrival_of_landing(namespace: Namespace) -> datetime:
+    """The time of this run, until deliveries have been merged.
+
+    From then on it stays as it is. Otherwise a later copy that lost to a landed record would win the next rebuild.
+    """
+    journal = namespace.journal("landing")
+    if not (journal.last() and namespace.has(BRONZE_DELIVERIES)):
+        journal.append(arrived_at=datetime.now(UTC).isoformat())
+    return datetime.fromisoformat(journal.last()["arrived_at"])
+
+
 def _silver(namespace: Namespace, settings: RebuildSettings) -> RowCounts:
     tower_rows = stages.build_silver_towers(namespace, namespace.read(BRONZE_TOWERS))
-    records, towers = namespace.read(BRONZE_CALLS), namespace.read(SILVER_TOWERS)
+    records, towers = stages.all_bronze_calls(namespace), namespace.read(SILVER_TOWERS)
     counts = stages.build_silver_calls(namespace, records, towers, settings.expected.get("silver_calls"))
-    require_count("silver_calls and quarantine", counts.valid + counts.quarantined, distinct_count(records, "call_id"))
+    stored = committed(namespace, SCREENED_CALLS).count()
+    require_count("silver_calls and quarantine", stored, counts.valid + counts.quarantined)
     return {
         "silver_towers": tower_rows,
         "silver_calls": counts.valid,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from callstrata.functions.rates import total
 from callstrata.layers.checks import require_count
-from callstrata.layers.gold import bucket_by_start_hour, gold_tower_hour
-from callstrata.operators.joins import matching
+from callstrata.layers.gold import TOWER_ATTRIBUTES, add_utilisation, attach_tower, bucket_by_start_hour, gold_tower_hour
+from callstrata.operators.joins import lookup, matching
 from callstrata.plans.silver_store import changes_since, committed, settled_state
 from callstrata.plans.tables import GOLD_TOWER_HOUR
 from callstrata.schemas import TOWER_HOUR
@@ -60,10 +60,8 @@ def keep_current(
     if seen is None or seen < state.rebuilt_in:
         namespace.overwrite(table, build(committed(namespace)).hint("rebalance", *table.partition_by), state.batch)
         return
-    changed = changes_since(namespace, seen)
-    dates = sorted(changed.agg(F.collect_set("call_date")).first()[0])
-    if dates:
-        update = patch(committed(namespace), Changes(changed, dates))
+    if dates := state.dates_changed_since(seen):
+        update = patch(committed(namespace), Changes(changes_since(namespace, seen), dates))
         namespace.update(table, update.change, update.partitions, state.batch)
 
 
@@ -90,10 +88,10 @@ def keep_counts(namespace: Namespace, table: Table, keys: Sequence[Column], **co
 
 
 def refresh_gold(namespace: Namespace, towers: DataFrame) -> None:
-    """Recompute the tower-hours that silver's changes touch, and check that gold still adds up to silver.
+    """Bring gold in line with stored silver and the register ``towers``, and check that it still adds up to silver.
 
-    A peak cannot be added to, so a touched hour is swept again with all its calls, old and new. Dates without a
-    change are not rewritten. Untouched hours keep the tower attributes they were built with.
+    A peak cannot be added to, so an hour that silver's changes touch is swept again with all its calls, old and new.
+    A tower whose record has changed gets its new attributes on all its rows. Other dates are not rewritten.
     """
 
     def patch(calls: DataFrame, changes: Changes) -> Patch:
@@ -102,6 +100,36 @@ def refresh_gold(namespace: Namespace, towers: DataFrame) -> None:
         affected = matching(bucket_by_start_hour(calls.where(on_dates)), touched, TOWER_HOUR)
         return upsert(gold_tower_hour(affected, towers), touched, on_dates)
 
+    _follow_register(namespace, towers)
     keep_current(namespace, GOLD_TOWER_HOUR, lambda calls: gold_tower_hour(calls, towers), patch)
-    gold_calls = namespace.read(GOLD_TOWER_HOUR).agg(total("calls")).first()[0]
-    require_count(f"calls in {GOLD_TOWER_HOUR.name}", gold_calls, committed(namespace).count())
+    _check_changed_dates(namespace)
+
+
+def _follow_register(namespace: Namespace, towers: DataFrame) -> None:
+    """Attach the towers anew on the dates where gold disagrees with them. An unchanged register costs no scan of gold."""
+    attributes, journal = F.struct(*TOWER_ATTRIBUTES), namespace.journal("gold_register")
+    fingerprint = towers.agg(F.bit_xor(F.xxhash64("tower_id", F.to_json(attributes)))).first()[0]
+    register = {"fingerprint": fingerprint, "rebuilt_in": settled_state(namespace).rebuilt_in}
+    if journal.last() == register:
+        return
+    if (version := namespace.recover(GOLD_TOWER_HOUR)) is not None:
+        journal.append()
+        compared = lookup(namespace.read(GOLD_TOWER_HOUR), towers.select("tower_id", attributes.alias("now")), "tower_id")
+        if dates := compared.where(attributes != F.col("now")).agg(F.collect_set("call_date")).first()[0]:
+            namespace.update(
+                GOLD_TOWER_HOUR,
+                lambda gold: add_utilisation(attach_tower(gold.drop(*TOWER_ATTRIBUTES), towers)),
+                F.col("call_date").isin(dates),
+                version,
+            )
+    journal.append(**register)
+
+
+def _check_changed_dates(namespace: Namespace) -> None:
+    """Require gold's calls to equal silver's on the dates that have changed since they last did."""
+    state, journal = settled_state(namespace), namespace.journal("gold_checks")
+    checked = journal.last().get("batch", 0)
+    unchecked = F.lit(True) if checked < state.rebuilt_in else F.col("call_date").isin(state.dates_changed_since(checked))
+    gold_calls = namespace.read(GOLD_TOWER_HOUR).where(unchecked).agg(total("calls")).first()[0]
+    require_count(f"calls in {GOLD_TOWER_HOUR.name}", gold_calls, committed(namespace).where(unchecked).count())
+    journal.append(batch=state.batch)

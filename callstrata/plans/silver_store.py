@@ -1,17 +1,18 @@
-"""The stored silver tables, kept in numbered batches.
+"""The stored silver tables, with one folder per call date and a batch number on every row.
 
-A rebuild writes one batch and every merge adds another, so a merge writes only what is new. A batch counts once
-the journal names it; until then, the next attempt simply writes over it. Stored rows are rewritten only in the
-rare case that a batch withdraws some, and then only in the partitions that hold them.
+A rebuild writes one batch and every merge adds another, so a merge writes only what is new. A batch is prepared
+beside the tables and counts once the journal names it; until then, the next attempt simply writes over it. Stored
+rows are rewritten only where a batch withdraws some, or where a date has gathered many small files.
 """
 
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callstrata.layers.silver import list_rejects
-from callstrata.operators.joins import not_matching
 from callstrata.plans.tables import SCREENED_CALLS, SILVER_CALLS, SILVER_QUARANTINE, SILVER_REJECTS, SILVER_WITHDRAWN
 from callstrata.sources.tables import BATCH, Namespace, Table
 
@@ -21,13 +22,22 @@ _JOURNAL = "silver"
 
 @dataclass(frozen=True)
 class SilverState:
-    """The last batch that counts, the last full rebuild, and any work that was begun but not finished."""
+    """The last batch, the last full rebuild, and any work that was begun but not finished.
+
+    ``last_change`` has the latest batch that added or withdrew a valid call, for each date that one has since then.
+    """
 
     batch: int = 0
     rebuilt_in: int = 0
+    last_change: Mapping[str, int] = field(default_factory=dict)
+    publishing: bool = False
     withdrawing: bool = False
     rebuilding: bool = False
 
+    def dates_changed_since(self, batch: int) -> list[date]:
+        """The call dates that later batches have changed, in order."""
+        return sorted(date.fromisoformat(day) for day, last in self.last_change.items() if last > batch)
+
 
 @dataclass(frozen=True)
 class SilverCounts:
@@ -41,17 +51,25 @@ class SilverCounts:
 
 
 def settled_state(namespace: Namespace) -> SilverState:
-    """The state of the tables, after removing any rows that the last batch withdrew."""
+    """The state of the tables, after finishing whatever the last batch left undone."""
     state = _load_state(namespace)
+    if state.publishing:
+        for table in (SCREENED_CALLS, SILVER_REJECTS, *([SILVER_WITHDRAWN] if state.withdrawing else [])):
+            namespace.publish(table)
+        state = _save_state(namespace, replace(state, publishing=False))
     if state.withdrawing:
-        _remove(namespace, namespace.read(SILVER_WITHDRAWN).where(F.col(BATCH) == state.batch))
+        _remove(namespace, state.batch)
         state = _save_state(namespace, replace(state, withdrawing=False))
     return state
 
 
 def committed(namespace: Namespace, table: Table = SILVER_CALLS) -> DataFrame:
-    """A silver table without the rows of a batch that was never finished."""
-    return namespace.read(table).where(F.col(BATCH) <= _load_state(namespace).batch)
+    """A silver table as of its last whole batch, also if the job that wrote the latest one was stopped."""
+    state = _load_state(namespace)
+    if state.publishing:
+        return namespace.read(table).where(F.col(BATCH) < state.batch)
+    rows = namespace.read(table).where(F.col(BATCH) <= state.batch)
+    return _without_withdrawn(rows, namespace, state.batch) if state.withdrawing else rows
 
 
 def replace_all(namespace: Namespace, screened: DataFrame) -> SilverCounts:
@@ -60,11 +78,9 @@ def replace_all(namespace: Namespace, screened: DataFrame) -> SilverCounts:
     batch = before.batch + 1
     if before.batch:
         _save_state(namespace, replace(before, rebuilding=True))
-    verdicts = Observation()
-    records = _as_stored(screened).observe(verdicts, F.count_if("is_valid").alias("valid"))
-    kept = namespace.overwrite(SCREENED_CALLS, records.withColumn(BATCH, F.lit(batch)))
-    reasons = list_rejects(namespace.read(SILVER_QUARANTINE))
-    rejects = namespace.overwrite(SILVER_REJECTS, reasons.withColumn(BATCH, F.lit(batch)))
+    records, verdicts = _as_stored(screened, batch)
+    kept = namespace.overwrite(SCREENED_CALLS, records)
+    rejects = namespace.overwrite(SILVER_REJECTS, _rejects(namespace.read(SILVER_QUARANTINE), batch))
     _save_state(namespace, SilverState(batch, rebuilt_in=batch))
     valid = verdicts.get["valid"]
     return SilverCounts(batch, valid, kept - valid, rejects)
@@ -72,57 +88,73 @@ def replace_all(namespace: Namespace, screened: DataFrame) -> SilverCounts:
 
 def add_batch(namespace: Namespace, screened: DataFrame, replaced: DataFrame | None = None) -> SilverCounts:
     """Add screened records, and withdraw the stored records of the same call ids that they have ``replaced``."""
-    state = _load_state(namespace)
+    state = settled_state(namespace)
     batch = state.batch + 1
-    records = _as_stored(screened)
-    valid = namespace.write_batch(SILVER_CALLS, records.where("is_valid"), batch)
-    quarantined = namespace.write_batch(SILVER_QUARANTINE, records.where(~F.col("is_valid")), batch)
-    rejects = namespace.write_batch(SILVER_REJECTS, list_rejects(records), batch)
-    if replaced is None:
-        namespace.clear_batch(SILVER_WITHDRAWN, batch)
-        withdrawn = 0
-    else:
-        outgoing = replaced.withColumnRenamed(BATCH, "stored_in").to(SILVER_WITHDRAWN.schema)
-        withdrawn = namespace.write_batch(SILVER_WITHDRAWN, outgoing, batch)
-    _save_state(namespace, replace(state, batch=batch, withdrawing=withdrawn > 0))
+    records, verdicts = _as_stored(screened, batch)
+    added = namespace.prepare(SCREENED_CALLS, records)
+    rejects = namespace.prepare(SILVER_REJECTS, _rejects(added.rows.where(~F.col("is_valid")), batch))
+    valid, dates, withdrawn = verdicts.get["valid"], verdicts.get["dates"], 0
+    if replaced is not None:
+        outgoing = replaced.withColumns({"stored_in": F.col(BATCH), BATCH: F.lit(batch)}).to(SILVER_WITHDRAWN.schema)
+        outgoing, withdrawn = namespace.prepare(SILVER_WITHDRAWN, outgoing)
+        dates += outgoing.agg(F.collect_set("call_date")).first()[0]
+    last_change = {**state.last_change, **{day.isoformat(): batch for day in dates}}
+    _save_state(namespace, SilverState(batch, state.rebuilt_in, last_change, publishing=True, withdrawing=withdrawn > 0))
     settled_state(namespace)
-    return SilverCounts(batch, valid, quarantined, rejects, withdrawn)
+    return SilverCounts(batch, valid, added.size - valid, rejects.size, withdrawn)
+
+
+def added_since(namespace: Namespace, batch: int, table: Table = SILVER_CALLS) -> DataFrame:
+    """The stored records of the batches after ``batch``. Dates that those did not change are not read."""
+    changed = F.col("call_date").isin(settled_state(namespace).dates_changed_since(batch))
+    return committed(namespace, table).where((changed | F.col("call_date").isNull()) & (F.col(BATCH) > batch))
 
 
 def changes_since(namespace: Namespace, batch: int) -> DataFrame:
     """The valid calls added (``sign`` 1) or withdrawn (``sign`` -1) after ``batch``, with their ``call_date``."""
-    later = F.col(BATCH) > batch
-    added = committed(namespace).where(later)
+    added = added_since(namespace, batch)
     was_counted = (F.col("stored_in") <= batch) & F.col("call_date").isNotNull()
-    withdrawn = committed(namespace, SILVER_WITHDRAWN).where(later & was_counted).drop("stored_in")
+    withdrawn = namespace.read(SILVER_WITHDRAWN).where((F.col(BATCH) > batch) & was_counted).drop("stored_in")
     signed = added.select(*withdrawn.columns).withColumn("sign", F.lit(1))
     return signed.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
 
 
-def _as_stored(screened: DataFrame) -> DataFrame:
-    """Valid records get their date and lose their raw text."""
-    is_valid = F.col("is_valid")
+def _as_stored(screened: DataFrame, batch: int) -> tuple[DataFrame, Observation]:
+    """The records of a batch, and an observation of how many are ``valid`` and of their ``dates``.
+
+    Valid records get their date and lose their raw text. They arrive spread by call id, so without being gathered
+    by date every task would write a file for every date.
+    """
+    is_valid, verdicts = F.col("is_valid"), Observation()
     raw_text = {name: F.when(~is_valid, F.col(name)) for name in ("start_ts", "duration_seconds", "end_cause")}
-    return screened.withColumns({"call_date": F.when(is_valid, F.to_date("start_time")), **raw_text})
+    dated = screened.withColumns({"call_date": F.when(is_valid, F.to_date("start_time")), BATCH: F.lit(batch), **raw_text})
+    gathered = dated.select(*SCREENED_CALLS.schema.names).hint("rebalance", "call_date")
+    measures = F.count_if(is_valid).alias("valid"), F.collect_set("call_date").alias("dates")
+    return gathered.observe(verdicts, *measures), verdicts
+
+
+def _rejects(quarantined: DataFrame, batch: int) -> DataFrame:
+    return list_rejects(quarantined).withColumn(BATCH, F.lit(batch))
 
 
-def _remove(namespace: Namespace, withdrawn: DataFrame) -> None:
-    """Rewrite the partitions that hold withdrawn records without them."""
-    was_valid = F.col("call_date").isNotNull()
-    valid_in, dates, invalid_in = withdrawn.agg(
-        F.collect_set(F.when(was_valid, F.col("stored_in"))),
-        F.collect_set("call_date"),
-        F.collect_set(F.when(~was_valid, F.col("stored_in"))),
-    ).first()
+def _remove(namespace: Namespace, batch: int) -> None:
+    """Rewrite the partitions that hold the records which a batch withdrew, without them."""
+    withdrawn = namespace.read(SILVER_WITHDRAWN).where(F.col(BATCH) == batch)
+    dates, any_invalid = withdrawn.agg(F.collect_set("call_date"), F.max(F.col("call_date").isNull())).first()
 
-    def without_withdrawn(rows: DataFrame) -> DataFrame:
-        return not_matching(rows, withdrawn, CALL_KEY)
+    def remaining(rows: DataFrame) -> DataFrame:
+        return _without_withdrawn(rows, namespace, batch)
 
-    if valid_in:
-        namespace.update(SILVER_CALLS, without_withdrawn, F.col(BATCH).isin(valid_in) & F.col("call_date").isin(dates))
-    if invalid_in:
+    if dates:
+        namespace.update(SILVER_CALLS, remaining, F.col("call_date").isin(dates))
+    if any_invalid:
         for table in (SILVER_QUARANTINE, SILVER_REJECTS):
-            namespace.update(table, without_withdrawn, F.col(BATCH).isin(invalid_in))
+            namespace.update(table, remaining)
+
+
+def _without_withdrawn(rows: DataFrame, namespace: Namespace, batch: int) -> DataFrame:
+    withdrawn = namespace.read(SILVER_WITHDRAWN).where(F.col(BATCH) == batch).select(F.col("call_id").alias("_gone"))
+    return rows.join(withdrawn, F.col("call_id").eqNullSafe(F.col("_gone")) & (F.col(BATCH) < batch), "left_anti")
 
 
 def _load_state(namespace: Namespace) -> SilverState:

@@ -1,2 +1,2 @@
 -- Every good upload.
-SELECT * EXCLUDE (status) FROM $good_staged_rows
+SELECT * EXCLUDE (status, upload_id, line_no) FROM $good_staged_rows

@@ -3,21 +3,32 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from callstrata.layers.bronze import bronze, bronze_from_lines, data_lines
-from callstrata.layers.checks import distinct_count, require_count
+from callstrata.functions.rates import total
+from callstrata.layers.bronze import bronze_by_header, bronze_from_lines, data_lines, with_wall_clock_arrival
+from callstrata.layers.checks import require_count
 from callstrata.layers.gold import gold_tower_hour
+from callstrata.layers.register import latest_states, typed_changes
 from callstrata.layers.silver import Rules, screen_calls, silver_towers
 from callstrata.plans import silver_store
 from callstrata.plans.silver_store import SilverCounts
-from callstrata.plans.tables import BRONZE_CALL_FILES, BRONZE_CALLS, BRONZE_TOWERS, GOLD_TOWER_HOUR, SILVER_TOWERS
+from callstrata.plans.tables import (
+    BRONZE_CALL_FILES,
+    BRONZE_CALLS,
+    BRONZE_DELIVERIES,
+    BRONZE_TOWER_CHANGES,
+    GOLD_TOWER_HOUR,
+    SILVER_TOWERS,
+)
 from callstrata.reports.reliability import overall_totals
-from callstrata.schemas import CALL_TEXT, TOWER_TEXT, WALL_CLOCK
-from callstrata.sources.csv_files import export_csv, read_raw_csv, write_raw_csv
-from callstrata.sources.scratch import short_lived_steps
-from callstrata.sources.tables import Namespace
+from callstrata.schemas import CALL_TEXT, RUN_LINEAGE, TOWER_TEXT
+from callstrata.sources.csv_files import export_csv, write_raw_csv
+from callstrata.sources.headers import survey_files
+from callstrata.sources.scratch import materialise_measured, short_lived_steps
+from callstrata.sources.tables import Namespace, Stored, Table
 
 log = logging.getLogger(__name__)
 
@@ -47,18 +58,49 @@ class Landing:
         return write_raw_csv(calls.select(*CALL_TEXT.names), self.calls)
 
 
-def ingest_towers(namespace: Namespace, folder: str, landed: int | None = None) -> int:
-    """Replace ``bronze_towers`` with a CSV folder. It must get ``landed`` rows: by default, those of the folder."""
-    rows = namespace.overwrite(BRONZE_TOWERS, bronze(namespace.spark, folder, TOWER_TEXT))
-    require_count(BRONZE_TOWERS.name, rows, _rows_in(namespace, folder) if landed is None else landed)
-    return rows
+class HeaderMismatch(RuntimeError):
+    """A CSV file's header lacks a field or repeats a name."""
 
 
-def ingest_calls(namespace: Namespace, folder: str, landed: int | None = None) -> int:
-    """Replace ``bronze_calls`` with a CSV folder. It must get ``landed`` rows: by default, those of the folder."""
-    rows = namespace.overwrite(BRONZE_CALLS, bronze(namespace.spark, folder, CALL_TEXT))
-    require_count(BRONZE_CALLS.name, rows, _rows_in(namespace, folder) if landed is None else landed)
-    return rows
+def read_by_header(
+    spark: SparkSession, folder: str, fields: StructType, ingested_at: Column | None = None, skip_refused: bool = False
+) -> tuple[DataFrame, int]:
+    """A CSV folder as bronze rows, each file read by its own header, and the number of data lines behind them.
+
+    A file whose header does not fit stops the run. With ``skip_refused`` it is named in the log and left out whole.
+    """
+    files, measured = materialise_measured(
+        survey_files(spark, folder, fields.names, RUN_LINEAGE.names),
+        refused=F.count_if(~F.col("accepted")),
+        data_lines=total(F.when(F.col("accepted"), F.col("data_lines"))),
+    )
+    for file in files.where(~F.col("accepted")).toLocalIterator() if measured["refused"] else ():
+        message = f"the header of {file.path} lacks {file.missing} and repeats {file.repeated}"
+        if not skip_refused:
+            raise HeaderMismatch(f"{message}; files refused in all: {measured['refused']}")
+        log.warning("refused a file: %s", message)
+    return bronze_by_header(spark, folder, fields, files, ingested_at), measured["data_lines"]
+
+
+@short_lived_steps()
+def ingest(
+    namespace: Namespace,
+    table: Table,
+    folder: str,
+    landed: int | None = None,
+    ingested_at: Column | None = None,
+    skip_refused: bool = False,
+) -> Stored:
+    """Replace a bronze table with a CSV folder as ``read_by_header`` reads it, further columns included.
+
+    The table must get a row for each data line of the accepted files, and ``landed`` rows if that is given.
+    """
+    fields = StructType([field for field in table.schema if field.name not in RUN_LINEAGE.names])
+    rows, lines = read_by_header(namespace.spark, folder, fields, ingested_at, skip_refused)
+    stored = namespace.store(table.name, rows)
+    for expected in (lines, landed):
+        require_count(table.name, stored.size, expected)
+    return stored
 
 
 def ingest_call_lines(namespace: Namespace, call_lines: DataFrame) -> int:
@@ -68,12 +110,28 @@ def ingest_call_lines(namespace: Namespace, call_lines: DataFrame) -> int:
     return rows
 
 
+def all_bronze_calls(namespace: Namespace) -> DataFrame:
+    """The landed call records and those of all deliveries since, with their arrival on the network's clock."""
+    landed = with_wall_clock_arrival(namespace.read(BRONZE_CALLS), namespace.zone)
+    return landed.union(namespace.read(BRONZE_DELIVERIES).select(*landed.columns))
+
+
 def build_silver_towers(namespace: Namespace, bronze_towers: DataFrame) -> int:
-    """Replace ``silver_towers``. A tower that is listed twice stops the run, as it would double its gold rows."""
-    rows = namespace.overwrite(SILVER_TOWERS, silver_towers(bronze_towers))
-    ids = distinct_count(namespace.read(SILVER_TOWERS), "tower_id")
+    """Replace ``silver_towers`` with a register and the tower changes kept in bronze.
+
+    A tower that is listed twice stops the run, as it would double its gold rows.
+    """
+    towers = silver_towers(bronze_towers)
+    ids, rows = towers.agg(F.count_distinct(F.struct("tower_id")), F.count("*")).first()
     require_count(f"distinct ids in {SILVER_TOWERS.name}", ids, rows)
-    return rows
+    return namespace.overwrite(SILVER_TOWERS, with_kept_changes(namespace, towers))
+
+
+def with_kept_changes(namespace: Namespace, towers: DataFrame) -> DataFrame:
+    """Typed towers in the state that the tower changes kept in bronze leave them in."""
+    if not namespace.has(BRONZE_TOWER_CHANGES):
+        return towers
+    return latest_states(towers, typed_changes(namespace.read(BRONZE_TOWER_CHANGES)))
 
 
 @short_lived_steps()
@@ -85,7 +143,7 @@ def build_silver_calls(
     rules: Rules | None = None,
 ) -> SilverCounts:
     """Replace ``silver_calls``, with ``expected`` rows if given, and its rejects and quarantine."""
-    records = bronze_calls.withColumn("_ingested_at", F.col("_ingested_at").cast(WALL_CLOCK))
+    records = with_wall_clock_arrival(bronze_calls, namespace.zone)
     counts = silver_store.replace_all(namespace, screen_calls(records, towers, rules))
     require_count("silver_calls", counts.valid, expected)
     return counts
@@ -117,7 +175,3 @@ def export_gold(namespace: Namespace, folder: str, files: int | None = None) ->
     rows = export_csv(namespace.read(GOLD_TOWER_HOUR), folder, files)
     log.info("exported %s gold rows to %s", rows, folder)
     return rows
-
-
-def _rows_in(namespace: Namespace, folder: str) -> int:
-    return read_raw_csv(namespace.spark, folder, CALL_TEXT).count()

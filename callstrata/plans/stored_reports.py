@@ -5,12 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from callstrata.layers import register
+from callstrata.layers.silver import silver_towers
 from callstrata.models import anomalies, clusters, forecasts, rates, root_causes
+from callstrata.plans import tables
+from callstrata.plans.dashboard import explore_scope
 from callstrata.plans.silver_store import committed
-from callstrata.plans.tables import GOLD_TOWER_HOUR, SILVER_CALLS, SILVER_TOWERS
-from callstrata.reports import dashboard, estimates, load, mobility, quality, reliability, subscribers, trends
-from callstrata.sources.files import exists
-from callstrata.sources.tables import Namespace, Table
+from callstrata.plans.stages import all_bronze_calls
+from callstrata.reports import capacity, dashboard, estimates, load, mobility, quality, reliability, subscribers, trends
+from callstrata.reports.dashboard import Choice
+from callstrata.sources.tables import Namespace
 
 
 @dataclass(frozen=True)
@@ -19,26 +23,56 @@ class StoredLayers:
 
     namespace: Namespace
 
+    @property
+    def records(self) -> DataFrame:
+        """Every call record in bronze, in the shape of the call feed."""
+        self.namespace.require(tables.SILVER_CALLS)
+        lineage = {"_source_file": "source_file", "_ingested_at": "ingested_at"}
+        return all_bronze_calls(self.namespace).withColumnsRenamed(lineage)
+
     @property
     def towers(self) -> DataFrame:
         """Silver towers."""
-        return self.namespace.read(self._built(SILVER_TOWERS))
+        return self.namespace.read_built(tables.SILVER_TOWERS)
+
+    @property
+    def tower_states(self) -> tuple[DataFrame, DataFrame]:
+        """The landed register and its change records, both typed."""
+        changes = register.typed_changes(self.namespace.read(tables.BRONZE_TOWER_CHANGES))
+        return silver_towers(self.namespace.read_built(tables.BRONZE_TOWERS)), changes
 
     @property
     def calls(self) -> DataFrame:
         """Silver calls."""
-        return committed(self.namespace, self._built(SILVER_CALLS))
+        self.namespace.require(tables.SILVER_CALLS)
+        return committed(self.namespace)
 
     @property
     def gold(self) -> DataFrame:
         """The gold table."""
-        return self.namespace.read(self._built(GOLD_TOWER_HOUR))
+        return self.namespace.read_built(tables.GOLD_TOWER_HOUR)
+
+    def store_reach_sketches(self) -> DataFrame:
+        """Replace the table of daily subscriber sketches, and give its rows."""
+        return self.namespace.store("daily_reach_sketches", estimates.daily_reach_sketches(self.calls)).rows
 
-    def _built(self, table: Table) -> Table:
-        if not exists(self.namespace.spark, self.namespace.path(table)):
-            raise FileNotFoundError(f"{table.name} has not been built in {self.namespace.location}")
-        return table
 
+def _in_scope(report: Callable[[DataFrame], DataFrame]) -> Callable[[StoredLayers, Choice, Choice], DataFrame]:
+    return lambda stored, cities, towers: report(dashboard.filter_scope(stored.gold, cities, towers))
+
+
+# The reports that take a choice of cities and towers.
+SCOPED_REPORTS: dict[str, Callable[[StoredLayers, Choice, Choice], DataFrame]] = {
+    "explore_scope": lambda stored, cities, towers: explore_scope(stored.namespace, cities, towers),
+    "list_towers": lambda stored, cities, _: dashboard.list_towers(stored.gold, cities),
+    "filter_choices": lambda stored, cities, _: dashboard.filter_choices(stored.gold, cities),
+    "filter_scope": _in_scope(lambda scope: scope),
+    "gold_preview": _in_scope(dashboard.preview),
+    "scope_kpis": _in_scope(dashboard.scope_kpis),
+    "top_towers": _in_scope(dashboard.top_towers),
+    "rate_by_tower": _in_scope(dashboard.rate_by_tower),
+    "rate_by_hour": _in_scope(dashboard.rate_by_hour),
+}
 
 STORED_REPORTS: dict[str, Callable[[StoredLayers], DataFrame]] = {
     "overall_totals": lambda stored: reliability.overall_totals(stored.gold),
@@ -50,8 +84,12 @@ STORED_REPORTS: dict[str, Callable[[StoredLayers], DataFrame]] = {
     "rate_by_hour_band": lambda stored: reliability.rate_by_hour_band(stored.gold),
     "area_rollup": lambda stored: reliability.area_rollup(stored.gold),
     "data_coverage": lambda stored: dashboard.data_coverage(stored.gold),
-    "filter_choices": lambda stored: dashboard.filter_choices(stored.gold),
-    "gold_preview": lambda stored: dashboard.preview(dashboard.filter_scope(stored.gold)),
+    "list_cities": lambda stored: dashboard.list_cities(stored.gold),
+    "upsert_towers": lambda stored: register.latest_states(*stored.tower_states),
+    "tower_history": lambda stored: register.tower_history(*stored.tower_states),
+    "capacity_change_effect": lambda stored: capacity.capacity_change_effect(
+        stored.calls, register.tower_history(*stored.tower_states)
+    ),
     "tower_hour_grid": lambda stored: trends.tower_hour_grid(stored.gold, stored.towers),
     "silent_periods": lambda stored: trends.silent_periods(stored.gold, stored.towers),
     "rolling_drop_rate": lambda stored: trends.rolling_drop_rate(stored.gold),
@@ -73,6 +111,9 @@ STORED_REPORTS: dict[str, Callable[[StoredLayers], DataFrame]] = {
     "tower_importance": lambda stored: mobility.tower_importance(
         mobility.tower_moves(stored.calls), stored.towers, reliability.watchlist(stored.gold)
     ),
+    "duplicate_audit": lambda stored: quality.duplicate_audit(stored.records),
+    "call_sequence_gaps": lambda stored: quality.sequence_gaps(stored.records),
+    "approx_subscriber_reach": lambda stored: estimates.subscriber_reach(stored.store_reach_sketches(), stored.towers),
     "cause_mix": lambda stored: quality.cause_mix(stored.calls),
     "gold_restatements": lambda stored: quality.gold_restatements(stored.calls),
     "approx_duration_quantiles": lambda stored: estimates.duration_quantiles(stored.calls),

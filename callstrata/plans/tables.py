@@ -8,13 +8,17 @@ BRONZE_TOWERS = Table("bronze_towers", schema(schemas.TOWER_TEXT, schemas.RUN_LI
 BRONZE_CALLS = Table("bronze_calls", schema(schemas.CALL_TEXT, schemas.RUN_LINEAGE))
 BRONZE_CALL_FILES = Table("bronze_call_files", schema(schemas.CALL_TEXT, schemas.FEED_LINEAGE))
 
+# What arrived between rebuilds, outside the landing folder. It is kept for good, and every rebuild takes it in.
+BRONZE_DELIVERIES = Table("bronze_deliveries", schema(BRONZE_CALL_FILES.schema, kept_on=DATE), ("kept_on",))
+BRONZE_TOWER_CHANGES = Table("bronze_tower_changes", schemas.TOWER_CHANGES)
+
 SILVER_TOWERS = Table("silver_towers", schemas.SILVER_TOWERS)
 
 _BOOKKEEPING = schema(_field_lengths=array_of(INT), batch_no=INT, call_date=DATE)
 SILVER_CALLS = Table(
     "silver_calls",
     schema(schemas.SILVER_CALLS, _BOOKKEEPING),
-    (BATCH, "call_date"),
+    ("call_date",),
     folder="screened_calls/is_valid=true",
 )
 
@@ -23,7 +27,7 @@ SILVER_CALLS = Table(
 SILVER_QUARANTINE = Table(
     "silver_quarantine",
     schema(BRONZE_CALL_FILES.schema, _BOOKKEEPING, reasons=array_of(TEXT)),
-    (BATCH, "call_date"),
+    ("call_date",),
     folder="screened_calls/is_valid=false",
 )
 
@@ -32,16 +36,14 @@ _EVIDENCE = schema(start_ts=TEXT, duration_seconds=TEXT, end_cause=TEXT, reasons
 SCREENED_CALLS = Table(
     "screened_calls",
     schema(SILVER_CALLS.schema, _EVIDENCE, is_valid=BOOLEAN),
-    ("is_valid", BATCH, "call_date"),
+    ("is_valid", "call_date"),
     parts=(SILVER_CALLS, SILVER_QUARANTINE),
 )
 
-SILVER_REJECTS = Table("silver_rejects", schema(schemas.SILVER_REJECTS, batch_no=INT), (BATCH,))
+SILVER_REJECTS = Table("silver_rejects", schema(schemas.SILVER_REJECTS, batch_no=INT))
 
 # Records that a later batch replaced, and the batch they were ``stored_in``. Quarantined ones have no date.
-SILVER_WITHDRAWN = Table(
-    "silver_withdrawn", schema(schemas.SILVER_CALLS, call_date=DATE, stored_in=INT, batch_no=INT), (BATCH,)
-)
+SILVER_WITHDRAWN = Table("silver_withdrawn", schema(schemas.SILVER_CALLS, call_date=DATE, stored_in=INT, batch_no=INT))
 
 GOLD_TOWER_HOUR = Table("gold_tower_hour", schemas.GOLD, ("call_date",))
 WAREHOUSE_TOWER_HOUR = Table("warehouse_tower_hour", schema(schemas.GOLD, batch_no=INT), (BATCH,))

@@ -19,16 +19,14 @@ from callstrata.plans.tables import WAREHOUSE_TOWER_HOUR
 from callstrata.reports.reliability import overall_totals, rate_by_concurrency, watchlist, worst_hour
 from callstrata.schemas import GOLD, INT, LONG, TEXT, schema
 from callstrata.sources.csv_files import export_csv, list_files
-from callstrata.sources.scratch import materialise_measured, short_lived_steps
-from callstrata.sources.staged import is_loadable, load_report, loaded_rows, read_staged_lines
+from callstrata.sources.scratch import materialise, materialise_measured, short_lived_steps
+from callstrata.sources.staged import is_loadable, load_report, loaded_lines, parse_lines, read_staged_lines
 from callstrata.sources.tables import BATCH, Namespace, Table, ensure_namespace
 
 log = logging.getLogger(__name__)
 
 NAMES_IN_MESSAGE = 20
-_LOG_SCHEMA = schema(
-    upload_id=LONG, file_name=TEXT, status=TEXT, data_lines=LONG, bad_lines=LONG, first_bad_line=LONG, batch_no=INT
-)
+LOAD_REPORT = schema(upload_id=LONG, file_name=TEXT, status=TEXT, data_lines=LONG, bad_lines=LONG, first_bad_line=LONG)
 
 
 class LoadAborted(RuntimeError):
@@ -44,6 +42,26 @@ class LoadCounts:
     aborted_files: int = 0
 
 
+def screen_files(lines: DataFrame, fields: StructType, once_per_name: bool) -> tuple[DataFrame, DataFrame, LoadCounts]:
+    """Parse staged lines once, and cut from that the lines of the good files, the report on all files and its sums."""
+    parsed = materialise(parse_lines(lines, fields))
+    loads = F.col("status") == "loaded"
+    report, measured = materialise_measured(
+        load_report(parsed, once_per_name),
+        files=F.count_if(loads),
+        rows=total(F.when(loads, F.col("data_lines"))),
+        aborted_files=F.count_if(F.col("status") == "aborted"),
+    )
+    return loaded_lines(parsed, report), report, LoadCounts(**measured)
+
+
+def describe_aborts(report: DataFrame, counts: LoadCounts) -> str:
+    """A message that names the first aborted files with their first bad lines."""
+    examples = report.where(F.col("status") == "aborted").orderBy("upload_id", "file_name").take(NAMES_IN_MESSAGE)
+    named = ", ".join(f"{file.file_name} (line {file.first_bad_line})" for file in examples)
+    return f"bad lines in {counts.aborted_files} staged files, among them {named}"
+
+
 class Loader:
     """Loads staged files into one table, whose columns are the files' fields in order and then ``batch_no``."""
 
@@ -51,7 +69,7 @@ class Loader:
         self._namespace = namespace
         self._table = table
         self._fields = StructType([field for field in table.schema if field.name != BATCH])
-        self._log = Table(f"{table.name}_load_log", _LOG_SCHEMA, (BATCH,))
+        self._log = Table(f"{table.name}_load_log", schema(LOAD_REPORT, batch_no=INT), (BATCH,))
         self._journal = namespace.journal(f"{table.name}_loads")
 
     def recreate(self) -> None:
@@ -75,25 +93,15 @@ class Loader:
         With ``once_per_name``, a name that has been loaded is passed over from then on; an aborted upload does not
         count as loaded. With ``abort_all``, one bad file raises ``LoadAborted`` before anything is written.
         """
-        lines = self._not_loaded(lines) if once_per_name else lines
-        loads, aborts = F.col("status") == "loaded", F.col("status") == "aborted"
-        report, measured = materialise_measured(
-            load_report(lines, self._fields, once_per_name),
-            files=F.count_if(loads),
-            rows=total(F.when(loads, F.col("data_lines"))),
-            aborted_files=F.count_if(aborts),
-        )
-        counts = LoadCounts(**measured)
+        new_lines = self._not_loaded(lines) if once_per_name else lines
+        good_lines, report, counts = screen_files(new_lines, self._fields, once_per_name)
         if counts.aborted_files:
-            examples = report.where(aborts).orderBy("upload_id", "file_name").take(NAMES_IN_MESSAGE)
-            named = ", ".join(f"{file.file_name} (line {file.first_bad_line})" for file in examples)
-            message = f"bad lines in {counts.aborted_files} staged files, among them {named}"
             if abort_all:
-                raise LoadAborted(message)
-            log.warning("%s; %s lists them all", message, self._log.name)
+                raise LoadAborted(describe_aborts(report, counts))
+            log.warning("%s; %s lists them all", describe_aborts(report, counts), self._log.name)
 
         batch = self._last_batch() + 1
-        written = self._namespace.write_batch(self._table, loaded_rows(lines, report, self._fields), batch)
+        written = self._namespace.write_batch(self._table, good_lines.select("record.*"), batch)
         require_count(f"rows loaded into {self._table.name}", written, counts.rows)
         self._namespace.write_batch(self._log, report, batch)
         self._journal.append(batch=batch)

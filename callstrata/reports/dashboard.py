@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callstrata.functions.rates import percent, rounded_percent, total
+from callstrata.functions.rates import breaches, percent, rounded_percent, total
+from callstrata.operators.ordinals import global_ordinal
 from callstrata.operators.ranking import top_rows
-from callstrata.reports.reliability import persistent_breachers, pool
+from callstrata.reports.reliability import WATCHLIST_DAYS, pool
 from callstrata.schemas import TOWER_HOUR
 
 TOP_TOWERS = 12
@@ -93,16 +94,47 @@ def preview(scope: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return scope.orderBy(*TOWER_HOUR).limit(n)
 
 
-def panels(scope: DataFrame) -> DataFrame:
-    """The whole dashboard as rows of ``panel``, ``label``, ``calls``, ``drops`` and ``figure``."""
-    headline = ["drop_rate_pct", "towers", "avg_utilisation_pct"]
-    kpis = scope_kpis(scope).withColumnsRenamed({"total_calls": "calls", "total_drops": "drops"})
+def explore(gold: DataFrame, cities: Choice = None, towers: Choice = None, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The data explorer: the ``panel`` of the towers on offer and that of the first ``n`` chosen rows, by ``position``."""
+    on_offer = global_ordinal(filter_scope(gold, cities).select("tower_id", "city").distinct(), ["tower_id"], "position")
+    first_rows = top_rows(filter_scope(gold, cities, towers), TOWER_HOUR, n).select(F.lit("preview").alias("panel"), "*")
+    both = first_rows.unionByName(on_offer.withColumn("panel", F.lit("towers")), allowMissingColumns=True)
+    return both.withColumn("position", F.col("position").cast("int"))
+
+
+def summarise(scope: DataFrame) -> DataFrame:
+    """All that the panels need, from one scan: a row for each hour of day, each peak and each tower, by ``level``."""
+    sums = {
+        "calls": F.sum("calls"),
+        "dropped_calls": F.sum("dropped_calls"),
+        "summed_utilisation": F.sum("utilisation"),
+        "rated_hours": F.count("utilisation"),
+    }
+    keys = ["hour_of_day", "peak_concurrent", "tower_id", "city"]
+    level = F.when(F.grouping("hour_of_day") == 0, "hour").when(F.grouping("tower_id") == 0, "tower").otherwise("peak")
+    cells = scope.groupingSets([["hour_of_day"], ["peak_concurrent"], ["tower_id", "city", "call_date"]], *keys, "call_date")
+    cells = cells.agg(level.alias("level"), *[value.alias(name) for name, value in sums.items()])
+    bad_days = F.count_if(breaches("dropped_calls")).alias("days_above_5_pct")
+    return cells.groupBy("level", *keys).agg(*[F.sum(name).alias(name) for name in sums], bad_days)
+
+
+def panels(summary: DataFrame) -> DataFrame:
+    """The whole dashboard, from a stored ``summarise``, as rows of ``panel``, ``label``, ``calls``, ``drops``, ``figure``."""
+    hours, peaks, towers = (summary.where(F.col("level") == level) for level in ("hour", "peak", "tower"))
+    headline = {
+        "drop_rate_pct": percent(total("dropped_calls"), total("calls")),
+        "towers": F.count_distinct("tower_id"),
+        "avg_utilisation_pct": percent(F.sum("summed_utilisation"), F.sum("rated_hours")),
+    }
+    figures = [F.coalesce(figure, F.lit(0.0)).alias(name) for name, figure in headline.items()]
+    kpis = towers.agg(total("calls").alias("calls"), total("dropped_calls").alias("drops"), *figures)
+    listed = towers.where(F.col("days_above_5_pct") > WATCHLIST_DAYS).withColumnRenamed("dropped_calls", "drops")
     parts = [
-        _panel("kpi", kpis.unpivot(["calls", "drops"], headline, "name", "value"), "name", "value"),
-        _panel("hour", _rates(scope, "hour_of_day"), "hour_of_day", "drop_rate_pct"),
-        _panel("concurrency", _rates(scope, "peak_concurrent"), "peak_concurrent", "drop_rate_pct"),
-        _panel("top_towers", top_towers(scope), "tower_id", "drop_rate_pct"),
-        _panel("watchlist", persistent_breachers(scope), "tower_id", "days_above_5_pct"),
+        _panel("kpi", kpis.unpivot(["calls", "drops"], list(headline), "name", "value"), "name", "value"),
+        _panel("hour", _rates(hours, "hour_of_day"), "hour_of_day", "drop_rate_pct"),
+        _panel("concurrency", _rates(peaks, "peak_concurrent"), "peak_concurrent", "drop_rate_pct"),
+        _panel("top_towers", top_towers(towers), "tower_id", "drop_rate_pct"),
+        _panel("watchlist", listed, "tower_id", "days_above_5_pct"),
     ]
     return reduce(DataFrame.unionByName, parts)
 

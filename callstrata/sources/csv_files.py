@@ -1,6 +1,8 @@
 """CSV folders in one dialect: a header, commas, doubled quotes, empty fields for nulls, blanks kept."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,24 +17,37 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_WRITING = {**DIALECT, "emptyValue": ""}
 
 
-def write_raw_csv(rows: DataFrame, path: str) -> int:
-    """Write ``rows`` as a CSV folder, in place of an earlier one, and return how many there were.
+def write_raw_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``rows`` as a CSV folder, by default in place of an earlier one, and return how many there were.
 
     A line break inside a value becomes a space. With one record per line, readers can split a file of
     any size among many tasks.
     """
-    require_only_output(rows.sparkSession, path)
-    written = Observation()
-    lines = rows.select(*[_on_one_line(field) for field in rows.schema]).observe(written, F.count("*").alias("rows"))
-    lines.write.options(**DIALECT).csv(path, mode="overwrite", header=True, emptyValue="")
-    return written.get["rows"]
+    records = rows.select(*map(_on_one_line, rows.schema))
+    return _write(records, path, mode, lambda counted: counted.write.format("csv").options(**_WRITING))
 
 
 def export_csv(rows: DataFrame, path: str, files: int | None = None) -> int:
-    """Replace a CSV folder with ``rows`` in that many files; by default each task writes its own."""
-    return write_raw_csv(rows.repartition(files) if files else rows, path)
+    """Replace a CSV folder with ``rows`` in that many files; by default each task writes its own.
+
+    For a set number of files, all tasks render the lines, so that the few which write them only copy text.
+    """
+    if not files:
+        return write_raw_csv(rows, path)
+    line = F.to_csv(F.struct(*map(_on_one_line, rows.schema)), _WRITING).alias(",".join(rows.columns))
+    return _write(rows.select(line).repartition(files), path, "overwrite", line_writer)
+
+
+def line_writer(lines: DataFrame) -> DataFrameWriter:
+    """A writer that puts one column of finished lines into CSV files as they are. The column's name is the header.
+
+    Its separator and quote hold a carriage return, which no line has, so it finds nothing to quote.
+    """
+    blanks = {name: value for name, value in DIALECT.items() if name.endswith("WhiteSpace")}
+    return lines.write.format("csv").options(**blanks, sep="\r,", quote="\r", comment="\r", emptyValue="")
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -51,6 +66,14 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     return files.select("path", "_metadata.file_name", "modificationTime", "length")
 
 
+def _write(rows: DataFrame, path: str, mode: str, writer: Callable[[DataFrame], DataFrameWriter]) -> int:
+    if mode == "overwrite":
+        require_only_output(rows.sparkSession, path)
+    written = Observation()
+    writer(rows.observe(written, F.count("*").alias("rows"))).save(path, mode=mode, header=True)
+    return written.get["rows"]
+
+
 def _on_one_line(field: StructField) -> Column:
     value = F.col(field.name)
     if field.dataType == TEXT:

@@ -13,6 +13,11 @@ FEEDS = {
 }
 
 
+def feed_path(data_dir: str, feed: str) -> str:
+    """Where a feed lies."""
+    return f"{data_dir}/{feed}.parquet"
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """One feed, read with its declared schema."""
-    return spark.read.schema(FEEDS[feed]).parquet(f"{data_dir}/{feed}.parquet")
+    return spark.read.schema(FEEDS[feed]).parquet(feed_path(data_dir, feed))

@@ -1,12 +1,16 @@
 """Folders and progress journals on any file system that Spark can reach."""
 
 import json
+import re
 from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SPARE_FILES = 16
+SMALL_FILE_BYTES = 2**23
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as it wants it."""
@@ -43,6 +47,37 @@ def require_only_output(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"will not replace {path}: {name} in it is not the output of an earlier run")
 
 
+def partition_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The partition folders that many levels below a folder, relative to it. At depth 0 that is the folder itself."""
+    file_system, pattern = _locate(spark, "/".join([literal_pattern(path), *["*=*"] * depth]))
+    paths = (entry.getPath().toString().split("/") for entry in file_system.globStatus(pattern) or [])
+    return ["/".join(names[len(names) - depth :]) for names in paths]
+
+
+def literal_pattern(path: str) -> str:
+    """A file pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of a Spark write from one folder into another. Their unique names replace nothing there."""
+    file_system, pattern = _locate(spark, f"{literal_pattern(source)}/part-*")
+    ensure_folder(spark, target)
+    for entry in file_system.globStatus(pattern):
+        if not file_system.rename(entry.getPath(), _locate(spark, f"{target}/{entry.getPath().getName()}")[1]):
+            raise OSError(f"could not move {entry.getPath()} to {target}")
+
+
+def is_fragmented(spark: SparkSession, path: str, buckets: int = 1) -> bool:
+    """Whether a folder has many more files than its size calls for.
+
+    The larger the folder, the more files it takes. So rewriting it then costs a fixed amount per file added.
+    """
+    file_system, location = _locate(spark, path)
+    contents = file_system.getContentSummary(location)
+    return contents.getFileCount() > SPARE_FILES * buckets + contents.getLength() // SMALL_FILE_BYTES
+
+
 class TemporaryFolder:
     """A folder created here under a new, random name. It is removed when the application ends, if not before."""
 

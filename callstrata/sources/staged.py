@@ -4,7 +4,6 @@ A file is the lines that share ``upload_id`` and ``file_name``. Its first line i
 fields go to columns by position.
 """
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -14,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callstrata.functions.parsing import parse
+from callstrata.operators.joins import matching
 from callstrata.schemas import STAGED_LINES, TEXT
 from callstrata.sources.csv_files import DIALECT
+from callstrata.sources.files import literal_pattern
 from callstrata.sources.scratch import materialise
 
 FILE = ["upload_id", "file_name"]
@@ -36,9 +37,8 @@ def read_staged_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     The paths are names, not patterns. Each split of a file numbers its own lines and is shifted by the lines of
     the splits before it.
     """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     lines = materialise(
-        spark.read.text(literal_paths).select(
+        spark.read.text(list(map(literal_pattern, paths))).select(
             F.unix_millis("_metadata.file_modification_time").alias("upload_id"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -54,7 +54,7 @@ def read_staged_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add each line as a typed ``record`` and say whether it ``is_bad``.
+    """Replace each ``line`` with its typed ``record`` and whether it ``is_bad``. Only loadable files are parsed.
 
     A line is bad if it has another number of fields than ``schema``, or a field that is neither null nor, apart
     from outer spaces, a value of its type.
@@ -68,26 +68,23 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         values.append(parse(text, field.dataType, padding=" ").alias(field.name))
         if field.dataType != TEXT:
             faults.append(text.isNotNull() & F.col("record")[field.name].isNull())
-    parsed = lines.withColumn("fields", fields).withColumn("record", F.struct(*values))
-    return parsed.withColumn("is_bad", reduce(or_, faults)).drop("fields")
+    loadable = lines.withColumn("line", F.when(is_loadable(), F.col("line")))
+    parsed = loadable.withColumn("fields", fields).withColumn("record", F.struct(*values))
+    return parsed.withColumn("is_bad", reduce(or_, faults)).drop("line", "fields")
 
 
-def load_report(lines: DataFrame, schema: StructType, once_per_name: bool = True) -> DataFrame:
-    """One row per file with its line counts, its first bad line and the ``status`` that a load gives it.
+def load_report(parsed: DataFrame, once_per_name: bool = True) -> DataFrame:
+    """One row per parsed file with its line counts, its first bad line and the ``status`` that a load gives it.
 
     The status is the first that applies: ``ignored`` for its name, ``skipped`` because an earlier upload of that
     name is good (only with ``once_per_name``), ``aborted`` for a bad line, else ``loaded``.
     """
     is_data = F.col("line_no") != 1
     is_fault = is_data & F.col("is_bad")
-    files = (
-        parse_lines(lines.withColumn("line", F.when(is_loadable(), F.col("line"))), schema)
-        .groupBy(*FILE)
-        .agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.when(is_loadable(), F.count_if(is_fault)).alias("bad_lines"),
-            F.when(is_loadable(), F.min(F.when(is_fault, F.col("line_no")))).alias("first_bad_line"),
-        )
+    files = parsed.groupBy(*FILE).agg(
+        F.count_if(is_data).alias("data_lines"),
+        F.when(is_loadable(), F.count_if(is_fault)).alias("bad_lines"),
+        F.when(is_loadable(), F.min(F.when(is_fault, F.col("line_no")))).alias("first_bad_line"),
     )
     good_upload = F.when(F.col("bad_lines") == 0, F.col("upload_id"))
     already_loaded = F.min(good_upload).over(Window.partitionBy("file_name")) < F.col("upload_id")
@@ -100,7 +97,6 @@ def load_report(lines: DataFrame, schema: StructType, once_per_name: bool = True
     return files.select(*FILE, status.alias("status"), "data_lines", "bad_lines", "first_bad_line")
 
 
-def loaded_rows(lines: DataFrame, report: DataFrame, schema: StructType) -> DataFrame:
-    """The typed data lines of the files that ``report`` marks as loaded."""
-    accepted = lines.where(F.col("line_no") != 1).join(report.where(F.col("status") == "loaded"), FILE, "left_semi")
-    return parse_lines(accepted, schema).select("record.*")
+def loaded_lines(parsed: DataFrame, report: DataFrame) -> DataFrame:
+    """The parsed data lines of the files that ``report`` marks as loaded."""
+    return matching(parsed.where(F.col("line_no") != 1), report.where(F.col("status") == "loaded"), FILE)

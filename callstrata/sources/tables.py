@@ -3,7 +3,7 @@
 The folders are what counts. A new session with an empty catalog carries on where the last one stopped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callstrata.sources.files import Journal, ensure_folder, exists
+from callstrata.functions import named
+from callstrata.functions.clock import DEFAULT_ZONE
+from callstrata.sources.files import Journal, ensure_folder, exists, is_fragmented, move_data_files, partition_folders
 from callstrata.sources.scratch import scratch_folder
 
 BATCH = "batch_no"
@@ -23,8 +25,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A table's declared shape, and its ``folder`` if that is not simply its name.
 
-    A table that grows by batches has ``batch_no`` as its first partition column. ``parts`` are tables whose folders
-    are partitions of this one. The catalog shows them in its place, and one write replaces them all.
+    ``parts`` are tables whose folders are partitions of this one. The catalog shows them in its place, and one write
+    serves them all. ``bucket_by`` gives a column and a number of buckets; such a table is used through the catalog.
     """
 
     name: str
@@ -32,6 +34,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     folder: str | None = None
     parts: tuple["Table", ...] = ()
+    bucket_by: tuple[str, int] | None = None
 
 
 class Stored(NamedTuple):
@@ -43,40 +46,57 @@ class Stored(NamedTuple):
 
 @dataclass(frozen=True)
 class Namespace:
-    """The tables of one deployment. Only one job at a time may write to a table."""
+    """The tables of one deployment, whose network keeps the time of ``zone``. Only one job at a time may write."""
 
     spark: SparkSession
     name: str
     location: str
     file_format: str = "parquet"
+    zone: str = DEFAULT_ZONE
 
     def path(self, table: Table) -> str:
         """The table's folder."""
         return f"{self.location}/{table.folder or table.name}"
 
+    def catalog_name(self, table: Table) -> str:
+        """The name by which SQL knows the table."""
+        return f"{self.name}.{table.name}"
+
     def journal(self, name: str) -> Journal:
         """The progress record of a job or table."""
         return Journal(self.spark, f"{self.location}/journals/{name}")
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return exists(self.spark, self.path(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows in declared column order; none if it was never written."""
-        if not exists(self.spark, self.path(table)):
-            return self._no_rows(table)
-        return self._load(table, self.path(table))
+        return self._load(table, self.path(table)) if self.has(table) else self._no_rows(table)
+
+    def require(self, table: Table) -> None:
+        """Raise an error unless the table was written at some time."""
+        if not self.has(table):
+            raise FileNotFoundError(f"{table.name} has not been built in {self.location}")
+
+    def read_built(self, table: Table) -> DataFrame:
+        """``read``, for a table whose absence would be a mistake rather than a lack of rows."""
+        self.require(table)
+        return self.read(table)
 
     def overwrite(self, table: Table, rows: DataFrame, version: int | None = None) -> int:
         """Replace the whole table and return how many rows it now has."""
         for replaced in (table, *table.parts):
             self._forget(replaced)
         rows, written = _counted(rows)
-        writer = self._writer(rows.select(*table.schema.names), table.partition_by)
+        writer = self._writer(rows.select(*map(named, table.schema.names)), table.partition_by)
         if table.parts:
             writer.save(self.path(table))
             for part in table.parts:
                 self.register(part)
         else:
-            writer.saveAsTable(self._qualified(table), path=self.path(table))
-            self.spark.catalog.refreshTable(self._qualified(table))
+            writer.saveAsTable(self.catalog_name(table), path=self.path(table))
+            self.spark.catalog.refreshTable(self.catalog_name(table))
         if version is not None:
             self.journal(table.name).append(version=version)
         return written.get["rows"]
@@ -92,16 +112,37 @@ class Namespace:
         self.overwrite(table, self._no_rows(table))
 
     def write_batch(self, table: Table, rows: DataFrame, batch: int) -> int:
-        """Add ``rows`` as one batch and return their number. Writing a batch again replaces it."""
+        """Make ``rows`` one batch of a table that is partitioned by ``batch_no``, and return their number."""
         rows, written = _counted(rows.select(*[name for name in table.schema.names if name != BATCH]))
-        self._writer(rows, table.partition_by[1:]).save(f"{self.path(table)}/{BATCH}={batch}")
-        self.register(table)
+        self._writer(rows, ()).save(f"{self.path(table)}/{BATCH}={batch}")
+        self.register(table, [f"{BATCH}={batch}"])
         return written.get["rows"]
 
-    def clear_batch(self, table: Table, batch: int) -> None:
-        """Make sure that a batch has no rows, such as those of an attempt that never finished."""
-        if exists(self.spark, f"{self.path(table)}/{BATCH}={batch}"):
-            self.write_batch(table, self._no_rows(table), batch)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table. A stop can leave only some of them there."""
+        self.recover(table)
+        self.prepare(table, rows)
+        self.publish(table)
+
+    def prepare(self, table: Table, rows: DataFrame) -> Stored:
+        """Write rows beside the table, in place of any prepared before. They join it on ``publish``."""
+        rows, written = _counted(rows.select(*table.schema.names))
+        self._writer(rows, table.partition_by).save(self._additions_path(table))
+        return Stored(self._load(table, self._additions_path(table)), written.get["rows"])
+
+    def publish(self, table: Table) -> None:
+        """Move prepared rows into the table, and compact the partitions that have become fragmented by that.
+
+        No other partition is looked at. If this stops halfway, calling it again finishes it.
+        """
+        for part in table.parts or [table]:
+            version, additions = self.recover(part), self._additions_path(part)
+            folders = partition_folders(self.spark, additions, len(part.partition_by))
+            for folder in folders:
+                move_data_files(self.spark, f"{additions}/{folder}", f"{self.path(part)}/{folder}")
+            self.register(part, folders)
+            if fragmented := [folder for folder in folders if is_fragmented(self.spark, f"{self.path(part)}/{folder}")]:
+                self.update(part, lambda rows: rows, _folder_name(part).isin(fragmented), version)
 
     def update(
         self,
@@ -120,7 +161,7 @@ class Namespace:
         stored = self.read(table) if partitions is None else self.read(table).where(partitions)
         changed = change(stored).select(*table.schema.names).hint("rebalance", *table.partition_by)
         self._writer(changed, table.partition_by).save(self._staging_path(table))
-        self.journal(table.name).append(version=version, replacing=_partition_folders(table, stored))
+        self.journal(table.name).append(version=version, replacing=_folders_holding(table, stored))
         self.recover(table)
 
     def recover(self, table: Table) -> int | None:
@@ -134,22 +175,31 @@ class Namespace:
                 if not exists(self.spark, f"{staging}/{folder}"):
                     nothing = self._no_rows(table).drop(*table.partition_by)
                     self._writer(nothing, ()).save(f"{self.path(table)}/{folder}")
-            self.register(table)
+            self.register(table, partition_folders(self.spark, staging, len(table.partition_by)))
             journal.append(version=state["version"])
         return state.get("version")
 
-    def register(self, table: Table) -> None:
-        """Make the catalog show the table as its folder now is."""
-        name = self._qualified(table)
+    def register(self, table: Table, written: Sequence[str] | None = None) -> None:
+        """Make the catalog show the table as its folder now is.
+
+        If the catalog knows the table and only the ``written`` partition folders have changed, no other is listed.
+        """
+        name = self.catalog_name(table)
+        known = self.spark.catalog.tableExists(name)
         ensure_folder(self.spark, self.path(table))
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) "
-            f"USING {self.file_format} {partitioning} LOCATION :path",
-            args={"name": name, "path": self.path(table)},
-        )
-        if table.partition_by:
+        if not known:
+            partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+            bucketing = "CLUSTERED BY ({}) INTO {} BUCKETS".format(*table.bucket_by) if table.bucket_by else ""
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) "
+                f"USING {self.file_format} {partitioning} {bucketing} LOCATION :path",
+                args={"name": name, "path": self.path(table)},
+            )
+        if table.partition_by and (written is None or not known):
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+        elif table.partition_by and written:
+            partitions = " ".join(map(_partition_clause, written))
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}", args={"name": name})
         self.spark.catalog.refreshTable(name)
 
     def _forget(self, table: Table) -> None:
@@ -158,8 +208,8 @@ class Namespace:
         if journal.last():
             journal.append()
 
-    def _qualified(self, table: Table) -> str:
-        return f"{self.name}.{table.name}"
+    def _additions_path(self, table: Table) -> str:
+        return f"{self.location}/additions/{table.folder or table.name}"
 
     def _staging_path(self, table: Table) -> str:
         return f"{self.location}/updates/{table.name}"
@@ -169,21 +219,23 @@ class Namespace:
         return self.spark.range(0).select(*nulls).limit(0)
 
     def _load(self, table: Table, path: str) -> DataFrame:
-        return self.spark.read.load(path, self.file_format, table.schema).select(*table.schema.names)
+        return self.spark.read.load(path, self.file_format, table.schema).select(*map(named, table.schema.names))
 
     def _writer(self, rows: DataFrame, partition_by: tuple[str, ...], mode: str = "static") -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite").option("partitionOverwriteMode", mode)
         return writer.partitionBy(*partition_by)
 
 
-def ensure_namespace(spark: SparkSession, name: str, location: str, file_format: str = "parquet") -> Namespace:
+def ensure_namespace(
+    spark: SparkSession, name: str, location: str, file_format: str = "parquet", zone: str = DEFAULT_ZONE
+) -> Namespace:
     """Create the catalog namespace and its folder, unless they are there."""
     location = ensure_folder(spark, location)
     spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
         args={"name": name, "path": location},
     )
-    return Namespace(spark, name, location, file_format)
+    return Namespace(spark, name, location, file_format, zone)
 
 
 def scratch_namespace(spark: SparkSession) -> Namespace:
@@ -196,10 +248,16 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
-def _partition_folders(table: Table, rows: DataFrame) -> list[str]:
-    """The folders, relative to the table's, that hold ``rows``. Partition values are dates, numbers or null."""
-    if not table.partition_by:
-        return []
-    values = rows.select(*[F.col(name).cast("string") for name in table.partition_by]).distinct()
-    partitions = values.fillna(_NULL_PARTITION).collect()
-    return ["/".join(f"{name}={partition[name]}" for name in table.partition_by) for partition in partitions]
+def _folder_name(table: Table) -> Column:
+    """The folder, relative to the table's, that holds a row. Partition values are dates, numbers or null."""
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in table.partition_by}
+    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
+
+
+def _folders_holding(table: Table, rows: DataFrame) -> list[str]:
+    return [row[0] for row in rows.select(_folder_name(table)).distinct().collect()] if table.partition_by else []
+
+
+def _partition_clause(folder: str) -> str:
+    values = ["{} = '{}'".format(*level.split("=")) for level in folder.split("/")]
+    return f"PARTITION ({', '.join(values)})".replace(f"'{_NULL_PARTITION}'", "NULL")

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from callstrata.functions.clock import from_seconds, to_seconds
-from callstrata.schemas import CALL_TEXT, WALL_CLOCK
-from callstrata.sources.csv_files import DIALECT
+from callstrata.functions.clock import DEFAULT_ZONE, from_seconds, on_wall_clock, to_seconds
+from callstrata.schemas import CALL_TEXT, TEXT, WALL_CLOCK, schema
+from callstrata.sources.csv_files import DIALECT, line_writer
+
+# A backlog and then the latest arrivals, as a stream meets them when it is first switched on.
+BACKLOG_FIRST = (0.95,)
 
 # By default Spark passes over a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -25,30 +28,61 @@ def feed_stream(spark: SparkSession, inbox: str, schema: StructType, max_files:
     return _reader(spark, schema, max_files).parquet(inbox)
 
 
-def csv_call_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
-    """Arriving call CSV files in the shape of the call feed. A file's modification time is its arrival time."""
-    text = _reader(spark, CALL_TEXT, max_files).options(**DIALECT).csv(inbox, header=True)
-    lineage = {
-        "source_file": F.col("_metadata.file_path"),
-        "ingested_at": F.col("_metadata.file_modification_time").cast(WALL_CLOCK),
-    }
-    return text.withColumns(lineage)
+def csv_call_stream(
+    spark: SparkSession, inbox: str, max_files: int | None = None, zone: str = DEFAULT_ZONE, check_headers: bool = False
+) -> DataFrame:
+    """Arriving call CSV files in the shape of the call feed, with fields taken by position.
+
+    A file's modification time, on the clock of the network's ``zone``, is its arrival time. With ``check_headers``,
+    a file whose header differs from the eight field names stops the stream.
+    """
+    text = _reader(spark, CALL_TEXT, max_files).options(**DIALECT).csv(inbox, header=True, enforceSchema=not check_headers)
+    arrival = on_wall_clock("_metadata.file_modification_time", zone)
+    return text.withColumns({"source_file": F.col("_metadata.file_path"), "ingested_at": arrival})
+
+
+def replayed_call_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
+    """The CSV files of ``replay_call_files`` in the shape of the call feed, with their recorded names and times."""
+    layout = schema(CALL_TEXT, file=TEXT, landed=TEXT)
+    text = _reader(spark, layout, max_files).options(**DIALECT).csv(inbox, header=True)
+    name, arrival = F.coalesce(F.url_decode("file"), F.lit("")), F.col("landed").cast(WALL_CLOCK)
+    return text.select(*CALL_TEXT.names, name.alias("source_file"), arrival.alias("ingested_at"))
 
 
-def replay(feed: DataFrame, inbox: str, pauses: Sequence[float] = (0.95,)) -> Iterator[None]:
-    """Deliver a recorded feed to an inbox again, unchanged and in the order of ``ingested_at``.
+def replay(feed: DataFrame, inbox: str, pauses: Sequence[float] = BACKLOG_FIRST) -> Iterator[None]:
+    """Deliver a recorded feed to an inbox again as Parquet files, unchanged and in the order of ``ingested_at``.
 
-    Yields at each of the ``pauses``, given as shares of the feed's period, and at the end. The default delivers a
-    backlog and then the latest arrivals, as a stream would meet them when it is first switched on.
+    Yields at each of the ``pauses``, given as shares of the feed's period, and at the end.
     """
+    for arrivals in _periods(feed, pauses):
+        arrivals.write.mode("append").parquet(inbox)
+        yield
+
+
+def replay_call_files(call_lines: DataFrame, inbox: str, pauses: Sequence[float] = BACKLOG_FIRST) -> Iterator[None]:
+    """Like ``replay``, but put recorded lines back together as their CSV files, each in a folder that names it."""
+    file = ["source_file", "ingested_at"]
+    line = F.translate("line", "\r\n", "  ")
+    # A CSV reader takes a line of tabs or control characters for a blank one, unless that field is quoted.
+    line = F.regexp_replace(line, r"\A(?=.*[^ ])[\x00-\x20]+\z", '"$0"').alias("line")
+    for arrivals in _periods(call_lines, pauses):
+        headers = arrivals.select(*file).distinct().withColumn("line", F.lit(",".join(CALL_TEXT.names)))
+        lines = arrivals.where(F.col("line_no") != 1).unionByName(headers, allowMissingColumns=True).select(
+            F.url_encode("source_file").alias("file"), F.col("ingested_at").cast(TEXT).alias("landed"), "line_no", line
+        )
+        in_order = lines.repartition("file", "landed").sortWithinPartitions("file", "landed", "line_no").drop("line_no")
+        line_writer(in_order).mode("append").partitionBy("file", "landed").save(inbox)
+        yield
+
+
+def _periods(feed: DataFrame, pauses: Sequence[float]) -> Iterator[DataFrame]:
     first, last = feed.agg(to_seconds(F.min("ingested_at")), to_seconds(F.max("ingested_at"))).first()
     if first is None:
         return
-    cuts = [first - 1, *(first + round(share * (last - first)) for share in pauses), last + 1]
+    cuts = [first - 1, *(first + 1 + round(share * (last - first)) for share in pauses), last + 1]
     arrived = F.col("ingested_at")
     for since, until in pairwise(from_seconds(F.lit(cut)) for cut in cuts):
-        feed.where((arrived > since) & (arrived <= until)).write.mode("append").parquet(inbox)
-        yield
+        yield feed.where((arrived >= since) & (arrived < until))
 
 
 def _reader(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:

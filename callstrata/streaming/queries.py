@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from callstrata import schemas
-from callstrata.layers.bronze import bronze_from_lines
+from callstrata.layers.bronze import bronze_from_feed
 from callstrata.layers.network import Network
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.silver_store import committed
@@ -19,15 +19,15 @@ from callstrata.sources.feeds import read_feed
 from callstrata.sources.scratch import scratch_folder
 from callstrata.sources.tables import Namespace, Table, scratch_namespace
 from callstrata.streaming import live
-from callstrata.streaming.inbox import feed_stream, replay
+from callstrata.streaming.inbox import feed_stream, replay, replay_call_files, replayed_call_stream
 from callstrata.streaming.jobs import BRONZE_STREAM, Follower, start_bronze, start_silver
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse call files into bronze as they arrive, each line exactly once."""
+    """Read call CSV files into bronze as they arrive, each line exactly once."""
     namespace, inbox = scratch_namespace(spark), scratch_folder(spark, "inbox")
-    for _ in replay(read_feed(spark, data_dir, "call_lines"), inbox):
-        start_bronze(namespace, bronze_from_lines(feed_stream(spark, inbox, schemas.CALL_LINES))).awaitTermination()
+    for _ in replay_call_files(read_feed(spark, data_dir, "call_lines"), inbox):
+        start_bronze(namespace, bronze_from_feed(replayed_call_stream(spark, inbox))).awaitTermination()
     return namespace.read(BRONZE_STREAM)
 
 

@@ -1,35 +1,137 @@
 """The command line, through the life of a small deployment."""
 
+import os
+from datetime import UTC, datetime
+from uuid import uuid4
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from callstrata.catalogue import all_queries
 from callstrata.cli import main
-from callstrata.plans.stored_reports import STORED_REPORTS
-
-
-def test_generate_rebuild_merge_recover_stream_and_report(spark, tmp_path, capsys):
-    def run(command):
-        main(command.format(folder=tmp_path, tables=f"--tables {tmp_path}/tables --namespace from_shell").split())
-        return capsys.readouterr().out
-
-    run("generate --landing {folder}/landing --cities North --towers 3 --first-day 2025-06-01 --last-day 2025-06-01")
-    run("rebuild {tables} --landing {folder}/landing --export {folder}/export --expect silver_calls 620")
-
-    for folder in ("delivery", "inbox"):
-        (tmp_path / folder).mkdir()
-    (tmp_path / "delivery/new.csv").write_text("header\nc1,S1,T001,2025-06-02 09:00:00,60,DROPPED,MO,4G\n")
-    assert "valid=1" in run("merge {tables} --calls {folder}/delivery")
-    (tmp_path / "landing/towers/new.csv").write_text("header\nT999,New Site,South,D1,2,2025-06-01\n")
-    assert "valid=1" in run("recover {tables} --register {folder}/landing/towers")
-    (tmp_path / "inbox/new.csv").write_text("header\nc2,S1,T002,2025-06-01 09:00:00,60,NORMAL,MO,4G\n")
-    run("stream {tables} --inbox {folder}/inbox")
-
-    run("report overall_totals {tables} --output {folder}/totals")
-    assert spark.read.parquet(str(tmp_path / "totals")).first().total_calls == 623
-    assert "aborted_files=0" in run("load {tables} --staging {folder}/export")
-    assert spark.table("from_shell.warehouse_tower_hour").groupBy().sum("calls").first()[0] == 620
-    panels = run("dashboard {tables} --cities South")
+from callstrata.layers.checks import CountMismatch
+from callstrata.plans import silver_store
+from callstrata.plans.stored_reports import SCOPED_REPORTS, STORED_REPORTS
+from callstrata.schemas import CALL_TEXT, TOWER_CHANGES, TOWER_TEXT
+from tests.support import arrow_table, call, rows_of, stopping, tower
+
+REBUILD = "rebuild {tables} --landing {folder}/landing --export {folder}/export"
+
+
+class Shell:
+    """Runs commands on one deployment in a folder."""
+
+    def __init__(self, spark, folder, capsys):
+        self.spark, self.folder, self.capsys, self.namespace = spark, folder, capsys, f"shell_{uuid4().hex}"
+
+    def run(self, command):
+        tables = f"--tables {self.folder}/tables --namespace {self.namespace}"
+        main(command.format(folder=self.folder, tables=tables).split())
+        return self.capsys.readouterr().out
+
+    def result(self, command, *columns):
+        output = self.folder / uuid4().hex
+        self.run(f"{command} {{tables}} --output {output}")
+        return rows_of(self.spark.read.parquet(str(output)), *columns)
+
+    def table(self, name, *columns):
+        return rows_of(self.spark.table(f"{self.namespace}.{name}"), *columns)
+
+    def write(self, name, fields, *rows):
+        path = self.folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f"{','.join(row[: len(fields)])}\n" for row in [fields.names, *rows]))
+        return path
+
+
+@pytest.fixture
+def shell(spark, tmp_path, capsys):
+    return Shell(spark, tmp_path, capsys)
+
+
+@pytest.fixture
+def deployed(shell):
+    """One tower in the north with one call."""
+    shell.write("landing/towers/all.csv", TOWER_TEXT, tower("TA"))
+    shell.write("landing/calls/first.csv", CALL_TEXT, call("landed"))
+    shell.run(REBUILD)
+    return shell
+
+
+def test_generate_rebuild_merge_recover_stream_report_and_score(shell):
+    shell.run(
+        "generate --landing {folder}/landing --cities North --towers 3 --first-day 2025-06-01 --last-day 2025-06-01 "
+        "--calls-per-channel 1 1 1 --subscribers 50"
+    )
+    shell.run(f"{REBUILD} --expect silver_calls 525")
+
+    shell.write("delivery/new.csv", CALL_TEXT, call("c1", "T001", "2025-06-02 09:00:00", cause="DROPPED"))
+    assert "valid=1" in shell.run("merge {tables} --calls {folder}/delivery")
+    shell.write("landing/towers/new.csv", TOWER_TEXT, tower("T999", "South"))
+    assert "valid=1" in shell.run("recover {tables} --register {folder}/landing/towers")
+    shell.write("inbox/new.csv", CALL_TEXT, call("c2", "T002", "2025-06-01 09:00:00"))
+    shell.run("stream {tables} --inbox {folder}/inbox")
+
+    assert shell.result("report overall_totals", "total_calls") == [(528,)]
+    assert "aborted_files=0" in shell.run("load {tables} --staging {folder}/export")
+    assert sum(calls for (calls,) in shell.table("warehouse_tower_hour", "calls")) == 525
+    shell.run("sync {tables} --staging {folder}/export")
+    assert sum(calls for (calls,) in shell.table("warehouse_history", "calls")) == 528
+    panels = shell.run("dashboard {tables} --cities South")
     assert "T999" in panels and "T001" not in panels
+    assert shell.result("report list_towers --cities South") == [("T999",)]
+    assert shell.result("report gold_preview --cities North --towers T003 T999", "tower_id") == [("T003",)] * 24
+
+    shell.run("train {tables} --model {folder}/model")
+    risks = shell.result("score --model {folder}/model", "risk")
+    assert len(risks) == 528 and 0 < risks[0][0] < risks[-1][0] < 1
+
+
+def test_a_changed_tower_is_still_one_tower(deployed):
+    deployed.write("register/all.csv", TOWER_TEXT, tower("TA", "South", capacity="4"))
+    deployed.run("recover {tables} --register {folder}/register")
+    deployed.write("delivery/new.csv", CALL_TEXT, call("merged", start="2025-01-02 09:00:00"))
+    deployed.run("merge {tables} --calls {folder}/delivery")
+    assert deployed.result("report top_towers", "tower_id", "city", "calls") == [("TA", "South", 2)]
+    assert deployed.table("gold_tower_hour", "utilisation") == [(0.25,)] * 2
+
+    deployed.write("register/all.csv", TOWER_TEXT, tower("TB"))
+    with pytest.raises(CountMismatch, match="missing from the register"):
+        deployed.run("recover {tables} --register {folder}/register")
+
+
+def test_a_rebuild_keeps_what_was_streamed_merged_and_changed(deployed):
+    deployed.write("inbox/new.csv", CALL_TEXT, call("streamed"), call("landed", cause="DROPPED"))
+    deployed.run("stream {tables} --inbox {folder}/inbox")
+    deployed.write("delivery/new.csv", CALL_TEXT, call("merged", "TB"))
+    pq.write_table(arrow_table([(1, *tower("TB"), datetime(2025, 1, 1))], TOWER_CHANGES), deployed.folder / "changes")
+    deployed.run("increment {tables} --calls {folder}/delivery --tower-changes {folder}/changes --export {folder}/export")
+    gold = deployed.table("gold_tower_hour")
+
+    deployed.run(REBUILD)
+    deployed.run("stream {tables} --inbox {folder}/inbox")
+    assert deployed.table("silver_calls", "call_id", "is_dropped") == [("landed", 0), ("merged", 0), ("streamed", 0)]
+    assert deployed.table("gold_tower_hour") == gold
+    assert "valid=0" in deployed.run("merge {tables} --calls {folder}/delivery")
+    assert deployed.result("report tower_history", "tower_id", "version") == [("TA", 1), ("TB", 1)]
+
+
+def test_a_report_after_a_stopped_withdrawal_counts_the_call_once(deployed):
+    os.utime(deployed.write("inbox/early.csv", CALL_TEXT, call("landed", cause="DROPPED")), (1e9, 1e9))
+    with pytest.raises(StreamingQueryException), stopping(silver_store, "_remove"):
+        deployed.run("stream {tables} --inbox {folder}/inbox")
+    assert len(deployed.table("silver_calls")) == 2
+    assert deployed.result("report rate_by_load_at_start", "calls", "drops") == [(1, 1)]
+
+
+@pytest.mark.parametrize("session_zone", ["America/New_York", "Asia/Tokyo"])
+def test_arrival_times_follow_the_networks_zone_and_not_the_sessions(deployed, settings, session_zone):
+    settings({"spark.sql.session.timeZone": session_zone})
+    arrival = datetime(2026, 3, 7, 21, tzinfo=UTC).timestamp()
+    os.utime(deployed.write("inbox/new.csv", CALL_TEXT, call("streamed")), (arrival, arrival))
+    deployed.run("stream {tables} --inbox {folder}/inbox --time-zone Asia/Kathmandu")
+    assert deployed.table("silver_calls", "call_id", "_ingested_at")[1] == ("streamed", datetime(2026, 3, 8, 2, 45))
 
 
 def test_a_query_runs_on_a_data_folder(spark, awkward, capsys):
@@ -37,10 +139,10 @@ def test_a_query_runs_on_a_data_folder(spark, awkward, capsys):
     assert "fixed.csv.gz" in capsys.readouterr().out
 
 
-def test_a_report_on_tables_that_were_never_built_is_an_error(spark, tmp_path):
+def test_a_report_on_tables_that_were_never_built_is_an_error(shell):
     with pytest.raises(FileNotFoundError, match="gold_tower_hour"):
-        main(["report", "watchlist", "--tables", str(tmp_path), "--namespace", "never_built"])
+        shell.run("report watchlist {tables}")
 
 
 def test_stored_reports_carry_the_names_of_their_queries():
-    assert STORED_REPORTS.keys() <= all_queries().keys()
+    assert STORED_REPORTS.keys() | SCOPED_REPORTS.keys() <= all_queries().keys()

@@ -6,18 +6,35 @@ import pytest
 
 from callstrata.layers.checks import CountMismatch
 from callstrata.layers.gold import gold_tower_hour
+from callstrata.layers.network import Network
 from callstrata.layers.register import typed_changes
 from callstrata.layers.silver import keep_valid, list_rejects, screen_calls
 from callstrata.plans import silver_store
+from callstrata.plans.increment import daily_increment
 from callstrata.plans.merge import merge_delivery, recover_rejected_calls
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.register import apply_tower_changes, start_register
-from callstrata.plans.stages import build_silver_calls
+from callstrata.plans.silver_store import committed
+from callstrata.plans.stages import build_silver_calls, build_silver_towers
 from callstrata.plans.tables import CURRENT_TOWERS, GOLD_TOWER_HOUR, SILVER_CALLS, SILVER_REJECTS
-from callstrata.schemas import TOWER_CHANGES
+from callstrata.schemas import GOLD, TOWER_CHANGES
+from callstrata.sources.csv_files import read_export
+from callstrata.sources.feeds import feed_path
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Namespace
-from tests.support import LANDED, bronze_of, call, data_files, frame, rows_of, stopping, tower, towers_of
+from tests.support import (
+    LANDED,
+    assert_same_rows,
+    bronze_of,
+    call,
+    data_files,
+    frame,
+    rows_of,
+    run_sql,
+    stopping,
+    tower,
+    towers_of,
+)
 
 EARLIER, LATER = LANDED - timedelta(hours=1), LANDED + timedelta(days=30)
 STORED = [
@@ -103,10 +120,47 @@ def test_merges_wait_for_an_unfinished_rebuild_and_gold_is_then_built_anew(spark
     assert_equals_rebuild(stored, rebuilt, towers)
 
 
-def test_a_refresh_stops_if_gold_no_longer_adds_up(stored, towers):
-    stored.update(GOLD_TOWER_HOUR, lambda gold: gold.limit(2), version=stored.recover(GOLD_TOWER_HOUR))
-    with pytest.raises(CountMismatch, match="found 2, expected 3"):
-        refresh_gold(stored, towers)
+def test_a_refresh_stops_until_a_changed_date_adds_up_again(spark, stored, towers):
+    stored.update(GOLD_TOWER_HOUR, lambda gold: gold.where("call_date < '2025'"), version=stored.recover(GOLD_TOWER_HOUR))
+    merge_delivery(stored, bronze_of(spark, [call("next", start="2025-01-01 10:00:00")]), towers)
+    for _ in range(2):
+        with pytest.raises(CountMismatch, match="found 1, expected 2"):
+            refresh_gold(stored, towers)
+
+
+def test_readers_never_see_part_of_a_batch(spark, stored, rebuilt, towers):
+    before = rows_of(committed(stored))
+    with stopping(Namespace, "publish", after=2):
+        merge_delivery(stored, bronze_of(spark, DELIVERY), towers)
+    assert rows_of(committed(stored)) == before != rows_of(stored.read(SILVER_CALLS))
+    refresh_gold(stored, towers)
+    assert_equals_rebuild(stored, rebuilt, towers)
+
+
+def test_many_merges_leave_few_folders_and_files_and_still_know_every_id(spark, namespace, towers, settings, monkeypatch):
+    monkeypatch.setattr("callstrata.sources.files.SPARE_FILES", 2)
+    settings({"spark.sql.shuffle.partitions": "2"})
+    for number in range(7):
+        new = [call(f"new {number}"), call(f"bad {number}", seconds="NA"), call("new 0", landed=LATER)]
+        assert merge_delivery(namespace, bronze_of(spark, new), towers).valid == 1
+    for table, most_folders, most_files in (("screened_calls", 2, 4), ("silver_rejects", 1, 2), ("call_index", 2, 6)):
+        files = data_files(f"{namespace.location}/{table}")
+        assert len({path.parent for path in files}) <= most_folders and len(files) <= most_files
+    assert spark.table(f"{namespace.name}.silver_calls").count() == namespace.read(SILVER_REJECTS).count() == 7
+
+
+def test_an_increment_is_the_same_in_either_order_twice_and_after_a_stop(spark, namespace, awkward, tmp_path):
+    network, export = Network(spark, awkward), str(tmp_path / "export")
+    delivery, changes = feed_path(awkward, "call_lines"), network.feed("tower_changes")
+    build_silver_towers(namespace, network.feed("raw_towers"))
+    merge_delivery(namespace, network.bronze_calls, network.towers)
+    daily_increment(namespace, delivery, None, export)
+    with stopping(Namespace, "update", after=1):
+        daily_increment(namespace, None, changes, export)
+    exported = daily_increment(namespace, delivery, changes, export)["exported"]
+    wanted = run_sql(awkward, "daily_increment").drop_columns("row_change")
+    assert_same_rows(rows_of(namespace.read(GOLD_TOWER_HOUR)), [row.values() for row in wanted.to_pylist()])
+    assert read_export(spark, export, GOLD).count() == exported == wanted.num_rows
 
 
 def test_recovery_releases_calls_once_and_keeps_their_other_rejects(spark, namespace, towers):

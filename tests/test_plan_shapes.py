@@ -4,10 +4,14 @@ import re
 
 import pytest
 
-from callstrata.layers.gold import gold_tower_hour
+from callstrata.layers.gold import gold_tower_hour, hourly_traffic
 from callstrata.layers.network import Network
 from callstrata.operators.dedupe import dedupe_first
+from callstrata.plans.call_index import known_ids
+from callstrata.plans.merge import merge_delivery
+from callstrata.plans.warehouse import screen_files
 from callstrata.reports import dashboard, load, reliability, subscribers
+from callstrata.schemas import GOLD
 from callstrata.sources.scratch import materialise
 
 
@@ -43,14 +47,40 @@ def test_gold_scans_five_columns_once_and_nets_before_it_sorts(plan_of, calls, n
     ]
 
 
-def test_a_huge_input_is_deduplicated_in_one_shuffle_with_hot_ids_cut_down_before_it(spark, plan_of):
-    trillion = spark.range(10**12).selectExpr("id % 3 AS call_id", "id")
-    plan = plan_of(dedupe_first(trillion, ["call_id"], ["id"]))
+@pytest.mark.parametrize("rows", [100, 10**12])
+def test_any_input_is_deduplicated_in_one_shuffle_with_hot_ids_cut_down_before_it(spark, plan_of, rows):
+    # Any job that ran while the plan is built would fail on these ids.
+    unreadable = spark.range(rows).selectExpr("assert_true(id < 0)::long AS call_id", "id")
+    plan = plan_of(dedupe_first(unreadable, ["call_id"], ["id"]))
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange hashpartitioning\(call_id.*\n.*WindowGroupLimit .*Partial", plan)
     assert "Broadcast" not in plan
 
 
+def test_a_merge_neither_shuffles_nor_sorts_the_known_ids(namespace, network, plan_of, settings, as_if_large):
+    merge_delivery(namespace, network.bronze_calls, network.towers)
+    merge_delivery(namespace, network.delivery, network.towers)
+    settings({"spark.sql.shuffle.partitions": "50"})
+    plan = plan_of(known_ids(namespace, materialise(network.delivery)))
+    above_history, history = re.search(r"(?s)(.*?)(FileScan [^\n]*call_index[^\n]*)", plan).groups()
+    assert "Bucketed: true" in history and not re.search("Exchange|Sort", above_history)
+    assert plan.count("Exchange") == 1
+
+
+def test_reports_on_gold_join_the_register_once_and_after_the_aggregation(plan_of, network, as_if_large):
+    plan = plan_of(reliability.rate_by_concurrency(network.gold))
+    assert plan.count("raw_towers.parquet") == 1 and plan.index("Join") < plan.index("Generate")
+
+
+def test_the_dashboard_scans_gold_once(plan_of, network):
+    assert plan_of(dashboard.summarise(materialise(network.gold))).count("FileScan") == 1
+
+
+def test_a_load_cuts_its_rows_and_its_report_from_one_parse(plan_of, network):
+    lines, report, _ = screen_files(network.feed("staged_lines"), GOLD, once_per_name=True)
+    assert not re.search("from_csv|staged_lines", plan_of(lines) + plan_of(report))
+
+
 def test_without_a_broadcast_the_hot_tower_is_split_among_tasks(spark, sample, plan_of, settings, as_if_large):
     # The limits for a skewed partition, scaled down to the sample.
     settings(
@@ -61,9 +91,9 @@ def test_without_a_broadcast_the_hot_tower_is_split_among_tasks(spark, sample, p
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    gold = Network(spark, sample).gold
-    gold.collect()
-    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(tower_id", plan_of(gold))
+    traffic = hourly_traffic(Network(spark, sample).calls)
+    traffic.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(tower_id", plan_of(traffic))
 
 
 def test_a_dashboard_choice_reaches_the_scan(plan_of, network):

@@ -52,10 +52,46 @@ def test_bronze_keeps_every_row_and_every_character(spark, awkward, query, feed,
 
 def test_a_line_break_in_a_value_does_not_become_a_record(spark, namespace, job):
     land(spark, job, [call("#1", cause='two\r\n"lines"'), call(None, *[None] * 7)])
-    assert stages.ingest_calls(namespace, Landing(job.landing_folder).calls, landed=2) == 2
+    assert stages.ingest(namespace, BRONZE_CALLS, Landing(job.landing_folder).calls, landed=2).size == 2
     assert rows_of(namespace.read(BRONZE_CALLS), "call_id", "end_cause") == [(None, None), ("#1", 'two  "lines"')]
 
 
+def test_files_are_read_by_their_own_headers_and_misfits_are_named(spark, namespace, settings, tmp_path, caplog):
+    settings({"spark.sql.files.maxPartitionBytes": "150"})
+    names, values = CALL_TEXT.names, ["c1", "S1", "TA", "soon", " 60", "NORMAL", "MO", "4G"]
+    files = {
+        "plain.csv": [names, *[values] * 9, [], names],
+        "reversed 100%.csv": [[], [name.upper() for name in names[::-1]], values[::-1]],
+        "wider.csv": [['"Note, a.b"', *names], ["x", *values]],
+        "short.csv": [names[1:], values[1:]],
+        "twice.csv": [[*names, "Tower_ID"], [*values, "TB"]],
+        "headless.csv": [values, names],
+    }
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{','.join(line)}\n" for line in lines))
+    with pytest.raises(stages.HeaderMismatch, match="refused in all: 3"):
+        stages.ingest(namespace, BRONZE_CALLS, str(folder))
+
+    bronze = stages.ingest(namespace, BRONZE_CALLS, str(folder), skip_refused=True).rows
+    assert rows_of(bronze, *names, "`note, a.b`") == [*[(*values, None)] * 10, (*values, "x"), (*names, None)]
+    assert bronze.select("_row_hash").distinct().count() == 2
+    assert "short.csv lacks ['call_id'] and repeats []" in caplog.text
+    assert "twice.csv lacks [] and repeats ['tower_id']" in caplog.text
+
+
+def test_the_daily_job_maps_swapped_columns_and_stops_at_a_foreign_header(spark, job):
+    land(spark, job, [])
+    delivered = Path(job.landing_folder, "calls", "delivered.csv")
+    header = "tower_id,subscriber_id,call_id,start_ts,duration_seconds,end_cause,direction,technology"
+    delivered.write_text(f"{header}\nTA,S1,c1,2025-01-01 09:00:00,60,NORMAL,MO,4G\n")
+    assert daily_rebuild(spark, job)["silver_calls"] == 1
+    delivered.write_text("h\nc1,S1,TA,2025-01-01 09:00:00,60,NORMAL,MO,4G\n")
+    with pytest.raises(stages.HeaderMismatch, match="delivered.csv"):
+        daily_rebuild(spark, job)
+
+
 def test_an_export_is_plain_csv_and_leaves_nothing_of_the_last(spark, namespace, job):
     row = ("T1", ' Silo "B", c:\\ ', None, "", 2, date(2025, 1, 1), 9, 3, None, None, 1, 0.5, 1e-5)
     namespace.overwrite(GOLD_TOWER_HOUR, frame(spark, [row] * 6, GOLD))

@@ -49,7 +49,7 @@ def test_scope_choices(spark, cities, towers, shown):
 
 def test_an_empty_scope_shows_only_zero_headlines(spark):
     labels = ["avg_utilisation_pct", "drop_rate_pct", "towers"]
-    assert rows_of(dashboard.panels(frame(spark, [], GOLD))) == [("kpi", label, 0, 0, 0.0) for label in labels]
+    assert rows_of(dashboard.panels(dashboard.summarise(frame(spark, [], GOLD)))) == [("kpi", label, 0, 0, 0.0) for label in labels]
 
 
 def test_a_profile_lists_fields_without_values(spark):

@@ -15,10 +15,10 @@ from callstrata.plans.tables import GOLD_TOWER_HOUR, SILVER_CALLS, SILVER_REJECT
 from callstrata.schemas import RAW_CALLS
 from callstrata.sources.tables import ensure_namespace
 from callstrata.streaming import live
-from callstrata.streaming.inbox import csv_call_stream, feed_stream
+from callstrata.streaming.inbox import csv_call_stream, feed_stream, replay_call_files, replayed_call_stream
 from callstrata.streaming.jobs import BRONZE_STREAM, start_bronze, start_silver
 from tests.awkward import awkward_feeds
-from tests.support import LANDED, arrow_table, assert_matches_sql, call, rows_of, run_sql, tower, towers_of
+from tests.support import LANDED, arrow_table, assert_matches_sql, call, data_files, rows_of, run_sql, tower, towers_of
 
 
 def deliver(namespace, inbox, calls, towers, followers):
@@ -101,3 +101,13 @@ def test_csv_files_reach_bronze_once_however_late(spark, namespace, tmp_path):
     (inbox / "old.csv").write_text("call_id\nc0\n")
     os.utime(inbox / "old.csv", (1e9, 1e9))
     assert ingested() == [("c0", None), ("c1", " a,b"), ("c1", " a,b")]
+
+
+def test_recorded_lines_arrive_as_one_csv_file_each_and_are_read_once(spark, namespace, awkward, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    list(replay_call_files(Network(spark, awkward).feed("call_lines"), inbox))
+    files = sorted((path.parent.parent.name, path.suffix) for path in data_files(inbox))
+    assert files == [(f"file={name}", ".csv") for name in ("a.csv", "b.csv", "early.csv")]
+    for _ in range(2):
+        start_bronze(namespace, bronze_from_feed(replayed_call_stream(spark, inbox, max_files=1))).awaitTermination()
+    assert_matches_sql(namespace.read(BRONZE_STREAM), awkward, "bronze_call_files")

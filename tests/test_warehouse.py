@@ -1,14 +1,19 @@
 """Typed loads from real files."""
 
 import gzip
+import os
 
 import pytest
 
+from callstrata.layers.network import Network
 from callstrata.plans.warehouse import LoadAborted, LoadCounts, Loader, publish
+from callstrata.plans.warehouse_history import QUARANTINE, history, merge_folder
+from callstrata.sources.csv_files import export_csv
 from callstrata.sources.files import Journal
 from callstrata.sources.staged import read_staged_lines
+from callstrata.sources.tables import Namespace
 from tests.awkward import GOOD_LINE, GOOD_LINES
-from tests.support import rows_of, stopping
+from tests.support import assert_matches_sql, data_files, rows_of, stopping
 
 
 @pytest.fixture
@@ -75,3 +80,27 @@ def test_publishing_again_gives_the_same_figures(spark, namespace, stage, tmp_pa
     for _ in range(2):
         assert publish(spark, Loader(namespace).rows(), *target).first() == (1, 4, 1, 25.0, 1, 0, 1, 0)
     assert spark.table(f"{target[0]}.worst_hour").first().tower_id == "T1"
+
+
+@pytest.mark.parametrize(("files", "written"), [(1, 1), (None, 3)])
+def test_the_loader_takes_an_export_in_one_file_or_many_once(spark, namespace, awkward, stage, files, written):
+    rows = export_csv(Network(spark, awkward).gold.repartition(3), str(stage), files)
+    assert len(data_files(stage)) == written
+    assert [Loader(namespace).load_folder(str(stage)) for _ in range(2)] == [LoadCounts(written, rows), LoadCounts()]
+    assert_matches_sql(Loader(namespace).rows(), awkward, "export_gold_csv")
+
+
+def test_the_history_keeps_the_latest_upload_whatever_the_order_and_after_a_stop(namespace, stage, caplog):
+    def upload_at(second, name, calls, *other_lines):
+        upload(stage, name, [GOOD_LINE.replace(",4,", f",{calls},"), *other_lines])
+        os.utime(stage / name, (second, second))
+
+    upload_at(2, "newer.csv", 20, GOOD_LINE.replace("T1", ""))
+    upload_at(3, "broken.csv", 30, "oops")
+    with stopping(Namespace, "append", after=1):
+        merge_folder(namespace, str(stage))
+    assert merge_folder(namespace, str(stage)) == LoadCounts(1, 2, 1) and "broken.csv (line 3)" in caplog.text
+    upload_at(1, "older.csv", 10, GOOD_LINE.replace("T1", "T2"))
+    assert [merge_folder(namespace, str(stage)) for _ in range(2)] == [LoadCounts(1, 2), LoadCounts()]
+    assert rows_of(history(namespace), "tower_id", "calls", "upload_id") == [("T1", 20, 2000), ("T2", 4, 1000)]
+    assert rows_of(namespace.read(QUARANTINE), "file_name", "line_no") == [("newer.csv", 3)]
