@@ -111,7 +111,7 @@ def _changes(chance: random.Random) -> list[tuple]:
         tower = chance.choice([*["BS000001"] * 3, "BS000003", "BS000007", "BS000050", "BS000060", None])
         offset = timedelta(microseconds=chance.choice([0, 0, 1, 1_800_000_000]))
         moment = FIRST_DAY + timedelta(days=chance.choice([1, 5, 10]), hours=chance.choice([2, 9])) + offset
-        capacity = chance.choice(["4", "4", " 04", "0", "tbd", None])
+        capacity = chance.choice(["4", "4", " 04", "7", "7", "0", "tbd", None])
         city = chance.choice(["Arvenmoor", "Arvenmoor", None])
         changes.append((change_id, tower, None, city, None, capacity, None, moment))
     return changes + changes[::9]
