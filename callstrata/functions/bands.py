@@ -22,6 +22,6 @@ def hour_band(hour: ColumnLike = "hour_of_day", bands: Bands = BANDS) -> Column:
 
 
 def tower_tier(capacity: ColumnLike = "capacity_channels", tiers: Tiers = TIERS) -> Column:
-    """The highest of ``tiers`` that the capacity reaches. Any other tower, also one of unknown capacity, is ``small``."""
+    """The highest of ``tiers`` that the capacity reaches. Any other tower, also an unrated one, is ``small``."""
     highest_first = sorted(tiers, key=tiers.get, reverse=True)
     return F.coalesce(*[F.when(column(capacity) >= tiers[tier], tier) for tier in highest_first], F.lit("small"))

@@ -48,7 +48,8 @@ def unusual_tower_days(calls: DataFrame, threshold: float = UNUSUAL_SCORE) -> Da
     normal["traffic"] = F.coalesce(F.median(_in_service(signals["traffic"][0])).over(like_days), normal["traffic"])
     by_chance = {f"{name}_z": (value - normal[name]) * precision for name, (value, precision) in signals.items()}
     by_habit = {
-        z: F.col(z) / F.greatest(_MAD_TO_SD * F.median(_in_service(F.abs(z))).over(tower), F.lit(1.0)) for z in by_chance
+        z: F.col(z) / F.greatest(_MAD_TO_SD * F.median(_in_service(F.abs(z))).over(tower), F.lit(1.0))
+        for z in by_chance
     }
     deviations = days.withColumns(by_chance).withColumns(by_habit).fillna(0.0, list(by_habit))
 
@@ -86,7 +87,8 @@ def _tower_days(calls: DataFrame) -> DataFrame:
         )
     )
     dates, network = materialise_measured(
-        active.groupBy("call_date").agg(F.sum("calls").alias("calls")), typical=F.percentile("calls", 0.5, F.col("calls"))
+        active.groupBy("call_date").agg(F.sum("calls").alias("calls")),
+        typical=F.percentile("calls", 0.5, F.col("calls")),
     )
     ordinary = dates.where(F.col("calls") >= MIN_SHARE_OF_TYPICAL_DAY * (network["typical"] or 0))
     last_day = F.lit(date_span(ordinary)[1]).cast("date")

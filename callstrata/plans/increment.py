@@ -30,7 +30,9 @@ def daily_increment(
     released = 0 if tower_changes is None else change_towers(namespace, tower_changes).valid
     namespace.recover(SILVER_TOWERS)
     towers = namespace.read_built(SILVER_TOWERS)
-    merged = merge_delivery(namespace, read_delivery(namespace, delivery_folder), towers).valid if delivery_folder else 0
+    merged = 0
+    if delivery_folder:
+        merged = merge_delivery(namespace, read_delivery(namespace, delivery_folder), towers).valid
     refresh_gold(namespace, towers)
     return {"released": released, "merged": merged, "exported": stages.export_gold(namespace, export_folder)}
 
@@ -43,9 +45,10 @@ def read_delivery(namespace: Namespace, folder: str) -> DataFrame:
 
 
 def change_towers(namespace: Namespace, tower_changes: DataFrame) -> SilverCounts:
-    """Keep raw change records in bronze, apply them to silver towers, and release the calls of newly registered ones."""
+    """Keep raw change records in bronze, apply them to silver towers, and release the calls of new towers."""
     namespace.require(SILVER_TOWERS)
-    namespace.append(BRONZE_TOWER_CHANGES, not_matching(tower_changes, namespace.read(BRONZE_TOWER_CHANGES), ["change_id"]))
+    new_changes = not_matching(tower_changes, namespace.read(BRONZE_TOWER_CHANGES), ["change_id"])
+    namespace.append(BRONZE_TOWER_CHANGES, new_changes)
     namespace.update(SILVER_TOWERS, lambda towers: stages.with_kept_changes(namespace, towers))
     return recover_rejected_calls(namespace, namespace.read(SILVER_TOWERS))
 
@@ -56,6 +59,7 @@ def replace_register(namespace: Namespace, bronze_towers: DataFrame) -> SilverCo
     A register that drops a tower is refused, since only a rebuild can take that tower's calls out of silver.
     """
     listed = bronze_towers.select("tower_id").union(namespace.read(BRONZE_TOWER_CHANGES).select("tower_id"))
-    require_count("towers missing from the register", not_matching(namespace.read(SILVER_TOWERS), listed, ["tower_id"]).count(), 0)
+    dropped = not_matching(namespace.read(SILVER_TOWERS), listed, ["tower_id"])
+    require_count("towers missing from the register", dropped.count(), 0)
     stages.build_silver_towers(namespace, bronze_towers)
     return recover_rejected_calls(namespace, namespace.read(SILVER_TOWERS))

@@ -11,10 +11,11 @@ from callstrata.layers import register as register_layer
 from callstrata.layers.gold import TOWER_ATTRIBUTES
 from callstrata.layers.network import Network
 from callstrata.layers.silver import list_rejects
-from callstrata.plans import dashboard, increment, merge, rebuild, register, stages, tables, warehouse, warehouse_history
+from callstrata.plans import dashboard, increment, merge, rebuild, register, stages, tables, warehouse
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.silver_store import committed
 from callstrata.plans.stages import Landing
+from callstrata.plans.warehouse_history import merge_lines, sync_warehouse, tower_hours
 from callstrata.reports.dashboard import Choice
 from callstrata.reports.estimates import daily_reach_sketches, subscriber_reach
 from callstrata.sources.csv_files import read_export
@@ -53,9 +54,9 @@ def daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.build_silver_towers(namespace, network.feed("raw_towers"))
     merge.merge_delivery(namespace, network.bronze_calls, network.towers)
     refresh_gold(namespace, network.towers)
-    traffic, tower = F.struct("calls", "dropped_calls", "peak_concurrent", "avg_duration_seconds"), F.struct(*TOWER_ATTRIBUTES)
-    before = namespace.read(tables.GOLD_TOWER_HOUR).select(*schemas.TOWER_HOUR, traffic.alias("traffic"), tower.alias("tower"))
-    before = materialise(before)
+    traffic = F.struct("calls", "dropped_calls", "peak_concurrent", "avg_duration_seconds").alias("traffic")
+    tower = F.struct(*TOWER_ATTRIBUTES).alias("tower")
+    before = materialise(namespace.read(tables.GOLD_TOWER_HOUR).select(*schemas.TOWER_HOUR, traffic, tower))
 
     export = f"{scratch_folder(spark, 'export')}/gold"
     increment.daily_increment(namespace, feed_path(data_dir, "call_lines"), network.feed("tower_changes"), export)
@@ -166,9 +167,9 @@ def warehouse_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged files and then an export of gold into one table with a single row per tower-hour."""
     namespace = _with_gold(Network(spark, data_dir))
-    warehouse_history.merge_lines(namespace, read_feed(spark, data_dir, "staged_lines"))
-    warehouse_history.sync_warehouse(namespace, scratch_folder(spark, "staging"))
-    return warehouse_history.history(namespace)
+    merge_lines(namespace, read_feed(spark, data_dir, "staged_lines"))
+    sync_warehouse(namespace, scratch_folder(spark, "staging"))
+    return tower_hours(namespace)
 
 
 def warehouse_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

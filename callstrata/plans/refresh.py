@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from callstrata.functions.rates import total
 from callstrata.layers.checks import require_count
-from callstrata.layers.gold import TOWER_ATTRIBUTES, add_utilisation, attach_tower, bucket_by_start_hour, gold_tower_hour
+from callstrata.layers.gold import (
+    TOWER_ATTRIBUTES,
+    add_utilisation,
+    attach_tower,
+    bucket_by_start_hour,
+    gold_tower_hour,
+)
 from callstrata.operators.joins import lookup, matching
 from callstrata.plans.silver_store import changes_since, committed, settled_state
 from callstrata.plans.tables import GOLD_TOWER_HOUR
@@ -106,7 +112,7 @@ def refresh_gold(namespace: Namespace, towers: DataFrame) -> None:
 
 
 def _follow_register(namespace: Namespace, towers: DataFrame) -> None:
-    """Attach the towers anew on the dates where gold disagrees with them. An unchanged register costs no scan of gold."""
+    """Attach the towers anew on the dates where gold disagrees with them. An unchanged register costs no scan."""
     attributes, journal = F.struct(*TOWER_ATTRIBUTES), namespace.journal("gold_register")
     fingerprint = towers.agg(F.bit_xor(F.xxhash64("tower_id", F.to_json(attributes)))).first()[0]
     register = {"fingerprint": fingerprint, "rebuilt_in": settled_state(namespace).rebuilt_in}
@@ -114,7 +120,8 @@ def _follow_register(namespace: Namespace, towers: DataFrame) -> None:
         return
     if (version := namespace.recover(GOLD_TOWER_HOUR)) is not None:
         journal.append()
-        compared = lookup(namespace.read(GOLD_TOWER_HOUR), towers.select("tower_id", attributes.alias("now")), "tower_id")
+        current = towers.select("tower_id", attributes.alias("now"))
+        compared = lookup(namespace.read(GOLD_TOWER_HOUR), current, "tower_id")
         if dates := compared.where(attributes != F.col("now")).agg(F.collect_set("call_date")).first()[0]:
             namespace.update(
                 GOLD_TOWER_HOUR,
@@ -129,7 +136,7 @@ def _check_changed_dates(namespace: Namespace) -> None:
     """Require gold's calls to equal silver's on the dates that have changed since they last did."""
     state, journal = settled_state(namespace), namespace.journal("gold_checks")
     checked = journal.last().get("batch", 0)
-    unchecked = F.lit(True) if checked < state.rebuilt_in else F.col("call_date").isin(state.dates_changed_since(checked))
+    unchecked = F.col("call_date").isin(state.dates_changed_since(checked)) | F.lit(checked < state.rebuilt_in)
     gold_calls = namespace.read(GOLD_TOWER_HOUR).where(unchecked).agg(total("calls")).first()[0]
     require_count(f"calls in {GOLD_TOWER_HOUR.name}", gold_calls, committed(namespace).where(unchecked).count())
     journal.append(batch=state.batch)

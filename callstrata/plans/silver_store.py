@@ -99,7 +99,8 @@ def add_batch(namespace: Namespace, screened: DataFrame, replaced: DataFrame | N
         outgoing, withdrawn = namespace.prepare(SILVER_WITHDRAWN, outgoing)
         dates += outgoing.agg(F.collect_set("call_date")).first()[0]
     last_change = {**state.last_change, **{day.isoformat(): batch for day in dates}}
-    _save_state(namespace, SilverState(batch, state.rebuilt_in, last_change, publishing=True, withdrawing=withdrawn > 0))
+    begun = replace(state, batch=batch, last_change=last_change, publishing=True, withdrawing=withdrawn > 0)
+    _save_state(namespace, begun)
     settled_state(namespace)
     return SilverCounts(batch, valid, added.size - valid, rejects.size, withdrawn)
 
@@ -127,7 +128,8 @@ def _as_stored(screened: DataFrame, batch: int) -> tuple[DataFrame, Observation]
     """
     is_valid, verdicts = F.col("is_valid"), Observation()
     raw_text = {name: F.when(~is_valid, F.col(name)) for name in ("start_ts", "duration_seconds", "end_cause")}
-    dated = screened.withColumns({"call_date": F.when(is_valid, F.to_date("start_time")), BATCH: F.lit(batch), **raw_text})
+    call_date = F.when(is_valid, F.to_date("start_time"))
+    dated = screened.withColumns({"call_date": call_date, BATCH: F.lit(batch), **raw_text})
     gathered = dated.select(*SCREENED_CALLS.schema.names).hint("rebalance", "call_date")
     measures = F.count_if(is_valid).alias("valid"), F.collect_set("call_date").alias("dates")
     return gathered.observe(verdicts, *measures), verdicts

@@ -36,7 +36,7 @@ def sync_warehouse(namespace: Namespace, staging_folder: str) -> dict[str, LoadC
     return {"uploads": uploads, "export": merge_folder(namespace, f"{staging_folder}/export", is_export=True)}
 
 
-def history(namespace: Namespace) -> DataFrame:
+def tower_hours(namespace: Namespace) -> DataFrame:
     """The gold columns of every tower-hour, with the ``upload_id`` that they came from; null for the export."""
     upload = F.when(~F.col("is_export"), F.col("upload_id"))
     return namespace.read(HISTORY).select(*GOLD.names, upload.alias("upload_id"))
@@ -45,7 +45,8 @@ def history(namespace: Namespace) -> DataFrame:
 @short_lived_steps()
 def merge_folder(namespace: Namespace, folder: str, is_export: bool = False) -> LoadCounts:
     """Merge a folder's files, but for those that the log shows with the same name and modification time."""
-    files = list_files(namespace.spark, folder).where(is_loadable()).withColumn("upload_id", F.unix_millis("modificationTime"))
+    files = list_files(namespace.spark, folder).where(is_loadable())
+    files = files.withColumn("upload_id", F.unix_millis("modificationTime"))
     paths = [file.path for file in not_matching(files, namespace.read(LOAD_LOG), FILE).select("path").collect()]
     return merge_lines(namespace, read_staged_lines(namespace.spark, paths), is_export) if paths else LoadCounts()
 

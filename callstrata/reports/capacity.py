@@ -55,10 +55,12 @@ def capacity_change_effect(calls: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _period_bounds(history: DataFrame) -> DataFrame:
-    """By ``ordinal``, the instants ``at`` which each tower's periods of one capacity begin, and then the end of time."""
+    """By ``ordinal``, the instants ``at`` which each tower's periods of one capacity begin, then the end of time."""
     capacity = F.struct("capacity_channels")
     compared = with_previous(history, ["tower_id"], ["version"], {"before": capacity})
     begins = F.coalesce("valid_from", F.expr(_BEGINNING)).alias("at")
-    starts = compared.where(~capacity.eqNullSafe(F.col("before"))).select("tower_id", "version", "capacity_channels", begins)
+    altered = compared.where(~capacity.eqNullSafe(F.col("before")))
+    starts = altered.select("tower_id", "version", "capacity_channels", begins)
     ends = compared.where(F.col("valid_to").isNull()).select("tower_id", F.expr(_END).alias("at"))
-    return group_ordinal(starts.unionByName(ends, allowMissingColumns=True), ["tower_id"], [F.asc_nulls_last("version")])
+    bounds = starts.unionByName(ends, allowMissingColumns=True)
+    return group_ordinal(bounds, ["tower_id"], [F.asc_nulls_last("version")])

@@ -95,9 +95,10 @@ def preview(scope: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def explore(gold: DataFrame, cities: Choice = None, towers: Choice = None, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The data explorer: the ``panel`` of the towers on offer and that of the first ``n`` chosen rows, by ``position``."""
-    on_offer = global_ordinal(filter_scope(gold, cities).select("tower_id", "city").distinct(), ["tower_id"], "position")
-    first_rows = top_rows(filter_scope(gold, cities, towers), TOWER_HOUR, n).select(F.lit("preview").alias("panel"), "*")
+    """The explorer: a ``panel`` of the towers on offer and one of the first ``n`` chosen rows, by ``position``."""
+    on_offer = global_ordinal(filter_choices(gold, cities), ["tower_id"], "position")
+    first_rows = top_rows(filter_scope(gold, cities, towers), TOWER_HOUR, n)
+    first_rows = first_rows.select(F.lit("preview").alias("panel"), "*")
     both = first_rows.unionByName(on_offer.withColumn("panel", F.lit("towers")), allowMissingColumns=True)
     return both.withColumn("position", F.col("position").cast("int"))
 
@@ -112,14 +113,15 @@ def summarise(scope: DataFrame) -> DataFrame:
     }
     keys = ["hour_of_day", "peak_concurrent", "tower_id", "city"]
     level = F.when(F.grouping("hour_of_day") == 0, "hour").when(F.grouping("tower_id") == 0, "tower").otherwise("peak")
-    cells = scope.groupingSets([["hour_of_day"], ["peak_concurrent"], ["tower_id", "city", "call_date"]], *keys, "call_date")
+    groupings = [["hour_of_day"], ["peak_concurrent"], ["tower_id", "city", "call_date"]]
+    cells = scope.groupingSets(groupings, *keys, "call_date")
     cells = cells.agg(level.alias("level"), *[value.alias(name) for name, value in sums.items()])
     bad_days = F.count_if(breaches("dropped_calls")).alias("days_above_5_pct")
     return cells.groupBy("level", *keys).agg(*[F.sum(name).alias(name) for name in sums], bad_days)
 
 
 def panels(summary: DataFrame) -> DataFrame:
-    """The whole dashboard, from a stored ``summarise``, as rows of ``panel``, ``label``, ``calls``, ``drops``, ``figure``."""
+    """The dashboard of a stored summary, as rows of ``panel``, ``label``, ``calls``, ``drops`` and ``figure``."""
     hours, peaks, towers = (summary.where(F.col("level") == level) for level in ("hour", "peak", "tower"))
     headline = {
         "drop_rate_pct": percent(total("dropped_calls"), total("calls")),

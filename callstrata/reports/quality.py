@@ -122,7 +122,8 @@ def sequence_gaps(raw_calls: DataFrame) -> DataFrame:
     """
     collector, digits = (F.regexp_extract("call_id", _NUMBERED_ID, group) for group in (1, 2))
     numbered = raw_calls.groupBy(ascii_lower(collector).alias("collector"), digits.try_cast("long").alias("number"))
-    firsts = numbered.agg(F.min(F.struct("ingested_at", "source_file"))["source_file"].alias("file")).dropna(subset="number")
+    first_file = F.min(F.struct("ingested_at", "source_file"))["source_file"]
+    firsts = numbered.agg(first_file.alias("file")).dropna(subset="number")
 
     number = F.col("number")
     blocks = firsts.withColumn("block", number - number % NUMBERS_PER_WINDOW)

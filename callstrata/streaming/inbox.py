@@ -36,7 +36,8 @@ def csv_call_stream(
     A file's modification time, on the clock of the network's ``zone``, is its arrival time. With ``check_headers``,
     a file whose header differs from the eight field names stops the stream.
     """
-    text = _reader(spark, CALL_TEXT, max_files).options(**DIALECT).csv(inbox, header=True, enforceSchema=not check_headers)
+    reader = _reader(spark, CALL_TEXT, max_files).options(**DIALECT)
+    text = reader.csv(inbox, header=True, enforceSchema=not check_headers)
     arrival = on_wall_clock("_metadata.file_modification_time", zone)
     return text.withColumns({"source_file": F.col("_metadata.file_path"), "ingested_at": arrival})
 

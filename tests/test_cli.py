@@ -106,7 +106,8 @@ def test_a_rebuild_keeps_what_was_streamed_merged_and_changed(deployed):
     deployed.run("stream {tables} --inbox {folder}/inbox")
     deployed.write("delivery/new.csv", CALL_TEXT, call("merged", "TB"))
     pq.write_table(arrow_table([(1, *tower("TB"), datetime(2025, 1, 1))], TOWER_CHANGES), deployed.folder / "changes")
-    deployed.run("increment {tables} --calls {folder}/delivery --tower-changes {folder}/changes --export {folder}/export")
+    inputs = "--calls {folder}/delivery --tower-changes {folder}/changes"
+    deployed.run("increment {tables} --export {folder}/export " + inputs)
     gold = deployed.table("gold_tower_hour")
 
     deployed.run(REBUILD)

@@ -121,7 +121,8 @@ def test_merges_wait_for_an_unfinished_rebuild_and_gold_is_then_built_anew(spark
 
 
 def test_a_refresh_stops_until_a_changed_date_adds_up_again(spark, stored, towers):
-    stored.update(GOLD_TOWER_HOUR, lambda gold: gold.where("call_date < '2025'"), version=stored.recover(GOLD_TOWER_HOUR))
+    version = stored.recover(GOLD_TOWER_HOUR)
+    stored.update(GOLD_TOWER_HOUR, lambda gold: gold.where("call_date < '2025'"), version=version)
     merge_delivery(stored, bronze_of(spark, [call("next", start="2025-01-01 10:00:00")]), towers)
     for _ in range(2):
         with pytest.raises(CountMismatch, match="found 1, expected 2"):
@@ -137,7 +138,7 @@ def test_readers_never_see_part_of_a_batch(spark, stored, rebuilt, towers):
     assert_equals_rebuild(stored, rebuilt, towers)
 
 
-def test_many_merges_leave_few_folders_and_files_and_still_know_every_id(spark, namespace, towers, settings, monkeypatch):
+def test_many_merges_leave_few_files_and_still_know_every_id(spark, namespace, towers, settings, monkeypatch):
     monkeypatch.setattr("callstrata.sources.files.SPARE_FILES", 2)
     settings({"spark.sql.shuffle.partitions": "2"})
     for number in range(7):

@@ -176,7 +176,8 @@ def test_bands_and_tiers_of_stand_in_calls_are_the_callers(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "subfolder", "fields"), [(stand_in_towers, "towers", TOWER_TEXT), (inject_call_faults, "calls", CALL_TEXT)]
+    ("query", "subfolder", "fields"),
+    [(stand_in_towers, "towers", TOWER_TEXT), (inject_call_faults, "calls", CALL_TEXT)],
 )
 def test_stand_in_rows_are_landed_as_they_are_returned(spark, awkward, tmp_path, query, subfolder, fields):
     returned = rows_of(stringify(query(spark, awkward, str(tmp_path))).replace("", None), *fields.names)

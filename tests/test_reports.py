@@ -1,18 +1,12 @@
 """Thresholds, ties, order and empty input of the reports."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
 import pytest
 
 from callstrata.reports import dashboard, load, quality, reliability, subscribers
 from callstrata.schemas import GOLD
-from tests.support import call, frame, rows_of, silver_of, tower, towers_of
-
-
-def hour(tower_id, calls, drops, day=0, hour_of_day=9, city="North", peak=1):
-    """A gold row."""
-    when = date(2025, 1, 1) + timedelta(day)
-    return tower_id, "Site", city, "D1", 2, when, hour_of_day, calls, drops, drops / calls, peak, peak / 2, 60.0
+from tests.support import call, frame, hour, rows_of, silver_of, tower, towers_of
 
 
 def test_watchlist_needs_over_five_percent_on_over_ten_days(spark):
@@ -47,9 +41,18 @@ def test_scope_choices(spark, cities, towers, shown):
     assert rows_of(dashboard.filter_scope(gold, cities, towers), "tower_id") == [(tower_id,) for tower_id in shown]
 
 
+def test_the_filter_lists_are_in_code_point_order(spark):
+    places = {"T9": "Ähm", "t1": "North", "T10": "east", "T2": "North", "T5": "Bay", "T0": None}
+    gold = frame(spark, [hour(tower_id, 1, 0, city=city) for tower_id, city in places.items()], GOLD).repartition(3)
+    assert [row.city for row in dashboard.list_cities(gold).collect()] == ["Bay", "North", "east", "Ähm"]
+    assert [row.tower_id for row in dashboard.list_towers(gold).collect()] == ["T10", "T2", "T5", "T9", "t1"]
+    assert [row.tower_id for row in dashboard.filter_choices(gold).collect()] == ["T5", "T2", "t1", "T10", "T9"]
+
+
 def test_an_empty_scope_shows_only_zero_headlines(spark):
     labels = ["avg_utilisation_pct", "drop_rate_pct", "towers"]
-    assert rows_of(dashboard.panels(dashboard.summarise(frame(spark, [], GOLD)))) == [("kpi", label, 0, 0, 0.0) for label in labels]
+    panels = dashboard.panels(dashboard.summarise(frame(spark, [], GOLD)))
+    assert rows_of(panels) == [("kpi", label, 0, 0, 0.0) for label in labels]
 
 
 def test_a_profile_lists_fields_without_values(spark):

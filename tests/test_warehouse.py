@@ -7,7 +7,7 @@ import pytest
 
 from callstrata.layers.network import Network
 from callstrata.plans.warehouse import LoadAborted, LoadCounts, Loader, publish
-from callstrata.plans.warehouse_history import QUARANTINE, history, merge_folder
+from callstrata.plans.warehouse_history import QUARANTINE, merge_folder, tower_hours
 from callstrata.sources.csv_files import export_csv
 from callstrata.sources.files import Journal
 from callstrata.sources.staged import read_staged_lines
@@ -102,5 +102,5 @@ def test_the_history_keeps_the_latest_upload_whatever_the_order_and_after_a_stop
     assert merge_folder(namespace, str(stage)) == LoadCounts(1, 2, 1) and "broken.csv (line 3)" in caplog.text
     upload_at(1, "older.csv", 10, GOOD_LINE.replace("T1", "T2"))
     assert [merge_folder(namespace, str(stage)) for _ in range(2)] == [LoadCounts(1, 2), LoadCounts()]
-    assert rows_of(history(namespace), "tower_id", "calls", "upload_id") == [("T1", 20, 2000), ("T2", 4, 1000)]
+    assert rows_of(tower_hours(namespace), "tower_id", "calls", "upload_id") == [("T1", 20, 2000), ("T2", 4, 1000)]
     assert rows_of(namespace.read(QUARANTINE), "file_name", "line_no") == [("newer.csv", 3)]
