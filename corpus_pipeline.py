@@ -1,8 +1,11 @@
 """From raw documents to shards of training blocks: filter, deduplicate, decontaminate and mix.
 
-Every stage takes a session, the documents that the stage before it kept, and the data folder.
+Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
+keep the documents' columns, further ones included. Texts of any length are read whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from callstrata.llm.minhash import drop_near_duplicates
 from callstrata.llm.mixing import Recipe, mix_blocks
 from callstrata.llm.queries import rotating_weights
 from callstrata.llm.repeats import remove_repeats
+from callstrata.session import build_session
 from callstrata.sources.scratch import keeps_only_result
 
 
@@ -25,7 +29,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike. From here on, ids are unique."""
+    """Keep the document with the smallest id of each group whose five-word shingles are 80% alike.
+
+    In this stage and the later ones, a row without an id goes, one row stands for a repeated id, and a null or empty
+    text matches nothing.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
@@ -60,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the documents and benchmark tables")
+    parser.add_argument("output", help="new folder for the blocks")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
