@@ -54,7 +54,7 @@ class Rules:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """One row per document: ``doc_id``, ``contaminated``, ``reparameterised``, ``item_ids`` and their best ``coverage``.
+    """One row per document: ``doc_id``, ``contaminated``, ``reparameterised``, ``item_ids`` and best ``coverage``.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing do not matter, except that a capitalised
     word reads as a name. ``reparameterised`` says that some item is there with other values. Null and empty texts
@@ -99,7 +99,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     # Only hashes take part in the pass over all documents. The few with a hit are then read again for their tokens.
     docs = docs.select("doc_id", "text")
     hashes = _windows(_templates(docs), rules.window).select("doc_id", "hash")
-    suspects = materialise(join_null_safe(hashes, index.select("hash"), ["hash"], "left_semi").select("doc_id").distinct())
+    matched = join_null_safe(hashes, index.select("hash"), ["hash"], "left_semi")
+    suspects = materialise(matched.select("doc_id").distinct())
     windows = _windows(_templates(docs.join(suspects, "doc_id")), rules.window)
     words = F.slice("words", F.col("place") + 1, rules.window)
     hits = join_null_safe(windows.select("doc_id", "hash", "place", words.alias("words")), index, ["hash"])

@@ -26,7 +26,8 @@ def _gnu(family: str, title: str) -> Licence:
 
 
 def _creative_commons(code: str, terms: str) -> Licence:
-    return Licence(f"CC-{code}", (f"CC {code} 4.0", f"CC {code} 3.0", f"CC {code} license", f"Creative Commons {terms}"))
+    names = f"CC {code} 4.0", f"CC {code} 3.0", f"CC {code} license", f"Creative Commons {terms}"
+    return Licence(f"CC-{code}", names)
 
 
 # The public names of common licences, and the sentences by which their standard notices are known.
@@ -36,8 +37,8 @@ LICENCES = (
         ("MIT License", "Expat License"),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
          "documentation files (the Software), to deal in the Software without restriction",
-         "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
-         "of the Software",
+         "The above copyright notice and this permission notice shall be included in all copies or substantial "
+         "portions of the Software",
          "SPDX-License-Identifier: MIT"),
     ),
     Licence(
@@ -58,8 +59,8 @@ LICENCES = (
     Licence(
         "ISC",
         ("ISC License",),
-        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-         "granted",
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+         "hereby granted",
          "SPDX-License-Identifier: ISC"),
     ),
     _gnu("GPL", "General Public License"),
@@ -112,7 +113,8 @@ PROSE = (
     "This program is part of a project that was published by a foundation", "See the documentation for the source code",
     "Use of the pool is subject to the following terms and conditions", "Nobody may fish here without a license",
     "Install Apache on BSD, or any other server, from the list above", "The file was written by a person at work",
-    "Thanks to everyone who sent in reports and fixes", "Copyright 2019 Example Press", "Copyright (c) 2021 The Authors",
+    "Thanks to everyone who sent in reports and fixes", "Copyright 2019 Example Press",
+    "Copyright (c) 2021 The Authors",
 )
 
 

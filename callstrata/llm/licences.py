@@ -26,7 +26,7 @@ _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Calibrated ``biases`` and n-gram ``weights`` for the ``families``, and each one's ``templates`` as n-gram sets."""
+    """Calibrated ``biases`` and n-gram ``weights`` for the ``families``, and their ``templates`` as n-gram sets."""
 
     families: Sequence[str]
     biases: Sequence[float]
@@ -62,11 +62,12 @@ def train_licence_model(
     weights, biases = fit_softmax(*part(held_out=False), len(families))
     rows, classes = part(held_out=True)
     temperature, offsets = calibrate(rows.times(weights) + biases, classes, families.index(UNKNOWN))
+    weighted = {gram: (weights[n] / temperature).tolist() for gram, n in numbers.items() if weights[n].any()}
     unweighted = {gram: [0.0] * len(families) for grams, _ in templates for gram in grams}
     return LicenceModel(
         families=families,
         biases=(biases / temperature + offsets).tolist(),
-        weights=unweighted | {gram: (weights[n] / temperature).tolist() for gram, n in numbers.items() if weights[n].any()},
+        weights=unweighted | weighted,
         templates={name: [grams for grams, family in templates if family == name] for name in families},
     )
 
@@ -95,7 +96,8 @@ def classify_paragraphs(
     likely = summed.withColumns({"family": family, "probability": probability}).where(F.col("family") != UNKNOWN)
 
     shares = F.transform("templates", lambda grams: F.size(F.array_intersect(grams, "grams")) / F.size(grams))
-    compared = likely.join(F.broadcast(templates), "family").withColumn("overlap", F.coalesce(F.array_max(shares), F.lit(0.0)))
+    overlap = F.coalesce(F.array_max(shares), F.lit(0.0))
+    compared = likely.join(F.broadcast(templates), "family").withColumn("overlap", overlap)
     confirmed = (F.col("probability") >= min_probability) & (F.col("overlap") >= min_overlap)
     return compared.select("doc_id", "paragraph", "family", "probability", "overlap", confirmed.alias("confirmed"))
 
@@ -120,13 +122,15 @@ def scan_licences(docs: DataFrame, model: LicenceModel, **thresholds: float) ->
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    one_spelling = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(one_spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _grams(texts: DataFrame) -> DataFrame:
     """Replace ``text`` with a row for each ``gram``: every word, and every pair of neighbouring words."""
     kept = [name for name in texts.columns if name != "text"]
-    words = texts.withColumn("words", _words(F.col("text"))).select("*", F.posexplode_outer("words").alias("place", "word"))
+    split = texts.withColumn("words", _words(F.col("text")))
+    words = split.select("*", F.posexplode_outer("words").alias("place", "word"))
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
     return words.select(*kept, F.explode(F.array("word", pair)).alias("gram"))
 
@@ -135,4 +139,6 @@ def _gram_sets(labelled: DataFrame) -> list[tuple[list[str], str]]:
     """The telling n-grams and the family of each distinct text of a bounded table, in a fixed pseudorandom order."""
     grams = _grams(labelled.withColumn("example", F.xxhash64("text"))).groupBy("example", "family")
     rows = sorted(grams.agg(F.sort_array(F.collect_set("gram"))).collect())
-    return [([gram for gram in grams if not FUNCTION_WORDS.issuperset(gram.split())], family) for _, family, grams in rows]
+    return [
+        ([gram for gram in grams if not FUNCTION_WORDS.issuperset(gram.split())], family) for _, family, grams in rows
+    ]

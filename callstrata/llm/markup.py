@@ -33,7 +33,9 @@ FURNITURE_WORDS = frozenset(
 )
 
 _TOKEN = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""  # a tag and its attributes
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))"  # a comment
+    r"|<[!?/][^>]*+>?",  # a declaration or the like
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -45,7 +47,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Subtree(NamedTuple):
-    """A block element: the hash of its tags and text, the page's blocks that it holds, and whether it is running text."""
+    """A block element: the hash of its tags and text, the blocks that it holds, and whether it is running text."""
 
     digest: int
     blocks: range
@@ -63,7 +65,7 @@ class Outline:
     furniture: list[range] = field(default_factory=list)
 
     def content(self) -> list[int]:
-        """The blocks that the markup alone leaves: those of the article, else of the main part, else all but furniture."""
+        """The blocks that markup alone leaves: those of the article or main part, or else all but furniture."""
         for blocks in (self.article & self.main, self.main, self.article, set(range(len(self.blocks)))):
             if left := blocks.difference(*self.furniture):
                 return sorted(left)
@@ -162,7 +164,8 @@ class _Reader:
 
     def _close_innermost(self) -> None:
         element, outline = self._stack[-1], self.outline
-        if element.tag not in INLINE or element.part in ("article", "main") or element.first_block < len(outline.blocks):
+        spans_blocks = element.first_block < len(outline.blocks)
+        if element.tag not in INLINE or element.part in ("article", "main") or spans_blocks:
             self._end_block()
         elif element.part == "furniture":
             del self._text[element.first_text :]
@@ -173,8 +176,9 @@ class _Reader:
             digest, parent = xxhash.xxh3_64_digest(b"".join([*element.digests, element.tag.encode()])), self._stack[-1]
             blocks = range(element.first_block, len(outline.blocks))
             outline.subtrees.append(Subtree(int.from_bytes(digest, signed=True), blocks, element.tag in PROSE))
-            # Whatever it is called, an element around the main part is the page's frame, as is a form around the article.
-            if element.part == "furniture" and not (element.holds_main or element.tag == "form" and element.holds_article):
+            # Whatever its name, an element around the main part frames the page, as does a form around the article.
+            is_frame = element.holds_main or (element.tag == "form" and element.holds_article)
+            if element.part == "furniture" and not is_frame:
                 while outline.furniture and outline.furniture[-1].start in blocks:
                     outline.furniture.pop()
                 outline.furniture.append(blocks)

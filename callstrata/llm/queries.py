@@ -91,3 +91,17 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+QUERIES = (
+    toxicity_scores,
+    document_licences,
+    embedding_duplicates,
+    document_languages,
+    source_mix,
+    archived_pages,
+    page_texts,
+    benchmark_contamination,
+    near_duplicates,
+    repeated_bytes,
+)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callstrata.llm.batches import counting, list_array, offsets_of, run_starts, slices_by_size, whole_groups
+from callstrata.llm.batches import counting, list_array, run_starts, slices_by_size, whole_groups
 from callstrata.llm.corpus import one_row_per_id
 from callstrata.llm.suffixes import flat_bytes, keyed_runs, longest_previous_factors, neighbouring_matches
 from callstrata.operators.joins import matching, not_matching
@@ -35,12 +35,13 @@ _SPANS = "array<struct<start int, stop int>>"
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_bytes``, the ``spans`` (``start``, ``stop``) to remove and the bytes ``kept``.
+    """One row per document: ``doc_id``, ``n_bytes``, the ``spans`` (``start``, ``stop``) cut and the bytes ``kept``.
 
     Texts are UTF-8 bytes, and null is empty. A byte goes if it lies in a string of ``min_bytes`` that also starts
     earlier, in the same document or one with a smaller id. Without ``keep_first`` it goes if the string also starts
     anywhere else. Matches may overlap but never cross documents, and all are judged on the input. Spans are maximal,
-    in order, and count bytes from 0. Null and repeated ids are settled by ``one_row_per_id``. Other columns are ignored.
+    in order, and count bytes from 0. Null and repeated ids are settled by ``one_row_per_id``. Other columns are
+    ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     marked = docs.join(_repeated_spans(docs, min_bytes, keep_first), "doc_id", "left").select(
@@ -75,11 +76,11 @@ def _repeated_spans(docs: DataFrame, window: int, keep_first: bool) -> DataFrame
     coarse, *finer = sorted({(window + 1) // 2, window - window // 8, window})
     suspects = _runs_with_shared_keys(docs, window, coarse)
 
-    # The bytes are decoded in a projection of their own, so that all runs of a document slice the same copy.
     fetched = docs.join(suspects, "doc_id").select("doc_id", "bytes", F.inline("runs"), F.lit(False).alias("copied"))
     pending, buckets = _first_copies(fetched, F.col("start"), window), []
     for gram in finer:
-        crowded, any_crowded = materialise_counted(pending.groupBy("key").count().where(F.col("count") > MAX_BUCKET_RUNS))
+        sizes = pending.groupBy("key").count()
+        crowded, any_crowded = materialise_counted(sizes.where(F.col("count") > MAX_BUCKET_RUNS))
         if not any_crowded:
             break
         buckets.append(not_matching(pending, crowded, ["key"]))
@@ -183,7 +184,8 @@ def _cover(docs: DataFrame, window: int) -> DataFrame:
 def _outside(data: Column, spans: Column) -> Column:
     """The bytes between the spans, joined as text. Casts between bytes and text change and check nothing."""
     froms, tos = F.concat(F.array(F.lit(0)), spans["stop"]), F.concat(spans["start"], F.array(F.length(data)))
-    return F.concat_ws("", F.zip_with(froms, tos, lambda start, stop: data.substr(start + 1, stop - start).cast("string")))
+    pieces = F.zip_with(froms, tos, lambda start, stop: data.substr(start + 1, stop - start).cast("string"))
+    return F.concat_ws("", pieces)
 
 
 def _whole_characters(data: Column, span: Column) -> Column:

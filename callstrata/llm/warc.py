@@ -45,7 +45,7 @@ def write_archives(
     min_revisit_bytes: int = 0,
     gzip_level: int | None = 1,
 ) -> DataFrame:
-    """Write a record per page (``page_id``, ``url``, ``html``) into a new folder; return each ``path`` and its ``records``.
+    """Archive pages (``page_id``, ``url``, ``html``) in a new folder; give each file's ``path`` and ``records``.
 
     The payload is the HTML in UTF-8, and null is empty. Of pages with equal payloads of at least ``min_revisit_bytes``,
     the one with the largest id is a response and the others are revisits of it. A null URL is written as an empty
@@ -104,7 +104,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 2**23, st
 
 @keeps_only_result
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """The records without ``payload``. A revisit gets its response's ``payload_bytes``, and its page as ``refers_to``."""
+    """The records without ``payload``. A revisit gets its response's ``payload_bytes`` and page (``refers_to``)."""
     records = materialise(records.drop("payload"))
     responses = records.where(F.col("record_type") == "response").select("record_id", "page_id", "payload_bytes")
     resolved = lookup(records, responses.toDF("refers_to_id", "refers_to", "_bytes"), "refers_to_id")
@@ -112,7 +112,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def jump_pointers(offsets: np.ndarray, successors: np.ndarray, entry: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """Which of some sorted candidates the chain from the offset ``entry`` reaches, and where each one's chain leaves them."""
+    """Which of some sorted candidates the chain from the offset ``entry`` reaches, and where each one's chain ends."""
     following = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
     jumps = np.where(offsets[following] == successors, following, np.arange(len(offsets)))
     reached = offsets == entry
@@ -182,7 +182,7 @@ def _open_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Spli
 
 @keeps_only_result
 def _verified_splits(splits: DataFrame, split_bytes: int) -> DataFrame:
-    """The splits that their file's chain enters, with that ``entry`` and their candidates' ``offsets`` and ``successors``."""
+    """The splits that their file's chain enters, with that ``entry``, candidate ``offsets`` and ``successors``."""
     layout = f"{_SPLIT}, offsets array<long>, successors array<long>, exits array<long>"
     schema = to_arrow_schema(StructType.fromDDL(layout))
 

@@ -11,7 +11,9 @@ from tests.llm.support import DOCUMENTS, documents, made_up_words, with_clashing
 from tests.support import frame, rows_of
 
 ITEMS = "item_id long, text string"
-QUESTION = "{0} walks {2} {4} to school and {1} walks {3} {4}. How many {4} more does {5} walk than {1} on the way there?"
+QUESTION = (
+    "{0} walks {2} {4} to school and {1} walks {3} {4}. How many {4} more does {5} walk than {1} on the way there?"
+)
 ORIGINAL = QUESTION.format("Tom", "Ann", 12, 3, "miles", "Tom")
 LONG = made_up_words(random.Random(0), 60)
 VERBATIM, CHANGED, CLEAN = (True, False), (True, True), (False, False)
@@ -19,7 +21,8 @@ VERBATIM, CHANGED, CLEAN = (True, False), (True, True), (False, False)
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = [(1, ORIGINAL), (9, ORIGINAL), (2, " ".join(LONG)), (3, "Why not?"), (4, None), (5, ""), (6, "1 2 3 4 5 6 7 8 9")]
+    items = [(1, ORIGINAL), (9, ORIGINAL), (2, " ".join(LONG)), (3, "Why not?"), (4, None), (5, "")]
+    items.append((6, "1 2 3 4 5 6 7 8 9"))
     return with_clashing_columns(frame(spark, [*items, (None, "an item that has no id is found all the same")], ITEMS))
 
 

@@ -45,7 +45,9 @@ def test_odd_rows_and_several_notices(spark, model):
     several = "word " * 200_000 + "end.\nReleased under the MIT License.\n\nAll rights reserved\n\nAll rights reserved"
     rows = [(1, several), (1, several), (2, None), (3, ""), (None, "All rights reserved.")]
     scanned = scan_licences(with_clashing_columns(frame(spark, rows, DOCUMENTS)), model)
-    assert rows_of(scanned, "doc_id", "families", "n_notices") == [(1, ["MIT", "proprietary"], 3), (2, [], 0), (3, [], 0)]
+    assert rows_of(scanned, "doc_id", "families", "n_notices") == [
+        (1, ["MIT", "proprietary"], 3), (2, [], 0), (3, [], 0),
+    ]
     assert scan_licences(documents(spark, []), model).count() == 0
 
 
@@ -57,7 +59,8 @@ def test_own_examples_teach_a_family_that_no_template_confirms(spark):
 
 
 def test_the_sample_has_the_families_of_its_notices_and_its_plan_no_python(spark, sample, model, settings, capsys):
-    phrases = {"Apache": "Apache License", "CC-BY-NC": "CC BY-NC", "GPL": "GNU General", "MIT": "MIT License", "proprietary": "rights reserved"}
+    phrases = {"Apache": "Apache License", "CC-BY-NC": "CC BY-NC", "GPL": "GNU General", "MIT": "MIT License"}
+    phrases["proprietary"] = "rights reserved"
     docs = read_table(spark, sample, "documents")
     texts = rows_of(docs, "doc_id", "text")
     scanned = scan_licences(docs, model)

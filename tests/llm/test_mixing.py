@@ -70,7 +70,8 @@ def test_blocks_hold_exactly_what_the_plan_takes(docs):
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(docs):
     def mix(rows, seed):
-        return rows_of(plan_mix(rows, Recipe({"big": 1}, total_tokens=500, block_tokens=8, seed=seed)), "doc_id", "taken")
+        recipe = Recipe({"big": 1}, total_tokens=500, block_tokens=8, seed=seed)
+        return rows_of(plan_mix(rows, recipe), "doc_id", "taken")
 
     assert mix(docs, 1) == mix(docs.repartition(5), 1) != mix(docs, 2)
 

@@ -58,9 +58,13 @@ def patchwork(length):
 @given(st.text("ab\0", min_size=1, max_size=60), st.integers(1, 12))
 def test_previous_factors_are_the_longest_earlier_matches(text, depth):
     data = text.encode() + bytes(depth)
-    factors = longest_previous_factors(*neighbouring_matches(np.frombuffer(data, np.uint8), np.arange(len(text)), depth))
+    in_order = neighbouring_matches(np.frombuffer(data, np.uint8), np.arange(len(text)), depth)
+    factors = longest_previous_factors(*in_order)
     suffixes = [data[start : start + depth] for start in range(len(text))]
-    wanted = [max((len(os.path.commonprefix([own, other])) for other in suffixes[:n]), default=0) for n, own in enumerate(suffixes)]
+    wanted = [
+        max((len(os.path.commonprefix([own, other])) for other in suffixes[:n]), default=0)
+        for n, own in enumerate(suffixes)
+    ]
     assert factors.tolist() == wanted
 
 

@@ -30,7 +30,8 @@ def texts_of(spark, pages):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<p><b>o</b>ne\n two<br>three<P>&lt;four&gt; &amp;amp; &#233;</p> 1 < 2", ["one two three", "<four> &amp; é", "1 < 2"]),
+        ("<p><b>o</b>ne\n two<br>three<P>&lt;four&gt; &amp;amp; &#233;</p>", ["one two three", "<four> &amp; é"]),
+        ("1 < 2", ["1 < 2"]),
         ('<title>t</title><script>"</p><p>x"</SCRIPT ><!-- <p>c --><p title="a>b">kept<style>p{}', ["kept"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div>f", list("abcdef")),
         ("<header>x</header><nav>x</nav><p>a</p><aside>x</aside><form>x</form><footer>x", ["a"]),
@@ -47,7 +48,7 @@ def test_markup_becomes_blocks(page, blocks):
     assert blocks_of(page) == blocks
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "li", "nav", "a", " class=ad", '="', "<!--", "&#9", "9" * 5000, "x "])))
+@given(st.lists(st.sampled_from([*"<>pa", "</", "li", "nav", " class=ad", '="', "<!--", "&#9", "9" * 5000, "x "])))
 def test_any_text_can_be_read(pieces):
     assert all(block == " ".join(block.split()) != "" for block in blocks_of("".join(pieces)))
 
@@ -61,7 +62,7 @@ def test_what_a_host_repeats_goes_although_no_markup_marks_it(spark):
     def page(story):
         return f"<div><div>Home</div><div>News</div></div><div><p>{story}</p><p>Follow us</p></div><p>Imprint</p>"
 
-    stories = [f"story {number}" for number in range(5)] + [f"story {number}</p><p>a common quote" for number in (5, 6, 7)]
+    stories = [f"story {number}" + "</p><p>a common quote" * (number >= 5) for number in range(8)]
     pages = [(f"https://user@Site.example:80/{number}", page(story)) for number, story in enumerate(stories)]
     *own, elsewhere = texts_of(spark, [*pages, ("http://other.example/", page("alone"))])
     assert own == [story.replace("</p><p>", "\n\n") for story in stories]
@@ -70,12 +71,13 @@ def test_what_a_host_repeats_goes_although_no_markup_marks_it(spark):
 
 def test_copies_and_versions_of_a_story_are_no_template(spark):
     copies = [("http://a.example/", "<p>one</p><p>two</p>")] * 5
-    versions = [("http://b.example/", f"<article><p>story</p><p>update {n}</p><div>Print</div></article>") for n in range(5)]
+    story = "<article><p>story</p><p>update {}</p><div>Print</div></article>"
+    versions = [("http://b.example/", story.format(n)) for n in range(5)]
     assert texts_of(spark, copies + versions) == ["one\n\ntwo"] * 5 + [f"story\n\nupdate {n}" for n in range(5)]
 
 
 def test_odd_rows_pass_through(spark):
-    rows = [(None, "no url", "<p>é😀"), (1, None, "text"), (1, None, "text"), (2, "http://a/", None), (3, "http://a/", "")]
+    rows = [(None, "no url", "<p>é😀"), (1, None, "text"), (1, None, "text"), (2, "//a/", None), (3, "//a/", "")]
     extracted = extract_main_text(with_clashing_columns(frame(spark, [*rows, (4, "//a", "<p>word" * 100_000)], PAGES)))
     assert rows_of(extracted, "page_id", "url", "n_chars") == [
         (None, "no url", 2), (1, None, 4), (1, None, 4), (2, "http://a/", 0), (3, "http://a/", 0), (4, "//a", 599_998),
@@ -85,7 +87,8 @@ def test_odd_rows_pass_through(spark):
 
 def test_the_sample_gives_its_articles(spark, sample):
     def article(page):
-        pieces = re.split("</?(?:p|h1)>", re.sub("</?br?>", "", re.search("<article>(.*)</article>", page, re.DOTALL)[1]))
+        body = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        pieces = re.split("</?(?:p|h1)>", re.sub("</?br?>", "", body))
         return "\n\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
 
     pages = rows_of(read_table(spark, sample, "pages"), "page_id", "html")

@@ -41,7 +41,8 @@ def test_pages_survive_a_round_trip_and_copies_revisit_the_largest_id(spark, tmp
         (-1, "http://a/é", None), (2, "http://b/%0D%0AWARC-Type: x", "é😀".encode()), (3, None, None), (4, "u", b""),
         (5, "u", rows[4][2].encode()), (6, "u", long.encode()),
     ]
-    resolved = rows_of(resolve_revisits(records), "page_id", "record_type", "refers_to", "payload_bytes", "payload_digest")
+    columns = "page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"
+    resolved = rows_of(resolve_revisits(records), *columns)
     assert resolved[:4] == [
         (-1, "revisit", 2, 6, digest("é😀".encode())), (2, "response", None, 6, digest("é😀".encode())),
         (3, "revisit", 4, 0, digest(b"")), (4, "response", None, 0, digest(b"")),
