@@ -219,7 +219,7 @@ def test_a_long_outage_is_unusual_but_a_late_opening_is_not(planted):
 
 def test_planted_incidents_are_the_root_causes_and_flat_days_have_no_row(planted):
     rows = drop_root_causes(*planted).orderBy("call_date", "position").collect()
-    one_tower, first_rest, one_city, other_tower, second_rest = rows
+    one_tower, first_rest, by_chance, one_city, other_tower, second_rest = rows
 
     def place(cause):
         return cause.call_date.day, cause.area_level, cause.city, cause.tower_id, cause.technology
@@ -229,7 +229,9 @@ def test_planted_incidents_are_the_root_causes_and_flat_days_have_no_row(planted
     assert (*place(other_tower), other_tower.first_hour) == (9, "tower", "North", "T1", None, 18)
     assert one_city.share_of_rise + other_tower.share_of_rise == pytest.approx(1, abs=0.2)
     assert first_rest.area_level == second_rest.area_level == "unexplained"
-    assert [sum(row.share_of_rise for row in day) for day in (rows[:2], rows[2:])] == pytest.approx([1, 1])
+    assert [sum(row.share_of_rise for row in day) for day in (rows[:2], rows[3:])] == pytest.approx([1, 1])
+    # The random draws put the sixth over three standard deviations up. That is a rise too, but one without a cause.
+    assert (*place(by_chance)[:2], by_chance.share_of_rise) == (6, "unexplained", pytest.approx(1))
 
 
 def test_six_incidents_of_one_day_all_come_back(planted):
