@@ -31,6 +31,10 @@ FURNITURE_WORDS = frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+# The usual classes and ids of the element around an article, on pages without an article element.
+ARTICLE_NAMES = frozenset("article article-body article-content entry-content post-body post-content story".split())
+# Outside a marked article, a block with more than this share of its text in links is part of a menu.
+MAX_LINK_SHARE = 0.7
 
 _TOKEN = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""  # a tag and its attributes
@@ -56,18 +60,19 @@ class Subtree(NamedTuple):
 
 @dataclass
 class Outline:
-    """A page's text ``blocks`` in order, its ``subtrees``, and the blocks that it marks as article or as main part."""
+    """A page's text ``blocks`` in order, its ``subtrees``, and which blocks are of each kind."""
 
     blocks: list[str] = field(default_factory=list)
     subtrees: list[Subtree] = field(default_factory=list)
     article: set[int] = field(default_factory=set)
     main: set[int] = field(default_factory=set)
+    links: set[int] = field(default_factory=set)
     furniture: list[range] = field(default_factory=list)
 
     def content(self) -> list[int]:
         """The blocks that markup alone leaves: those of the article or main part, or else all but furniture."""
         for blocks in (self.article & self.main, self.main, self.article, set(range(len(self.blocks)))):
-            if left := blocks.difference(*self.furniture):
+            if left := blocks.difference(self.links - self.article, *self.furniture):
                 return sorted(left)
         return []
 
@@ -113,7 +118,8 @@ def _part_of(tag: str, attributes: str, in_content: bool) -> str | None:
         return "main"
     if tag not in ("html", "body") and (hidden or role in FURNITURE_ROLES or marks - {"header" * in_content}):
         return "furniture"
-    return "article" if tag == "article" or values.get("itemprop") == "articleBody" else None
+    is_named_article = values.get("itemprop") == "articleBody" or not ARTICLE_NAMES.isdisjoint(names.split())
+    return "article" if tag == "article" or is_named_article else None
 
 
 class _Reader:
@@ -124,16 +130,18 @@ class _Reader:
         self._stack = [_Element("", None, 0, 0)]
         self._open_tags, self._open_parts = Counter([""]), Counter()
         self._text: list[str] = []
+        self._in_link, self._link_length = False, 0
 
     def add_text(self, text: str) -> None:
         if text:
             self._text.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._link_length += self._in_link and len(" ".join(self._text[-1].split()))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._text.append(" ")
             return
-        part = None
+        self._in_link, part = self._in_link or (tag == "a" and "href" in attributes.lower()), None
         if tag in FURNITURE_TAGS or tag in ("main", "article") or _MARKING_ATTRIBUTE.search(attributes):
             part = _part_of(tag, attributes, self._open_parts["article"] + self._open_parts["main"] > 0)
         if tag not in INLINE:
@@ -149,6 +157,8 @@ class _Reader:
             self._open_parts[part] += 1
 
     def close(self, tag: str) -> None:
+        # A link that was left open ends with the element around it.
+        self._in_link &= tag != "a" and not self._open_tags[tag]
         if depth := self._open_tags[tag]:
             while self._open_tags[tag] == depth:
                 self._close_innermost()
@@ -158,9 +168,12 @@ class _Reader:
             for part in ("article", "main"):
                 if self._open_parts[part]:
                     getattr(self.outline, part).add(len(self.outline.blocks))
+            if self._link_length > MAX_LINK_SHARE * len(block):
+                self.outline.links.add(len(self.outline.blocks))
             self.outline.blocks.append(block)
             self._stack[-1].digests.append(xxhash.xxh3_64_digest(block))
         self._text.clear()
+        self._link_length = 0
 
     def _close_innermost(self) -> None:
         element, outline = self._stack[-1], self.outline

@@ -41,6 +41,8 @@ def texts_of(spark, pages):
         ('x<article><header><h1>a</h1></header>b<div id="comments"><article>x</article></div></article>', ["a", "b"]),
         ('<body class="nav-open"><form><div class="sidebar-layout"><main>a</main>x</div></form>', ["a"]),
         ('<div class="has-sidebar"><p>a</p><div role="navigation">x</div></div>', ["a"]),
+        ('<p><a href="/">Other story</a> »</p><p>see <a href="/">this</p><p>b</p>', ["see this", "b"]),
+        ('<p>x</p><div class="wide post-body"><p><a href="/">a</a></p></div>', ["a"]),
         ("<nav>only furniture</nav>", []),
     ],
 )
