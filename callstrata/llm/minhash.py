@@ -91,7 +91,8 @@ def _groups(docs: DataFrame, width: int, similarity: float, miss_rate: float) ->
 
     pairs = materialise(_pivot_pairs(signatures.where(F.col("doc_id") == F.col("component_id"))))
     paired = pairs.select(F.explode(F.array("source", "target")).alias("doc_id")).distinct()
-    texts = materialise(matching(docs, paired, ["doc_id"]))
+    # The paired ids grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    texts = materialise(docs.join(paired.hint("shuffle_hash"), "doc_id", "left_semi"))
     sizes_fit = reaches(threshold, F.least("source_size", "target_size"), F.col("source_size") + F.col("target_size"))
     links = verify(pairs.where(sizes_fit).select("source", "target"), texts, width, threshold).where("linked")
     stars = smallest_reachable(materialise(links), "doc_id")
