@@ -96,7 +96,7 @@ def pairs_across_components(docs: DataFrame, width: int, threshold: Fraction) ->
         (F.col("component_id") != F.col("largest"))
         & reaches(threshold, F.col("remaining"), F.col("size") + F.col("least_size"))
     )
-    met = join_null_safe(outsiders, prefixes.select("shingle", F.struct("*").alias("other")), ["shingle"])
+    met = join_null_safe(materialise(outsiders), prefixes.select("shingle", F.struct("*").alias("other")), ["shingle"])
     possible = met.where(
         (F.col("component_id") != F.col("other.component_id"))
         & reaches(threshold, F.least("remaining", "other.remaining"), F.col("size") + F.col("other.size"))
