@@ -141,7 +141,8 @@ def _pivot_pairs(signatures: DataFrame) -> DataFrame:
     entries = entries.select(F.xxhash64("left", "right").alias("bucket"), "support", "doc_id", "n_shingles")
     pivot = F.max(F.struct("support", "doc_id", "n_shingles"))
     pivots = entries.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size")).where(F.col("size") > 1)
-    members = lookup(entries, pivots, "bucket", "inner").where(F.col("doc_id") != F.col("pivot.doc_id"))
+    # The planner does not see how combining halves multiplies the rows, and would broadcast the pivots.
+    members = lookup(entries, pivots.hint("merge"), "bucket", "inner").where(F.col("doc_id") != F.col("pivot.doc_id"))
     pairs = members.select("pivot.doc_id", "doc_id", "pivot.n_shingles", "n_shingles")
     return pairs.toDF("source", "target", "source_size", "target_size").distinct()
 
