@@ -55,6 +55,11 @@ def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int] | np.ndarra
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Re-cut batches that are sorted by ``key`` so that no group spans two. The caller bounds the groups' size."""
     rest = None

@@ -56,7 +56,7 @@ def learn_coder(sample: np.ndarray, key_bits: int, min_cosine: float, recall: fl
     That share is measured on the sampled unit vectors and copies of them turned by that angle. The code grows by
     further rotations, each from a start of its own. Keys are shortened if no number of tables would do.
     """
-    generator = np.random.default_rng(0)
+    generator, sample = np.random.default_rng(0), _without_near_copies(sample, min_cosine)
     originals = np.resize(sample, (max(len(sample), math.ceil(4 / (1 - recall))), sample.shape[1]))
     pairs = np.stack([originals, _turned(originals, min_cosine, generator)]) - (centre := sample.mean(axis=0))
     axes = np.linalg.eigh((sample - centre).T @ (sample - centre))[1][:, -MAX_CODE_BITS:]
@@ -74,6 +74,15 @@ def learn_coder(sample: np.ndarray, key_bits: int, min_cosine: float, recall: fl
     raise ValueError(f"no index reaches a recall of {recall} at a cosine of {min_cosine}")
 
 
+def _without_near_copies(sample: np.ndarray, min_cosine: float, rows_at_once: int = 256) -> np.ndarray:
+    """The rows that are close to no earlier one. A large group would pull the centre into itself and be scattered."""
+    is_copy = [
+        np.tril(sample[start : start + rows_at_once] @ sample.T >= min_cosine, start - 1).any(axis=1)
+        for start in range(0, len(sample), rows_at_once)
+    ]
+    return sample[~np.concatenate(is_copy)]
+
+
 def _turned(vectors: np.ndarray, cosine: float, generator: np.random.Generator) -> np.ndarray:
     """Each unit vector turned in a random direction until it has that cosine with its old self."""
     aside = generator.standard_normal(vectors.shape)

@@ -1,30 +1,29 @@
-"""Near-duplicate embeddings through multi-index Hamming tables over learned binary codes.
+"""Near-duplicate embeddings: candidates by learned binary codes, links by cosines in double precision.
 
-Each substring of a code keys one table. Codes alone travel to the tables; a vector is fetched only for a bucket in
-which it has a candidate, and its cosines are then computed in double precision. A pair is judged in the first table
-that holds both, so tasks can count links and join components without ever listing pairs. A large bucket is cut into
-blocks, and each pair of blocks is a tile of bounded size.
+Large groups of copies take work in proportion to their size, not to its square. Identical vectors are represented by
+one of them, and near copies so close together that all must be linked are counted without being compared.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callstrata.llm.batches import list_array, run_starts, whole_groups
+from callstrata.llm.batches import as_matrix, list_array
 from callstrata.llm.binary_codes import Coder, learn_coder, unit_vectors
 from callstrata.llm.components import follow, smallest_reachable
 from callstrata.llm.corpus import one_row_per_id
+from callstrata.llm.hamming_tables import search_links, table_entries
 from callstrata.operators.joins import lookup
 from callstrata.sources.scratch import keeps_only_result, materialise, materialise_counted
 
 BUCKET_ROWS = 64
-BLOCK_ROWS = 512
+BLOCK_ROWS = 128
 KEY_BITS = range(8, 32)
+ROUNDING_MARGIN = 1e-9
 
 
 @keeps_only_result
@@ -60,9 +59,10 @@ def near_duplicate_vectors(
 
     key_bits = min(max((size // BUCKET_ROWS).bit_length(), KEY_BITS.start), KEY_BITS.stop - 1)
     coder = learn_coder(_sample(distinct, sample_size), key_bits, min_cosine, recall)
-    candidates = _per_tile(_tiles(distinct, coder, block_rows), _with_candidates(coder))
-    layout = "source long, target long, links long"
-    found = materialise(_per_tile(candidates.join(distinct, "vec_id"), _reranked(coder, min_cosine), layout))
+    codes = materialise(_encode(distinct, coder))
+    cliques = _cliques(codes, distinct, min_cosine, block_rows)
+    codes = materialise(codes.join(cliques.select("source", "target").toDF("vec_id", "clique"), "vec_id", "left"))
+    found = materialise(search_links(codes, distinct, coder.radius, min_cosine, block_rows).unionByName(cliques))
 
     links = found.groupBy(F.col("source").alias("first")).agg(F.sum("links").alias("links"))
     groups = lookup(members, links, "first").select(
@@ -86,18 +86,11 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
     lengths = vectors.value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        yield rows, unit_vectors(_matrix(vectors.take(rows)))
+        yield rows, unit_vectors(as_matrix(vectors.take(rows)))
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _tiles(vectors: DataFrame, coder: Coder, block_rows: int) -> DataFrame:
-    """The ``vec_id`` and ``keys`` in each ``tile`` of each ``table``.
-
-    A tile compares its ``side`` 1 with its side 2, or, within a block, its side 0 with itself.
-    """
+def _encode(vectors: DataFrame, coder: Coder) -> DataFrame:
+    """Each vector's ``vec_id``, its ``length`` and the ``keys`` that make up its code."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,60 +99,33 @@ def _tiles(vectors: DataFrame, coder: Coder, block_rows: int) -> DataFrame:
                 lengths = np.full(len(rows), matrix.shape[1])
                 yield pa.record_batch({"vec_id": batch["vec_id"].take(rows), "length": lengths, "keys": keys})
 
-    codes = materialise(vectors.mapInArrow(encode, "vec_id long, length long, keys array<int>"))
-    entries = codes.select("*", F.posexplode("keys").alias("table", "key"))
-    entries = entries.select("vec_id", "keys", "table", F.xxhash64("length", "table", "key").alias("bucket"))
-    large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where(F.col("blocks") > 1)
-    entries = lookup(entries, materialise(large), "bucket").fillna({"blocks": 1})
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own, other = F.pmod(F.xxhash64("vec_id"), F.col("blocks")), F.col("other")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
-    return entries.select(tile.alias("tile"), "table", side.alias("side"), "vec_id", "keys")
-
-
-def _per_tile(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], layout: str | None = None
-) -> DataFrame:
-    """Apply ``work`` to the rows of each tile. Most tiles are small, so many share one Arrow batch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            bounds = [*run_starts(batch["tile"].to_numpy()).tolist(), batch.num_rows]
-            yield pa.concat_batches([work(batch[start:stop]) for start, stop in pairwise(bounds)])
+    return vectors.mapInArrow(encode, "vec_id long, length long, keys array<int>")
 
-    return rows.repartition("tile").sortWithinPartitions("tile", "vec_id").mapInArrow(run, layout or rows.schema)
 
+@keeps_only_result
+def _cliques(codes: DataFrame, vectors: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """For each vector (``source``) in a clique: its ``links`` within that, and the clique's first vector (``target``).
 
-def _candidate_pairs(tile: pa.RecordBatch, radius: int) -> np.ndarray:
-    """Which pairs of a tile's rows it has to judge: those that no earlier table holds and whose codes are close."""
-    keys, sides = _matrix(tile["keys"]), tile["side"].to_numpy()
-    pairs = (sides[:, None] + sides) % 3 == 0
-    np.fill_diagonal(pairs, False)
-    distances = np.zeros(pairs.shape, np.uint16)
-    for table, column in enumerate(np.ascontiguousarray(keys.T)):
-        differing = np.bitwise_count(column[:, None] ^ column)
-        distances += differing
-        if table < tile["table"][0].as_py():
-            pairs &= differing > 0
-    return pairs & (distances <= radius)
-
-
-def _with_candidates(coder: Coder) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    return lambda tile: tile.filter(_candidate_pairs(tile, coder.radius).any(axis=1))
-
-
-def _reranked(coder: Coder, min_cosine: float) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    """For each linked vector of a tile (``source``): its ``links`` there, and the first vector they lead to."""
-
-    def rerank(tile: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = unit_vectors(_matrix(tile["embedding"]))
-        linked = _candidate_pairs(tile, coder.radius) & (vectors @ vectors.T >= min_cosine)
-        labels, settled = np.arange(tile.num_rows), False
-        while not settled:
-            lower = np.where(linked, labels, labels[:, None]).min(axis=1)
-            labels, settled = lower[lower], np.array_equal(lower, labels)
-        links, ids = linked @ tile["copies"].to_numpy(), tile["vec_id"]
-        return pa.record_batch({"source": ids, "target": ids.take(labels), "links": links}).filter(links > 0)
-
-    return rerank
+    Crowded buckets that have the same leading member are taken for one family. Its vectors within half the linking
+    angle of its mean are a clique, since by the triangle inequality any two of them are within the whole angle.
+    """
+    entries = table_entries(codes).select("bucket", "vec_id")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("vec_id")).alias("leader"))
+    crowded = lookup(entries, materialise(buckets.where(F.col("size") > block_rows)), "bucket", "inner")
+    families = vectors.join(crowded.groupBy("vec_id").agg(F.min("leader").alias("family")), "vec_id")
+    families = families.withColumn("scale", F.array_max(F.transform("embedding", lambda value: F.abs(value))))
+    direction = F.transform("embedding", lambda value: value / F.col("scale")).alias("direction")
+    families = materialise(families.select("family", "vec_id", "copies", direction))
+
+    sums = families.select("family", F.posexplode("direction")).groupBy("family", "pos").agg(F.sum("col").alias("sum"))
+    centres = sums.groupBy("family").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    cosine = F.try_divide(_dot("direction", "centre"), F.sqrt(_dot("direction", "direction") * _dot("centre", "centre")))
+    close = lookup(families, centres, "family").where(cosine >= math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN)
+    close = materialise(close.select("family", "vec_id", "copies"))
+    cliques = close.groupBy("family").agg(F.min("vec_id").alias("target"), F.sum("copies").alias("members"))
+    links = (F.col("members") - F.col("copies")).alias("links")
+    return lookup(close, cliques, "family").select(F.col("vec_id").alias("source"), "target", links)
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -44,6 +44,13 @@ def test_large_groups_are_counted_exactly_across_blocks(spark, small_batches, no
     assert rows_of(found) == by_all_cosines(matrix)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_its_pairs(spark):
+    chance, size = np.random.default_rng(4), 60_000
+    matrix = np.vstack([1 + 0.05 * chance.standard_normal((size, 24)), chance.standard_normal((500, 24))])
+    found = near_duplicate_vectors(table(spark, matrix)).groupBy("n_links", "kept").count()
+    assert rows_of(found) == [(0, True, 500), (size - 1, False, size - 1), (size - 1, True, 1)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, 1e36]), (22, [1e-44, 0.0]), (23, [-1.0, 0.0])]
