@@ -86,7 +86,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     described = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
 
     slots = _draw_slots(spark, np.array(sizes, np.int64), np.array(list(map(round, targets)), np.int64), recipe)
-    placed = _pack(described, recipe).join(slots, ["source_no", "block"])
+    # The planner sizes the slots by the few shards that they come from, and would broadcast them.
+    placed = _pack(described, recipe).join(slots.hint("merge"), ["source_no", "block"])
     placed = placed.withColumn("tokens", F.least("tokens", F.col("length") - F.col("place"))).where(F.col("tokens") > 0)
     piece = F.struct("shard", "slot", "place", "first_token", "tokens")
     uses = placed.groupBy("doc_id").agg(F.sum("tokens").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces"))
