@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from callstrata.llm.batches import SLICE_BYTES, each_text, list_array, run_starts, slices_by_size
 from callstrata.llm.scripts import GRAM_ORDERS, SCRIPT_NUMBERS, Alphabet, Words
 from callstrata.llm.viterbi import best_labels
-from callstrata.operators.ranking import top_per_group
-from callstrata.sources.scratch import materialise, short_lived_steps
 
 UNDETERMINED = "und"
 BUCKET_BITS = 17
@@ -43,21 +41,19 @@ class LanguageModel:
     alphabet: Alphabet
 
 
-@short_lived_steps()
-def train_language_model(docs: DataFrame, max_per_language: int = 2_000, max_languages: int = 250) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``max_per_language`` documents per language, chosen by hash.
+def train_language_model(docs: DataFrame, per_language: int = 2_000, max_languages: int = 250) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of about ``per_language`` documents of each language, chosen by hash.
 
-    Rows with a null id, text or language teach nothing. More than ``max_languages`` languages are refused, since
-    the model, which every task holds, grows with them.
+    Rows with a null text or language teach nothing. More than ``max_languages`` languages are refused, since the
+    model, which every task holds, grows with them.
     """
-    labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = materialise(top_per_group(labelled.drop("text"), ["lang"], order, max_per_language))
-    languages = sorted(row.lang for row in chosen.select("lang").distinct().limit(max_languages + 1).collect())
-    if len(languages) > max_languages:
+    labelled = docs.select("doc_id", "lang", "text").dropna(subset="lang")
+    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
-    alphabet = Alphabet()
-    counts = _count_features(labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi"), languages, alphabet)
+    languages, alphabet = sorted(sizes), Alphabet()
+    size = F.coalesce(*[F.when(F.col("lang") == language, sizes[language]) for language in languages], F.lit(1))
+    counts = _count_features(labelled.where(F.pmod(F.xxhash64("doc_id"), size) < per_language), languages, alphabet)
 
     learned = counts.any(axis=0)
     letters, grams = counts[:SCRIPT_NUMBERS, learned], counts[SCRIPT_NUMBERS:, learned]
