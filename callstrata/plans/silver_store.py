@@ -90,7 +90,9 @@ def add_batch(namespace: Namespace, screened: DataFrame, replaced: DataFrame | N
     """Add screened records, and withdraw the stored records of the same call ids that they have ``replaced``."""
     state = settled_state(namespace)
     batch = state.batch + 1
-    records, verdicts = _as_stored(screened, batch)
+    # A delivery is small, and would be cut into tiny files if every task wrote one for every date.
+    by_date = screened.withColumn("call_date", F.to_date("start_time")).hint("rebalance", "call_date")
+    records, verdicts = _as_stored(by_date, batch)
     added = namespace.prepare(SCREENED_CALLS, records)
     rejects = namespace.prepare(SILVER_REJECTS, _rejects(added.rows.where(~F.col("is_valid")), batch))
     valid, dates, withdrawn = verdicts.get["valid"], verdicts.get["dates"], 0
@@ -123,16 +125,14 @@ def changes_since(namespace: Namespace, batch: int) -> DataFrame:
 def _as_stored(screened: DataFrame, batch: int) -> tuple[DataFrame, Observation]:
     """The records of a batch, and an observation of how many are ``valid`` and of their ``dates``.
 
-    Valid records get their date and lose their raw text. They arrive spread by call id, so without being gathered
-    by date every task would write a file for every date.
+    Valid records get their date and lose their raw text.
     """
     is_valid, verdicts = F.col("is_valid"), Observation()
     raw_text = {name: F.when(~is_valid, F.col(name)) for name in ("start_ts", "duration_seconds", "end_cause")}
     call_date = F.when(is_valid, F.to_date("start_time"))
     dated = screened.withColumns({"call_date": call_date, BATCH: F.lit(batch), **raw_text})
-    gathered = dated.select(*SCREENED_CALLS.schema.names).hint("rebalance", "call_date")
     measures = F.count_if(is_valid).alias("valid"), F.collect_set("call_date").alias("dates")
-    return gathered.observe(verdicts, *measures), verdicts
+    return dated.observe(verdicts, *measures), verdicts
 
 
 def _rejects(quarantined: DataFrame, batch: int) -> DataFrame:
