@@ -1,5 +1,10 @@
 """Groups of rows that are connected by links."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +12,39 @@ from callstrata.operators.graph import connected_components
 from callstrata.operators.joins import lookup
 from callstrata.sources.scratch import keeps_only_result, materialise
 
+BATCHES_AT_ONCE = 50
+
 
 @keeps_only_result
 def smallest_reachable(links: DataFrame, key: str) -> DataFrame:
-    """For every id in the stored ``links`` (``source``, ``target``): ``key``, ``component_id`` and ``members``.
+    """For every id in ``links`` (``source``, ``target``): ``key``, ``component_id`` and its number of ``members``.
 
-    The component's id is the smallest id that can be reached. Ids without a link get no row.
+    The component's id is the smallest id that can be reached. Tasks first contract the links that they hold, so only
+    those between the contracted groups go through the passes of joins.
     """
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    labelled = materialise(connected_components(nodes, links))
-    groups = labelled.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("members"))
-    return lookup(labelled, groups, "component").select(F.col("node").alias(key), "component_id", "members")
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_AT_ONCE)):
+            ids, ends = np.unique([column.to_numpy() for column in pa.concat_batches(held)], return_inverse=True)
+            yield pa.record_batch({"id": ids, "root": ids[lowest_connected(*ends, len(ids))]})
+
+    by_source = links.select("source", "target").hint("rebalance", "source")
+    rooted = materialise(by_source.mapInArrow(contract, "id long, root long"))
+    nodes = materialise(rooted.groupBy("id").agg(F.min("root").alias("node")))
+    between = lookup(rooted, nodes, "id").select("root", "node").toDF("source", "target")
+    labelled = materialise(connected_components(nodes, between))
+    groups = labelled.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("members"))
+    return lookup(labelled, groups, "component").select(F.col("id").alias(key), "component_id", "members")
+
+
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the lowest one that some links within a task connect it with."""
+    parents = np.arange(size)
+    while not np.array_equal(*(ends := (parents[sources], parents[targets]))):
+        np.minimum.at(parents, np.maximum(*ends), np.minimum(*ends))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+    return parents
 
 
 def follow(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def near_duplicate_groups(
     that links lead to, and that document is kept. A null text, or one without words, is linked with nothing.
     Null and repeated ids are settled by ``one_row_per_id``. Other columns are ignored.
     """
-    return _groups(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), shingle_words, similarity, miss_rate)
+    docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    return _groups(docs, shingle_words, similarity, miss_rate)
 
 
 def drop_near_duplicates(
@@ -95,11 +96,11 @@ def _groups(docs: DataFrame, width: int, similarity: float, miss_rate: float) ->
     texts = materialise(docs.join(paired.hint("shuffle_hash"), "doc_id", "left_semi"))
     sizes_fit = reaches(threshold, F.least("source_size", "target_size"), F.col("source_size") + F.col("target_size"))
     links = verify(pairs.where(sizes_fit).select("source", "target"), texts, width, threshold).where("linked")
-    stars = smallest_reachable(materialise(links), "doc_id")
+    stars = smallest_reachable(links, "doc_id")
 
     doubtful = pairs_across_components(materialise(_unsettled(pairs, stars, texts)), width, threshold)
     bridges = verify(doubtful, texts, width, threshold).where("linked")
-    merged = smallest_reachable(materialise(follow(follow(bridges, "source", stars), "target", stars)), "doc_id")
+    merged = smallest_reachable(follow(follow(bridges, "source", stars), "target", stars), "doc_id")
 
     groups = signatures.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     groups = follow(follow(groups, "component_id", stars), "component_id", merged)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from callstrata.llm.batches import slices_by_size, whole_groups
 from callstrata.llm.components import smallest_reachable
@@ -24,7 +25,9 @@ def test_a_literal_table_keeps_its_values(spark):
     assert literal_table(spark, [], "name string").count() == 0
 
 
-def test_components_of_a_chain_and_a_star_go_by_their_smallest_id(spark):
+@pytest.mark.parametrize("one_task", ["true", "false"])
+def test_components_of_a_chain_and_a_star_go_by_their_smallest_id(spark, settings, one_task):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": one_task})
     chain = np.random.default_rng(0).permutation(300).tolist()
     links = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(500, 800)), (-4, -4)]
     found = smallest_reachable(frame(spark, links, "source long, target long").repartition(4), "id")
