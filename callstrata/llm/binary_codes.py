@@ -24,7 +24,7 @@ class Coder:
         return self.projection.shape[1] // self.key_bits
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """The substrings of each vector's code, as integers. Other dimensions than the learned one get random planes."""
+        """The substrings of each vector's code, as integers. Vectors of another dimension get random planes."""
         dimension = vectors.shape[1]
         if dimension == len(self.centre):
             sides = (vectors - self.centre) @ self.projection
@@ -66,7 +66,8 @@ def learn_coder(sample: np.ndarray, key_bits: int, min_cosine: float, recall: fl
         for length in range(bits, bits * MAX_TABLES + 1, bits):
             while projection.shape[1] < length:
                 planes = axes @ learn_rotation((sample - centre) @ axes, generator)
-                projection, flips = np.hstack([projection, planes]), np.hstack([flips, np.not_equal(*(pairs @ planes > 0))])
+                projection = np.hstack([projection, planes])
+                flips = np.hstack([flips, np.not_equal(*(pairs @ planes > 0))])
             found |= ~flips[:, length - bits : length].any(axis=1)
             if found.mean() >= recall:
                 distances = flips[:, :length].sum(axis=1)

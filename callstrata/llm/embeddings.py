@@ -119,7 +119,8 @@ def _cliques(codes: DataFrame, vectors: DataFrame, min_cosine: float, block_rows
 
     sums = families.select("family", F.posexplode("direction")).groupBy("family", "pos").agg(F.sum("col").alias("sum"))
     centres = sums.groupBy("family").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
-    cosine = F.try_divide(_dot("direction", "centre"), F.sqrt(_dot("direction", "direction") * _dot("centre", "centre")))
+    lengths = F.sqrt(_dot("direction", "direction") * _dot("centre", "centre"))
+    cosine = F.try_divide(_dot("direction", "centre"), lengths)
     close = lookup(families, centres, "family").where(cosine >= math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN)
     close = materialise(close.select("family", "vec_id", "copies"))
     cliques = close.groupBy("family").agg(F.min("vec_id").alias("target"), F.sum("copies").alias("members"))

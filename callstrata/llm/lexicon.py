@@ -58,7 +58,7 @@ class _Folding(dict):
     def __missing__(self, point: int) -> str | None:
         character = chr(point)
         kind = unicodedata.category(character)
-        hidden = kind == "Cf" or "̀" <= character <= "ͯ"
+        hidden = kind == "Cf" or "\u0300" <= character <= "\u036f"
         self[point] = folded = None if hidden else character if kind[0] in "LMN" else " "
         return folded
 

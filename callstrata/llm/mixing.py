@@ -90,7 +90,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     placed = _pack(described, recipe).join(slots.hint("merge"), ["source_no", "block"])
     placed = placed.withColumn("tokens", F.least("tokens", F.col("length") - F.col("place"))).where(F.col("tokens") > 0)
     piece = F.struct("shard", "slot", "place", "first_token", "tokens")
-    uses = placed.groupBy("doc_id").agg(F.sum("tokens").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces"))
+    pieces = F.sort_array(F.collect_list(piece))
+    uses = placed.groupBy("doc_id").agg(F.sum("tokens").alias("taken"), pieces.alias("pieces"))
     plan = described.select("doc_id", "source", "size", "source_size", "target").join(uses, "doc_id", "left")
     return plan.fillna({"taken": 0}).withColumn("pieces", F.coalesce("pieces", F.array()))
 
@@ -105,7 +106,8 @@ def mix_blocks(docs: DataFrame, recipe: Recipe) -> DataFrame:
     texts = one_row_per_id(docs, "doc_id", "text").select("doc_id", "source", "text").join(plan, "doc_id")
     pieces = texts.withColumn("words", F.regexp_extract_all("text", F.lit(TOKEN), 0)).select("*", F.inline("pieces"))
     text = F.concat_ws(" ", F.slice("words", (F.col("first_token") + 1).cast("int"), F.col("tokens").cast("int")))
-    parts = pieces.select("shard", "slot", "source", "tokens", F.struct("place", "doc_id", text.alias("text")).alias("part"))
+    part = F.struct("place", "doc_id", text.alias("text"))
+    parts = pieces.select("shard", "slot", "source", "tokens", part.alias("part"))
     blocks = parts.repartition("shard").groupBy("shard", "slot", "source")
     blocks = blocks.agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("tokens").alias("n_tokens"))
     doc_ids, text = F.col("parts.doc_id").alias("doc_ids"), F.concat_ws("\n", "parts.text").alias("text")
@@ -125,7 +127,8 @@ def _pack(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     lot = F.xxhash64(F.lit(recipe.seed), "doc_id")
     stretch = F.floor(lot / 2.0**64 * F.sqrt("documents"))
-    ordered = docs.where(F.col("size") > 0).select("source_no", "doc_id", "size", lot.alias("lot"), stretch.alias("stretch"))
+    filled = docs.where(F.col("size") > 0)
+    ordered = filled.select("source_no", "doc_id", "size", lot.alias("lot"), stretch.alias("stretch"))
     keys = ["source_no", "stretch"]
     stretches = ordered.groupBy(*keys).agg(F.sum("size").alias("size"))
     stretches = stretches.select(*keys, before("size", ["source_no"], ["stretch"]).alias("base"))

@@ -39,7 +39,8 @@ def test_large_groups_are_counted_exactly_across_blocks(spark, small_batches, no
     chance = np.random.default_rng(2)
     others = chance.standard_normal((100, 32))
     near = others[0] + noise * chance.standard_normal((150, 32))
-    matrix = chance.permutation(np.vstack([others, near, near[:9], [others[1]] * 70, 3 * others[:5]])).astype(np.float32)
+    copies = [near[:9], [others[1]] * 70, 3 * others[:5]]
+    matrix = chance.permutation(np.vstack([others, near, *copies])).astype(np.float32)
     found = near_duplicate_vectors(table(spark, matrix), recall=0.9999, block_rows=32)
     assert rows_of(found) == by_all_cosines(matrix)
 
@@ -70,7 +71,8 @@ def test_a_table_of_one_vector_or_none_needs_no_index(spark, copies):
 
 def test_the_learned_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     chance = np.random.default_rng(3)
-    sample = unit_vectors(np.repeat(chance.standard_normal((40, 16)), 25, axis=0) + 1 + chance.normal(0, 0.2, (1000, 16)))
+    clusters = np.repeat(chance.standard_normal((40, 16)), 25, axis=0)
+    sample = unit_vectors(clusters + 1 + chance.normal(0, 0.2, (1000, 16)))
     centred = sample - sample.mean(axis=0)
     rotation, at_random = learn_rotation(centred, chance), np.linalg.qr(chance.standard_normal((16, 16)))[0]
     assert np.allclose(rotation @ rotation.T, np.eye(16))

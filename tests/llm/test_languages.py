@@ -59,7 +59,7 @@ def test_the_whole_of_a_long_text_counts(spark, model):
 
 
 def test_odd_rows_get_defined_verdicts_and_the_filter_drops_them(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 ?! ́"), (4, "λόγος"), (5, "где"), (5, "где"), (None, "где")]
+    rows = [(1, None), (2, ""), (3, "12 ?! \u0301"), (4, "λόγος"), (5, "где"), (5, "где"), (None, "где")]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     certain = ("cc", pytest.approx(1))
     assert model.languages == ["aa", "bb", "cc"]

@@ -77,7 +77,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(docs):
 
 
 def test_odd_rows_have_defined_sizes(spark):
-    rows = [(1, None, "a"), (2, " \t", "a"), (3, "x y z", "b"), (3, "x y z", "b"), (None, "lost", "b")]
+    rows = [(1, None, "a"), (2, " \t", "a"), (3, "x\u00a0y z", "b"), (3, "x\u00a0y z", "b"), (None, "lost", "b")]
     plan = plan_mix(frame(spark, [*rows, (4, "w " * 300_000, "b")], SOURCED), Recipe(rotating_weights))
     assert rows_of(plan, "doc_id", "size", "source_size", "target", "taken") == [
         (1, 0, 0, 0, 0), (2, 0, 0, 0, 0), (3, 2, 300_002, 300_002, 2), (4, 300_000, 300_002, 300_002, 300_000),

@@ -29,7 +29,7 @@ def matched(text, lexicon=ENGLISH_INSULTS):
         ("іdіоts", "idiot*"),
         ("ＳＴＵＰＩＤ", "stupid"),
         ("$tup!d", "stupid"),
-        ("mo​ro­n", "moron*"),
+        ("mo\u200bro\u00adn", "moron*"),
         ("105er", "loser*"),
         ("p@thetic!!", "pathetic"),
         ("scum$$$", "scum"),
