@@ -18,6 +18,8 @@ from callstrata.llm.batches import GOLDEN, offsets_of, scramble, slices_by_size
 from callstrata.operators.joins import join_null_safe, lookup
 from callstrata.sources.scratch import materialise
 
+_PARITY_WORDS = [f"parity_{number}" for number in range(12)]
+
 
 def hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's set as sorted 64-bit hashes."""
@@ -71,22 +73,9 @@ def pairs_across_components(docs: DataFrame, width: int, threshold: Fraction) ->
     ``docs`` has ``doc_id``, ``text``, ``component_id`` and its number of ``members``. This is a prefix filter: with
     each set sorted from rare to common shingles, two sets share at most what remains of either from their first
     common shingle on. So a passage that many documents have pairs none of them, unless it is nearly all they have.
+    Documents that do meet must also have similar parity bits before they become a pair.
     """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_size(batch["text"]):
-                sets = [shingles.view(np.int64) for shingles in hashed_sets(batch["text"][part], width)]
-                yield batch[part].drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
-
-    owner = ["doc_id", "component_id", "members"]
-    layout = "doc_id long, component_id long, members long, shingles array<long>"
-    sets = docs.select(*owner, "text").mapInArrow(list_shingles, layout)
-    postings = sets.select(*owner, F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-    common = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")).cast("long")
-    ranked = lookup(postings, common, "shingle", "inner").withColumn("remaining", remaining).drop("count")
-    prefixes = materialise(ranked.where(reaches(threshold, F.col("remaining"), F.col("size") + F.col("remaining"))))
+    prefixes = materialise(_prefixes(docs, width, threshold))
 
     # A shingle's largest component is never paired with itself, so a huge group of near copies costs no more here
     # than its outsiders. Most of those are too far from even the smallest set that has the shingle.
@@ -97,9 +86,44 @@ def pairs_across_components(docs: DataFrame, width: int, threshold: Fraction) ->
         & reaches(threshold, F.col("remaining"), F.col("size") + F.col("least_size"))
     )
     met = join_null_safe(materialise(outsiders), prefixes.select("shingle", F.struct("*").alias("other")), ["shingle"])
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col("other")[word])) for word in _PARITY_WORDS)
+    most_shared = F.least("remaining", "other.remaining", (F.col("common") + F.col("other.common") - differing) / 2)
     possible = met.where(
         (F.col("component_id") != F.col("other.component_id"))
-        & reaches(threshold, F.least("remaining", "other.remaining"), F.col("size") + F.col("other.size"))
+        & reaches(threshold, most_shared, F.col("size") + F.col("other.size"))
     )
     ends = "doc_id", "other.doc_id"
     return possible.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+
+
+def _prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """A row for each ``shingle`` with which a document's overlap could begin, and the shingles ``remaining`` from it.
+
+    Of a set's ``size``, ``common`` shingles occur in other sets too. Each of those flips one of the set's parity bits,
+    so two sets differ in at least as many shingles as bits.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_by_size(batch["text"]):
+                sets = [shingles.view(np.int64) for shingles in hashed_sets(batch["text"][part], width)]
+                yield batch[part].drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    owner = ["doc_id", "component_id", "members"]
+    layout = "doc_id long, component_id long, members long, shingles array<long>"
+    sets = docs.select(*owner, "text").mapInArrow(list_shingles, layout)
+    size = F.size("shingles").cast("long")
+    postings = sets.select(*owner, size.alias("size"), F.explode("shingles").alias("shingle"))
+    counts = postings.groupBy("shingle").count().where(F.col("count") > 1)
+
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITY_WORDS))), F.expr("shiftleft(1L, shingle & 63)")
+    described = {
+        "remaining": F.row_number().over(commonest_first).cast("long"),
+        "common": F.count("*").over(whole_set),
+    }
+    for number, name in enumerate(_PARITY_WORDS):
+        described[name] = F.bit_xor(F.when(word == number, bit).otherwise(0)).over(whole_set)
+    ranked = lookup(postings, counts, "shingle", "inner").withColumns(described).drop("count")
+    return ranked.where(reaches(threshold, F.col("remaining"), F.col("size") + F.col("remaining")))

@@ -10,6 +10,7 @@ import pytest
 from callstrata.llm.corpus import read_table
 from callstrata.llm.minhash import Banding, drop_near_duplicates, near_duplicate_groups
 from callstrata.llm.queries import near_duplicates
+from callstrata.llm.shingles import pairs_across_components
 from tests.llm.support import DOCUMENTS, documents, made_up_words, smallest_linked, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -49,10 +50,18 @@ def test_families_chains_and_boilerplate_are_grouped_as_by_all_pairs(spark, smal
     assert rows_of(found) == by_all_pairs(dict(enumerate(texts)), width, similarity)
 
 
+def test_variants_of_one_text_that_are_too_far_apart_are_hardly_ever_paired(spark):
+    chance = random.Random(2)
+    absent = made_up_words(chance, 200)
+    variants = documents(spark, [" ".join(edited(chance, absent, 4)) for _ in range(400)])
+    alone = variants.selectExpr("*", "doc_id AS component_id", "1L AS members")
+    assert pairs_across_components(alone, 5, Fraction(4, 5)).count() < 400
+
+
 def test_the_threshold_is_inclusive_and_odd_texts_follow_the_rules(spark):
     words, long = made_up_words(random.Random(0), 44), made_up_words(random.Random(1), 60_000)
     texts = [words[:22], words[:19], words[22:], words[22:40], long, long[:55_000], long[:30_000] + long[:29_999:-1]]
-    texts = [*map(" ".join, texts), None, None, "", " \n", "A\tb", "\x0ba  B\r", "b a", "É", "é", "a b", "a a a a"]
+    texts = [*map(" ".join, texts), None, None, "", " \n", "A\tb", "\x0ba  B\r", "b a", "É", "é", "a\u00a0b", "a a a a"]
     found = rows_of(near_duplicate_groups(documents(spark, texts), 3, 0.85))
     assert found == by_all_pairs(dict(enumerate(texts)), 3, 0.85)
     assert [number for number, _, _, kept in found if not kept] == [1, 5, 12]
