@@ -5,6 +5,8 @@ hash, and each alignment of an item with a document is then judged on the real t
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,11 +128,16 @@ def _quantity(word: Column) -> Column:
 
 
 def _windows(templates: DataFrame, width: int) -> DataFrame:
-    """Repeat each row for the ``place`` and ``hash`` of its windows. A shorter template is one window."""
+    """Repeat each row for the ``place`` and ``hash`` of its windows. A shorter template is one window.
+
+    A window of nothing but placeholders is hashed by its words, or any table of numbers would match every other.
+    """
     tokens = F.size("template")
     places = F.when(tokens > 0, F.sequence(F.lit(0), F.greatest(tokens - width, F.lit(0))))
-    members = [F.get("template", F.col("place") + offset) for offset in range(width)]
-    return templates.withColumn("place", F.explode(places)).withColumn("hash", F.xxhash64(*members))
+    kinds, words = ([F.get(name, F.col("place") + offset) for offset in range(width)] for name in ("template", "words"))
+    only_slots = reduce(and_, [kind.isin(NUMBER, NAME, UNIT) for kind in kinds])
+    window_hash = F.when(only_slots, F.xxhash64(*words)).otherwise(F.xxhash64(*kinds))
+    return templates.withColumn("place", F.explode(places)).withColumn("hash", window_hash)
 
 
 def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:

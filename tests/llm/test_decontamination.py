@@ -34,6 +34,8 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, bench
         ORIGINAL.upper(): VERBATIM,
         "filler " * 100_000 + ORIGINAL: VERBATIM,
         " ".join(LONG[20:33]): VERBATIM,
+        " ".join(LONG).title(): VERBATIM,
+        "7 " * 50_000 + "1 2 3 4 5 6 7 8 9": VERBATIM,
         "why not": VERBATIM,
         "An item that has no id is found all the same.": VERBATIM,
         QUESTION.format("Zoë", "Raj", "1,250.5", "seven", "km", "Zoë"): CHANGED,
