@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callstrata.llm.batches import each_text, slices_by_size
+from callstrata.llm.corpus import one_row_per_id
 from callstrata.llm.lexicon import ENGLISH_INSULTS, Lexicon, Matcher, folded_words, length_discount
 from callstrata.operators.ranking import top_per_group
 from callstrata.sources.scratch import materialise_measured, short_lived_steps
@@ -59,7 +60,7 @@ def learn_lexicon(
     The sample is at most ``max_documents`` labelled documents, chosen by hash. The ``max_candidates`` words and stems
     that lean most towards its toxic texts compete to be added, one at a time, while that raises the log-likelihood by
     ``min_gain``. Null labels and texts teach nothing, and a document with both labels counts as toxic. Without an
-    example of each kind, the result is ``seed``.
+    example of each kind, the result is ``seed``. Null and repeated ids are settled by ``one_row_per_id``.
     """
     sample, sizes = materialise_measured(
         _training_sample(docs, labels, max_documents), toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic"))
@@ -83,7 +84,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
+    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
+    texts = docs.dropna().join(F.broadcast(chosen), "doc_id")
     least_phrase = F.array_min(F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, 4))))
     keyed = texts.withColumn("words", F.split("text", " ")).withColumn("least_phrase", least_phrase).drop("words")
     return top_per_group(keyed, ["least_phrase", "toxic"], ["doc_id", "text"]).select("doc_id", "toxic", "text")
