@@ -36,23 +36,22 @@ def add_row_hash(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumn("_row_hash", F.sha2(text, 256))
 
 
-def bronze(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Any CSV folder with headers as bronze rows."""
-    text = stringify(read_raw_csv(spark, path, schema))
-    return add_row_hash(add_lineage(text), text.columns)
+def bronze(rows: DataFrame, fields: Sequence[str] | None = None, ingested_at: Column | None = None) -> DataFrame:
+    """Any rows read from files as bronze rows. The hash covers ``fields``, by default all columns."""
+    return add_row_hash(add_lineage(stringify(rows), ingested_at), fields or rows.columns)
 
 
 def bronze_by_header(
     spark: SparkSession, folder: str, fields: StructType, files: DataFrame, ingested_at: Column | None = None
 ) -> DataFrame:
-    """The accepted among a folder's surveyed ``files`` as bronze rows, each value under its header's name.
+    """The accepted among a folder's inspected ``files`` as bronze rows, each value under its header's name.
 
     Further columns follow the ``fields`` in alphabetical order, and are null for files without them. The hash covers
     only the fields, so it does not depend on a file's layout.
     """
     layouts = [*read_accepted(spark, folder, files)] or [read_raw_csv(spark, folder, fields).limit(0)]
     further = sorted({name for rows in layouts for name in rows.columns} - set(fields.names))
-    parts = [add_row_hash(add_lineage(rows, ingested_at), fields.names) for rows in layouts]
+    parts = [bronze(rows, fields.names, ingested_at) for rows in layouts]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return rows.select(*map(named, [*fields.names, *further, *RUN_LINEAGE.names]))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from callstrata import schemas
 from callstrata.layers import register as register_layer
+from callstrata.layers.bronze import bronze
 from callstrata.layers.gold import TOWER_ATTRIBUTES
 from callstrata.layers.network import Network
 from callstrata.layers.silver import list_rejects
@@ -48,10 +49,8 @@ def daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all layers, apply the tower changes and the next delivery, and give gold with each ``row_change``."""
     network, namespace = Network(spark, data_dir), scratch_namespace(spark)
-    landing = Landing(scratch_folder(spark, "landing"))
-    landed = landing.land_towers(network.feed("raw_towers"))
-    stages.ingest(namespace, tables.BRONZE_TOWERS, landing.towers, landed)
-    stages.build_silver_towers(namespace, network.feed("raw_towers"))
+    namespace.overwrite(tables.BRONZE_TOWERS, bronze(network.feed("raw_towers")))
+    stages.build_silver_towers(namespace, namespace.read(tables.BRONZE_TOWERS))
     merge.merge_delivery(namespace, network.bronze_calls, network.towers)
     refresh_gold(namespace, network.towers)
     traffic = F.struct("calls", "dropped_calls", "peak_concurrent", "avg_duration_seconds").alias("traffic")

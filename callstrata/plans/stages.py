@@ -26,7 +26,7 @@ from callstrata.plans.tables import (
 from callstrata.reports.reliability import overall_totals
 from callstrata.schemas import CALL_TEXT, RUN_LINEAGE, TOWER_TEXT
 from callstrata.sources.csv_files import export_csv, write_raw_csv
-from callstrata.sources.headers import survey_files
+from callstrata.sources.headers import inspect_files
 from callstrata.sources.scratch import materialise_measured, short_lived_steps
 from callstrata.sources.tables import Namespace, Stored, Table
 
@@ -70,7 +70,7 @@ def read_by_header(
     A file whose header does not fit stops the run. With ``skip_refused`` it is named in the log and left out whole.
     """
     files, measured = materialise_measured(
-        survey_files(spark, folder, fields.names, RUN_LINEAGE.names),
+        inspect_files(spark, folder, fields.names, RUN_LINEAGE.names),
         refused=F.count_if(~F.col("accepted")),
         data_lines=total(F.when(F.col("accepted"), F.col("data_lines"))),
     )

@@ -15,7 +15,7 @@ from callstrata.sources.csv_files import read_raw_csv
 MAX_LAYOUTS = 200
 
 
-def survey_files(spark: SparkSession, folder: str, fields: Sequence[str], reserved: Collection[str] = ()) -> DataFrame:
+def inspect_files(spark: SparkSession, folder: str, fields: Sequence[str], reserved: Collection[str] = ()) -> DataFrame:
     """One row per file: its ``path``, ``data_lines``, header ``names``, and whether it is ``accepted``.
 
     Names count without ASCII case. A file is refused if its header has ``missing`` fields or ``repeated`` names; a
@@ -43,7 +43,7 @@ def survey_files(spark: SparkSession, folder: str, fields: Sequence[str], reserv
 
 
 def read_accepted(spark: SparkSession, folder: str, files: DataFrame) -> Iterator[DataFrame]:
-    """For each layout among the accepted of the surveyed ``files``, their rows as text under its names.
+    """For each layout among the accepted of the inspected ``files``, their rows as text under its names.
 
     The paths of the files outside the commonest layout are collected, as any scan of the folder lists them anyway.
     """

@@ -4,9 +4,11 @@ import csv
 import io
 from itertools import product
 
+import pytest
+
 from callstrata.layers.bronze import bronze
 from callstrata.schemas import STAGED_LINES, TEXT, schema
-from callstrata.sources.csv_files import write_raw_csv
+from callstrata.sources.csv_files import export_csv, read_raw_csv
 from callstrata.sources.staged import parse_lines, read_staged_lines
 from tests.support import assert_same_rows, data_files, frame, rows_of
 
@@ -16,10 +18,11 @@ TEXTS = ["".join(letters) for length in (1, 2, 3) for letters in product(LETTERS
 ROWS = [(text, text, text) for text in [None, *TEXTS]]
 
 
-def test_written_text_comes_back_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("files", [None, 1])
+def test_written_text_comes_back_unchanged(spark, tmp_path, files):
     folder = str(tmp_path / "files")
-    assert write_raw_csv(frame(spark, ROWS, FIELDS), folder) == len(ROWS)
-    assert_same_rows(rows_of(bronze(spark, folder), *FIELDS.names), ROWS)
+    assert export_csv(frame(spark, ROWS, FIELDS), folder, files) == len(ROWS)
+    assert_same_rows(rows_of(bronze(read_raw_csv(spark, folder)), *FIELDS.names), ROWS)
     lines = read_staged_lines(spark, [str(path) for path in data_files(folder)]).where("line_no > 1")
     assert_same_rows(rows_of(parse_lines(lines, FIELDS), "record.*", "is_bad"), [(*row, False) for row in ROWS])
 
