@@ -44,7 +44,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True)
     ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-    marked = docs.join(_repeated_spans(docs, min_bytes, keep_first), "doc_id", "left").select(
+    marked = _with_spans(docs, _repeated_spans(docs, min_bytes, keep_first)).select(
         "doc_id",
         F.coalesce("text", F.lit("")).cast("binary").alias("bytes"),
         F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
@@ -60,13 +60,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     packed = docs.select("doc_id", F.struct("*").alias("row"))
-    marked = packed.join(_repeated_spans(docs, min_bytes, keep_first), "doc_id", "left")
+    marked = _with_spans(packed, _repeated_spans(docs, min_bytes, keep_first))
     marked = marked.withColumn("bytes", F.col("row.text").cast("binary"))
     marked = marked.withColumn("spans", F.transform("spans", lambda span: _whole_characters(F.col("bytes"), span)))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_outside(F.col("bytes"), F.col("spans")))
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spans grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort."""
+    return docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
+
+
 @keeps_only_result
 def _repeated_spans(docs: DataFrame, window: int, keep_first: bool) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that have any."""
