@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callstrata.functions.rates import total
 from callstrata.llm.corpus import one_row_per_id, without_ids
 from callstrata.operators.joins import join_null_safe
 from callstrata.sources.scratch import keeps_only_result, materialise, materialise_measured
@@ -35,6 +36,8 @@ COMMON_WORDS = (
 ).split()
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%]"
+# What a broadcast table takes beyond the text in it.
+_BYTES_PER_HASH, _BYTES_PER_TOKEN = 48, 64
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Rules:
     cover ``verbatim_tokens`` of it, or all of a shorter one. It is there re-parameterised if template windows cover
     ``min_coverage`` of it, at least ``min_words`` of those tokens are no placeholders, and the slots are consistent:
     a value is replaced in the same way wherever it occurs, and different names stay different.
-    The benchmark's windows are broadcast while they take at most ``max_broadcast_bytes``.
+    The benchmark's windows, or just their hashes, are broadcast while they take at most ``max_broadcast_bytes``.
     """
 
     window: int = 8
@@ -93,16 +96,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     The columns are ``doc_id``, ``item_id``, the ``shift`` of the item's start in tokens, its ``coverage`` and whether
     it is ``reparameterised``.
     """
-    size = 64 * rules.window + 2 * F.octet_length(F.concat_ws("", "item_words"))
-    index, measured = materialise_measured(_benchmark_windows(benchmark, rules.window), size=F.sum(size))
-    if (measured["size"] or 0) <= rules.max_broadcast_bytes:
-        index = F.broadcast(index)
+    size = _BYTES_PER_TOKEN * rules.window + 2 * F.octet_length(F.concat_ws("", "item_words"))
+    index, sizes = materialise_measured(
+        _benchmark_windows(benchmark, rules.window), whole=total(size), hashes=F.count("*") * _BYTES_PER_HASH
+    )
+
+    def broadcast_if_small(side: DataFrame, n_bytes: int) -> DataFrame:
+        return F.broadcast(side) if n_bytes <= rules.max_broadcast_bytes else side.hint("merge")
 
     # Only hashes take part in the pass over all documents. The few with a hit are then read again for their tokens.
-    docs = docs.select("doc_id", "text")
-    hashes = _windows(_templates(docs), rules.window).select("doc_id", "hash")
-    matched = join_null_safe(hashes, index.select("hash"), ["hash"], "left_semi")
-    suspects = materialise(matched.select("doc_id").distinct())
+    docs, hashes = docs.select("doc_id", "text"), broadcast_if_small(index.select("hash"), sizes["hashes"])
+    matched = _windows(_templates(docs), rules.window).select("doc_id", "hash").join(hashes, "hash", "left_semi")
+    suspects, index = materialise(matched.select("doc_id").distinct()), broadcast_if_small(index, sizes["whole"])
     windows = _windows(_templates(docs.join(suspects, "doc_id")), rules.window)
     words = F.slice("words", F.col("place") + 1, rules.window)
     hits = join_null_safe(windows.select("doc_id", "hash", "place", words.alias("words")), index, ["hash"])
