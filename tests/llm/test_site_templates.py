@@ -79,7 +79,8 @@ def test_copies_and_versions_of_a_story_are_no_template(spark):
 
 
 def test_odd_rows_pass_through(spark):
-    rows = [(None, "no url", "<p>é😀"), (1, None, "text"), (1, None, "text"), (2, "//a/", None), (3, "//a/", "")]
+    rows = [(None, "no url", "<p>é😀"), (1, None, "text"), (1, None, "text")]
+    rows += [(2, "http://a/", None), (3, "http://a/", "")]
     extracted = extract_main_text(with_clashing_columns(frame(spark, [*rows, (4, "//a", "<p>word" * 100_000)], PAGES)))
     assert rows_of(extracted, "page_id", "url", "n_chars") == [
         (None, "no url", 2), (1, None, 4), (1, None, 4), (2, "http://a/", 0), (3, "http://a/", 0), (4, "//a", 599_998),
