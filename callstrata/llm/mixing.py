@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from callstrata.llm.batches import counting, scramble
 from callstrata.llm.corpus import literal_table, one_row_per_id
 from callstrata.llm.draws import permute, shard_counts
+from callstrata.session import shuffle_partitions
 from callstrata.sources.scratch import keeps_only_result, materialise
 
 TOKEN = r"[^\x20\x09-\x0D]+"
@@ -108,7 +109,10 @@ def mix_blocks(docs: DataFrame, recipe: Recipe) -> DataFrame:
     text = F.concat_ws(" ", F.slice("words", (F.col("first_token") + 1).cast("int"), F.col("tokens").cast("int")))
     part = F.struct("place", "doc_id", text.alias("text"))
     parts = pieces.select("shard", "slot", "source", "tokens", part.alias("part"))
-    blocks = parts.repartition("shard").groupBy("shard", "slot", "source")
+    # Shards are dealt out in turn. By hash, some tasks would get several times their share.
+    tasks = shuffle_partitions(docs.sparkSession)
+    dealt = parts.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
+    blocks = dealt.groupBy("task", "shard", "slot", "source")
     blocks = blocks.agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("tokens").alias("n_tokens"))
     doc_ids, text = F.col("parts.doc_id").alias("doc_ids"), F.concat_ws("\n", "parts.text").alias("text")
     return blocks.select("shard", "slot", "source", doc_ids, "n_tokens", text).sortWithinPartitions("shard", "slot")

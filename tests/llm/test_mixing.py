@@ -68,6 +68,11 @@ def test_blocks_hold_exactly_what_the_plan_takes(docs):
         assert all(part == [(part[0][0], part[0][1] + n) for n in range(len(part))] for part in parts)
 
 
+def test_each_shard_lies_in_one_partition_in_slot_order(docs):
+    placed = mix_blocks(docs, RECIPE).selectExpr("spark_partition_id() AS task", "shard", "slot").collect()
+    assert placed == sorted(placed) and all(task == shard % 8 for task, shard, _ in placed)
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(docs):
     def mix(rows, seed):
         recipe = Recipe({"big": 1}, total_tokens=500, block_tokens=8, seed=seed)
