@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callstrata.llm.batches import list_array, scramble
+from callstrata.llm.batches import list_array, scramble, slices_by_size
 from callstrata.llm.components import follow, smallest_reachable
 from callstrata.llm.corpus import one_row_per_id, without_ids
 from callstrata.llm.shingles import hashed_sets, pairs_across_components, reaches, verify
@@ -111,7 +111,7 @@ def _signatures(docs: DataFrame, width: int, banding: Banding) -> DataFrame:
     """Each document's ``n_shingles``, a 128-bit ``digest`` of its set, and its half ``keys``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[part] for whole in batches for part in slices_by_size(whole["text"])):
             sets = list(hashed_sets(batch["text"], width))
             sizes = pa.array(map(len, sets), pa.int64())
             digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
