@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callstrata.llm.corpus import one_row_per_id, without_ids
-from callstrata.operators.joins import join_null_safe
+from callstrata.operators.joins import join_null_safe, matching
 from callstrata.sources.scratch import keeps_only_result, materialise, materialise_measured
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -95,17 +95,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     """
     size = 64 * rules.window + 2 * F.octet_length(F.concat_ws("", "item_words"))
     index, measured = materialise_measured(_benchmark_windows(benchmark, rules.window), size=F.sum(size))
+    docs = docs.select("doc_id", "text")
+    own_words = F.slice("words", F.col("place") + 1, rules.window)
     if (measured["size"] or 0) <= rules.max_broadcast_bytes:
-        index = F.broadcast(index)
+        # One pass: windows are looked up where their documents lie, and nothing but the hits is shuffled.
+        hits = _windows(_templates(docs), rules.window).join(F.broadcast(index), "hash")
+        return _judge_alignments(hits.withColumn("words", own_words), rules)
 
-    # Only hashes take part in the pass over all documents. The few with a hit are then read again for their tokens.
-    docs = docs.select("doc_id", "text")
+    # Only hashes are shuffled for all documents. Those with a hit are then read again for their tokens.
     hashes = _windows(_templates(docs), rules.window).select("doc_id", "hash")
-    matched = join_null_safe(hashes, index.select("hash"), ["hash"], "left_semi")
-    suspects = materialise(matched.select("doc_id").distinct())
+    suspects = materialise(matching(hashes, index, ["hash"]).select("doc_id").distinct())
     windows = _windows(_templates(docs.join(suspects, "doc_id")), rules.window)
-    words = F.slice("words", F.col("place") + 1, rules.window)
-    hits = join_null_safe(windows.select("doc_id", "hash", "place", words.alias("words")), index, ["hash"])
+    hits = join_null_safe(windows.select("doc_id", "hash", "place", own_words.alias("words")), index, ["hash"])
     return _judge_alignments(hits, rules)
 
 
