@@ -5,8 +5,6 @@ hash, and each alignment of an item with a document is then judged on the real t
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,24 +43,31 @@ class Rules:
     cover ``verbatim_tokens`` of it, or all of a shorter one. It is there re-parameterised if template windows cover
     ``min_coverage`` of it, at least ``min_words`` of those tokens are no placeholders, and the slots are consistent:
     a value is replaced in the same way wherever it occurs, and different names stay different.
+
+    An item shorter than ``window`` is matched in windows of ``short_window``, and must be there whole. One that is
+    shorter still would turn up everywhere by chance, so it matches only a document that holds nothing else.
     The benchmark's windows are broadcast while they take at most ``max_broadcast_bytes``.
     """
 
     window: int = 8
+    short_window: int = 5
     verbatim_tokens: int = 13
     min_coverage: float = 0.8
     min_words: int = 5
     max_broadcast_bytes: int = 2**27
 
+    def __post_init__(self):
+        if not 0 < self.short_window <= self.window <= self.verbatim_tokens:
+            raise ValueError("short_window, window and verbatim_tokens must be positive and in ascending order")
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per document: ``doc_id``, ``contaminated``, ``reparameterised``, ``item_ids`` and best ``coverage``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing do not matter, except that a capitalised
-    word reads as a name. ``reparameterised`` says that some item is there with other values. Null and empty texts
-    match nothing. An item shorter than a window matches only a document that holds nothing else. Items with equal
-    tokens go by their smallest id, which may be null. Null and repeated document ids are settled by ``one_row_per_id``.
-    Other columns are ignored.
+    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing do not matter to a verbatim copy; a name
+    that has been changed is known by its capital. ``reparameterised`` says that some item is there with other values.
+    Null and empty texts match nothing. Items with equal tokens go by their smallest id, which may be null. Null and
+    repeated document ids are settled by ``one_row_per_id``. Other columns are ignored.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     by_document = find_leaks(docs, benchmark, rules).groupBy("doc_id")
@@ -94,20 +99,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     it is ``reparameterised``.
     """
     size = 64 * rules.window + 2 * F.octet_length(F.concat_ws("", "item_words"))
-    index, measured = materialise_measured(_benchmark_windows(benchmark, rules.window), size=F.sum(size))
-    docs = docs.select("doc_id", "text")
-    own_words = F.slice("words", F.col("place") + 1, rules.window)
+    index, measured = materialise_measured(
+        _benchmark_windows(benchmark, rules), size=F.sum(size), short=F.count_if(F.col("item_tokens") < rules.window)
+    )
+    widths = [rules.window, rules.short_window] if measured["short"] else [rules.window]
+
+    def windows_of(texts: DataFrame) -> DataFrame:
+        return _windows(_templates(texts.select("doc_id", "text")), F.explode(F.lit(widths)))
+
     if (measured["size"] or 0) <= rules.max_broadcast_bytes:
         # One pass: windows are looked up where their documents lie, and nothing but the hits is shuffled.
-        hits = _windows(_templates(docs), rules.window).join(F.broadcast(index), "hash")
-        return _judge_alignments(hits.withColumn("words", own_words), rules)
+        hits = windows_of(docs).join(F.broadcast(index), "hash")
+        return _judge_alignments(hits.withColumn("words", _in_window("words")), rules)
 
     # Only hashes are shuffled for all documents. Those with a hit are then read again for their tokens.
-    hashes = _windows(_templates(docs), rules.window).select("doc_id", "hash")
-    suspects = materialise(matching(hashes, index, ["hash"]).select("doc_id").distinct())
-    windows = _windows(_templates(docs.join(suspects, "doc_id")), rules.window)
-    hits = join_null_safe(windows.select("doc_id", "hash", "place", own_words.alias("words")), index, ["hash"])
-    return _judge_alignments(hits, rules)
+    matched = matching(windows_of(docs).select("doc_id", "hash"), index, ["hash"])
+    suspects = matching(docs.select("doc_id", "text"), materialise(matched.select("doc_id").distinct()), ["doc_id"])
+    windows = windows_of(suspects).select("doc_id", "hash", "place", _in_window("words").alias("words"))
+    return _judge_alignments(join_null_safe(windows, index, ["hash"]), rules)
 
 
 def _templates(texts: DataFrame) -> DataFrame:
@@ -128,34 +137,48 @@ def _quantity(word: Column) -> Column:
     return F.when(((word < ":") & (word >= "0")) | word.isin(NUMBER_WORDS), NUMBER).when(word.isin(units), UNIT)
 
 
-def _windows(templates: DataFrame, width: int) -> DataFrame:
-    """Repeat each row for the ``place`` and ``hash`` of its windows. A shorter template is one window.
+def _is_slot(kind: Column) -> Column:
+    return kind.isin(NUMBER, NAME, UNIT)
+
 
-    A window of nothing but placeholders is hashed by its words, or any table of numbers would match every other.
+def _in_window(tokens: str) -> Column:
+    return F.slice(tokens, F.col("place") + 1, F.col("width"))
+
+
+def _windows(templates: DataFrame, width: Column) -> DataFrame:
+    """Repeat each row for the ``width``, ``place`` and ``hash`` of its windows. A shorter template is one window.
+
+    A window has the hash of its words, which no change of case can hide, and that of its template if it has slots.
     """
     tokens = F.size("template")
-    places = F.when(tokens > 0, F.sequence(F.lit(0), F.greatest(tokens - width, F.lit(0))))
-    kinds, words = ([F.get(name, F.col("place") + offset) for offset in range(width)] for name in ("template", "words"))
-    only_slots = reduce(and_, [kind.isin(NUMBER, NAME, UNIT) for kind in kinds])
-    window_hash = F.when(only_slots, F.xxhash64(*words)).otherwise(F.xxhash64(*kinds))
-    return templates.withColumn("place", F.explode(places)).withColumn("hash", window_hash)
+    places = F.when(tokens > 0, F.sequence(F.lit(0), F.greatest(tokens - F.col("width"), F.lit(0))))
+    placed = templates.withColumn("width", width).withColumn("place", F.explode(places))
+    hashed = placed.withColumns({f"{name}_hash": F.xxhash64(_in_window(name)) for name in ("words", "template")})
+    hashes = F.posexplode(F.array("words_hash", "template_hash")).alias("reading", "hash")
+    return hashed.select("*", hashes).where((F.col("reading") == 0) | (F.col("hash") != F.col("words_hash")))
 
 
-def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The windows of each distinct item. It has a second template without names, which a copy in one case matches."""
+def _benchmark_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:
+    """The windows of each distinct item. It has a second template without names, which a copy in one case matches.
+
+    A window of nothing but placeholders is known by its words alone, or any table of numbers would match every other.
+    """
     items = _templates(benchmark.select("item_id", "text")).groupBy("words")
     items = items.agg(F.min("item_id").alias("item_id"), F.collect_set("template").alias("templates"))
     caseless = F.transform("words", lambda word: F.coalesce(_quantity(word), word))
     variants = items.withColumn("template", F.explode(F.array_union("templates", F.array(caseless))))
-    return _windows(variants.withColumn("item", F.xxhash64("words")), width).select(
+    width = F.when(F.size("words") < rules.window, rules.short_window).otherwise(rules.window)
+    windows = _windows(variants.withColumn("item", F.xxhash64("words")), width).groupBy(
         "hash",
         "item",
         "item_id",
         F.size("words").alias("item_tokens"),
         F.col("place").alias("item_place"),
-        F.slice("template", F.col("place") + 1, width).alias("kinds"),
-        F.slice("words", F.col("place") + 1, width).alias("item_words"),
-    ).distinct()
+        _in_window("words").alias("item_words"),
+    )
+    # Placeholders sort before letters, so where templates share a hash, the one with names gives the kinds.
+    index = windows.agg(F.min(_in_window("template")).alias("kinds"))
+    return index.where((F.col("hash") == F.xxhash64("item_words")) | ~F.forall("kinds", _is_slot))
 
 
 def _judge_alignments(hits: DataFrame, rules: Rules) -> DataFrame:
@@ -170,8 +193,7 @@ def _judge_alignments(hits: DataFrame, rules: Rules) -> DataFrame:
         (F.col("words") == F.col("item_words")).alias("is_verbatim"),
         F.posexplode(F.arrays_zip("kinds", "item_words", "words")).alias("offset", "token"),
     )
-    position, kind = F.col("item_place") + F.col("offset"), F.col("token.kinds")
-    is_slot = kind.isin(NUMBER, NAME, UNIT)
+    position, is_slot = F.col("item_place") + F.col("offset"), _is_slot(F.col("token.kinds"))
     places = aligned.groupBy("doc_id", "item", "item_id", "item_tokens", "shift").agg(
         F.size(F.collect_set(position)).alias("covered"),
         F.size(F.collect_set(F.when(F.col("is_verbatim"), position))).alias("verbatim"),
@@ -185,7 +207,8 @@ def _judge_alignments(hits: DataFrame, rules: Rules) -> DataFrame:
     names = F.filter("slots", lambda slot: slot["kinds"] == NAME)
     consistent = all_differ(F.col("slots.item_words")) & all_differ(names["words"])
     coverage = F.col("covered") / F.col("item_tokens")
-    same_template = (coverage >= rules.min_coverage) & (F.col("plain_words") >= rules.min_words) & consistent
+    enough = (coverage >= rules.min_coverage) & (F.col("covered") >= F.least("item_tokens", F.lit(rules.window)))
+    same_template = enough & (F.col("plain_words") >= rules.min_words) & consistent
     copied = F.col("verbatim") >= F.least("item_tokens", F.lit(rules.verbatim_tokens))
     changed = same_template & F.exists("slots", lambda slot: slot["words"] != slot["item_words"])
     leaks = places.where(copied | same_template)

@@ -22,7 +22,7 @@ VERBATIM, CHANGED, CLEAN = (True, False), (True, True), (False, False)
 @pytest.fixture(scope="module")
 def benchmark(spark):
     items = [(1, ORIGINAL), (9, ORIGINAL), (2, " ".join(LONG)), (3, "Why not?"), (4, None), (5, "")]
-    items.append((6, "1 2 3 4 5 6 7 8 9"))
+    items += [(6, "1 2 3 4 5 6 7 8 9"), (7, "Which river flows slowly through Arvenmoor?")]
     return with_clashing_columns(frame(spark, [*items, (None, "an item that has no id is found all the same")], ITEMS))
 
 
@@ -32,6 +32,10 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, bench
         f"Homework. {ORIGINAL} Answer: 9": VERBATIM,
         ORIGINAL.lower().replace(" ", " |\n"): VERBATIM,
         ORIGINAL.upper(): VERBATIM,
+        ORIGINAL.title(): VERBATIM,
+        "Quiz night, first question: which river flows slowly through Arvenmoor? No phones, please.": VERBATIM,
+        "Quiz night, first question: which river flows slowly through Belquay? No phones, please.": CHANGED,
+        "We never learned which river flows slowly through the valley": CLEAN,
         "filler " * 100_000 + ORIGINAL: VERBATIM,
         " ".join(LONG[20:33]): VERBATIM,
         " ".join(LONG).title(): VERBATIM,
@@ -52,7 +56,36 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, bench
     found = find_contamination(documents(spark, cases), benchmark, Rules(max_broadcast_bytes=max_broadcast_bytes))
     rows = rows_of(found)
     assert [row[1:3] for row in rows] == list(cases.values())
-    assert [rows[n][3:] for n in (0, 4, -1)] == [([1], 1.0), ([2], 13 / 60), ([], 0.0)]
+    details = {text: row[3:] for text, row in zip(cases, rows, strict=True)}
+    whole, part = f"Homework. {ORIGINAL} Answer: 9", " ".join(LONG[20:33])
+    assert [details[text] for text in (whole, part, None)] == [([1], 1.0), ([2], 13 / 60), ([], 0.0)]
+
+
+def test_passages_in_any_case_are_flagged_where_brute_force_finds_thirteen_tokens(spark):
+    chance = random.Random(2)
+    vocabulary = [*made_up_words(chance, 30), "the", "of", "and", "7", "twelve", "miles"]
+    items = [chance.choices(vocabulary, k=40) for _ in range(10)]
+    copies = []
+    for _ in range(120):
+        start = chance.randrange(25)
+        passage = chance.choice(items)[start : start + chance.randint(10, 15)]
+        copies.append([*chance.choices(vocabulary, k=9), *passage, *chance.choices(vocabulary, k=9)])
+
+    def in_any_case(words):
+        return " ".join(chance.choice([str.lower, str.title, str.upper])(word) for word in words)
+
+    def runs(words):
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    benchmark = frame(spark, enumerate(map(in_any_case, items)), ITEMS)
+    found = find_contamination(documents(spark, map(in_any_case, copies)), benchmark)
+    wanted = [(number,) for number, words in enumerate(copies) if any(runs(words) & runs(item) for item in items)]
+    assert 30 < len(wanted) < 90 and rows_of(found.where("contaminated"), "doc_id") == wanted
+
+
+def test_windows_that_could_overlook_a_copy_are_refused():
+    with pytest.raises(ValueError, match="ascending"):
+        Rules(window=20, verbatim_tokens=13)
 
 
 def test_dropping_keeps_the_clean_rows_as_they_are(spark, benchmark):
