@@ -5,6 +5,7 @@ A text's log-odds are the lexicon's bias plus the weights of all its matches, di
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from callstrata.llm.batches import each_text, slices_by_size
 from callstrata.llm.corpus import one_row_per_id
 from callstrata.llm.lexicon import ENGLISH_INSULTS, Lexicon, Matcher, folded_words, length_discount
 from callstrata.operators.ranking import top_per_group
-from callstrata.sources.scratch import materialise_measured, short_lived_steps
+from callstrata.sources.scratch import materialise, materialise_measured, short_lived_steps
 
 STEM_LENGTHS = range(4, 9)
 MIN_LIFT = 4
+MIN_HARMLESS_USES = 3
 RIDGE = 0.01
 TRIAL_WEIGHTS = (2.0, 4.0, 8.0)
 
@@ -53,25 +55,43 @@ def learn_lexicon(
     max_documents: int = 20_000,
     max_candidates: int = 2_000,
     max_new_terms: int = 300,
+    max_new_exceptions: int = 300,
     min_gain: float = 8.0,
 ) -> Lexicon:
     """Reweigh and extend ``seed`` so that it predicts ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The sample is at most ``max_documents`` labelled documents, chosen by hash. The ``max_candidates`` words and stems
     that lean most towards its toxic texts compete to be added, one at a time, while that raises the log-likelihood by
-    ``min_gain``. Null labels and texts teach nothing, and a document with both labels counts as toxic. Without an
-    example of each kind, the result is ``seed``. Null and repeated ids are settled by ``one_row_per_id``.
+    ``min_gain``. Words that begin with a chosen stem but do not lean that way become exceptions, the commonest first,
+    and the terms are chosen and weighed again without them.
+
+    Null labels and texts teach nothing, and a document with both labels counts as toxic. Without an example of each
+    kind, the result is ``seed``. Null and repeated ids are settled by ``one_row_per_id``.
     """
     sample, sizes = materialise_measured(
         _training_sample(docs, labels, max_documents), toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic"))
     )
     if not (sizes["toxic"] and sizes["clean"]):
         return seed
-    known = {" ".join(folded_words(term)) + "*" * term.endswith("*") for term in seed.weights}
-    candidates = [term for term in _leaning_terms(sample, max_candidates, **sizes) if term not in known]
+    usage = materialise(_term_usage(sample, **sizes))
+    known = set(map(_folded_term, seed.weights))
+    candidates = [term for term in _leaning_terms(usage, max_candidates) if term not in known]
+    lexicon = _fit_lexicon(sample, seed, candidates, max_new_terms, min_gain)
+    if harmless := _harmless_words(usage, lexicon, max_new_exceptions):
+        excusing = replace(seed, exceptions=(*seed.exceptions, *harmless))
+        return _fit_lexicon(sample, excusing, candidates, max_new_terms, min_gain)
+    return lexicon
+
+
+def _folded_term(term: str) -> str:
+    return " ".join(folded_words(term)) + "*" * term.endswith("*")
+
+
+def _fit_lexicon(sample: DataFrame, seed: Lexicon, candidates: Sequence[str], limit: int, min_gain: float) -> Lexicon:
+    """``seed`` with new weights, and with at most ``limit`` of the ``candidates`` added."""
     terms = [*seed.weights, *candidates]
     fit = _GreedyFit(_match_table(sample, terms, seed.exceptions), len(terms), seed)
-    for _ in range(max_new_terms):
+    for _ in range(limit):
         if not fit.add_best_term(min_gain):
             break
     bias, *weights = fit.coefficients.tolist()
@@ -91,8 +111,11 @@ def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     return top_per_group(keyed, ["least_phrase", "toxic"], ["doc_id", "text"]).select("doc_id", "toxic", "text")
 
 
-def _leaning_terms(sample: DataFrame, limit: int, toxic: int, clean: int) -> list[str]:
-    """The words and stems whose share of toxic documents most clearly exceeds their share of clean ones."""
+def _term_usage(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """For each word and stem (``term``): its ``docs``, the toxic ``hits`` among them and the hits ``expected``.
+
+    A term ``leans`` if its share of toxic documents is at least ``MIN_LIFT`` times its share of clean ones.
+    """
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,11 +132,25 @@ def _leaning_terms(sample: DataFrame, limit: int, toxic: int, clean: int) -> lis
     counts = sample.mapInArrow(count_documents, "term string, toxic boolean, docs long").groupBy("term")
     totals = counts.agg(F.sum(F.col("docs") * F.col("toxic").cast("int")).alias("hits"), F.sum("docs").alias("docs"))
     expected = (F.col("docs") - F.col("hits")) * (toxic / clean)
-    leaning = totals.where((F.col("hits") > 1) & (F.col("hits") >= MIN_LIFT * expected))
-    surprise = F.col("hits") * F.log(F.col("hits") / (expected + 1))
+    return totals.withColumns({"expected": expected, "leans": F.col("hits") >= MIN_LIFT * expected})
+
+
+def _leaning_terms(usage: DataFrame, limit: int) -> list[str]:
+    """The words and stems whose share of toxic documents most clearly exceeds their share of clean ones."""
+    leaning = usage.where(F.col("leans") & (F.col("hits") > 1))
+    surprise = F.col("hits") * F.log(F.col("hits") / (F.col("expected") + 1))
     return [row.term for row in leaning.orderBy(surprise.desc(), F.length("term"), "term").limit(limit).collect()]
 
 
+def _harmless_words(usage: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
+    """The everyday words that a stem of the lexicon matches by accident."""
+    stems = [_folded_term(term).removesuffix("*") for term in lexicon.weights if term.endswith("*")]
+    word = F.col("term")
+    everyday = usage.where(~F.col("leans") & (F.col("docs") - F.col("hits") >= MIN_HARMLESS_USES) & ~word.endswith("*"))
+    matched = everyday.where(F.exists(F.lit(stems).cast("array<string>"), lambda stem: word.startswith(stem)))
+    return [row.term for row in matched.orderBy(F.desc("docs"), "term").limit(limit).collect()]
+
+
 def _match_table(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
     """For each sampled text: ``toxic``, the numbers of the ``terms`` it matches and their discounted ``counts``."""
 

@@ -87,6 +87,17 @@ def test_learning_finds_a_stem_and_passes_over_the_words_of_a_much_copied_text(s
     assert [score >= 0.7 for _, score in rows_of(new, "doc_id", "score")] == [True, False]
 
 
+def test_learning_excuses_an_everyday_word_that_begins_like_an_insult(spark):
+    chance = random.Random(2)
+    clean = [made_up_words(chance, 40) + ["zxyvand"] * (n % 10 == 0) for n in range(200)]
+    toxic = [made_up_words(chance, 40) + [f"zxyv{end}" for end in made_up_words(chance, 1)] for _ in range(40)]
+    labels = frame(spark, [(n, int(n >= 200)) for n in range(240)], LABELS)
+    lexicon = learn_lexicon(documents(spark, map(" ".join, clean + toxic)), labels, seed=Lexicon({}))
+    assert (list(lexicon.weights), lexicon.exceptions) == (["zxyv*"], ("zxyvand",))
+    new = score_toxicity(documents(spark, ["what a zxyvling", "zxyvand after Zxyvand", "a zxyvander"]), lexicon)
+    assert [score >= 0.7 for _, score in rows_of(new, "doc_id", "score")] == [True, False, True]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1), (1, None)]])
 def test_without_both_kinds_of_example_the_seed_stays(spark, labels):
     assert learn_lexicon(documents(spark, ["a", "b"]), frame(spark, labels, LABELS)) == ENGLISH_INSULTS
