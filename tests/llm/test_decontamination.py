@@ -1,11 +1,14 @@
 """Benchmark leaks. The questions here are made up for the tests."""
 
 import random
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
 from callstrata.llm.corpus import read_table
-from callstrata.llm.decontamination import Rules, drop_contaminated, find_contamination
+from callstrata.llm.decontamination import Rules, drop_contaminated, find_contamination, find_leaks
 from callstrata.llm.queries import benchmark_contamination
 from tests.llm.support import DOCUMENTS, documents, made_up_words, with_clashing_columns
 from tests.support import frame, rows_of
@@ -83,6 +86,15 @@ def test_passages_in_any_case_are_flagged_where_brute_force_finds_thirteen_token
     assert 30 < len(wanted) < 90 and rows_of(found.where("contaminated"), "doc_id") == wanted
 
 
+def test_documents_are_scanned_once_and_matched_in_place_without_python(spark, benchmark, small_sample, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxPlanStringLength": "1000000"})
+    leaks = find_leaks.__wrapped__(read_table(spark, small_sample, "documents"), benchmark)
+    with redirect_stdout(StringIO()) as printed:
+        leaks.explain()
+    steps = re.findall(r"FileScan|\w+Join|Python|Arrow|Pandas", printed.getvalue())
+    assert steps == ["BroadcastHashJoin", "FileScan", "FileScan"]
+
+
 def test_windows_that_could_overlook_a_copy_are_refused():
     with pytest.raises(ValueError, match="ascending"):
         Rules(window=20, verbatim_tokens=13)
