@@ -1,10 +1,15 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A call takes a dozen bytes in a file and hundreds in a sort or an aggregation, so a task of the usual 128 MB spills.
+SPLIT_SIZE = "32m"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Joins are written without strategy hints: adaptive execution broadcasts a side whose measured
@@ -14,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Call records compress well and are costly to parse, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    _SPLIT_SETTING: SPLIT_SIZE,
     # Incremental jobs run many short queries of the same shapes. These settings cut the cost of
     # building each plan and let its generated code be compiled once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -48,6 +54,16 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, before)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, let a task read ``SPLIT_SIZE`` of a table's files, or less if the session asks for that."""
+    return session_setting(spark, _SPLIT_SETTING, min(spark.conf.get(_SPLIT_SETTING), SPLIT_SIZE, key=_in_bytes))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants for a shuffled stage."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -3,7 +3,8 @@
 The folders are what counts. A new session with an empty catalog carries on where the last one stopped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -14,12 +15,23 @@ from pyspark.sql.types import StructType
 
 from callstrata.functions import named
 from callstrata.functions.clock import DEFAULT_ZONE
+from callstrata.session import session_setting, small_splits
 from callstrata.sources.files import Journal, ensure_folder, exists, is_fragmented, move_data_files, partition_folders
 from callstrata.sources.scratch import scratch_folder
 
 BATCH = "batch_no"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Zstandard halves the hex row hashes, which Snappy leaves as they are; its higher levels gain nothing on them. Small
+# row groups bound the memory of an open file and let readers split it.
+FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+    "parquet.block.size": str(2**24),
+}
+OPEN_FILES = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -90,13 +102,14 @@ class Namespace:
             self._forget(replaced)
         rows, written = _counted(rows)
         writer = self._writer(rows.select(*map(named, table.schema.names)), table.partition_by)
-        if table.parts:
-            writer.save(self.path(table))
-            for part in table.parts:
-                self.register(part)
-        else:
-            writer.saveAsTable(self.catalog_name(table), path=self.path(table))
-            self.spark.catalog.refreshTable(self.catalog_name(table))
+        with direct_writes(rows.sparkSession):
+            if table.parts:
+                writer.save(self.path(table))
+                for part in table.parts:
+                    self.register(part)
+            else:
+                writer.saveAsTable(self.catalog_name(table), path=self.path(table))
+                self.spark.catalog.refreshTable(self.catalog_name(table))
         if version is not None:
             self.journal(table.name).append(version=version)
         return written.get["rows"]
@@ -114,7 +127,7 @@ class Namespace:
     def write_batch(self, table: Table, rows: DataFrame, batch: int) -> int:
         """Make ``rows`` one batch of a table that is partitioned by ``batch_no``, and return their number."""
         rows, written = _counted(rows.select(*[name for name in table.schema.names if name != BATCH]))
-        self._writer(rows, ()).save(f"{self.path(table)}/{BATCH}={batch}")
+        self._save(rows, (), f"{self.path(table)}/{BATCH}={batch}")
         self.register(table, [f"{BATCH}={batch}"])
         return written.get["rows"]
 
@@ -127,7 +140,7 @@ class Namespace:
     def prepare(self, table: Table, rows: DataFrame) -> Stored:
         """Write rows beside the table, in place of any prepared before. They join it on ``publish``."""
         rows, written = _counted(rows.select(*table.schema.names))
-        self._writer(rows, table.partition_by).save(self._additions_path(table))
+        self._save(rows, table.partition_by, self._additions_path(table))
         return Stored(self._load(table, self._additions_path(table)), written.get["rows"])
 
     def publish(self, table: Table) -> None:
@@ -160,7 +173,7 @@ class Namespace:
         self.recover(table)
         stored = self.read(table) if partitions is None else self.read(table).where(partitions)
         changed = change(stored).select(*table.schema.names).hint("rebalance", *table.partition_by)
-        self._writer(changed, table.partition_by).save(self._staging_path(table))
+        self._save(changed, table.partition_by, self._staging_path(table))
         self.journal(table.name).append(version=version, replacing=_folders_holding(table, stored))
         self.recover(table)
 
@@ -170,11 +183,11 @@ class Namespace:
         state = journal.last()
         if "replacing" in state:
             staging = self._staging_path(table)
-            self._writer(self._load(table, staging), table.partition_by, "dynamic").save(self.path(table))
+            self._save(self._load(table, staging), table.partition_by, self.path(table), "dynamic")
             for folder in state["replacing"]:
                 if not exists(self.spark, f"{staging}/{folder}"):
                     nothing = self._no_rows(table).drop(*table.partition_by)
-                    self._writer(nothing, ()).save(f"{self.path(table)}/{folder}")
+                    self._save(nothing, (), f"{self.path(table)}/{folder}")
             self.register(table, partition_folders(self.spark, staging, len(table.partition_by)))
             journal.append(version=state["version"])
         return state.get("version")
@@ -223,7 +236,21 @@ class Namespace:
 
     def _writer(self, rows: DataFrame, partition_by: tuple[str, ...], mode: str = "static") -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite").option("partitionOverwriteMode", mode)
-        return writer.partitionBy(*partition_by)
+        return writer.options(**FILE_OPTIONS).partitionBy(*partition_by)
+
+    def _save(self, rows: DataFrame, partition_by: tuple[str, ...], path: str, mode: str = "static") -> None:
+        with direct_writes(rows.sparkSession):
+            self._writer(rows, partition_by, mode).save(path)
+
+
+@contextmanager
+def direct_writes(spark: SparkSession) -> Iterator[None]:
+    """Within a block, tasks read small splits and send each row straight to the file of its partition.
+
+    A task sorts its rows by partition only if it meets ``OPEN_FILES`` of them.
+    """
+    with small_splits(spark), session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        yield
 
 
 def ensure_namespace(

@@ -6,6 +6,7 @@ import pytest
 
 from callstrata.layers.gold import gold_tower_hour, hourly_traffic
 from callstrata.layers.network import Network
+from callstrata.layers.silver import screen_calls
 from callstrata.operators.dedupe import dedupe_first
 from callstrata.plans.call_index import known_ids
 from callstrata.plans.merge import merge_delivery
@@ -13,6 +14,7 @@ from callstrata.plans.warehouse import screen_files
 from callstrata.reports import dashboard, load, reliability, subscribers
 from callstrata.schemas import GOLD
 from callstrata.sources.scratch import materialise
+from tests.support import bronze_of, call, tower, towers_of
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +98,21 @@ def test_without_a_broadcast_the_hot_tower_is_split_among_tasks(spark, sample, p
     assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(tower_id", plan_of(traffic))
 
 
+def test_the_hot_tower_is_split_for_single_and_repeated_ids_alike(spark, tmp_path, plan_of, settings, as_if_large):
+    records = [call(f"c{number % 3000}", "hot" if number % 2 else f"T{number % 200}") for number in range(4500)]
+    bronze_of(spark, records).repartition(6).write.parquet(str(tmp_path / "bronze"))
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+    )
+    screened = screen_calls(spark.read.parquet(str(tmp_path / "bronze")), towers_of(spark, [tower("hot")]))
+    assert len(screened.collect()) == 3000
+    assert plan_of(screened).count("SortMergeJoin(skew=true) [coalesce(tower_id") == 2
+
+
 def test_a_dashboard_choice_reaches_the_scan(plan_of, network):
     plan = plan_of(dashboard.rate_by_hour(dashboard.filter_scope(materialise(network.gold), ["A", "B"], ["T"])))
     assert re.search(r"PushedFilters: \[.*In\(city.*EqualTo\(tower_id,T\)", plan)
