@@ -3,6 +3,7 @@
 import json
 import re
 from bisect import bisect_left
+from collections import Counter
 from typing import Any
 from uuid import uuid4
 
@@ -71,11 +72,22 @@ def move_data_files(spark: SparkSession, source: str, target: str) -> None:
 def is_fragmented(spark: SparkSession, path: str, buckets: int = 1) -> bool:
     """Whether a folder has many more files than its size calls for.
 
-    The larger the folder, the more files it takes. So rewriting it then costs a fixed amount per file added.
+    The larger the folder, the more files it takes. So rewriting it then costs a fixed amount per file added. The
+    write with the most files, usually the one that built the table, counts as one file per bucket: it has a file from
+    every task, and would otherwise make the first small addition rewrite a large table.
     """
     file_system, location = _locate(spark, path)
     contents = file_system.getContentSummary(location)
-    return contents.getFileCount() > SPARE_FILES * buckets + contents.getLength() // SMALL_FILE_BYTES
+    surplus = contents.getFileCount() - SPARE_FILES * buckets - contents.getLength() // SMALL_FILE_BYTES
+    return surplus > 0 and surplus > _most_files_of_a_write(spark, path) - buckets
+
+
+def _most_files_of_a_write(spark: SparkSession, path: str) -> int:
+    """Spark puts the same random id into the names of all files of one write."""
+    file_system, location = _locate(spark, path)
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    writes = Counter(found[1] for name in names if (found := re.match(r"part-\d+-([0-9a-f-]{36})", name)))
+    return max(writes.values(), default=0)
 
 
 class TemporaryFolder:

@@ -53,6 +53,15 @@ def test_an_update_that_stopped_while_publishing_is_finished_exactly_once(spark,
     assert rows_of(elsewhere.read(COUNTS)) == [(None, 0), (MONDAY, 1), (TUESDAY, 4), (WEDNESDAY, 3)]
 
 
+def test_a_small_addition_does_not_rewrite_a_table_that_many_tasks_built(spark, namespace):
+    rows = spark.range(20, numPartitions=20).select(F.lit(MONDAY).alias("day"), F.col("id").cast("int").alias("value"))
+    namespace.overwrite(COUNTS, rows)
+    built = data_files(namespace.path(COUNTS))
+    namespace.append(COUNTS, frame(spark, [(MONDAY, 20)], COUNTS.schema))
+    assert len(built) == 20 and built < data_files(namespace.path(COUNTS))
+    assert rows_of(namespace.read(COUNTS)) == [(MONDAY, value) for value in range(21)]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_or_else_the_warehouse(spark):
     files = materialise(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
