@@ -33,6 +33,19 @@ def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> Sifted:
     return _sift_marked(rows, keys, counts.where(F.col("count") > 1))
 
 
+def sift_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Sifted:
+    """Clear rows whose keys do not occur in ``others``; null equals null. Keys compare in the types of ``rows``."""
+    alike = others.select(*[F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys])
+    return _sift_marked(rows, keys, alike.select(_fingerprint(keys).alias("_fingerprint")))
+
+
+def sift_recent(rows: DataFrame, moment: str, cutoffs: DataFrame, cutoff: str, keys: Sequence[str]) -> Sifted:
+    """Clear rows whose ``moment`` lies before the ``cutoff`` of their keys, or whose keys have none."""
+    fingerprint = _fingerprint(keys)
+    sieve = cutoffs.groupBy(_slot(fingerprint).alias("_slot")).agg(F.min(cutoff).alias("_earliest"))
+    return _sift(rows, fingerprint, sieve, F.col(moment) >= F.col("_earliest"))
+
+
 def _sift_marked(rows: DataFrame, keys: Sequence[str], fingerprints: DataFrame) -> Sifted:
     wanted, own = F.col("_fingerprint"), _fingerprint(keys)
     sieve = fingerprints.groupBy(_slot(wanted).alias("_slot")).agg(F.bit_or(_marks(wanted)).alias("_marks"))

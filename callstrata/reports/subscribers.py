@@ -11,6 +11,7 @@ from callstrata.functions.clock import floor_to, from_seconds, slots_between, to
 from callstrata.functions.rates import drop_count, percent, total
 from callstrata.operators.joins import lookup, matching
 from callstrata.operators.ranking import top_per_group
+from callstrata.operators.sieve import sift_matching
 from callstrata.sources.scratch import materialise
 
 REDIAL_SECONDS = 120
@@ -125,5 +126,6 @@ def broken_sessions(sessions: DataFrame, calls: DataFrame, gap: int = SESSION_GA
     slots = slots_between(to_seconds("session_start"), to_seconds("session_end"), gap + 1)
     broken = sessions.where(F.col("drops") > 0).withColumn("slot", F.explode(slots))
     visits = calls.select("subscriber_id", floor_to(to_seconds("start_time"), gap + 1).alias("slot"), "tower_id")
-    served = visits.join(broken, ["subscriber_id", "slot"])
+    slot_keys = ["subscriber_id", "slot"]
+    served = sift_matching(visits, broken, slot_keys).suspects.join(broken, slot_keys)
     return served.groupBy(*sessions.columns).agg(F.count_distinct("tower_id").alias("towers"))

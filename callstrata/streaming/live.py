@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from callstrata.functions.clock import HOUR, date_of, floor_to, from_seconds, slots_between, to_seconds
 from callstrata.functions.rates import breaches
 from callstrata.operators.joins import lookup, not_matching
+from callstrata.operators.sieve import Sifted, sift_recent
 from callstrata.plans.refresh import Changes, Patch, keep_counts, keep_current, upsert
 from callstrata.reports.reliability import WATCHLIST_DAYS
 from callstrata.reports.subscribers import SESSION_GAP_SECONDS, broken_sessions, call_sessions, with_subscriber
@@ -130,14 +131,18 @@ class _OpenSessions:
         self._is_open = F.coalesce(F.col("session_end") >= F.col("cutoff"), F.lit(False))
 
     def among(self, sessions: DataFrame) -> DataFrame:
-        return self._select(sessions.where(self._partitions), self._is_open)
+        return self._select(self._sift(sessions.where(self._partitions)).suspects, self._is_open)
 
     def replace_with(self, sessions: DataFrame) -> Patch:
         def change(stored: DataFrame) -> DataFrame:
-            return self._select(stored, ~self._is_open).unionByName(_with_end_date(sessions))
+            recent, closed = self._sift(stored)
+            return closed.unionByName(self._select(recent, ~self._is_open)).unionByName(_with_end_date(sessions))
 
         return Patch(change, self._partitions)
 
+    def _sift(self, sessions: DataFrame) -> Sifted:
+        return sift_recent(sessions, "session_end", self._cutoffs, "cutoff", ["subscriber_id"])
+
     def _select(self, sessions: DataFrame, condition: Column) -> DataFrame:
         return lookup(sessions, self._cutoffs, "subscriber_id").where(condition).drop("cutoff")
 
@@ -146,7 +151,8 @@ def _calls_since(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each subscriber's calls from their earliest ``session_start`` on. Earlier dates are not read."""
     since = sessions.groupBy("subscriber_id").agg(F.min("session_start").alias("since"))
     since, measured = materialise_measured(since, first_day=F.to_date(F.min("since")))
-    recent = calls.where(F.col("call_date") >= F.lit(measured["first_day"]))
+    on_dates = calls.where(F.col("call_date") >= F.lit(measured["first_day"]))
+    recent = sift_recent(on_dates, "start_time", since, "since", ["subscriber_id"]).suspects
     return lookup(recent, since, "subscriber_id", "inner").where(F.col("start_time") >= F.col("since"))
 
 

@@ -25,3 +25,15 @@ def test_all_rows_of_a_repeated_key_are_suspects(spark, is_roomy):
     repeats = [*SINGLE[:60], (None, 1), (None, 2)]
     rows = frame(spark, SINGLE + repeats, LAYOUT)
     assert_sifted(sieve.sift_repeated(rows, ["key"]), rows, repeats, is_roomy)
+
+
+def test_all_matching_rows_are_suspects_also_with_null_keys_and_a_narrower_type(spark, is_roomy):
+    wanted = [*SINGLE[:60], (None, 1), ("key 1", None)]
+    rows, others = frame(spark, SINGLE + wanted[-2:], LAYOUT), frame(spark, wanted * 2, "key string, value int")
+    assert_sifted(sieve.sift_matching(rows, others, ["key", "value"]), rows, wanted, is_roomy)
+
+
+def test_all_rows_from_their_cutoff_on_are_suspects(spark, is_roomy):
+    rows = frame(spark, SINGLE, LAYOUT)
+    cutoffs = frame(spark, [("key 5", 5), ("key 6", 7), ("key 7", 0), ("key 8", None)], "key string, since long")
+    assert_sifted(sieve.sift_recent(rows, "value", cutoffs, "since", ["key"]), rows, [SINGLE[5], SINGLE[7]], is_roomy)

@@ -14,8 +14,9 @@ from callstrata.plans.merge import merge_delivery
 from callstrata.schemas import LONG, schema
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
+from callstrata.streaming import live
 from tests.awkward import write_feeds
-from tests.support import call, tower
+from tests.support import bronze_of, call, tower
 
 CALLS = 8000
 HASH_BYTES = 32
@@ -89,3 +90,25 @@ def test_a_table_is_written_from_small_splits_without_a_sort(spark, namespace, m
         assert namespace.prepare(Table("parts", schema(id=LONG, part=LONG), ("part",)), rows).size == CALLS
     assert job["tasks"] > 1 and job["working_memory"] == 0
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128MB"
+
+
+@pytest.fixture
+def shuffles_after_late_calls(spark, namespace, network, measured, as_if_large):
+    """A function that gives the rows that a follower shuffles for a late call on each date, per row of a table."""
+
+    def follow(follower, table):
+        merge_delivery(namespace, network.bronze_calls, network.towers)
+        follower(namespace)
+        late = [call(f"late {day}", "T1", f"2025-01-0{day} 09:00:00", cause="DROPPED") for day in (1, 2)]
+        merge_delivery(namespace, bronze_of(spark, late), network.towers)
+        with measured() as job:
+            follower(namespace)
+        rows, calls = namespace.read(table).agg(F.count("*"), F.sum("calls")).first()
+        assert calls > CALLS
+        return job["shuffled_rows"] / rows
+
+    return follow
+
+
+def test_late_calls_join_only_the_sessions_that_they_may_reopen(shuffles_after_late_calls):
+    assert shuffles_after_late_calls(live.keep_broken_sessions, live.SESSIONS) < 1.5
