@@ -7,7 +7,7 @@ understate the real load. ``reports.load.carryover_peak`` shows by how much.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callstrata.functions.clock import HOURS_PER_DAY
+from callstrata.functions.clock import HOUR, HOURS_PER_DAY, hour_start, to_seconds
 from callstrata.operators.intervals import peak_concurrency
 from callstrata.schemas import GOLD, TOWER_HOUR
 
@@ -28,7 +28,10 @@ def hourly_traffic(calls: DataFrame) -> DataFrame:
 def hourly_traffic_with_peak(calls: DataFrame) -> DataFrame:
     """``hourly_traffic`` and ``peak_concurrent``. The counts ride on the sweep: one scan and no self-join."""
     buckets = bucket_by_start_hour(calls)
-    return _add_means(peak_concurrency(buckets, TOWER_HOUR, "start_time", "end_ts", _call_tallies()))
+    # Seconds into the hour are cheaper to shuffle than timestamps. No call starts after the end of its hour, so all
+    # later ends can share that instant.
+    start, end = (F.least(to_seconds(name) - hour_start(), F.lit(HOUR)) for name in ("start_time", "end_ts"))
+    return _add_means(peak_concurrency(buckets, TOWER_HOUR, start, end, _call_tallies()))
 
 
 def attach_tower(hourly: DataFrame, towers: DataFrame) -> DataFrame:

@@ -9,14 +9,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from callstrata.layers.gold import bucket_by_start_hour, hourly_traffic_with_peak
 from callstrata.layers.network import Network
+from callstrata.operators.intervals import peak_concurrency
 from callstrata.plans.merge import merge_delivery
-from callstrata.schemas import LONG, schema
+from callstrata.schemas import LONG, TOWER_HOUR, schema
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
 from callstrata.streaming import live
 from tests.awkward import write_feeds
-from tests.support import bronze_of, call, tower
+from tests.support import bronze_of, call, rows_of, tower
 
 CALLS = 8000
 HASH_BYTES = 32
@@ -112,3 +114,14 @@ def shuffles_after_late_calls(spark, namespace, network, measured, as_if_large):
 
 def test_late_calls_join_only_the_sessions_that_they_may_reopen(shuffles_after_late_calls):
     assert shuffles_after_late_calls(live.keep_broken_sessions, live.SESSIONS) < 1.5
+
+
+def test_gold_finds_the_peaks_of_a_sweep_over_timestamps_with_fewer_bytes(network, measured):
+    calls, columns = materialise(network.calls), [*TOWER_HOUR, "peak_concurrent", "calls", "dropped_calls"]
+    tallies = {"calls": F.lit(1), "dropped_calls": F.col("is_dropped"), "seconds": F.col("duration_int")}
+    with measured() as plain:
+        wanted = materialise(peak_concurrency(bucket_by_start_hour(calls), TOWER_HOUR, "start_time", "end_ts", tallies))
+    with measured() as job:
+        found = materialise(hourly_traffic_with_peak(calls))
+    assert rows_of(found, *columns) == rows_of(wanted, *columns)
+    assert job["shuffled_bytes"] < 0.95 * plain["shuffled_bytes"]
