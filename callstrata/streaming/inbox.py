@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from callstrata.functions.clock import DEFAULT_ZONE, from_seconds, on_wall_clock, to_seconds
 from callstrata.schemas import CALL_TEXT, TEXT, WALL_CLOCK, schema
 from callstrata.sources.csv_files import DIALECT, line_writer
+from callstrata.sources.tables import FILE_OPTIONS
 
 # A backlog and then the latest arrivals, as a stream meets them when it is first switched on.
 BACKLOG_FIRST = (0.95,)
@@ -56,7 +57,7 @@ def replay(feed: DataFrame, inbox: str, pauses: Sequence[float] = BACKLOG_FIRST)
     Yields at each of the ``pauses``, given as shares of the feed's period, and at the end.
     """
     for arrivals in _periods(feed, pauses):
-        arrivals.write.mode("append").parquet(inbox)
+        arrivals.write.mode("append").options(**FILE_OPTIONS).parquet(inbox)
         yield
 
 

@@ -17,6 +17,7 @@ from callstrata.schemas import LONG, TOWER_HOUR, schema
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
 from callstrata.streaming import live
+from callstrata.streaming.inbox import replay
 from tests.awkward import write_feeds
 from tests.support import bronze_of, call, rows_of, tower
 
@@ -125,3 +126,13 @@ def test_gold_finds_the_peaks_of_a_sweep_over_timestamps_with_fewer_bytes(networ
         found = materialise(hourly_traffic_with_peak(calls))
     assert rows_of(found, *columns) == rows_of(wanted, *columns)
     assert job["shuffled_bytes"] < 0.95 * plain["shuffled_bytes"]
+
+
+def test_a_replay_delivers_the_same_rows_in_fewer_bytes_than_a_plain_copy(spark, network, measured, tmp_path):
+    feed, inbox = network.feed("raw_calls"), str(tmp_path / "inbox")
+    with measured() as plain:
+        materialise(feed)
+    with measured() as job:
+        list(replay(feed, inbox))
+    assert rows_of(spark.read.parquet(inbox)) == rows_of(feed)
+    assert job["written_bytes"] < 0.8 * plain["written_bytes"]
