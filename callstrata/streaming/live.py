@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callstrata.functions.clock import HOUR, date_of, floor_to, from_seconds, slots_between, to_seconds
 from callstrata.functions.rates import breaches
 from callstrata.operators.joins import lookup, not_matching
-from callstrata.operators.sieve import Sifted, sift_recent
+from callstrata.operators.sieve import Sifted, sift_matching, sift_recent
 from callstrata.plans.refresh import Changes, Patch, keep_counts, keep_current, upsert
 from callstrata.reports.reliability import WATCHLIST_DAYS
 from callstrata.reports.subscribers import SESSION_GAP_SECONDS, broken_sessions, call_sessions, with_subscriber
@@ -90,7 +90,8 @@ def keep_drop_alerts(namespace: Namespace) -> None:
         touched = _in_spans(changes.calls.select("tower_id", quarter)).select("tower_id", "span_start").distinct()
         # A span that holds a changed call may begin the day before it or end the day after.
         nearby = _in_spans(quarters.where(_on(changes.dates, shifts=(-1, 0, 1))))
-        alerts = _alerts(nearby.join(touched, touched.columns, "left_semi"))
+        suspects = sift_matching(nearby, touched, touched.columns).suspects
+        alerts = _alerts(suspects.join(touched, touched.columns, "left_semi"))
         return upsert(alerts, touched, _on(changes.dates, shifts=(-1, 0)))
 
     keep_current(namespace, DROP_ALERTS, lambda _: _alerts(_in_spans(quarters)), patch)

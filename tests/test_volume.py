@@ -136,3 +136,7 @@ def test_a_replay_delivers_the_same_rows_in_fewer_bytes_than_a_plain_copy(spark,
         list(replay(feed, inbox))
     assert rows_of(spark.read.parquet(inbox)) == rows_of(feed)
     assert job["written_bytes"] < 0.8 * plain["written_bytes"]
+
+
+def test_late_calls_join_only_the_spans_that_hold_them(shuffles_after_late_calls):
+    assert shuffles_after_late_calls(live.keep_drop_alerts, live.QUARTER_HOURS) < 2.5
