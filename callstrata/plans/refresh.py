@@ -21,6 +21,7 @@ from callstrata.layers.gold import (
     gold_tower_hour,
 )
 from callstrata.operators.joins import lookup, matching
+from callstrata.operators.sieve import sift_matching
 from callstrata.plans.silver_store import changes_since, committed, settled_state
 from callstrata.plans.tables import GOLD_TOWER_HOUR
 from callstrata.schemas import TOWER_HOUR
@@ -83,10 +84,11 @@ def keep_counts(namespace: Namespace, table: Table, keys: Sequence[Column], **co
 
     def patch(_: DataFrame, changes: Changes) -> Patch:
         def add_changes(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(count(changes.calls, F.col("sign")))
-            groups = both.groupBy(*[name for name in stored.columns if name not in conditions])
-            summed = groups.agg(*[F.sum(name).alias(name) for name in conditions])
-            return summed.where(sum(F.col(name) for name in conditions) > 0)
+            added = count(changes.calls, F.col("sign"))
+            group = [name for name in stored.columns if name not in conditions]
+            touched, untouched = sift_matching(stored, added, group)
+            summed = touched.unionByName(added).groupBy(*group).agg(*[F.sum(name).alias(name) for name in conditions])
+            return untouched.unionByName(summed).where(sum(F.col(name) for name in conditions) > 0)
 
         return Patch(add_changes, F.col("call_date").isin(changes.dates))
 

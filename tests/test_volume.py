@@ -140,3 +140,7 @@ def test_a_replay_delivers_the_same_rows_in_fewer_bytes_than_a_plain_copy(spark,
 
 def test_late_calls_join_only_the_spans_that_hold_them(shuffles_after_late_calls):
     assert shuffles_after_late_calls(live.keep_drop_alerts, live.QUARTER_HOURS) < 2.5
+
+
+def test_late_calls_regroup_only_their_own_hours(shuffles_after_late_calls):
+    assert shuffles_after_late_calls(live.keep_closed_hours, live.CLOSED_HOURS) < 1.5
