@@ -15,6 +15,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callstrata.operators.sieve import sift_matching
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Add the columns of a dimension that has one row per key. A null key matches nothing."""
@@ -26,6 +28,11 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return join_null_safe(rows, others.select(*keys), keys, "left_semi")
 
 
+def matching_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``matching`` where few rows match. A sieve keeps most others out of the shuffle, so ``others`` is read twice."""
+    return matching(sift_matching(rows, others, keys).suspects, others, keys)
+
+
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``; null equals null."""
     return join_null_safe(rows, others.select(*keys), keys, "left_anti")

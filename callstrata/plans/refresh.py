@@ -20,7 +20,7 @@ from callstrata.layers.gold import (
     bucket_by_start_hour,
     gold_tower_hour,
 )
-from callstrata.operators.joins import lookup, matching
+from callstrata.operators.joins import lookup, matching_few
 from callstrata.operators.sieve import sift_matching
 from callstrata.plans.silver_store import changes_since, committed, settled_state
 from callstrata.plans.tables import GOLD_TOWER_HOUR
@@ -47,7 +47,12 @@ class Patch:
 
 def upsert(rows: DataFrame, touched: DataFrame, partitions: Column | None = None) -> Patch:
     """Put ``rows`` in place of the stored rows whose keys are among ``touched``. A key without a new row goes."""
-    return Patch(lambda stored: stored.join(touched, touched.columns, "left_anti").unionByName(rows), partitions)
+
+    def change(stored: DataFrame) -> DataFrame:
+        suspects, untouched = sift_matching(stored, touched, touched.columns)
+        return untouched.unionByName(suspects.join(touched, touched.columns, "left_anti")).unionByName(rows)
+
+    return Patch(change, partitions)
 
 
 @short_lived_steps()
@@ -105,7 +110,7 @@ def refresh_gold(namespace: Namespace, towers: DataFrame) -> None:
     def patch(calls: DataFrame, changes: Changes) -> Patch:
         on_dates = F.col("call_date").isin(changes.dates)
         touched = materialise(bucket_by_start_hour(changes.calls).select(*TOWER_HOUR).distinct())
-        affected = matching(bucket_by_start_hour(calls.where(on_dates)), touched, TOWER_HOUR)
+        affected = matching_few(bucket_by_start_hour(calls.where(on_dates)), touched, TOWER_HOUR)
         return upsert(gold_tower_hour(affected, towers), touched, on_dates)
 
     _follow_register(namespace, towers)

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import partial
 from random import Random
 
 import pytest
@@ -13,6 +14,8 @@ from callstrata.layers.gold import bucket_by_start_hour, hourly_traffic_with_pea
 from callstrata.layers.network import Network
 from callstrata.operators.intervals import peak_concurrency
 from callstrata.plans.merge import merge_delivery
+from callstrata.plans.refresh import refresh_gold
+from callstrata.plans.tables import GOLD_TOWER_HOUR
 from callstrata.schemas import LONG, TOWER_HOUR, schema
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
@@ -144,3 +147,7 @@ def test_late_calls_join_only_the_spans_that_hold_them(shuffles_after_late_calls
 
 def test_late_calls_regroup_only_their_own_hours(shuffles_after_late_calls):
     assert shuffles_after_late_calls(live.keep_closed_hours, live.CLOSED_HOURS) < 1.5
+
+
+def test_a_refresh_joins_only_the_calls_and_gold_rows_of_touched_hours(network, shuffles_after_late_calls):
+    assert shuffles_after_late_calls(partial(refresh_gold, towers=network.towers), GOLD_TOWER_HOUR) < 1.5
