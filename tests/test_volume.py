@@ -151,3 +151,7 @@ def test_late_calls_regroup_only_their_own_hours(shuffles_after_late_calls):
 
 def test_a_refresh_joins_only_the_calls_and_gold_rows_of_touched_hours(network, shuffles_after_late_calls):
     assert shuffles_after_late_calls(partial(refresh_gold, towers=network.towers), GOLD_TOWER_HOUR) < 1.5
+
+
+def test_late_calls_regroup_only_their_own_tower_days(shuffles_after_late_calls):
+    assert shuffles_after_late_calls(live.keep_watchlist, live.TOWER_DAYS) < 1.5
