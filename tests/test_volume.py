@@ -16,6 +16,7 @@ from callstrata.operators.intervals import peak_concurrency
 from callstrata.plans.merge import merge_delivery
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.tables import GOLD_TOWER_HOUR
+from callstrata.reports import queries as reports
 from callstrata.schemas import LONG, TOWER_HOUR, schema
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
@@ -155,3 +156,9 @@ def test_a_refresh_joins_only_the_calls_and_gold_rows_of_touched_hours(network,
 
 def test_late_calls_regroup_only_their_own_tower_days(shuffles_after_late_calls):
     assert shuffles_after_late_calls(live.keep_watchlist, live.TOWER_DAYS) < 1.5
+
+
+def test_listing_towers_shuffles_no_whole_records(spark, feeds, measured):
+    with measured() as job:
+        assert reports.list_towers(spark, feeds).collect()
+    assert job["shuffled_bytes"] < HASH_BYTES * CALLS
