@@ -14,7 +14,7 @@ from callstrata.plans.tables import SCREENED_CALLS
 from callstrata.schemas import DATE, TEXT, WALL_CLOCK, schema
 from callstrata.session import shuffle_partitions
 from callstrata.sources.files import is_fragmented
-from callstrata.sources.tables import Namespace, Table
+from callstrata.sources.tables import Namespace, Table, direct_writes
 
 _ENTRY = schema(id_key=TEXT, stored_at=WALL_CLOCK, stored_under=DATE)
 
@@ -53,7 +53,8 @@ def _current_entries(namespace: Namespace) -> DataFrame:
 
     def insert(entries: DataFrame, into: _Index, overwrite: bool) -> None:
         namespace.register(into.table)
-        entries.write.insertInto(namespace.catalog_name(into.table), overwrite)
+        with direct_writes(spark):
+            entries.write.insertInto(namespace.catalog_name(into.table), overwrite)
 
     if index.batch < silver.batch:
         anew = index.batch < silver.rebuilt_in

@@ -203,9 +203,10 @@ class Namespace:
         if not known:
             partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
             bucketing = "CLUSTERED BY ({}) INTO {} BUCKETS".format(*table.bucket_by) if table.bucket_by else ""
+            options = ", ".join(f"'{key}' '{value}'" for key, value in FILE_OPTIONS.items())
             self.spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) "
-                f"USING {self.file_format} {partitioning} {bucketing} LOCATION :path",
+                f"USING {self.file_format} OPTIONS ({options}) {partitioning} {bucketing} LOCATION :path",
                 args={"name": name, "path": self.path(table)},
             )
         if table.partition_by and (written is None or not known):

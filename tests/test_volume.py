@@ -23,7 +23,7 @@ from callstrata.sources.tables import Table
 from callstrata.streaming import live
 from callstrata.streaming.inbox import replay
 from tests.awkward import write_feeds
-from tests.support import bronze_of, call, rows_of, tower
+from tests.support import bronze_of, call, data_files, rows_of, tower
 
 CALLS = 8000
 HASH_BYTES = 32
@@ -162,3 +162,9 @@ def test_listing_towers_shuffles_no_whole_records(spark, feeds, measured):
     with measured() as job:
         assert reports.list_towers(spark, feeds).collect()
     assert job["shuffled_bytes"] < HASH_BYTES * CALLS
+
+
+def test_a_merge_compresses_the_id_index_like_every_other_table(spark, namespace, network):
+    for call_id in ("first", "second"):
+        merge_delivery(namespace, bronze_of(spark, [call(call_id, "T1")]), network.towers)
+    assert all(".zstd." in path.name for path in data_files(f"{namespace.location}/call_index"))
