@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from callstrata.layers import queries as layers
 from callstrata.layers.gold import bucket_by_start_hour, hourly_traffic_with_peak
 from callstrata.layers.network import Network
 from callstrata.operators.intervals import peak_concurrency
@@ -168,3 +169,9 @@ def test_a_merge_compresses_the_id_index_like_every_other_table(spark, namespace
     for call_id in ("first", "second"):
         merge_delivery(namespace, bronze_of(spark, [call(call_id, "T1")]), network.towers)
     assert all(".zstd." in path.name for path in data_files(f"{namespace.location}/call_index"))
+
+
+def test_the_quarantine_is_found_without_shuffling_the_valid_records(spark, feeds, measured):
+    with measured() as job:
+        assert layers.quarantined_calls(spark, feeds).collect() == []
+    assert job["shuffled_bytes"] < HASH_BYTES * CALLS
