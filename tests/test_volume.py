@@ -14,6 +14,7 @@ from callstrata.layers import queries as layers
 from callstrata.layers.gold import bucket_by_start_hour, hourly_traffic_with_peak
 from callstrata.layers.network import Network
 from callstrata.operators.intervals import peak_concurrency
+from callstrata.plans import queries as plans
 from callstrata.plans.merge import merge_delivery
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.tables import GOLD_TOWER_HOUR
@@ -175,3 +176,9 @@ def test_the_quarantine_is_found_without_shuffling_the_valid_records(spark, feed
     with measured() as job:
         assert layers.quarantined_calls(spark, feeds).collect() == []
     assert job["shuffled_bytes"] < HASH_BYTES * CALLS
+
+
+def test_a_rebuild_shuffles_little_more_than_its_sweep(spark, feeds, measured):
+    with measured() as job:
+        assert plans.daily_rebuild(spark, feeds).collect()
+    assert job["shuffled_bytes"] < 140 * CALLS
