@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callstrata.functions.clock import floor_to, from_seconds, slots_between, to_seconds
 from callstrata.functions.rates import drop_count, percent, total
-from callstrata.operators.joins import lookup, matching
+from callstrata.operators.joins import lookup, matching_few
 from callstrata.operators.ranking import top_per_group
 from callstrata.operators.sieve import sift_matching
 from callstrata.sources.scratch import materialise
@@ -42,7 +42,7 @@ def redials_after_drop(calls: DataFrame, within: int = REDIAL_SECONDS) -> DataFr
     starts = (
         calls.select("subscriber_id", to_seconds("start_time").alias("second"))
         .withColumn("slot", floor_to("second", slot_length))
-        .transform(matching, drops, slot_keys)
+        .transform(matching_few, drops, slot_keys)
         .groupBy(*slot_keys, "second")
         .agg(F.count("*").alias("calls"))
         .groupBy(*slot_keys)

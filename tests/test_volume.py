@@ -19,6 +19,7 @@ from callstrata.plans.merge import merge_delivery
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.tables import GOLD_TOWER_HOUR
 from callstrata.reports import queries as reports
+from callstrata.reports.subscribers import redials_after_drop
 from callstrata.schemas import LONG, TOWER_HOUR, schema
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
@@ -182,3 +183,10 @@ def test_a_rebuild_shuffles_little_more_than_its_sweep(spark, feeds, measured):
     with measured() as job:
         assert plans.daily_rebuild(spark, feeds).collect()
     assert job["shuffled_bytes"] < 140 * CALLS
+
+
+def test_redials_shuffle_only_the_calls_near_a_drop(network, measured, as_if_large):
+    calls = materialise(network.calls)
+    with measured() as job:
+        assert redials_after_drop(calls).collect()
+    assert job["shuffled_rows"] < CALLS / 2
