@@ -33,12 +33,14 @@ def write_raw_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> int:
 def export_csv(rows: DataFrame, path: str, files: int | None = None) -> int:
     """Replace a CSV folder with ``rows`` in that many files; by default each task writes its own.
 
-    For a set number of files, all tasks render the lines, so that the few which write them only copy text.
+    For a set number of files, all tasks render the lines, so that the few which write them only copy text. Each
+    task sorts its lines, because neighbours that begin alike take far fewer bytes on the way there.
     """
     if not files:
         return write_raw_csv(rows, path)
-    line = F.to_csv(F.struct(*map(_on_one_line, rows.schema)), _WRITING).alias(",".join(rows.columns))
-    return _write(rows.select(line).repartition(files), path, "overwrite", line_writer)
+    line = F.to_csv(F.struct(*map(_on_one_line, rows.schema)), _WRITING).alias("line")
+    lines = rows.select(line).sortWithinPartitions("line").toDF(",".join(rows.columns))
+    return _write(lines.repartition(files), path, "overwrite", line_writer)
 
 
 def line_writer(lines: DataFrame) -> DataFrameWriter:

@@ -21,6 +21,7 @@ from callstrata.plans.tables import GOLD_TOWER_HOUR
 from callstrata.reports import queries as reports
 from callstrata.reports.subscribers import redials_after_drop
 from callstrata.schemas import LONG, TOWER_HOUR, schema
+from callstrata.sources.csv_files import export_csv
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
 from callstrata.streaming import live
@@ -190,3 +191,10 @@ def test_redials_shuffle_only_the_calls_near_a_drop(network, measured, as_if_lar
     with measured() as job:
         assert redials_after_drop(calls).collect()
     assert job["shuffled_rows"] < CALLS / 2
+
+
+def test_the_writer_of_a_single_export_file_fetches_a_fraction_of_its_text(network, measured, tmp_path):
+    gold = materialise(network.gold.repartition(1).sortWithinPartitions(F.xxhash64(*TOWER_HOUR)))
+    with measured() as job:
+        assert export_csv(gold, str(tmp_path / "export"), files=1) == gold.count()
+    assert job["shuffled_bytes"] < 0.3 * job["written_bytes"]
