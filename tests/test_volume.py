@@ -198,3 +198,9 @@ def test_the_writer_of_a_single_export_file_fetches_a_fraction_of_its_text(netwo
     with measured() as job:
         assert export_csv(gold, str(tmp_path / "export"), files=1) == gold.count()
     assert job["shuffled_bytes"] < 0.3 * job["written_bytes"]
+
+
+def test_building_silver_shuffles_no_whole_records(spark, feeds, measured):
+    with measured() as job:
+        assert plans.silver_calls(spark, feeds).collect()
+    assert job["shuffled_bytes"] < HASH_BYTES * CALLS
