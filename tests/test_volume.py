@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from callstrata.layers import queries as layers
 from callstrata.layers.gold import bucket_by_start_hour, hourly_traffic_with_peak
 from callstrata.layers.network import Network
+from callstrata.models import queries as models
 from callstrata.operators.intervals import peak_concurrency
 from callstrata.plans import queries as plans
 from callstrata.plans.merge import merge_delivery
@@ -204,3 +205,9 @@ def test_building_silver_shuffles_no_whole_records(spark, feeds, measured):
     with measured() as job:
         assert plans.silver_calls(spark, feeds).collect()
     assert job["shuffled_bytes"] < HASH_BYTES * CALLS
+
+
+def test_root_causes_shuffle_counts_and_no_whole_records(spark, feeds, measured):
+    with measured() as job:
+        models.drop_root_causes(spark, feeds).collect()
+    assert job["shuffled_bytes"] < 100 * CALLS
