@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callstrata.operators.dedupe import dedupe_first
 from callstrata.operators.joins import not_matching
+from callstrata.operators.sieve import sift_repeated
 from callstrata.plans.stages import export_gold
 from callstrata.plans.warehouse import LOAD_REPORT, LoadCounts, describe_aborts, screen_files
 from callstrata.schemas import BOOLEAN, GOLD, LONG, TEXT, TOWER_HOUR, schema
@@ -64,7 +65,8 @@ def merge_lines(namespace: Namespace, lines: DataFrame, is_export: bool = False)
 
     def merged(stored: DataFrame) -> DataFrame:
         highest_first = [F.desc(name) for name in ("is_export", "upload_id", "line_no", "file_name")]
-        return dedupe_first(stored.unionByName(rows.where(has_key)), TOWER_HOUR, highest_first)
+        rivals, unrivalled = sift_repeated(stored.unionByName(rows.where(has_key)), TOWER_HOUR)
+        return unrivalled.unionByName(dedupe_first(rivals, TOWER_HOUR, highest_first))
 
     if dates:
         namespace.update(HISTORY, merged, F.col("call_date").isin(dates))

@@ -211,3 +211,9 @@ def test_root_causes_shuffle_counts_and_no_whole_records(spark, feeds, measured)
     with measured() as job:
         models.drop_root_causes(spark, feeds).collect()
     assert job["shuffled_bytes"] < 100 * CALLS
+
+
+def test_a_warehouse_sync_ranks_only_the_lines_that_share_a_key(spark, feeds, measured):
+    with measured() as job:
+        assert plans.warehouse_sync(spark, feeds).collect()
+    assert job["shuffled_bytes"] < 180 * CALLS
