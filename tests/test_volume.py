@@ -25,6 +25,7 @@ from callstrata.schemas import LONG, TOWER_HOUR, schema
 from callstrata.sources.csv_files import export_csv
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
+from callstrata.standins import queries as standins
 from callstrata.streaming import live
 from callstrata.streaming.inbox import replay
 from tests.awkward import write_feeds
@@ -217,3 +218,9 @@ def test_a_warehouse_sync_ranks_only_the_lines_that_share_a_key(spark, feeds, me
     with measured() as job:
         assert plans.warehouse_sync(spark, feeds).collect()
     assert job["shuffled_bytes"] < 180 * CALLS
+
+
+def test_planting_faults_shuffles_the_records_once(spark, feeds, measured):
+    with measured() as job:
+        assert standins.inject_call_faults(spark, feeds).collect()
+    assert job["shuffled_bytes"] < 80 * CALLS
