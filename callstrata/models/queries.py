@@ -23,9 +23,10 @@ def drop_risk_model(spark: SparkSession, data_dir: str, model_folder: str | None
     """Learn and save the drop risk model, and score each call of the held-out week that has a cause."""
     network = Network(spark, data_dir)
     columns = ["call_id", "tower_id", "start_time", "duration_int", "technology", "is_dropped"]
-    model, scored = risk.fit_and_score_last_week(materialise(network.calls.select(*columns)), network.towers)
-    model.save(model_folder or scratch_folder(spark, "model"))
-    return scored.select("call_id", "tower_id", "is_dropped", "risk")
+    with small_splits(spark):
+        model, scored = risk.fit_and_score_last_week(materialise(network.calls.select(*columns)), network.towers)
+        model.save(model_folder or scratch_folder(spark, "model"))
+        return materialise(scored.select("call_id", "tower_id", "is_dropped", "risk"))
 
 
 def next_day_breach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

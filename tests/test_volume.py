@@ -224,3 +224,9 @@ def test_planting_faults_shuffles_the_records_once(spark, feeds, measured):
     with measured() as job:
         assert standins.inject_call_faults(spark, feeds).collect()
     assert job["shuffled_bytes"] < 80 * CALLS
+
+
+def test_the_risk_model_shuffles_loads_and_no_whole_records(spark, feeds, measured):
+    with measured() as job:
+        assert models.drop_risk_model(spark, feeds).collect()
+    assert job["shuffled_bytes"] < 150 * CALLS
