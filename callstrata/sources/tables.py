@@ -6,6 +6,7 @@ The folders are what counts. A new session with an empty catalog carries on wher
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from callstrata.functions import named
 from callstrata.functions.clock import DEFAULT_ZONE
-from callstrata.session import session_setting, small_splits
+from callstrata.session import small_splits
 from callstrata.sources.files import Journal, ensure_folder, exists, is_fragmented, move_data_files, partition_folders
 from callstrata.sources.scratch import scratch_folder
 
@@ -32,6 +33,11 @@ FILE_OPTIONS = {
 }
 OPEN_FILES = 32
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Per session: how many writes are under way, and its setting before the first of them.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = Lock()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -248,10 +254,23 @@ class Namespace:
 def direct_writes(spark: SparkSession) -> Iterator[None]:
     """Within a block, tasks read small splits and send each row straight to the file of its partition.
 
-    A task sorts its rows by partition only if it meets ``OPEN_FILES`` of them.
+    A task sorts its rows by partition only if it meets ``OPEN_FILES`` of them. A write that was planned without a sort
+    fails if the setting is taken back before it runs, so of blocks that overlap only the last to end restores it.
     """
-    with small_splits(spark), session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
-        yield
+    with _writes_lock:
+        running, before = _writes.get(spark, (0, spark.conf.get(_OPEN_FILES_SETTING)))
+        spark.conf.set(_OPEN_FILES_SETTING, str(OPEN_FILES))
+        _writes[spark] = running + 1, before
+    try:
+        with small_splits(spark):
+            yield
+    finally:
+        with _writes_lock:
+            running, before = _writes.pop(spark)
+            if running > 1:
+                _writes[spark] = running - 1, before
+            else:
+                spark.conf.set(_OPEN_FILES_SETTING, before)
 
 
 def ensure_namespace(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callstrata.schemas import DATE, INT, schema
 from callstrata.sources.files import exists
 from callstrata.sources.scratch import keeps_only_result, materialise, short_lived_steps
-from callstrata.sources.tables import Namespace, Table, ensure_namespace
+from callstrata.sources.tables import Namespace, Table, direct_writes, ensure_namespace
 from tests.support import data_files, frame, rows_of, stopping
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
@@ -62,6 +62,16 @@ def test_a_small_addition_does_not_rewrite_a_table_that_many_tasks_built(spark,
     assert rows_of(namespace.read(COUNTS)) == [(MONDAY, value) for value in range(21)]
 
 
+def test_overlapping_writes_keep_their_setting_until_the_last_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before, first = spark.conf.get(key), direct_writes(spark)
+    first.__enter__()
+    with direct_writes(spark):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) != before
+    assert spark.conf.get(key) == before
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_or_else_the_warehouse(spark):
     files = materialise(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
