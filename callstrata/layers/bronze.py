@@ -36,6 +36,16 @@ def add_row_hash(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumn("_row_hash", F.sha2(text, 256))
 
 
+def pack_row_hash(rows: DataFrame) -> DataFrame:
+    """``_row_hash`` as bytes. A shuffle cannot compress the hash; this is half the size, in the same order."""
+    return rows.withColumn("_row_hash", F.unhex("_row_hash"))
+
+
+def unpack_row_hash(rows: DataFrame) -> DataFrame:
+    """A packed ``_row_hash`` as hex text again."""
+    return rows.withColumn("_row_hash", F.lower(F.hex("_row_hash")))
+
+
 def bronze(rows: DataFrame, fields: Sequence[str] | None = None, ingested_at: Column | None = None) -> DataFrame:
     """Any rows read from files as bronze rows. The hash covers ``fields``, by default all columns."""
     return add_row_hash(add_lineage(stringify(rows), ingested_at), fields or rows.columns)

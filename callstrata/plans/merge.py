@@ -12,7 +12,7 @@ from callstrata.plans.call_index import known_ids
 from callstrata.plans.silver_store import CALL_KEY, SilverCounts, add_batch, committed, replace_all, settled_state
 from callstrata.plans.tables import BRONZE_DELIVERIES, SCREENED_CALLS, SILVER_QUARANTINE
 from callstrata.sources.scratch import materialise, materialise_measured, short_lived_steps
-from callstrata.sources.tables import Namespace
+from callstrata.sources.tables import FILE_OPTIONS, Namespace
 
 
 @short_lived_steps()
@@ -30,7 +30,7 @@ def merge_delivery(
     if is_first:
         namespace.publish(BRONZE_DELIVERIES)
         return replace_all(namespace, screen_calls(namespace.read(BRONZE_DELIVERIES), towers, rules))
-    incoming = materialise(screen_calls(delivery.rows, towers, rules))
+    incoming = materialise(screen_calls(delivery.rows, towers, rules), FILE_OPTIONS)
     namespace.publish(BRONZE_DELIVERIES)
 
     # Arrival times settle nearly every contest. Only for the others are stored records read, and only their dates.

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from callstrata.layers.bronze import pack_row_hash, unpack_row_hash
 from callstrata.layers.silver import list_rejects
 from callstrata.plans.tables import SCREENED_CALLS, SILVER_CALLS, SILVER_QUARANTINE, SILVER_REJECTS, SILVER_WITHDRAWN
 from callstrata.sources.tables import BATCH, Namespace, Table
@@ -78,7 +79,7 @@ def replace_all(namespace: Namespace, screened: DataFrame) -> SilverCounts:
     batch = before.batch + 1
     if before.batch:
         _save_state(namespace, replace(before, rebuilding=True))
-    records, verdicts = _as_stored(screened, batch)
+    records, verdicts = _in_batch(_as_stored(screened), batch)
     kept = namespace.overwrite(SCREENED_CALLS, records)
     rejects = namespace.overwrite(SILVER_REJECTS, _rejects(namespace.read(SILVER_QUARANTINE), batch))
     _save_state(namespace, SilverState(batch, rebuilt_in=batch))
@@ -91,8 +92,8 @@ def add_batch(namespace: Namespace, screened: DataFrame, replaced: DataFrame | N
     state = settled_state(namespace)
     batch = state.batch + 1
     # A delivery is small, and would be cut into tiny files if every task wrote one for every date.
-    by_date = screened.withColumn("call_date", F.to_date("start_time")).hint("rebalance", "call_date")
-    records, verdicts = _as_stored(by_date, batch)
+    by_date = unpack_row_hash(pack_row_hash(_as_stored(screened)).hint("rebalance", "call_date"))
+    records, verdicts = _in_batch(by_date, batch)
     added = namespace.prepare(SCREENED_CALLS, records)
     rejects = namespace.prepare(SILVER_REJECTS, _rejects(added.rows.where(~F.col("is_valid")), batch))
     valid, dates, withdrawn = verdicts.get["valid"], verdicts.get["dates"], 0
@@ -122,17 +123,18 @@ def changes_since(namespace: Namespace, batch: int) -> DataFrame:
     return signed.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
 
 
-def _as_stored(screened: DataFrame, batch: int) -> tuple[DataFrame, Observation]:
-    """The records of a batch, and an observation of how many are ``valid`` and of their ``dates``.
-
-    Valid records get their date and lose their raw text.
-    """
-    is_valid, verdicts = F.col("is_valid"), Observation()
+def _as_stored(screened: DataFrame) -> DataFrame:
+    """Screened records, of which the valid ones get their date and lose their raw text."""
+    is_valid = F.col("is_valid")
     raw_text = {name: F.when(~is_valid, F.col(name)) for name in ("start_ts", "duration_seconds", "end_cause")}
-    call_date = F.when(is_valid, F.to_date("start_time"))
-    dated = screened.withColumns({"call_date": call_date, BATCH: F.lit(batch), **raw_text})
-    measures = F.count_if(is_valid).alias("valid"), F.collect_set("call_date").alias("dates")
-    return dated.observe(verdicts, *measures), verdicts
+    return screened.withColumns({"call_date": F.when(is_valid, F.to_date("start_time")), **raw_text})
+
+
+def _in_batch(records: DataFrame, batch: int) -> tuple[DataFrame, Observation]:
+    """The records of a batch, and an observation of how many are ``valid`` and of their ``dates``."""
+    verdicts = Observation()
+    measures = F.count_if("is_valid").alias("valid"), F.collect_set("call_date").alias("dates")
+    return records.withColumn(BATCH, F.lit(batch)).observe(verdicts, *measures), verdicts
 
 
 def _rejects(quarantined: DataFrame, batch: int) -> DataFrame:

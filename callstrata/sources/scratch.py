@@ -1,6 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -43,13 +43,13 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a scratch Parquet table, and return that table.
+def materialise(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once, as a scratch Parquet table written with ``options``, and return that table.
 
     This cuts the lineage. Later steps read only the columns they need, and the planner knows the true
     size when it decides whether to broadcast.
     """
-    return _store(rows, _clean_up.get())
+    return _store(rows, _clean_up.get(), options)
 
 
 def materialise_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -65,7 +65,7 @@ def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
-def _store(rows: DataFrame, clean_up: ExitStack | None) -> DataFrame:
+def _store(rows: DataFrame, clean_up: ExitStack | None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a scratch table. The shuffle files behind it are of no further use, so Spark drops them at once."""
     spark = rows.sparkSession
     folder = _new_folder(spark, "step")
@@ -73,7 +73,7 @@ def _store(rows: DataFrame, clean_up: ExitStack | None) -> DataFrame:
         clean_up.callback(folder.remove)
     path = f"{folder.path}/rows"
     with session_setting(spark, _RELEASE_SHUFFLES, "true"):
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from callstrata.layers.network import Network
 from callstrata.models import queries as models
 from callstrata.operators.intervals import peak_concurrency
 from callstrata.plans import queries as plans
+from callstrata.plans.call_index import known_ids
 from callstrata.plans.merge import merge_delivery
 from callstrata.plans.refresh import refresh_gold
+from callstrata.plans.silver_store import add_batch, committed
 from callstrata.plans.tables import GOLD_TOWER_HOUR
 from callstrata.reports import queries as reports
 from callstrata.reports.subscribers import redials_after_drop
@@ -230,3 +233,21 @@ def test_the_risk_model_shuffles_loads_and_no_whole_records(spark, feeds, measur
     with measured() as job:
         assert models.drop_risk_model(spark, feeds).collect()
     assert job["shuffled_bytes"] < 150 * CALLS
+
+
+def test_a_batch_is_gathered_by_date_without_raw_text_or_hex_hashes(namespace, network, measured):
+    screened = materialise(network.screened)
+    with measured() as plain:
+        materialise(screened.repartition(F.to_date("start_time")))
+    with measured() as job:
+        add_batch(namespace, screened)
+    assert rows_of(committed(namespace), *network.calls.columns) == rows_of(network.calls)
+    assert job["shuffled_bytes"] < 0.8 * plain["shuffled_bytes"]
+
+
+def test_the_working_copy_of_a_delivery_is_compressed_like_the_tables(spark, namespace, network):
+    with patch("callstrata.plans.merge.known_ids", wraps=known_ids) as look_up:
+        for call_id in ("first", "second"):
+            assert merge_delivery(namespace, bronze_of(spark, [call(call_id, "T1")]), network.towers).valid == 1
+    files = look_up.call_args.args[1].inputFiles()
+    assert files and all(".zstd." in path for path in files)
