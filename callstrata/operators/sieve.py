@@ -13,6 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callstrata.session import small_splits
+from callstrata.sources.scratch import materialise
+
 SLOT_BITS = 20
 
 # As in a Bloom filter, a key marks three of the 64 bits of its slot.
@@ -28,9 +31,15 @@ class Sifted(NamedTuple):
 
 
 def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> Sifted:
-    """Clear rows whose keys no other row has; null equals null. Only a short hash of each key is shuffled."""
+    """Clear rows whose keys no other row has; null equals null. Only a short hash of each key is shuffled.
+
+    A task that counts holds all its keys in memory. So the count runs at once, from small splits, and not with the
+    settings of each action that later uses the parts.
+    """
     counts = rows.groupBy(_fingerprint(keys).alias("_fingerprint")).count()
-    return _sift_marked(rows, keys, counts.where(F.col("count") > 1))
+    with small_splits(rows.sparkSession):
+        repeated = materialise(counts.where(F.col("count") > 1).drop("count"))
+    return _sift_marked(rows, keys, repeated)
 
 
 def sift_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Sifted:

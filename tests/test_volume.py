@@ -16,6 +16,7 @@ from callstrata.layers.gold import bucket_by_start_hour, hourly_traffic_with_pea
 from callstrata.layers.network import Network
 from callstrata.models import queries as models
 from callstrata.operators.intervals import peak_concurrency
+from callstrata.operators.sieve import sift_repeated
 from callstrata.plans import queries as plans
 from callstrata.plans.call_index import known_ids
 from callstrata.plans.merge import merge_delivery
@@ -58,7 +59,7 @@ def network(spark, feeds):
 
 @pytest.fixture
 def measured(spark, tmp_path_factory):
-    """A context whose value holds, once it has ended, the sums over all tasks that ran within it."""
+    """A context whose value holds, once it has ended, the sums and maxima over all tasks that ran within it."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
 
@@ -85,6 +86,7 @@ def measured(spark, tmp_path_factory):
                     working_memory=task["Peak Execution Memory"],
                     tasks=1,
                 )
+                sums |= Counter(most_rows_sent=task["Shuffle Write Metrics"]["Shuffle Records Written"])
         assert sums["tasks"]
 
     return measure
@@ -251,3 +253,14 @@ def test_the_working_copy_of_a_delivery_is_compressed_like_the_tables(spark, nam
             assert merge_delivery(namespace, bronze_of(spark, [call(call_id, "T1")]), network.towers).valid == 1
     files = look_up.call_args.args[1].inputFiles()
     assert files and all(".zstd." in path for path in files)
+
+
+def test_ids_are_counted_once_and_from_small_splits_in_any_session(spark, measured, settings, monkeypatch):
+    ids = spark.range(CALLS, numPartitions=1).select((F.col("id") % (CALLS - 5)).alias("id"))
+    rows = materialise(ids, {"maxRecordsPerFile": str(CALLS // 8)})
+    settings({"spark.sql.files.maxPartitionBytes": "128MB"})
+    monkeypatch.setattr("callstrata.session.SPLIT_SIZE", "8k")
+    with measured() as job:
+        repeated, single = sift_repeated(rows, ["id"])
+        assert (repeated.count(), single.count()) == (10, CALLS - 10)
+    assert job["most_rows_sent"] <= CALLS / 8 and job["shuffled_rows"] < 1.1 * CALLS
