@@ -1,4 +1,4 @@
-"""Views of the layers straight from a folder of input feeds. Nothing here is stored."""
+"""Views of the layers straight from a folder of input feeds. Nothing here is stored for good."""
 
 from collections.abc import Mapping
 
@@ -9,7 +9,9 @@ from callstrata.layers import checks, gold, register, silver
 from callstrata.layers.network import Network
 from callstrata.operators import intervals
 from callstrata.schemas import TOWER_HOUR
+from callstrata.session import small_splits
 from callstrata.sources.scratch import materialise
+from callstrata.sources.tables import FILE_OPTIONS
 
 
 def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +23,10 @@ def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deciding records that did not reach silver, as delivered, with their reasons in one text."""
     network = Network(spark, data_dir)
+    with small_splits(spark):
+        records = materialise(silver.records_in_doubt(network.bronze_calls, network.towers), FILE_OPTIONS)
     reasons = F.array_join("reasons", ",").alias("reasons")
-    return network.screened.where(~F.col("is_valid")).select(*network.bronze_calls.columns, reasons)
+    return silver.screen_calls(records, network.towers).where(~F.col("is_valid")).select(*records.columns, reasons)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from callstrata.functions.parsing import normalise_code, parse
 from callstrata.layers.bronze import pack_row_hash, unpack_row_hash
 from callstrata.operators.dedupe import dedupe_first
 from callstrata.operators.joins import lookup
-from callstrata.operators.sieve import sift_repeated
+from callstrata.operators.sieve import sift_matching, sift_repeated
 from callstrata.schemas import CALL_TEXT, DATE, INT, SILVER_CALLS, SILVER_TOWERS, WALL_CLOCK
 
 MAX_DURATION_SECONDS = 7200
@@ -131,6 +131,15 @@ def screen_calls(bronze_calls: DataFrame, towers: DataFrame | None, rules: Rules
     return unrivalled.unionByName(winners)
 
 
+def records_in_doubt(bronze_calls: DataFrame, towers: DataFrame | None, rules: Rules | None = None) -> DataFrame:
+    """All records of every call id that has an invalid one, and all those of a few other ids.
+
+    No further id can end in quarantine, so screening these finds the whole of it without counting every id.
+    """
+    invalid = assess_calls(bronze_calls, towers, rules).where(~F.col("is_valid"))
+    return sift_matching(bronze_calls, invalid, ["call_id"]).suspects
+
+
 def keep_valid(screened: DataFrame) -> DataFrame:
     """The silver calls among screened records."""
     return screened.where("is_valid").select(*SILVER_CALLS.names)

@@ -264,3 +264,16 @@ def test_ids_are_counted_once_and_from_small_splits_in_any_session(spark, measur
         repeated, single = sift_repeated(rows, ["id"])
         assert (repeated.count(), single.count()) == (10, CALLS - 10)
     assert job["most_rows_sent"] <= CALLS / 8 and job["shuffled_rows"] < 1.1 * CALLS
+
+
+def test_the_quarantine_counts_only_the_ids_with_an_invalid_record(spark, tmp_path, measured):
+    # Unreadable durations and an unlisted tower, made up for the test.
+    later = datetime(2025, 1, 3)
+    spoiled = [call("c1", seconds="NA", landed=later), call("bad", seconds="NA"), call(None, "unlisted")]
+    corrected = [call("bad", landed=later), call(None, landed=later)]
+    calls = [call(f"c{number}") for number in range(CALLS)] + spoiled + corrected
+    feeds = write_feeds(tmp_path, raw_calls=calls, raw_towers=[tower("TA")])
+    with measured() as job:
+        found = rows_of(layers.quarantined_calls(spark, feeds), "call_id", "reasons")
+    assert found == [(None, "unknown_tower"), ("bad", "duration_not_numeric")]
+    assert job["shuffled_rows"] < CALLS / 10
