@@ -8,15 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callstrata.functions.clock import HOUR, HOURS_PER_DAY, hour_start, to_seconds
+from callstrata.layers.silver import add_end_time
 from callstrata.operators.intervals import peak_concurrency
+from callstrata.operators.sieve import sift_matching
 from callstrata.schemas import GOLD, TOWER_HOUR
 
 TOWER_ATTRIBUTES = ["site_name", "city", "district", "capacity_channels"]
 
+# A tower-hour with more calls is spread over tasks instead of being gathered in one.
+BUSY_HOUR_CALLS = 10_000
+CALLS_PER_SWEEP = 400_000
+
 
 def bucket_by_start_hour(calls: DataFrame) -> DataFrame:
     """Add the ``call_date`` and ``hour_of_day`` of each call's start."""
-    return calls.withColumns({"call_date": F.to_date("start_time"), "hour_of_day": F.hour("start_time")})
+    return calls.withColumns(_start_hour())
 
 
 def hourly_traffic(calls: DataFrame) -> DataFrame:
@@ -49,6 +55,20 @@ def gold_tower_hour(calls: DataFrame, towers: DataFrame) -> DataFrame:
     return add_utilisation(attach_tower(hourly_traffic_with_peak(calls), towers)).select(*GOLD.names)
 
 
+def gold_of_stored_calls(calls: DataFrame, towers: DataFrame) -> DataFrame:
+    """``gold_tower_hour`` for silver calls that are cheap to read several times.
+
+    The sweep shuffles both ends of every call twice, unless each tower-hour already lies in one task. So calls are
+    gathered that way first, in one narrow shuffle, but for those of the few hours that are too busy for one task.
+    """
+    buckets = bucket_by_start_hour(calls)
+    busy_hours = buckets.groupBy(*TOWER_HOUR).count().where(F.col("count") > BUSY_HOUR_CALLS)
+    busy, quiet = sift_matching(buckets, busy_hours, TOWER_HOUR)
+    tasks = max(calls.count() // CALLS_PER_SWEEP + 1, calls.sparkSession.sparkContext.defaultParallelism)
+    gathered = add_end_time(quiet.drop("end_ts").repartition(tasks, "tower_id", *_start_hour().values()))
+    return gold_tower_hour(gathered, towers).unionByName(gold_tower_hour(busy, towers))
+
+
 def daily_shapes(hourly: DataFrame, *figures: str) -> DataFrame:
     """One row per tower with each figure's total, and as ``<figure>_by_hour`` its 24 sums by hour of day."""
     totals = [F.sum(figure).alias(figure) for figure in figures]
@@ -63,6 +83,10 @@ def daily_shapes(hourly: DataFrame, *figures: str) -> DataFrame:
     return towers.withColumns({f"{figure}_by_hour": by_hour(figure) for figure in figures}).drop("hours")
 
 
+def _start_hour() -> dict[str, Column]:
+    return {"call_date": F.to_date("start_time"), "hour_of_day": F.hour("start_time")}
+
+
 def _call_tallies() -> dict[str, Column]:
     return {"calls": F.lit(1), "dropped_calls": F.col("is_dropped"), "seconds": F.col("duration_int")}
 

@@ -32,12 +32,12 @@ EXPLORER_TOWERS = ("BS000001", "BS000006", "BS000007", "BS000008", "BS000011", "
 
 
 def daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feeds as CSV files, run the whole daily job on them and read its export back."""
+    """Land the feeds as CSV files, the calls gzipped, run the whole daily job on them and read its export back."""
     namespace, files = scratch_namespace(spark), scratch_folder(spark, "files")
     landing = Landing(f"{files}/landing")
     landed = {
         "bronze_towers": landing.land_towers(read_feed(spark, data_dir, "raw_towers")),
-        "bronze_calls": landing.land_calls(read_feed(spark, data_dir, "raw_calls")),
+        "bronze_calls": landing.land_calls(read_feed(spark, data_dir, "raw_calls"), gzip=True),
     }
     export = f"{files}/export"
     rebuild.daily_rebuild(

@@ -18,6 +18,7 @@ from callstrata.layers.gold import (
     add_utilisation,
     attach_tower,
     bucket_by_start_hour,
+    gold_of_stored_calls,
     gold_tower_hour,
 )
 from callstrata.operators.joins import lookup, matching_few
@@ -114,7 +115,7 @@ def refresh_gold(namespace: Namespace, towers: DataFrame) -> None:
         return upsert(gold_tower_hour(affected, towers), touched, on_dates)
 
     _follow_register(namespace, towers)
-    keep_current(namespace, GOLD_TOWER_HOUR, lambda calls: gold_tower_hour(calls, towers), patch)
+    keep_current(namespace, GOLD_TOWER_HOUR, lambda calls: gold_of_stored_calls(calls, towers), patch)
     _check_changed_dates(namespace)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from callstrata.functions.rates import total
 from callstrata.layers.bronze import bronze_by_header, bronze_from_lines, data_lines, with_wall_clock_arrival
 from callstrata.layers.checks import require_count
-from callstrata.layers.gold import gold_tower_hour
+from callstrata.layers.gold import gold_of_stored_calls, gold_tower_hour
 from callstrata.layers.register import latest_states, typed_changes
 from callstrata.layers.silver import Rules, screen_calls, silver_towers
 from callstrata.plans import silver_store
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Landing:
-    """The folder in which raw CSV files arrive, with a subfolder for each kind."""
+    """The folder in which raw CSV files arrive, with a subfolder for each kind. Plain and gzipped files read alike."""
 
     folder: str
 
@@ -53,9 +53,9 @@ class Landing:
         """Replace the landed register and return its number of rows."""
         return write_raw_csv(towers.select(*TOWER_TEXT.names), self.towers)
 
-    def land_calls(self, calls: DataFrame) -> int:
+    def land_calls(self, calls: DataFrame, gzip: bool = False) -> int:
         """Replace the landed call files and return their number of rows."""
-        return write_raw_csv(calls.select(*CALL_TEXT.names), self.calls)
+        return write_raw_csv(calls.select(*CALL_TEXT.names), self.calls, gzip=gzip)
 
 
 class HeaderMismatch(RuntimeError):
@@ -160,7 +160,8 @@ def build_gold(
 
     If ``calls`` is stored silver as of ``silver_batch``, later refreshes only apply the batches after it.
     """
-    gold = gold_tower_hour(calls, towers).hint("rebalance", "call_date")
+    build = gold_tower_hour if silver_batch is None else gold_of_stored_calls
+    gold = build(calls, towers).hint("rebalance", "call_date")
     require_count(GOLD_TOWER_HOUR.name, namespace.overwrite(GOLD_TOWER_HOUR, gold, silver_batch), expected)
     totals = overall_totals(namespace.read(GOLD_TOWER_HOUR)).first()
     log.info("gold: %s calls, %s drops (%s%%)", totals.total_calls, totals.total_drops, totals.overall_drop_rate)

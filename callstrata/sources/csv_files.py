@@ -19,15 +19,19 @@ DIALECT = {
 }
 _WRITING = {**DIALECT, "emptyValue": ""}
 
+# A gzipped file cannot be split, so each holds no more than one task should read.
+RECORDS_PER_GZIP = 250_000
 
-def write_raw_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> int:
+
+def write_raw_csv(rows: DataFrame, path: str, mode: str = "overwrite", gzip: bool = False) -> int:
     """Write ``rows`` as a CSV folder, by default in place of an earlier one, and return how many there were.
 
     A line break inside a value becomes a space. With one record per line, readers can split a file of
-    any size among many tasks.
+    any size among many tasks. With ``gzip`` the folder holds many small ``.csv.gz`` files instead.
     """
     records = rows.select(*map(_on_one_line, rows.schema))
-    return _write(records, path, mode, lambda counted: counted.write.format("csv").options(**_WRITING))
+    packing = {"compression": "gzip", "maxRecordsPerFile": RECORDS_PER_GZIP} if gzip else {}
+    return _write(records, path, mode, lambda counted: counted.write.format("csv").options(**_WRITING, **packing))
 
 
 def export_csv(rows: DataFrame, path: str, files: int | None = None) -> int:

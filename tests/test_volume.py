@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callstrata.layers import queries as layers
-from callstrata.layers.gold import bucket_by_start_hour, hourly_traffic_with_peak
+from callstrata.layers.gold import bucket_by_start_hour, gold_of_stored_calls, gold_tower_hour, hourly_traffic_with_peak
 from callstrata.layers.network import Network
 from callstrata.models import queries as models
 from callstrata.operators.intervals import peak_concurrency
@@ -22,18 +22,19 @@ from callstrata.plans.call_index import known_ids
 from callstrata.plans.merge import merge_delivery
 from callstrata.plans.refresh import refresh_gold
 from callstrata.plans.silver_store import add_batch, committed
-from callstrata.plans.tables import GOLD_TOWER_HOUR
+from callstrata.plans.stages import ingest
+from callstrata.plans.tables import BRONZE_CALLS, GOLD_TOWER_HOUR
 from callstrata.reports import queries as reports
 from callstrata.reports.subscribers import redials_after_drop
-from callstrata.schemas import LONG, TOWER_HOUR, schema
-from callstrata.sources.csv_files import export_csv
+from callstrata.schemas import CALL_TEXT, LONG, TOWER_HOUR, schema
+from callstrata.sources.csv_files import export_csv, write_raw_csv
 from callstrata.sources.scratch import materialise
 from callstrata.sources.tables import Table
 from callstrata.standins import queries as standins
 from callstrata.streaming import live
 from callstrata.streaming.inbox import replay
 from tests.awkward import write_feeds
-from tests.support import bronze_of, call, data_files, rows_of, tower
+from tests.support import bronze_of, call, data_files, rows_of, silver_of, tower
 
 CALLS = 8000
 HASH_BYTES = 32
@@ -86,7 +87,10 @@ def measured(spark, tmp_path_factory):
                     working_memory=task["Peak Execution Memory"],
                     tasks=1,
                 )
-                sums |= Counter(most_rows_sent=task["Shuffle Write Metrics"]["Shuffle Records Written"])
+                sums |= Counter(
+                    most_rows_sent=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    most_rows_fetched=task["Shuffle Read Metrics"]["Total Records Read"],
+                )
         assert sums["tasks"]
 
     return measure
@@ -277,3 +281,31 @@ def test_the_quarantine_counts_only_the_ids_with_an_invalid_record(spark, tmp_pa
         found = rows_of(layers.quarantined_calls(spark, feeds), "call_id", "reasons")
     assert found == [(None, "unknown_tower"), ("bad", "duration_not_numeric")]
     assert job["shuffled_rows"] < CALLS / 10
+
+
+def test_a_rebuild_shuffles_each_call_once_for_its_sweep(spark, feeds, network, measured):
+    with measured() as job:
+        found = rows_of(plans.daily_rebuild(spark, feeds))
+    assert found == rows_of(network.gold)
+    # Once each: the ids, the calls, the sizes of the tower-hours and the gold rows.
+    assert job["shuffled_rows"] < 4 * CALLS
+
+
+def test_a_busy_hour_of_stored_calls_is_not_gathered_in_one_task(spark, network, measured, monkeypatch):
+    monkeypatch.setattr("callstrata.layers.gold.BUSY_HOUR_CALLS", 100)
+    busy = [call(f"b{number}", "T1", f"2025-01-01 09:{number % 60:02}:00", "90") for number in range(CALLS)]
+    quiet = [call(f"q{number}", f"T{number % 5}", f"2025-01-01 {number % 24:02}:59:30") for number in range(200)]
+    calls = materialise(silver_of(spark, busy + quiet, network.towers))
+    with measured() as job:
+        found = rows_of(gold_of_stored_calls(calls, network.towers))
+    assert found == rows_of(gold_tower_hour(calls, network.towers))
+    assert job["most_rows_fetched"] < CALLS / 10
+
+
+def test_gzipped_calls_land_in_small_files_and_are_ingested_whole(namespace, network, tmp_path, monkeypatch):
+    monkeypatch.setattr("callstrata.sources.csv_files.RECORDS_PER_GZIP", CALLS // 4)
+    calls, plain, packed = network.feed("raw_calls").select(*CALL_TEXT.names), tmp_path / "plain", tmp_path / "packed"
+    assert write_raw_csv(calls, str(packed), gzip=True) == write_raw_csv(calls, str(plain))
+    assert rows_of(ingest(namespace, BRONZE_CALLS, str(packed)).rows, *calls.columns) == rows_of(calls)
+    plain_sizes, packed_sizes = ([path.stat().st_size for path in data_files(folder)] for folder in (plain, packed))
+    assert len(packed_sizes) > 4 and sum(packed_sizes) < 0.3 * sum(plain_sizes)
