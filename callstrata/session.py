@@ -2,13 +2,15 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
-# A call takes a dozen bytes in a file and hundreds in a sort or an aggregation, so a task of the usual 128 MB spills.
+# A call takes a dozen bytes in a file or a shuffle, and hundreds in a sort or an aggregation. So a task spills if it
+# takes the usual 128 MB of files or 64 MB of a shuffle.
 SPLIT_SIZE = "32m"
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_SPLIT_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,9 +56,13 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, before)
 
 
-def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within a block, let a task read ``SPLIT_SIZE`` of a table's files, or less if the session asks for that."""
-    return session_setting(spark, _SPLIT_SETTING, min(spark.conf.get(_SPLIT_SETTING), SPLIT_SIZE, key=_in_bytes))
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within a block, split files and merge shuffle partitions to ``SPLIT_SIZE``, or less if the session asks."""
+    with ExitStack() as settings:
+        for key in (_SPLIT_SETTING, _SHUFFLE_SPLIT_SETTING):
+            settings.enter_context(session_setting(spark, key, min(spark.conf.get(key), SPLIT_SIZE, key=_in_bytes)))
+        yield
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

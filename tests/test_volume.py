@@ -309,3 +309,13 @@ def test_gzipped_calls_land_in_small_files_and_are_ingested_whole(namespace, net
     assert rows_of(ingest(namespace, BRONZE_CALLS, str(packed)).rows, *calls.columns) == rows_of(calls)
     plain_sizes, packed_sizes = ([path.stat().st_size for path in data_files(folder)] for folder in (plain, packed))
     assert len(packed_sizes) > 4 and sum(packed_sizes) < 0.3 * sum(plain_sizes)
+
+
+def test_building_silver_does_not_merge_the_ids_into_large_tasks(spark, feeds, measured, settings, monkeypatch):
+    # Merging as it goes on a large table, scaled down.
+    merging = "spark.sql.adaptive.coalescePartitions"
+    settings({f"{merging}.parallelismFirst": "false", f"{merging}.minPartitionSize": "1k"})
+    monkeypatch.setattr("callstrata.session.SPLIT_SIZE", "16k")
+    with measured() as job:
+        assert plans.silver_calls(spark, feeds).count() == CALLS
+    assert job["most_rows_fetched"] < CALLS / 2
