@@ -319,3 +319,11 @@ def test_building_silver_does_not_merge_the_ids_into_large_tasks(spark, feeds, m
     with measured() as job:
         assert plans.silver_calls(spark, feeds).count() == CALLS
     assert job["most_rows_fetched"] < CALLS / 2
+
+
+def test_planting_faults_writes_less_than_the_text_of_its_records(spark, feeds, measured, tmp_path):
+    with measured() as job:
+        records = standins.inject_call_faults(spark, feeds)
+    with measured() as plain:
+        assert write_raw_csv(records.drop("ordinal"), str(tmp_path / "plain")) > CALLS
+    assert job["written_bytes"] < 0.55 * plain["written_bytes"]
